@@ -56,6 +56,7 @@ class _Normal:
         squared = F.expr(" + ".join(f"offset[{i}] * pull[{i}]" for i in range(size)))
         # How far each measure lies from what the others predict for it, in standard deviations.
         surprises = ", ".join(f"try_divide(abs(pull[{i}]), sqrt(precision[{i}][{i}]))" for i in range(size))
+        most_surprising = (F.array_position("surprise", F.array_max("surprise")) - 1).cast("int")
         known_count = F.array_size(F.array_remove("known", False))
         return (
             logs.withColumns({"known": F.array(*(F.col(name).isNotNull() for name in _MEASURES)), "offset": offsets})
@@ -66,7 +67,7 @@ class _Normal:
                 *logs.columns,
                 F.round(F.sqrt(F.abs(squared)), 6).alias("anomaly_score"),
                 (squared > F.lit(list(ANOMALY_THRESHOLDS))[known_count]).alias("is_anomaly"),
-                F.lit(_MEASURES)[F.array_position("surprise", F.array_max("surprise")) - 1].alias("suspect_field"),
+                F.get(F.lit(_MEASURES), most_surprising).alias("suspect_field"),
             )
         )
 

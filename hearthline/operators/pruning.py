@@ -42,6 +42,11 @@ class Pruning:
         rows += [(name, too_sparse, missing_pct) for name, missing_pct in self.sparse.items()]
         return literal_frame(spark, rows, "dropped_column STRING, reason STRING, missing_pct DOUBLE")
 
+    def as_rules(self, spark: SparkSession) -> DataFrame:
+        """The sparse columns as ``rule, missing_pct`` rows, to list below the rules that remove rows."""
+        rows = [(f"dropped_column: {name}", missing_pct) for name, missing_pct in self.sparse.items()]
+        return literal_frame(spark, rows, "rule STRING, missing_pct DOUBLE")
+
     def shape_summary(self, spark: SparkSession) -> DataFrame:
         """One row that reconciles the numbers of rows and columns of the input, starter and final tables."""
         starter_columns = len({*self.fields, *(rule.flag for rule in QUALITY_RULES)}) - len(self.empty)

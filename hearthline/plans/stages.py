@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthline.errors import DataQualityError
 from hearthline.operators import casting, cleaning, districts, features, market, outliers, rates
+from hearthline.operators.frames import stack
 from hearthline.operators.profiling import null_profile
 from hearthline.operators.pruning import plan_pruning
 from hearthline.operators.spatial import PolygonIndex
@@ -60,7 +61,7 @@ def clean_dataset(rated: DataFrame, output: Output) -> DataFrame:
             "cleaning_shape": pruning.shape_summary(spark),
             "dropped_columns": pruning.report(spark),
             "quality_flags": cleaning.flag_summary(starter, dataset),
-            "row_removal": cleaning.removal_audit(starter, dataset),
+            "row_removal": stack([cleaning.removal_audit(starter, dataset), pruning.as_rules(spark)]),
             "starter_null_profile": null_profile(starter),
         }
         usable = cleaning.remove_unusable(starter, dataset).drop(*pruning.sparse)

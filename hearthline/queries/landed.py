@@ -24,12 +24,12 @@ VERSION_COLUMNS = ("ListingKey", "extracted_at", "record_id")
 
 
 class Landed:
-    """The tables under `data_dir`, and a new folder, `root`, for whatever a query writes."""
+    """The tables under `data_dir`, and the folder `root` for whatever a query writes; a new one unless it is given."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.root = scratch_folder(spark, "query")
+        self.root = root or scratch_folder(spark, "query")
 
     def output(self, dataset: Dataset) -> Output:
         """Where a job may write a dataset's tables and reports."""

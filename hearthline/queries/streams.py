@@ -1,4 +1,7 @@
-"""Queries that run a streaming job over everything that has landed and return its table."""
+"""Queries that run a streaming job over everything that has landed and return its table.
+
+Each starts afresh, unless it is given the `root` folder of an earlier run; then it takes up where that one stopped.
+"""
 
 from datetime import date
 
@@ -27,48 +30,48 @@ def _record_stream(landed: Landed, dataset: Dataset) -> DataFrame:
     return _stream(landed, dataset.table, record_schema(dataset))
 
 
-def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land arriving feed pages in a table of records, exactly once and with bad pages set aside, and count them."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     return feed.land_feed_pages(_stream(landed, "feed_pages", PAGE_SCHEMA), landed.root)
 
 
-def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listing_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn arriving feed pages into a log of the changes in each listing's status and asking price."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     return feed.track_listing_changes(_stream(landed, "feed_pages", PAGE_SCHEMA), landed.root)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the combined tables current while monthly files land, and total each month's stored records."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     ingest = FileIngest(landed.extracts, landed.root)
     ingest.catch_up(_stream(landed, "extract_files", ARRIVAL_SCHEMA))
     return ingest.summary()
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep live monthly sales figures per county while sales arrive late, twice or corrected."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     return records.track_monthly_sales(_record_stream(landed, SOLD), landed.root)
 
 
-def stream_district_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_district_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean arriving sales, add their district and mortgage rate, and keep rolling four-week figures per district."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     monthly = materialize(landed.monthly_rates())
     return records.track_district_sales(_record_stream(landed, SOLD), landed.unified_districts(), monthly, landed.root)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch the quality and lateness of arriving sales and listings day by day."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     return records.monitor_quality({dataset: _record_stream(landed, dataset) for dataset in DATASETS}, landed.root)
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raise an alert for each arriving sale outside the outlier fences of the earlier sales."""
-    landed = Landed(spark, data_dir)
+    landed = Landed(spark, data_dir, root)
     is_new = F.col("extracted_at") >= midnight(ALERTS_FROM)
     history = landed.raw(SOLD).where(~is_new)
     return records.alert_on_outliers(_record_stream(landed, SOLD).where(is_new), history, landed.root)

@@ -4,7 +4,7 @@ from hearthline.queries.landed_sql import RATES, RECORDS, each, market_summary,
 
 
 def _days(start: str, end: str) -> str:
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::INT"
+    return f"({end}::DATE - {start}::DATE - ({end}::TIME < {start}::TIME)::INT)::INT"
 
 
 DERIVED_FEATURES = f"""

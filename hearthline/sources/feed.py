@@ -27,6 +27,14 @@ _NEXT_LINK = "@odata.nextLink"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed pages: a Parquet table if `path` ends in ``.parquet``, else a folder of JSON files."""
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_page_files(spark, path)
+    require_path(spark, path, "table of feed pages")
+    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+
+
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read answers saved as ``<dataset>/<yyyy-MM>/<board_id>/<pull_id>/<page_no>.json`` as a table of pages."""
     require_path(spark, folder, "folder of feed pages")
