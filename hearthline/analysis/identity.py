@@ -11,8 +11,9 @@ from hearthline.functions.geometry import usable_point
 from hearthline.functions.text import postal_area, quoted, squeezed
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.cleaning import residential
-from hearthline.operators.components import connected_groups
+from hearthline.operators.components import add_connected_group
 from hearthline.operators.frames import stack, tagged
+from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import newest_per_listing
 from hearthline.operators.rates import add_month
 from hearthline.runtime.scratch import materialize
@@ -93,13 +94,16 @@ def group_by_home(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
         F.when(usable_point() & (F.col("LivingArea") > 0), F.struct(*COORDINATES, "LivingArea")),
     )
     # A 128-bit digest stands for each piece of evidence; the field names in the JSON keep the three kinds apart.
-    digests = F.array_compact(F.array(*(F.unhex(F.md5(F.to_json(piece))) for piece in evidence)))
-    nodes = materialize(rows.select(F.struct("dataset", "record_id").alias("node"), digests.alias("links")))
-    homes = connected_groups(nodes.select("node"), nodes.select("node", F.explode("links").alias("link")))
-    return homes.selectExpr(
-        "node.dataset",
-        "node.record_id",
-        "first_node.dataset AS home_dataset",
-        "first_node.record_id AS home_record_id",
-        "group_size AS home_rows",
+    digests = F.array(*(F.unhex(F.md5(F.to_json(piece))) for piece in evidence))
+    grouped = add_connected_group(rows.select("dataset", "record_id", digests.alias("links")), "links", "home")
+
+    own_row = F.struct("dataset", "record_id")
+    homes = grouped.groupBy("home").agg(F.min(own_row).alias("first_row"), F.count("*").alias("home_rows"))
+    first_row = F.coalesce("first_row", own_row)
+    return lookup_join(grouped, homes.where(F.col("home_rows") > 1), ["home"]).select(
+        "dataset",
+        "record_id",
+        first_row["dataset"].alias("home_dataset"),
+        first_row["record_id"].alias("home_record_id"),
+        F.coalesce("home_rows", F.lit(1)).alias("home_rows"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import non_empty, squeezed, trimmed
-from hearthline.operators.components import connected_groups
+from hearthline.operators.components import add_connected_group
 from hearthline.operators.frames import stack
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.market import county
@@ -60,22 +60,21 @@ def resolve_brokerages(tables: Iterable[DataFrame]) -> DataFrame:
 
     The columns are ``office_name, brokerage, mentions, brokerage_mentions, brokerage_spellings``.
     """
-    staff = materialize(
+    staff = (
         stack(map(_office_mentions, tables))
         .groupBy("office_name", "agent")
         .agg(F.count("*").alias("mentions"))
         .where(trimmed("office_name") != "")
-        .withColumn("node", office_key("office_name"))
+        .withColumns({"key": office_key("office_name"), "agent": non_empty(squeezed("agent"))})
     )
-    groups = connected_groups(staff.select("node").distinct(), materialize(_typo_links(staff)))
-    spellings = staff.groupBy("office_name", "node").agg(F.sum("mentions").alias("mentions"))
-    grouped = materialize(lookup_join(spellings, groups, ["node"]))
-    brokerages = grouped.groupBy("first_node").agg(
+    linked = add_connected_group(staff.select("office_name", "mentions", _name_links().alias("links")), "links", "firm")
+    grouped = materialize(linked.groupBy("office_name", "firm").agg(F.sum("mentions").alias("mentions")))
+    brokerages = grouped.groupBy("firm").agg(
         trimmed(F.min_by("office_name", F.struct(-F.col("mentions"), "office_name"))).alias("brokerage"),
         F.sum("mentions").alias("brokerage_mentions"),
         F.count("*").alias("brokerage_spellings"),
     )
-    return lookup_join(grouped, brokerages, ["first_node"]).select(
+    return lookup_join(grouped, brokerages, ["firm"]).select(
         "office_name", "brokerage", "mentions", "brokerage_mentions", "brokerage_spellings"
     )
 
@@ -84,24 +83,20 @@ def _office_mentions(records: DataFrame) -> DataFrame:
     sides = [
         F.struct(
             F.col(f"{side}OfficeName").alias("office_name"),
-            non_empty(squeezed(F.concat(f"{side}AgentFirstName", F.lit(" "), f"{side}AgentLastName"))).alias("agent"),
+            F.concat(f"{side}AgentFirstName", F.lit(" "), f"{side}AgentLastName").alias("agent"),
         )
         for side in ("List", "Buyer")
     ]
     return records.select(F.inline(F.array(*sides)))
 
 
-def _typo_links(staff: DataFrame) -> DataFrame:
-    """Link each key, per agent, to itself and to every text left by deleting one letter.
+def _name_links() -> Column:
+    """Digests of the office key, and of the agent with the key and with every text left by deleting one of its letters.
 
     Two keys share such a text if one letter is missing, extra, wrong or swapped with its neighbour, so typing errors
     are found without comparing any two names.
     """
-    variants = "transform(sequence(0, length(node)), at -> xxhash64(left(node, at) || substr(node, at + 2)))"
-    return (
-        staff.where(F.col("agent").isNotNull() & (F.length("node") >= MIN_LETTERS_FOR_TYPO))
-        .select("node", "agent")
-        .distinct()
-        .withColumn("variant", F.explode(F.expr(variants)))
-        .select("node", F.struct("agent", "variant").alias("link"))
-    )
+    variant = "unhex(md5(agent || '|' || left(key, at) || substr(key, at + 2)))"
+    variants = F.expr(f"transform(sequence(0, length(key)), at -> {variant})")
+    may_have_typo = F.col("agent").isNotNull() & (F.length("key") >= MIN_LETTERS_FOR_TYPO)
+    return F.array_append(F.when(may_have_typo, variants).otherwise(F.array()), F.unhex(F.md5("key")))

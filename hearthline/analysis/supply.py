@@ -10,7 +10,7 @@ from hearthline.functions.dates import month_number
 from hearthline.months import STUDY_MONTHS, MonthRange
 from hearthline.operators.frames import stack
 from hearthline.operators.market import county, county_calendar
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 
 # The statuses of a listing that has found a buyer.
 UNDER_CONTRACT = ("Pending", "ActiveUnderContract", "Closed")
@@ -42,7 +42,7 @@ def supply_and_sales(listings: DataFrame, sales: DataFrame, months: MonthRange =
     )
     counts = ["new_listings", "inventory_change", "closed_sales"]
     keys = ["CountyOrParish", "month"]
-    monthly = materialize(events.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts)))
+    monthly = checkpoint(events.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts)))
 
     so_far = Window.partitionBy("CountyOrParish").orderBy("month")
     return (
@@ -70,7 +70,7 @@ def time_to_contract_curve(listings: DataFrame, after_days: Sequence[int] = CURV
     """
     # Past the last reported day the exact time no longer matters, only that the listing was still waiting.
     time = F.least("DaysOnMarket", F.lit(max(after_days) + 1))
-    at_time = materialize(
+    at_time = checkpoint(
         listings.where(F.col("DaysOnMarket").isNotNull())
         .groupBy(county(), F.ceil(time).alias("day"), time.alias("time"))
         .agg(F.count("*").alias("ended"), F.count_if(holds(F.col("MlsStatus").isin(*UNDER_CONTRACT))).alias("contracts"))

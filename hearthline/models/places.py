@@ -10,7 +10,7 @@ from hearthline.functions.text import postal_area, squeezed
 from hearthline.operators.frames import stack
 from hearthline.operators.joins import Lookup
 from hearthline.runtime.concurrency import map_concurrently
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import write_parquet
 from hearthline.sources.tables import read_parquet
 
@@ -39,7 +39,7 @@ class PlaceEffects:
         the effect of a place with few rows towards 0.
         """
         total_weight = F.count("*") if weight is None else F.sum(weight)
-        sums = materialize(keyed.groupBy(*_LEVELS).agg(F.sum(residual).alias("residual"), total_weight.alias("weight")))
+        sums = checkpoint(keyed.groupBy(*_LEVELS).agg(F.sum(residual).alias("residual"), total_weight.alias("weight")))
         levels = []
         for level in _LEVELS:
             effect = F.sum("residual") / (F.sum("weight") + prior_weight)

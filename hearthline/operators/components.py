@@ -1,60 +1,59 @@
-"""Grouping things that are connected by chains of shared values.
+"""Grouping rows that are connected by chains of shared values.
 
-This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each pass renames every node after the neighbour
-that a hash ranks first, which merges a steady share of the nodes whatever the shape of the graph, so even a long chain
-takes only logarithmically many passes. A value shared by many nodes stays one row per node; no pairs are formed.
+This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each pass scrambles the numbers of the nodes and
+renames every node after its least neighbour. That merges a steady share of the nodes whatever the shape of the graph,
+so even a long chain takes only logarithmically many passes. A value shared by many nodes stays one row per node; no
+pairs are formed.
 """
 
-from itertools import count
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.joins import Lookup, lookup_join
+from hearthline.operators.joins import Lookup
 from hearthline.runtime.scratch import materialize
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``first_node`` and ``group_size`` to each node: the least node of its group, and the nodes in the group.
+def add_connected_group(rows: DataFrame, links: str, name: str) -> DataFrame:
+    """Replace the array column `links` by `name`, a number that is equal for exactly the rows that are connected.
 
-    Args:
-        nodes: One row per ``node``, of any orderable type. Read more than once.
-        links: ``node, link`` rows without nulls. Nodes with an equal ``link`` are connected. Read more than once.
+    Rows that share a non-null value of `links` are connected. The number has no other meaning and differs between runs.
     """
-    renamings = _contract(links)
-    final_names = renamings.pop() if renamings else None
-    while renamings:
-        final_names = Lookup(_follow(renamings.pop().rows, final_names), ["node"])
-
-    grouped = nodes.withColumn("name", F.col("node"))
-    if final_names is not None:
-        grouped = _follow(grouped, final_names)
-    groups = grouped.groupBy("name").agg(F.min("node").alias("first_node"), F.count("*").alias("group_size"))
-    return (
-        lookup_join(grouped, groups.where(F.col("group_size") > 1), ["name"])
-        .withColumns({"first_node": F.coalesce("first_node", "node"), "group_size": F.coalesce("group_size", F.lit(1))})
-        .drop("name")
-    )
+    nodes = materialize(rows.withColumns({"_node": F.monotonically_increasing_id(), links: F.array_compact(links)}))
+    renamings = _contract(nodes.select("_node", F.explode(links).alias("_link")))
+    return _rename(nodes.drop(links), renamings).withColumnRenamed("_node", name)
+
+
+def _scrambled(node: Column, times: int = 1) -> Column:
+    # On a 64-bit number this hash is one-to-one, so different nodes stay different.
+    return _scrambled(F.xxhash64(node), times - 1) if times else node
 
 
 def _contract(links: DataFrame) -> list[Lookup]:
-    """Rename nodes until no two share a link. Returns each pass's ``node, name`` table."""
+    """Rename nodes until no two share a link. Returns each pass's table of ``_node, _new_node``."""
+    scrambled = _scrambled(F.col("_node"))
     renamings = []
-    for pass_no in count():
-        ranked = F.struct(F.xxhash64(F.lit(pass_no), "node").alias("rank"), "node")
-        ends = links.groupBy("link").agg(F.min(ranked).alias("first"), F.max(ranked).alias("last"))
-        shared = Lookup(ends.where(F.col("first") != F.col("last")).drop("last"), ["link"])
-        if shared.rows.isEmpty():
-            break
+    while True:
+        ends = links.groupBy("_link").agg(F.min(scrambled).alias("least"), F.max(scrambled).alias("greatest"))
+        shared = Lookup(ends.where("least < greatest").drop("greatest"), ["_link"])
+        if shared.is_empty:
+            return renamings
         neighbours = shared.join(links, "inner")
-        renaming = Lookup(neighbours.groupBy("node").agg(F.min("first")["node"].alias("name")), ["node"])
-        renamings.append(renaming)
-        links = materialize(renaming.join(neighbours, "inner").select(F.col("name").alias("node"), "link").distinct())
-    return renamings
-
-
-def _follow(named: DataFrame, later: Lookup) -> DataFrame:
-    """Replace each ``name`` by the name that `later` gives it, if any."""
-    by_name = named.withColumnRenamed("node", "_own_node").withColumnRenamed("name", "node")
-    followed = later.join(by_name).withColumn("name", F.coalesce("name", "node"))
-    return followed.drop("node").withColumnRenamed("_own_node", "node")
+        renamings.append(Lookup(neighbours.groupBy("_node").agg(F.min("least").alias("_new_node")), ["_node"]))
+        # Links with the same least node are connected through it, so from here on they are one link.
+        renamed = renamings[-1].join(neighbours, "inner").selectExpr("_new_node AS _node", "least AS _link")
+        links = materialize(renamed.distinct())
+
+
+def _rename(rows: DataFrame, renamings: Sequence[Lookup]) -> DataFrame:
+    """Take ``_node`` through all the renamings. The later, smaller ones are combined first."""
+    if not renamings:
+        return rows
+    combined, *later = renamings
+    if later:
+        onwards = _rename(combined.rows.selectExpr("_node AS _origin", "_new_node AS _node"), later)
+        combined = Lookup(onwards.selectExpr("_origin AS _node", "_node AS _new_node"), ["_node"])
+    # A node without neighbours is only scrambled, once per pass, which keeps it apart from all the others.
+    final_node = F.coalesce("_new_node", _scrambled(F.col("_node"), len(renamings)))
+    return combined.join(rows).withColumn("_node", final_node).drop("_new_node")

@@ -16,7 +16,7 @@ from hearthline.operators.casting import cast_fields
 from hearthline.operators.frames import select_present, with_absent_as_null
 from hearthline.operators.outliers import SKETCH_ACCURACY, fence_bounds
 from hearthline.operators.quantiles import Quantile, summarize
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 
 PERCENTILES = {"p01": 0.01, "p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 EXTREME_REACH = 3.0
@@ -35,8 +35,8 @@ def _field_values(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def value_counts(raw: DataFrame, fields: Sequence[str] = MEASURES) -> DataFrame:
-    """How often each field has each value, materialized: ``field, value, was_null, weight``."""
-    return materialize(_field_values(raw, fields).groupBy("field", "value", "was_null").agg(F.count("*").alias("weight")))
+    """How often each field has each value, computed once: ``field, value, was_null, weight``."""
+    return checkpoint(_field_values(raw, fields).groupBy("field", "value", "was_null").agg(F.count("*").alias("weight")))
 
 
 def _rows_where(condition: Column) -> Column:

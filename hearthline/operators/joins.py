@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from hearthline.functions.text import quoted
 from hearthline.runtime.limits import BROADCAST_BYTES, GROUP_ROWS
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 
 # Only this many of the heaviest keys are salted, which bounds their broadcast at about 2 MB. Any other key holds
 # less than a hundred-thousandth of the facts and is joined unsalted.
@@ -23,9 +23,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.rows = materialize(rows)
+        self.rows = checkpoint(rows)
         self.keys = list(keys)
-        self.is_small = measure_bytes(self.rows) <= BROADCAST_BYTES.of(rows.sparkSession)
+        size = measure_bytes(self.rows)
+        self.is_empty = size == 0
+        self.is_small = size <= BROADCAST_BYTES.of(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join on the key columns. `how` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
@@ -72,7 +74,7 @@ def _size_sql(value: str, data_type: DataType, depth: int = 0) -> str:
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys)
-    hot_keys = materialize(
+    hot_keys = checkpoint(
         facts.groupBy(key_hash.alias("_key_hash"))
         .agg(F.ceil(F.count("*") / GROUP_ROWS.of(facts.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)

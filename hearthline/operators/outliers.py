@@ -11,6 +11,7 @@ from hearthline.functions.arithmetic import any_of, clipped, holds, rounded_perc
 from hearthline.operators.frames import count_conditions, literal_frame, report_per_label, with_absent_as_null
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.quantiles import Quantile, median, summarize
+from hearthline.runtime.limits import GROUP_ROWS
 from hearthline.runtime.scratch import materialize
 
 # The fields that are screened, and how many interquartile ranges beyond a quartile a value may lie.
@@ -70,19 +71,28 @@ def fit_fences(
     if approximate:
         sketches = rows.agg(*(F.percentile_approx(field, [0.25, 0.75], SKETCH_ACCURACY) for field in fields)).first()
         return {field: _fence(*(pair or (None, None)), reach) for field, pair in zip(fields, sketches, strict=True)}
-    return _fences_from(summarize(rows, [], _quartiles(fields)).first(), fields, reach)
+    counts = _value_counts(rows, fields)
+    if (row_count := rows.count()) <= GROUP_ROWS.of(rows.sparkSession):
+        return _rows_and_fences(counts, fields, reach, most_values=row_count)[1]
+    return _rows_and_fences(materialize(counts), fields, reach)[1]
 
 
-def _quartiles(fields: Sequence[str]) -> dict[str, Quantile]:
-    return {f"{field}_q{number}": Quantile(field, number / 4) for field in fields for number in (1, 3)}
+def _value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """How often each field has each value, null included. Values repeat heavily, so one pass leaves little to rank."""
+    return rows.unpivot([], list(fields), "field", "value").groupBy("field", "value").agg(F.count("*").alias("weight"))
 
 
 def _fence(q1: float | None, q3: float | None, reach: float) -> Fence:
     return Fence() if q1 is None else Fence(q1, q3, *fence_bounds(q1, q3, reach))
 
 
-def _fences_from(quartiles: Mapping[str, float | None], fields: Sequence[str], reach: float) -> dict[str, Fence]:
-    return {field: _fence(quartiles[f"{field}_q1"], quartiles[f"{field}_q3"], reach) for field in fields}
+def _rows_and_fences(
+    counts: DataFrame, fields: Sequence[str], reach: float, most_values: int | None = None
+) -> tuple[int, dict[str, Fence]]:
+    measures = {"rows": F.sum("weight"), "q1": Quantile("value", 0.25), "q3": Quantile("value", 0.75)}
+    found = summarize(counts, ["field"], measures, weight="weight", largest_group=most_values).collect()
+    fences = dict.fromkeys(fields, Fence()) | {one.field: _fence(one.q1, one.q3, reach) for one in found}
+    return (found[0].rows if found else 0), fences
 
 
 def is_outlier(fences: Mapping[str, Fence]) -> Column:
@@ -169,7 +179,8 @@ def add_peer_outlier_flags(
     """
     fields = list(flag_names)
     grouped = rows.withColumn("_peers", F.struct(*peers))
-    measures = _quartiles(fields) | {f"{field}_values": F.count(field) for field in fields}
+    measures = {f"{field}_q{number}": Quantile(field, number / 4) for field in fields for number in (1, 3)}
+    measures |= {f"{field}_values": F.count(field) for field in fields}
 
     def is_flagged(field: str) -> Column:
         lower, upper = fence_bounds(F.col(f"{field}_q1"), F.col(f"{field}_q3"))
@@ -183,18 +194,18 @@ def add_peer_outlier_flags(
 def trim_until_stable(rows: DataFrame, bound_names: Mapping[str, str]) -> DataFrame:
     """Refit the fences and remove their outliers until nothing more is removed, and log every pass.
 
-    `bound_names` gives the fields and the name of the column that reports each one's upper bound. Equal rows are
-    counted once beforehand, and every pass reads that table through one range per field, so the plan never grows.
+    `bound_names` gives the fields and the name of the column that reports each one's upper bound. The values are
+    counted once; a pass only subtracts those of the removed rows, which it finds through one range per field.
     """
     fields = list(bound_names)
-    distinct = materialize(rows.groupBy(*fields).agg(F.count("*").alias("weight")))
-    size = distinct.count()
-    row_count = F.coalesce(F.sum("weight"), F.lit(0))
+    values = materialize(rows.select(*fields))
+    all_counts = materialize(_value_counts(values, fields))
+    most_values = all_counts.count()
 
     def fit(within: Mapping[str, Fence]) -> tuple[int, dict[str, Fence]]:
-        left = distinct.where(~is_outlier(within))
-        found = summarize(left, [], {"rows": row_count, **_quartiles(fields)}, weight="weight", largest_group=size).first()
-        return found["rows"], _fences_from(found, fields, OUTLIER_REACH)
+        removed = _value_counts(values.where(is_outlier(within)), fields).withColumn("weight", -F.col("weight"))
+        left = all_counts.union(removed).groupBy("field", "value").agg(F.sum("weight").alias("weight"))
+        return _rows_and_fences(left.where(F.col("weight") > 0), fields, OUTLIER_REACH, most_values)
 
     log = []
     rows_before, fences = fit({})

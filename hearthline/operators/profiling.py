@@ -12,7 +12,7 @@ from hearthline.operators.frames import count_conditions, metric_rows, with_abse
 from hearthline.operators.pruning import HIGH_MISSING_PCT
 from hearthline.operators.quantiles import median, summarize
 from hearthline.operators.ranking import top_per_group
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 
 # What the date report calls each of the date-order rules.
 _DATE_ISSUE_METRICS = ("listing_after_close_count", "purchase_after_close_count", "purchase_before_listing_count")
@@ -24,7 +24,7 @@ def _typed(raw: DataFrame, *fields: str) -> DataFrame:
 
 def property_type_share(raw: DataFrame) -> DataFrame:
     """The rows and percentage of each trimmed property type, most frequent first. Null counts as ``Missing``."""
-    counts = materialize(
+    counts = checkpoint(
         raw.groupBy("PropertyType")
         .count()
         .groupBy(labelled(trimmed("PropertyType"), MISSING).alias("PropertyType"))
@@ -97,7 +97,7 @@ def days_on_market_metrics(numeric_profile: DataFrame) -> DataFrame:
 def county_prices(sales: DataFrame) -> DataFrame:
     """Per named county: the number of priced sales and their median and mean close price."""
     priced = _typed(sales, "CountyOrParish", "ClosePrice").dropna()
-    counts = materialize(priced.groupBy("CountyOrParish", "ClosePrice").agg(F.count("*").alias("weight")))
+    counts = checkpoint(priced.groupBy("CountyOrParish", "ClosePrice").agg(F.count("*").alias("weight")))
     measures = {
         "sold_count": F.sum("weight"),
         "median_close_price": median("ClosePrice"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.months import MonthRange
 from hearthline.runtime.concurrency import run_concurrently
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 from hearthline.sinks.partitions import overwrite_partitions
 from hearthline.sources.feed import (
@@ -35,7 +35,7 @@ def export_monthly_extracts(
     records = page_records(decoded).where(answers_request(dataset))
 
     file_name = F.concat(F.lit(dataset.file_prefix), F.replace("request_month", F.lit("-")), F.lit(".csv"))
-    report = materialize(_export_report(decoded, records))
+    report = checkpoint(_export_report(decoded, records))
     is_month = F.col("request_month").rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z")
     emptied = [row[0] for row in report.where(is_month & (F.col("exported_rows") == 0)).select(file_name).collect()]
     cells = (f"initcap(string({name})) AS {name}" if name.endswith("YN") else name for name in dataset.fields)

@@ -4,9 +4,11 @@ Merging is idempotent and does not depend on the order of the loads, so a load m
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthline.datasets import SOLD
 from hearthline.functions.dates import month_key
@@ -52,14 +54,14 @@ class SalesStore:
     def summary(self) -> DataFrame:
         """The stored summary."""
         self._table.finish_pending()
-        return read_or_empty(self._spark, self._summary_path, self._summarize_months(self._no_sales).schema)
+        return read_or_empty(self._spark, self._summary_path, self._summary_schema)
 
     def merge(self, raw: DataFrame) -> DataFrame:
         """Merge raw sold records. Returns ``year_month, rows_added, rows_removed`` for the months that changed."""
         clean = add_month(clean_rows(with_absent_as_null(raw, SOLD.fields), SOLD), SOLD)
-        load = materialize(clean.where(F.col("ListingKey").isNotNull()).selectExpr(*self._no_sales.columns))
+        load = clean.selectExpr(*self._no_sales.columns)
         return self._table.replace_keys(
-            Lookup(load.select("ListingKey").distinct(), ["ListingKey"]),
+            Lookup(raw.select("ListingKey").distinct(), ["ListingKey"]),
             self._no_sales.schema,
             rebuild=lambda stored: newest_per_listing(load.unionByName(stored)),
             version=["extracted_at", "record_id"],
@@ -78,6 +80,10 @@ class SalesStore:
             .fillna(0, counts)
         )
 
+    @cached_property
+    def _summary_schema(self) -> StructType:
+        return self._summarize_months(self._no_sales).schema
+
     def _refresh_summary(self, sales: DataFrame, emptied: list[str]) -> None:
         overwrite_partitions(self._summarize_months(sales), self._summary_path, "year_month", emptied)
 

@@ -8,7 +8,7 @@ from hearthline.operators import distributions, profiling
 from hearthline.operators.cleaning import RESIDENTIAL, residential
 from hearthline.operators.frames import metric_rows, stack
 from hearthline.runtime.concurrency import run_concurrently
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 
 
@@ -23,7 +23,7 @@ def profile_dataset(raw: DataFrame, output: Output) -> DataFrame:
         lambda: _report_sales(homes, output) if output.dataset.closed_deals else None,
         lambda: output.write_table("validated", homes),
     )
-    headline = materialize(_headline(shares, nulls, numbers))
+    headline = checkpoint(_headline(shares, nulls, numbers))
     output.write_report("headline", headline)
     return headline
 
@@ -35,7 +35,7 @@ def _report_property_types(raw: DataFrame, output: Output) -> DataFrame:
 
 
 def _report_nulls(homes: DataFrame, output: Output) -> DataFrame:
-    nulls = materialize(profiling.null_profile(homes))
+    nulls = checkpoint(profiling.null_profile(homes))
     output.write_reports(
         {
             "null_profile": nulls,
@@ -48,7 +48,7 @@ def _report_nulls(homes: DataFrame, output: Output) -> DataFrame:
 
 def _report_distributions(homes: DataFrame, output: Output) -> DataFrame:
     counts = distributions.value_counts(homes)
-    numbers = materialize(distributions.numeric_profile(counts))
+    numbers = checkpoint(distributions.numeric_profile(counts))
     reports = {
         "numeric_profile": numbers,
         "extreme_outliers": distributions.extreme_outlier_report(counts, numbers),

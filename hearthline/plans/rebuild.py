@@ -19,7 +19,7 @@ from hearthline.plans.combine import combine_monthly_files
 from hearthline.plans.preflight import preflight
 from hearthline.runtime.concurrency import map_concurrently
 from hearthline.runtime.filesystem import read_marker, write_marker
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 from hearthline.sources.boundaries import unified_shapes
 from hearthline.sources.extracts import ExtractSource
@@ -166,7 +166,7 @@ class Rebuild:
 
     @cached_property
     def _monthly(self) -> DataFrame:
-        return materialize(monthly_rates(rate_observations(_given(self.weekly_rates, "weekly rates"))))
+        return checkpoint(monthly_rates(rate_observations(_given(self.weekly_rates, "weekly rates"))))
 
 
 def _given[Input](value: Input | None, subject: str) -> Input:

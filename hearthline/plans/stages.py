@@ -15,7 +15,7 @@ from hearthline.operators.profiling import null_profile
 from hearthline.operators.pruning import plan_pruning
 from hearthline.operators.spatial import PolygonIndex
 from hearthline.runtime.concurrency import run_concurrently
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 
 
@@ -27,7 +27,7 @@ def enrich_with_rates(combined: DataFrame, monthly: DataFrame, output: Output, s
     """
     dataset = output.dataset
     rates.check_one_rate_per_month(monthly)
-    demand = materialize(rates.month_demand({"row_count": rates.add_month(combined, dataset)}, monthly))
+    demand = checkpoint(rates.month_demand({"row_count": rates.add_month(combined, dataset)}, monthly))
     rates.check_rate_coverage(demand, dataset.name, strict)
 
     enriched = output.write_table("with_rates", rates.add_monthly_rate(combined, monthly, dataset))

@@ -9,7 +9,7 @@ from hearthline.operators import distributions, profiling
 from hearthline.operators.frames import stack_datasets
 from hearthline.plans.profile import profile_dataset
 from hearthline.queries.landed import Landed
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 
 
 def _from_value_counts(landed: Landed, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -17,7 +17,7 @@ def _from_value_counts(landed: Landed, report: Callable[[DataFrame], DataFrame])
 
 
 def _published(landed: Landed, name: str, report: DataFrame) -> DataFrame:
-    computed = materialize(report)
+    computed = checkpoint(report)
     landed.output(SOLD).write_report(name, computed)
     return computed
 
@@ -33,7 +33,7 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
 
     def profile(dataset: Dataset) -> DataFrame:
-        nulls = materialize(profiling.null_profile(landed.residential(dataset)))
+        nulls = checkpoint(profiling.null_profile(landed.residential(dataset)))
         landed.output(dataset).write_report("field_groups", profiling.field_group_counts(nulls))
         return nulls
 

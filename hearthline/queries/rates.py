@@ -8,7 +8,7 @@ from hearthline.operators import rates
 from hearthline.operators.frames import stack_datasets
 from hearthline.plans.stages import enrich_with_rates
 from hearthline.queries.landed import Landed
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 
 
 def monthly_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def monthly_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every residential sale and listing with its month's mortgage rate, and return the added columns."""
     landed = Landed(spark, data_dir)
-    monthly = materialize(landed.monthly_rates())
+    monthly = checkpoint(landed.monthly_rates())
 
     def enriched(dataset: Dataset) -> DataFrame:
         saved = enrich_with_rates(landed.residential(dataset), monthly, landed.output(dataset))
@@ -33,7 +33,7 @@ def rate_month_coverage(spark: SparkSession, data_dir: str, strict: bool = False
     landed = Landed(spark, data_dir)
     tables = {"sold_rows": SOLD, "listing_rows": LISTINGS}
     keyed = {name: rates.add_month(landed.residential(dataset), dataset) for name, dataset in tables.items()}
-    needed = materialize(rates.month_demand(keyed, landed.monthly_rates()).dropna(subset="year_month"))
+    needed = checkpoint(rates.month_demand(keyed, landed.monthly_rates()).dropna(subset="year_month"))
     rates.check_rate_coverage(needed, "sales and listings", strict)
     return needed.withColumn("is_gap", F.col(RATE).isNull())
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.datasets import DATASETS, SOLD, Dataset
 from hearthline.functions.dates import midnight
 from hearthline.queries.landed import Landed
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sources.feed import PAGE_SCHEMA
 from hearthline.sources.tables import record_schema, table_path
 from hearthline.streaming import feed, records
@@ -59,7 +59,7 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str, root: str | None =
 def stream_district_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean arriving sales, add their district and mortgage rate, and keep rolling four-week figures per district."""
     landed = Landed(spark, data_dir, root)
-    monthly = materialize(landed.monthly_rates())
+    monthly = checkpoint(landed.monthly_rates())
     return records.track_district_sales(_record_stream(landed, SOLD), landed.unified_districts(), monthly, landed.root)
 
 

@@ -8,20 +8,21 @@ from pyspark.sql import SparkSession
 from hearthline.errors import MissingInputError
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path as its object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder lies at `path`."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.isDirectory(location)
 
 
@@ -33,14 +34,14 @@ def require_path(spark: SparkSession, path: str, subject: str) -> None:
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file without any byte-order mark; empty for an empty file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     java_io = spark._jvm.java.io
     reader = java_io.BufferedReader(java_io.InputStreamReader(filesystem.open(location), "UTF-8"))
     try:
@@ -51,7 +52,7 @@ def read_first_line(spark: SparkSession, path: str) -> str:
 
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Record a small JSON value at `path`, in place of any earlier one."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
         stream.write(json.dumps(content).encode())
@@ -61,7 +62,7 @@ def write_marker(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The value that `write_marker` recorded, or None if there is none or its writing was cut short."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     if not filesystem.exists(location):
         return None
     stream = filesystem.open(location)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.errors import MissingInputError
+from hearthline.runtime.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +38,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for use by several later passes."""
+    """Compute `rows` once into a Parquet table in the shared folder, for use by several later passes.
+
+    This suits tables that grow with the data, because each pass reads only its own columns, and tables carried through
+    a loop, because the optimizer then sees their true size instead of an estimate that multiplies with every join.
+    The table is removed when the Spark application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    filesystem, written_just_now = locate(spark, path)
+    filesystem.deleteOnExit(written_just_now)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a checkpoint in the shared folder, keeping their partitions and order.
+
+    For small results this is quicker than `materialize`.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -11,7 +11,6 @@ from hearthline.operators.frames import literal_frame
 from hearthline.operators.joins import Lookup
 from hearthline.runtime.concurrency import map_concurrently, run_concurrently
 from hearthline.runtime.filesystem import exists, read_marker, write_marker
-from hearthline.runtime.scratch import materialize
 from hearthline.sinks.outputs import CSV_WRITE_OPTIONS, write_parquet
 
 _PLAIN_VALUE = re.compile(r"[\w.-]+")
@@ -93,29 +92,29 @@ class KeyedTable:
         stored, month = self.read(schema), F.col(self.month)
         holding = [row[0] for row in keys.join(stored, "left_semi").select(month).distinct().collect()]
         before = keys.join(stored.where(month.isin(holding)), "left_semi")
-        after = materialize(rebuild(before))
+        after = write_parquet(rebuild(before), f"{self._staged}/rebuilt")
 
         movements = self._movements(before, after, version).collect()
         if changed := [row[self.month] for row in movements]:
-            others = keys.join(stored.where(month.isin(changed)), "left_anti")
-            write_parquet(others.unionByName(after.where(month.isin(changed))), self._staged)
-            write_marker(self.spark, self._pending, changed)
+            write_parquet(keys.join(stored.where(month.isin(changed)), "left_anti"), f"{self._staged}/kept")
+            write_marker(self.spark, self._pending, {"months": changed, "schema": after.schema.toDDL()})
             self.finish_pending()
         return literal_frame(self.spark, movements, f"{self.month} STRING, rows_added BIGINT, rows_removed BIGINT")
 
     def finish_pending(self) -> None:
         """Copy the saved content of a pending change into the table."""
-        changed = read_marker(self.spark, self._pending)
-        if not changed:
+        pending = read_marker(self.spark, self._pending)
+        if pending is None:
             return
-        content = self.spark.read.parquet(self._staged)
-        emptied = sorted(set(changed) - {row[0] for row in content.select(self.month).distinct().collect()})
+        staged = self.spark.read.schema(pending["schema"]).parquet(f"{self._staged}/rebuilt", f"{self._staged}/kept")
+        content = staged.where(F.col(self.month).isin(pending["months"]))
+        emptied = sorted(set(pending["months"]) - {row[0] for row in content.select(self.month).distinct().collect()})
         run_concurrently(
             self.spark,
             lambda: overwrite_partitions(content, self.path, self.month, emptied),
             lambda: self._on_change(content, emptied),
         )
-        write_marker(self.spark, self._pending, [])
+        write_marker(self.spark, self._pending, None)
 
     def _movements(self, before: DataFrame, after: DataFrame, version: Sequence[str]) -> DataFrame:
         identity = [self.month, self.key, *version]

@@ -7,7 +7,7 @@ from hearthline.errors import complain
 from hearthline.functions.arithmetic import holds
 from hearthline.operators.cleaning import is_residential
 from hearthline.operators.frames import literal_frame
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sources.monthly_files import MonthlyFiles
 
 
@@ -42,7 +42,7 @@ def line_ledger(files: MonthlyFiles) -> DataFrame:
         copies={file.file_name: list(file.repeats) for file in files.layouts},
         originals={file.file_name: list(map(file.header.index, file.repeats.values())) for file in files.layouts},
     )
-    return materialize(
+    return checkpoint(
         lines.groupBy(
             "file_name",
             "status",

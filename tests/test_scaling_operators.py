@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthline.errors import MissingInputError
-from hearthline.operators.components import connected_groups
+from hearthline.operators.components import add_connected_group
 from hearthline.operators.frames import literal_frame
 from hearthline.operators.joins import Lookup, lookup_join, measure_bytes
 from hearthline.operators.quantiles import Quantile, median, summarize
@@ -140,15 +140,14 @@ def test_top_rows_are_limited_before_the_shuffle(spark, capsys):
 
 
 def test_groups_follow_long_chains_and_hot_links(spark):
-    chain = [(node, f"chain {node + step}") for node in range(100, 300) for step in (0, 1)]
-    star = [(node, "hot") for node in range(1000, 1500)] * 2
-    links = literal_frame(spark, [*chain, *star, (1499, "bridge"), (7, "bridge"), (8, "own")], "node INT, link STRING")
-    nodes = links.select("node").distinct().union(literal_frame(spark, [(9,)], "node INT"))
+    chain = {node: [f"chain {node}", f"chain {node + 1}"] for node in range(2000, 7000)}
+    star = dict.fromkeys(range(1000, 1500), ["hot", "hot"]) | {6: ["hot", "bridge"], 7: ["bridge", None]}
+    loners = {1: ["own", None], 2: [], 3: None}
+    rows = literal_frame(spark, (chain | star | loners).items(), "node INT, links ARRAY<STRING>")
 
-    groups = by_key(connected_groups(nodes, links), "node", "first_node", "group_size")
+    groups = add_connected_group(rows, "links", "group").groupBy("group").agg(F.collect_list("node").alias("nodes"))
 
-    expected = dict.fromkeys(range(100, 300), (100, 200)) | dict.fromkeys([7, *range(1000, 1500)], (7, 501))
-    assert groups == expected | {8: (8, 1), 9: (9, 1)}
+    assert sorted(map(sorted, column(groups, "nodes"))) == [[1], [2], [3], sorted(star), sorted(chain)]
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
