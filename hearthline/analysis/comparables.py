@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.arithmetic import ratio
 from hearthline.functions.dates import elapsed_seconds, midnight
 from hearthline.functions.geometry import EARTH_RADIUS_M, great_circle_metres, usable_point
 from hearthline.operators.frames import stack
@@ -22,6 +23,9 @@ from hearthline.operators.ranking import top_per_group
 from hearthline.runtime.concurrency import map_concurrently
 from hearthline.runtime.scratch import materialize
 
+LISTING_FIELDS = ("ListingContractDate", "LivingArea", "Latitude", "Longitude")
+SALE_FIELDS = ("CloseDate", "ClosePrice", "LivingArea", "Latitude", "Longitude")
+
 # A home's place is a point in space, in metres from the earth's centre, so poles and the date line need no care.
 # Its time is in microseconds.
 _SPACE = ("x", "y", "z")
@@ -86,6 +90,22 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, search: Search = Sea
         )
 
 
+def check_asking_prices(listings: DataFrame, comparables: DataFrame) -> DataFrame:
+    """Per listing with comparable sales: its area at their median price per square foot, against its asking price."""
+    # A listing has at most `Search.count` comparables, so Spark's own median is safe here.
+    evidence = comparables.groupBy("listing_record_id").agg(
+        F.count("*").alias("comp_count"),
+        F.max("distance_m").alias("farthest_m"),
+        F.median("close_price_per_sqft").alias("comp_price_per_sqft"),
+    )
+    implied_price = F.col("LivingArea") * F.col("comp_price_per_sqft")
+    return evidence.join(listings.withColumnRenamed("record_id", "listing_record_id"), "listing_record_id").select(
+        *evidence.columns,
+        implied_price.alias("implied_price"),
+        ratio(F.col("ListPrice"), implied_price).alias("asking_to_implied_ratio"),
+    )
+
+
 def _homes(rows: DataFrame, moment: str, name: str, *extra: str) -> DataFrame:
     latitude, longitude = F.radians("Latitude"), F.radians("Longitude")
     since_1970 = elapsed_seconds(midnight(date(1970, 1, 1)), F.col(moment))

@@ -21,7 +21,7 @@ OUTLIER_REACH = 1.5
 ANY_OUTLIER_FLAG = "any_iqr_outlier_flag"
 
 # Spark's quantile sketch errs by at most 1 / accuracy in rank.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 
 
 def outlier_flag(field: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.datasets import COORDINATES, LISTINGS, RATE, SOLD, Dataset
 from hearthline.operators import casting, cleaning
 from hearthline.operators.frames import select_present, stack_datasets
+from hearthline.operators.profiling import null_profile
 from hearthline.operators.pruning import plan_pruning
 from hearthline.operators.rates import add_monthly_rate
 from hearthline.plans.stages import clean_dataset
@@ -82,6 +83,18 @@ def row_removal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_datasets(spark, audit)
 
 
+def cleaned_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls of every field that cleaning keeps, among the usable rows and with unreadable cells now null."""
+    landed = Landed(spark, data_dir)
+
+    def profile(dataset: Dataset) -> DataFrame:
+        pruning = plan_pruning(landed.residential(dataset), dataset)
+        cleaned = landed.clean(dataset).drop(*pruning.empty, *pruning.sparse)
+        return null_profile(cleaned).select("column_name", "missing_count", "missing_pct", "dtype")
+
+    return stack_datasets(spark, profile)
+
+
 def column_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The empty and sparse columns that cleaning drops."""
     landed = Landed(spark, data_dir)

@@ -93,6 +93,19 @@ SELECT dataset, column_name AS dropped_column,
     CASE filled WHEN 0 THEN 100 ELSE 100 * (clean_rows - filled_clean) / clean_rows END AS missing_pct
 FROM field_counts WHERE column_name NOT IN {tuple(CORE)} AND (filled = 0 OR 10 * filled_clean < clean_rows)"""
 
+CLEANED_NULL_PROFILE = f"""
+WITH {RECORDS}, {FIELD_COUNTS},
+readable AS (
+    SELECT dataset, unnest({DATES + NUMBERS}) AS column_name, unnest([{each("count(#)", DATES + NUMBERS)}]) AS found
+    FROM clean GROUP BY dataset
+)
+SELECT dataset, column_name, clean_rows - coalesce(found, filled_clean) AS missing_count,
+    100 * missing_count / nullif(clean_rows, 0) AS missing_pct,
+    CASE WHEN column_name IN {tuple(DATES)} THEN 'timestamp_ntz' WHEN column_name IN {tuple(NUMBERS)} THEN 'double'
+        ELSE 'string' END AS dtype
+FROM field_counts LEFT JOIN readable USING (dataset, column_name)
+WHERE column_name IN {tuple(CORE)} OR (filled > 0 AND 10 * filled_clean >= clean_rows)"""
+
 CLEANING_SHAPE = f"""
 WITH {RECORDS}, {RATES}, {FIELD_COUNTS},
 all_columns AS (

@@ -33,7 +33,7 @@ def load_district_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_school_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every clean sale and listing with the unified district that contains it, and return the assignments."""
     landed = Landed(spark, data_dir)
-    unified = landed.unified_districts()
+    unified = PolygonIndex(boundaries.unified_shapes(landed.table(LAYERS["current"])))
 
     def assignments(dataset: Dataset) -> DataFrame:
         mapped = map_districts(landed.clean(dataset), unified, landed.output(dataset))

@@ -4,19 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.datasets import LISTINGS, SOLD, Dataset
+from hearthline.months import STUDY_MONTHS
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.joins import Lookup
+from hearthline.plans.combine import combine_monthly_files
 from hearthline.plans.extract import export_monthly_extracts
 from hearthline.plans.incremental import CurrentListings
 from hearthline.queries.landed import Landed
-from hearthline.sources.feed import REQUEST, pull_audit
+from hearthline.sources.extracts import ExtractFolder
+from hearthline.sources.feed import REQUEST, decode_pages, distinct_pages, page_records, pull_audit
+from hearthline.sources.monthly_files import MonthlyFiles
 
 
 def _exported(landed: Landed, dataset: Dataset, *fields: str) -> DataFrame:
-    records = export_monthly_extracts(landed.table("feed_pages"), f"{landed.root}/extracts", landed.output(dataset))
+    records = export_monthly_extracts(landed.pages(), f"{landed.root}/extracts", landed.output(dataset))
     return cast_fields(records.select("page_id", "record_no", "board_id", "request_month", "ListingKey", *fields))
 
 
+def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every good page, from all pulls and unfiltered, with its key, status, place and prices."""
+    fields = ("ListingKey", "MlsStatus", "PropertyType", "City", "ListPrice", "ClosePrice")
+    return cast_fields(page_records(distinct_pages(decode_pages(Landed(spark, data_dir).pages(), fields).drop("body"))))
+
+
 def extract_listing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV extract of listings per month from each board's latest pull, and return the exported records."""
     fields = ("MlsStatus", "PropertyType", "City", "UnparsedAddress", "ListingContractDate", "ListPrice")
@@ -29,15 +39,27 @@ def extract_sold_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(Landed(spark, data_dir), SOLD, *fields)
 
 
+def sold_feed_to_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the study's closed sales from the feed into a folder of CSV files, and combine that folder."""
+    landed = Landed(spark, data_dir)
+    folder, output = ExtractFolder(spark, f"{landed.root}/extracts"), landed.output(SOLD)
+    export_monthly_extracts(landed.pages(), folder.folder, output, STUDY_MONTHS)
+    files = MonthlyFiles.choose(folder, SOLD)
+    shown = ["ListingKey", "UnparsedAddress", "ListOfficeName", "CloseDate", "ClosePrice", "PoolPrivateYN"]
+    # Without any pulled month there is nothing to combine, and the answer is the empty table.
+    combined = combine_monthly_files(files, output) if files.layouts else files.records(shown)
+    return cast_fields(combined.select("file_name", *shown))
+
+
 def feed_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pull delivered, and which pulls stopped early, lost pages or were run again."""
-    return pull_audit(Landed(spark, data_dir).table("feed_pages"))
+    return pull_audit(Landed(spark, data_dir).pages())
 
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first pull of every request, merge the reruns into that table, and return its one row per listing."""
     landed = Landed(spark, data_dir)
-    pages = landed.table("feed_pages")
+    pages = landed.pages()
     first_pulls = Lookup(pages.groupBy(*REQUEST).agg(F.min("pull_id").alias("pull_id")), [*REQUEST, "pull_id"])
     store = CurrentListings(spark, landed.root)
     store.merge(first_pulls.join(pages, "left_semi"), load_id=1)

@@ -70,10 +70,12 @@ def extract_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_manifest(Landed(spark, data_dir).table("extract_files"))
 
 
-def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which months in and around the study have a file, and which of those files are empty."""
+def month_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Which months in and around the study have a file, and which files are empty. With `strict`, a gap raises."""
     landed = Landed(spark, data_dir)
-    return stack_datasets(spark, lambda dataset: file_audits.coverage_calendar(landed.monthly_files(dataset, COVERAGE_MONTHS)))
+    return stack_datasets(
+        spark, lambda dataset: file_audits.coverage_calendar(landed.monthly_files(dataset, COVERAGE_MONTHS), strict)
+    )
 
 
 def repeated_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

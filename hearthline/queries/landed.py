@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.datasets import Dataset
 from hearthline.months import STUDY_MONTHS, MonthRange
 from hearthline.operators.cleaning import clean_rows, residential
-from hearthline.operators.outliers import OUTLIER_FIELDS, remove_outliers
+from hearthline.operators.outliers import OUTLIER_FIELDS, Fence, fit_fences, remove_outliers
 from hearthline.operators.ranking import newest_per_listing
 from hearthline.operators.rates import monthly_rates
 from hearthline.operators.spatial import PolygonIndex
@@ -16,6 +16,7 @@ from hearthline.runtime.scratch import materialize, scratch_folder
 from hearthline.sinks.outputs import Output
 from hearthline.sources.boundaries import unified_shapes
 from hearthline.sources.extracts import ExtractTables
+from hearthline.sources.feed import read_pages
 from hearthline.sources.monthly_files import MonthlyFiles
 from hearthline.sources.rates import rate_observations, read_weekly_rates
 from hearthline.sources.tables import read_table, table_path
@@ -51,6 +52,10 @@ class Landed:
         """The usable residential records, typed."""
         return clean_rows(self.raw(dataset), dataset, columns)
 
+    def fences(self, dataset: Dataset) -> dict[str, Fence]:
+        """The outlier fences of the clean records."""
+        return fit_fences(materialize(self.clean(dataset, OUTLIER_FIELDS)))
+
     def filtered(self, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
         """The clean records that are no outliers, with `columns` and the screened fields. Cheap to read again."""
         return remove_outliers(materialize(self.clean(dataset, [*columns, *OUTLIER_FIELDS])))
@@ -59,6 +64,10 @@ class Landed:
         """The newest clean record of each listing key."""
         return newest_per_listing(self.clean(dataset, [*VERSION_COLUMNS, *columns]))
 
+    def pages(self) -> DataFrame:
+        """The pages of the listing feed."""
+        return read_pages(self.spark, table_path(self.data_dir, "feed_pages"))
+
     def weekly_rates(self) -> DataFrame:
         """The mortgage-rate series, as text."""
         return read_weekly_rates(self.spark, table_path(self.data_dir, "weekly_rates"))
@@ -73,7 +82,7 @@ class Landed:
 
     def unified_districts(self, layer: str = "district_areas") -> PolygonIndex:
         """An index of a boundary layer's unified districts."""
-        return PolygonIndex(unified_shapes(self.table(layer)))
+        return PolygonIndex(unified_shapes(self.table(layer), required=False))
 
     @cached_property
     def extracts(self) -> ExtractTables:

@@ -224,7 +224,7 @@ best_files AS (
     QUALIFY row_number() OVER (PARTITION BY dataset, digits ORDER BY is_filled) = 1
 )"""
 
-_NULL_TOKENS = """['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#NA', '#N/A',
+NULL_TOKENS = """['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#NA', '#N/A',
     '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']"""
 
 # The chosen files, their header_cells, their lines with a status, and their records as lists of cells.
@@ -249,7 +249,7 @@ lines AS (
 records AS (
     SELECT dataset, file_name, file_month, names, list_transform(
         list_transform(tokens, lambda t: CASE WHEN starts_with(t, '"') THEN replace(t[2:-2], '""', '"') ELSE t END),
-        lambda cell: CASE WHEN NOT list_contains({_NULL_TOKENS}, cell) THEN cell END
+        lambda cell: CASE WHEN NOT list_contains({NULL_TOKENS}, cell) THEN cell END
     ) AS cells
     FROM lines WHERE status = 'record'
 )"""

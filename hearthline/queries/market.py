@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.analysis import comparables, offices, supply, trends
 from hearthline.datasets import COORDINATES, LISTINGS, SOLD
 from hearthline.queries.landed import Landed
+from hearthline.runtime.scratch import materialize
 
 
 def county_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,13 @@ def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listing, the five nearest sales of the year before it that are within 2 km and a fifth of its size."""
     landed = Landed(spark, data_dir)
-    return comparables.comparable_sales(
-        landed.newest(LISTINGS, ["ListingContractDate", "LivingArea", *COORDINATES]),
-        landed.newest(SOLD, ["CloseDate", "ClosePrice", "LivingArea", *COORDINATES]),
-    )
+    listings = landed.newest(LISTINGS, comparables.LISTING_FIELDS)
+    return comparables.comparable_sales(listings, landed.newest(SOLD, comparables.SALE_FIELDS))
+
+
+def asking_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's asking price against the price that its comparable sales imply, to spot overpriced homes."""
+    landed = Landed(spark, data_dir)
+    listings = materialize(landed.newest(LISTINGS, ["ListPrice", *comparables.LISTING_FIELDS]))
+    found = comparables.comparable_sales(listings, landed.newest(SOLD, comparables.SALE_FIELDS))
+    return comparables.check_asking_prices(listings, found)

@@ -128,3 +128,11 @@ SELECT listing_record_id,
     (row_number() OVER (PARTITION BY listing_record_id ORDER BY distance_m, sold_record_id))::INT AS comp_rank,
     sold_record_id, distance_m, close_price_per_sqft
 FROM pairs WHERE distance_m <= 2000 QUALIFY comp_rank <= 5"""
+
+ASKING_PRICE_CHECK = f"""
+WITH {RECORDS}
+SELECT listing_record_id, count(*) AS comp_count, max(distance_m) AS farthest_m,
+    median(close_price_per_sqft) AS comp_price_per_sqft, LivingArea * comp_price_per_sqft AS implied_price,
+    ListPrice / implied_price AS asking_to_implied_ratio
+FROM ({COMPARABLE_SALES}) JOIN clean ON dataset = 'listings' AND record_id = listing_record_id
+GROUP BY listing_record_id, LivingArea, ListPrice"""

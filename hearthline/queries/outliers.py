@@ -34,8 +34,7 @@ def flag_and_filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
 
     def flags(dataset: Dataset) -> DataFrame:
-        fences = fit_fences(materialize(landed.clean(dataset, OUTLIER_FIELDS)))
-        flagged = screen_outliers(landed.clean(dataset), landed.output(dataset), fences)
+        flagged = screen_outliers(landed.clean(dataset), landed.output(dataset), landed.fences(dataset))
         return flagged.select("record_id", *OUTLIER_FIELDS, *map(outliers.outlier_flag, OUTLIER_FIELDS), ANY_OUTLIER_FLAG)
 
     return stack_datasets(spark, flags)

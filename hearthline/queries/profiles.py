@@ -40,6 +40,13 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_datasets(spark, profile)
 
 
+def high_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that are null in more than 90% of the residential rows, core fields included."""
+    landed = Landed(spark, data_dir)
+    nulls = stack_datasets(spark, lambda dataset: profiling.null_profile(landed.residential(dataset)))
+    return profiling.high_missing_columns(nulls).drop("high_missing", "dtype")
+
+
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, range, mean and exact percentiles of the nine key measures."""
     return _from_value_counts(Landed(spark, data_dir), distributions.numeric_profile)

@@ -37,6 +37,8 @@ SELECT dataset, column_name, home_rows - filled AS missing_count,
     'string' AS dtype
 FROM field_counts"""
 
+HIGH_MISSING_COLUMNS = f"SELECT * EXCLUDE (high_missing, dtype) FROM ({NULL_PROFILE}) WHERE high_missing"
+
 NUMERIC_PROFILE = f"""
 WITH {_NUMBERS}, {FIELD_COUNTS}
 SELECT dataset, field, count(*) AS non_null_count, any_value(missing) AS missing_count,

@@ -11,6 +11,12 @@ from hearthline.queries.landed import Landed
 from hearthline.runtime.scratch import checkpoint
 
 
+def _needed_months(landed: Landed) -> DataFrame:
+    tables = {"sold_rows": SOLD, "listing_rows": LISTINGS}
+    keyed = {name: rates.add_month(landed.residential(dataset), dataset) for name, dataset in tables.items()}
+    return rates.month_demand(keyed, landed.monthly_rates()).dropna(subset="year_month")
+
+
 def monthly_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly mortgage-rate series reduced to one mean per calendar month."""
     return Landed(spark, data_dir).monthly_rates()
@@ -30,14 +36,17 @@ def enrich_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_month_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The months that sales and listings need a rate for, and which of them have none. With `strict`, a gap raises."""
-    landed = Landed(spark, data_dir)
-    tables = {"sold_rows": SOLD, "listing_rows": LISTINGS}
-    keyed = {name: rates.add_month(landed.residential(dataset), dataset) for name, dataset in tables.items()}
-    needed = checkpoint(rates.month_demand(keyed, landed.monthly_rates()).dropna(subset="year_month"))
+    needed = checkpoint(_needed_months(Landed(spark, data_dir)))
     rates.check_rate_coverage(needed, "sales and listings", strict)
     return needed.withColumn("is_gap", F.col(RATE).isNull())
 
 
+def rates_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly rates that some sale or listing uses, with the weekly observations behind each."""
+    landed = Landed(spark, data_dir)
+    return rates.rates_in_use(landed.monthly_rates(), _needed_months(landed))
+
+
 def rate_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset: rows and columns before and after the rate merge, the months spanned and the rates found."""
     landed = Landed(spark, data_dir)

@@ -14,6 +14,8 @@ SELECT year_month, count(*) FILTER (dataset = 'sold') AS sold_rows,
     count(*) FILTER (dataset = 'listings') AS listing_rows, rate_30yr_fixed, rate_30yr_fixed IS NULL AS is_gap
 FROM homes LEFT JOIN monthly USING (year_month) WHERE year_month IS NOT NULL GROUP BY ALL"""
 
+RATES_IN_USE = f"WITH {RECORDS}, {RATES} SELECT * FROM monthly SEMI JOIN homes USING (year_month)"
+
 RATE_MERGE_AUDIT = f"""
 WITH {RECORDS}, {RATES}, {FIELD_COUNTS}
 SELECT dataset, count(record_id) AS source_rows, count(record_id) AS enriched_rows,

@@ -7,7 +7,7 @@ from hearthline.operators import market
 from hearthline.operators.districts import add_district
 from hearthline.operators.features import FEATURE_INPUTS, FEATURES, add_features, completeness_report, with_features
 from hearthline.operators.frames import stack_datasets
-from hearthline.operators.outliers import OUTLIER_FIELDS, fit_fences, is_outlier
+from hearthline.operators.outliers import is_outlier
 from hearthline.operators.rates import add_month, add_monthly_rate
 from hearthline.plans.stages import derive_features, publish_summaries
 from hearthline.queries.landed import Landed
@@ -22,8 +22,8 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Landed(spark, data_dir)
 
     def derived(dataset: Dataset) -> DataFrame:
-        fences = fit_fences(materialize(landed.clean(dataset, OUTLIER_FIELDS)))
-        featured = derive_features(landed.clean(dataset).where(~is_outlier(fences)), landed.output(dataset))
+        filtered = landed.clean(dataset).where(~is_outlier(landed.fences(dataset)))
+        featured = derive_features(filtered, landed.output(dataset))
         return featured.select("record_id", "analysis_date", *(name for name in FEATURES if name != DISTRICT))
 
     return stack_datasets(spark, derived)
@@ -57,6 +57,14 @@ def listing_market_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _market_summaries(Landed(spark, data_dir), LISTINGS)
 
 
+def monthly_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest twelve months of the sold market summary, without the cost of the other levels."""
+    landed = Landed(spark, data_dir)
+    rated = add_monthly_rate(landed.filtered(SOLD, [SOLD.key_date, *SUMMARY_FIELDS]), landed.monthly_rates(), SOLD)
+    by_month = {"monthly": market.MARKET_LEVELS["monthly"]}
+    return market.monthly_preview(market.market_summaries(add_features(rated, SOLD), SOLD, by_month))
+
+
 def approx_market_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median prices, prices per square foot and sale-to-list ratios by month, county and city."""
     sales = add_month(Landed(spark, data_dir).clean(SOLD, ["CloseDate", *SUMMARY_FIELDS]), SOLD)

@@ -47,3 +47,7 @@ FROM (
 SOLD_MARKET_SUMMARIES = f"WITH {RECORDS}, {RATES}, {placement()}, {market_summary('sold')}"
 
 LISTING_MARKET_SUMMARIES = f"WITH {RECORDS}, {RATES}, {placement()}, {market_summary('listings')}"
+
+MONTHLY_PREVIEW = f"""
+SELECT * EXCLUDE (CountyOrParish, City, UnifiedSchoolDistrict) FROM ({SOLD_MARKET_SUMMARIES})
+WHERE summary_level = 'monthly' ORDER BY year_month LIMIT 12"""

@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark removes a checkpoint that it wrote once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A rebuild generates code for several hundred stages, many of them alike.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression is slow for tables of a hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,11 +70,11 @@ def shapeless_features(layer: DataFrame) -> DataFrame:
     return _parse(layer).where(F.col("problem").isNotNull()).select("feature_id", *PROPERTIES, "crs", "problem")
 
 
-def unified_shapes(layer: DataFrame) -> DataFrame:
-    """The shapes of the unified districts. A layer without any is an error: it would leave every home unassigned."""
+def unified_shapes(layer: DataFrame, required: bool = True) -> DataFrame:
+    """The shapes of the unified districts. If they are `required`, a layer without any is an error."""
     _require_layer_columns(layer)
     unified = shapes(layer.where(is_unified()))
-    if unified.isEmpty():
+    if required and unified.isEmpty():
         raise DataQualityError("the boundary layer has no unified district with a usable shape")
     return unified
 

@@ -142,7 +142,7 @@ def pull_audit(pages: DataFrame) -> DataFrame:
         )
     )
     latest = latest_pull_ids(pages).withColumnRenamed("pull_id", "latest_pull_id")
-    return pulls.join(latest, list(REQUEST)).select(
+    return lookup_join(pulls, latest, REQUEST).select(
         "pull_id",
         *REQUEST,
         "page_count",

@@ -70,8 +70,9 @@ def ingest_audit(files: MonthlyFiles, ledger: DataFrame) -> DataFrame:
         "file_name STRING, header_columns INT, dropped_columns INT",
     )
     status, is_kept = F.col("status"), F.col("is_residential")
+    counts = ledger.groupBy("file_name", status, is_kept).agg(F.sum("lines").alias("lines"))
     return (
-        headers.join(ledger, "file_name", "left")
+        headers.join(counts, "file_name", "left")
         .groupingSets([headers.columns, []], *headers.columns)
         .agg(
             _lines_where(status == "empty").alias("empty_lines"),

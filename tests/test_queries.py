@@ -31,8 +31,10 @@ from hearthline.queries import (
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
+    feed.feed_flatten: feed_sql.FEED_RECORDS,
     feed.extract_listing_months: feed_sql.LISTING_EXTRACT_RECORDS,
     feed.extract_sold_months: feed_sql.SOLD_EXTRACT_RECORDS,
+    feed.sold_feed_to_combined: feed_sql.COMBINED_FEED_SALES,
     feed.feed_pull_audit: feed_sql.FEED_PULL_AUDIT,
     feed.upsert_current_listings: feed_sql.CURRENT_LISTINGS,
     files.combine_listing_files: files_sql.COMBINED_LISTINGS,
@@ -46,9 +48,11 @@ STATEMENTS = {
     rates.monthly_mortgage_rates: rates_sql.MONTHLY_RATES,
     rates.enrich_mortgage_rates: rates_sql.RATED_RECORDS,
     rates.rate_month_coverage: rates_sql.RATE_MONTH_COVERAGE,
+    rates.rates_in_use: rates_sql.RATES_IN_USE,
     rates.rate_merge_audit: rates_sql.RATE_MERGE_AUDIT,
     profiles.profile_datasets: profiles_sql.HEADLINE_FIGURES,
     profiles.column_null_profile: profiles_sql.NULL_PROFILE,
+    profiles.high_missing_columns: profiles_sql.HIGH_MISSING_COLUMNS,
     profiles.numeric_profile: profiles_sql.NUMERIC_PROFILE,
     profiles.extreme_outlier_report: profiles_sql.EXTREME_OUTLIERS,
     profiles.box_plot_stats: profiles_sql.BOX_PLOTS,
@@ -64,6 +68,7 @@ STATEMENTS = {
     cleaning.number_cast_audit: cleaning_sql.NUMBER_CAST_AUDIT,
     cleaning.quality_flag_summary: cleaning_sql.QUALITY_FLAG_COUNTS,
     cleaning.row_removal_audit: cleaning_sql.ROW_REMOVALS,
+    cleaning.cleaned_null_profile: cleaning_sql.CLEANED_NULL_PROFILE,
     cleaning.column_pruning_report: cleaning_sql.PRUNED_COLUMNS,
     cleaning.cleaning_shape_summary: cleaning_sql.CLEANING_SHAPE,
     outliers.flag_and_filter_outliers: outliers_sql.OUTLIER_FLAGS,
@@ -85,6 +90,7 @@ STATEMENTS = {
     summaries.feature_completeness: summaries_sql.FEATURE_COMPLETENESS,
     summaries.sold_market_summaries: summaries_sql.SOLD_MARKET_SUMMARIES,
     summaries.listing_market_summaries: summaries_sql.LISTING_MARKET_SUMMARIES,
+    summaries.monthly_preview: summaries_sql.MONTHLY_PREVIEW,
     rebuilds.sold_files_to_summaries: rebuilds_sql.SOLD_FILE_SUMMARIES,
     rebuilds.listing_files_to_summaries: rebuilds_sql.LISTING_FILE_SUMMARIES,
     rebuilds.resume_stopped_rebuild: rebuilds_sql.RESUMED_STAGE_SIZES,
@@ -99,6 +105,7 @@ STATEMENTS = {
     market.time_to_contract_curve: market_sql.TIME_TO_CONTRACT,
     market.office_market_share: market_sql.OFFICE_MARKET_SHARE,
     market.comparable_sales: market_sql.COMPARABLE_SALES,
+    market.asking_price_check: market_sql.ASKING_PRICE_CHECK,
     identity.duplicate_listing_keys: identity_sql.DUPLICATE_KEYS,
     identity.listing_sale_reconciliation: identity_sql.LISTING_SALE_OUTCOMES,
     identity.home_identity_groups: identity_sql.HOME_GROUPS,
