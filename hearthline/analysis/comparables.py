@@ -149,7 +149,8 @@ def _in_reachable_top_cells(listings: DataFrame, search: Search) -> DataFrame:
     """One row per listing and top cell in its windows. ``to_beat`` starts just beyond the radius."""
     for axis in _AXES:
         low, high = _window(axis, search)
-        listings = listings.withColumn(axis, F.explode(F.sequence(_top_slot(axis, low, search), _top_slot(axis, high, search))))
+        slots = F.sequence(_top_slot(axis, low, search), _top_slot(axis, high, search))
+        listings = listings.withColumn(axis, F.explode(slots))
     to_beat = _place(F.lit(search.radius_m + 1), F.lit(None).cast("bigint"))
     return listings.select("listing", F.xxhash64(*_AXES).alias("parent"), to_beat.alias("to_beat"))
 

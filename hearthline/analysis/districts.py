@@ -25,7 +25,7 @@ def containing_features(points: DataFrame, index: PolygonIndex) -> DataFrame:
 
 
 def scorecard(sales: DataFrame, listings: DataFrame, unified: PolygonIndex) -> DataFrame:
-    """Per district: supply, sales, prices and speed, its price per square foot against the whole market, and its rank."""
+    """Per district: supply, sales, prices and speed, its price level against the whole market, and its rank."""
     priced = with_features(sales, "close_price_per_sqft")
     placed = materialize(add_district(priced, unified).withColumn(DISTRICT, district_label()))
     sold_figures = {
@@ -35,7 +35,8 @@ def scorecard(sales: DataFrame, listings: DataFrame, unified: PolygonIndex) -> D
         "pct_sold_above_list": fraction_where(F.col("ClosePrice") > F.col("ListPrice")),
     }
     sold = summarize(placed, [DISTRICT], {"sales_count": F.count("ListingKey"), **sold_figures})
-    offered = add_district(listings, unified).groupBy(district_label()).agg(F.count("ListingKey").alias("listing_count"))
+    listing_count = F.count("ListingKey").alias("listing_count")
+    offered = add_district(listings, unified).groupBy(district_label()).agg(listing_count)
     market_median = summarize(placed, [], {"overall": median("close_price_per_sqft")}).first()["overall"]
 
     price = F.col("median_close_price")
@@ -59,7 +60,8 @@ def scorecard(sales: DataFrame, listings: DataFrame, unified: PolygonIndex) -> D
 def boundary_changes(sales: DataFrame, prior: PolygonIndex, current: PolygonIndex) -> DataFrame:
     """Per pair of prior and current district: the number of sales and their median price."""
     earlier = add_district(sales, prior).withColumn("prior_district", district_label())
-    both = materialize(add_district(earlier, current).select("prior_district", district_label("current_district"), "ClosePrice"))
+    later = add_district(earlier, current)
+    both = materialize(later.select("prior_district", district_label("current_district"), "ClosePrice"))
     keys = ["prior_district", "current_district"]
     measures = {"row_count": F.count("*"), "median_close_price": median("ClosePrice")}
     changed = F.col("prior_district") != F.col("current_district")
@@ -72,10 +74,10 @@ def named_borders(unified_shapes: DataFrame, reach: float = BORDER_REACH_DEGREES
 
 
 def nearest_for_unassigned(rows: DataFrame, unified: PolygonIndex, borders: BorderIndex) -> DataFrame:
-    """For each row that has a usable point but no district: the district with the nearest border, if one is in reach."""
+    """For each row with a usable point but no district: the district with the nearest border, if one is in reach."""
     unassigned = add_district(rows.where(usable_point()), unified).where(F.col(DISTRICT).isNull())
     return borders.add_nearest(unassigned, "nearest").selectExpr(
-        "record_id", "nearest.feature.feature_id", "nearest.feature.DistrictName", "nearest.distance AS distance_degrees"
+        "record_id", "nearest.feature.*", "nearest.distance AS distance_degrees"
     )
 
 
@@ -93,4 +95,5 @@ def infer_from_postal_code(rows: DataFrame, unified: PolygonIndex) -> DataFrame:
         (F.max("votes") / F.sum("votes")).alias("vote_share"),
     )
     unplaced = coded.where(~usable_point()).select("record_id", "postal_code")
-    return lookup_join(unplaced, winners, ["postal_code"]).select("record_id", *winners.columns).fillna({"vote_count": 0})
+    inferred = lookup_join(unplaced, winners, ["postal_code"])
+    return inferred.select("record_id", *winners.columns).fillna({"vote_count": 0})

@@ -16,7 +16,6 @@ from hearthline.operators.frames import stack, tagged
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import newest_per_listing
 from hearthline.operators.rates import add_month
-from hearthline.runtime.scratch import materialize
 
 
 def home_address() -> Column:
@@ -52,7 +51,8 @@ def reconcile_listings_with_sales(raw_listings: DataFrame, raw_sales: DataFrame)
     """Per listing key: whether its newest listing and its newest sale tell the same story."""
 
     def newest(raw: DataFrame, name: str) -> DataFrame:
-        rows = residential(raw).select("ListingKey", "record_id", "extracted_at", "MlsStatus", "ClosePrice", "CloseDate")
+        columns = ["ListingKey", "record_id", "extracted_at", "MlsStatus", "ClosePrice", "CloseDate"]
+        rows = residential(raw).select(*columns)
         return cast_fields(newest_per_listing(rows)).select("ListingKey", F.struct("*").alias(name))
 
     listing, sale = F.col("listing"), F.col("sale")
@@ -87,7 +87,7 @@ def group_by_home(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     chain of such rows.
     """
     fields = ["record_id", "ListingKey", "UnparsedAddress", "PostalCode", *COORDINATES, "LivingArea"]
-    rows = stack(tagged(cast_fields(residential(table).select(*fields)), dataset=one.name) for one, table in raw.items())
+    rows = cast_fields(stack(tagged(residential(raw[one]).select(*fields), dataset=one.name) for one in raw))
     evidence = (
         F.when(F.col("ListingKey").isNotNull(), F.struct("ListingKey")),
         home_address(),

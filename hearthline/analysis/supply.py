@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.arithmetic import holds, ratio
+from hearthline.functions.arithmetic import ratio
 from hearthline.functions.dates import month_number
 from hearthline.months import STUDY_MONTHS, MonthRange
 from hearthline.operators.frames import stack
@@ -73,7 +73,7 @@ def time_to_contract_curve(listings: DataFrame, after_days: Sequence[int] = CURV
     at_time = checkpoint(
         listings.where(F.col("DaysOnMarket").isNotNull())
         .groupBy(county(), F.ceil(time).alias("day"), time.alias("time"))
-        .agg(F.count("*").alias("ended"), F.count_if(holds(F.col("MlsStatus").isin(*UNDER_CONTRACT))).alias("contracts"))
+        .agg(F.count("*").alias("ended"), F.count_if(F.col("MlsStatus").isin(*UNDER_CONTRACT)).alias("contracts"))
     )
 
     # Those at risk are counted in two steps, in later days and within the day, so no window spans a county's times.

@@ -65,7 +65,7 @@ def county_price_trends(sales: DataFrame, months: MonthRange = STUDY_MONTHS) ->
 
 
 def speed_by_price_band(sales: DataFrame) -> DataFrame:
-    """Per quarter, price band and days-on-market band: the share of the price band, and how sales compared with list."""
+    """Per quarter, price band and speed band: its share of the price band, and how its sales compared with list."""
     quarter_and_price = ["analysis_year", "analysis_quarter", "close_price_band"]
     keys = [*quarter_and_price, "days_on_market_band"]
     banded = with_features(sales.withColumn("analysis_date", F.col("CloseDate")), *keys, "close_to_list_ratio")
@@ -74,7 +74,8 @@ def speed_by_price_band(sales: DataFrame) -> DataFrame:
         "median_close_to_list_ratio": median("close_to_list_ratio"),
     }
     figures = summarize(banded.fillna(MISSING, keys[2:]), keys, {"row_count": F.count("*"), **against_list})
-    return figures.select(*keys, "row_count", _share_within(*quarter_and_price).alias("share_of_price_band"), *against_list)
+    share = _share_within(*quarter_and_price).alias("share_of_price_band")
+    return figures.select(*keys, "row_count", share, *against_list)
 
 
 def price_cut_outcomes(sales: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def price_cut_outcomes(sales: DataFrame) -> DataFrame:
 
 
 def mortgage_payment_trend(sales: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per county and contract month: the typical monthly payment, at the weekly rate in force when the offer was taken."""
+    """Per county and contract month: the typical monthly payment, at the rate in force when the offer was taken."""
     contracts = sales.select(county(), "ClosePrice", "PurchaseContractDate").dropna()
     rated = add_rate_in_force(contracts, observations, "PurchaseContractDate", "rate")
     rate = F.when(F.col("rate") > 0, F.col("rate"))

@@ -51,7 +51,8 @@ def edge_distance(x: Column, y: Column, edge: Column) -> Column:
     """The shortest plane distance from a point to an edge."""
     run, rise = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
     east, north = x - edge["x1"], y - edge["y1"]
-    along = F.least(F.greatest(F.try_divide(east * run + north * rise, run * run + rise * rise), F.lit(0.0)), F.lit(1.0))
+    projection = F.try_divide(east * run + north * rise, run * run + rise * rise)
+    along = F.least(F.greatest(projection, F.lit(0.0)), F.lit(1.0))
     return F.hypot(east - along * run, north - along * rise)
 
 

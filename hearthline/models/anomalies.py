@@ -51,7 +51,8 @@ class _Normal:
         size = len(_MEASURES)
         patterns = [(list(known), self._precision(known).tolist()) for known in product([False, True], repeat=size)]
         precisions = literal_frame(logs.sparkSession, patterns, "known ARRAY<BOOLEAN>, precision ARRAY<ARRAY<DOUBLE>>")
-        offsets = F.array(*(F.coalesce(F.col(name) - float(mean), F.lit(0.0)) for name, mean in zip(_MEASURES, self.mean, strict=True)))
+        means = zip(_MEASURES, self.mean.tolist(), strict=True)
+        offsets = F.array(*(F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in means))
         pulls = ", ".join(" + ".join(f"precision[{i}][{j}] * offset[{j}]" for j in range(size)) for i in range(size))
         squared = F.expr(" + ".join(f"offset[{i}] * pull[{i}]" for i in range(size)))
         # How far each measure lies from what the others predict for it, in standard deviations.

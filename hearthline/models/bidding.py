@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import fraction_where
 from hearthline.models.inputs import input_array, plausible, split_by_close_date, with_prior_examples, with_vector
-from hearthline.models.places import PLACE_FIELDS, PlaceEffects, add_place_keys
+from hearthline.models.places import PLACE_FIELDS, PLACE_KEYS, PlaceEffects, add_place_keys
 from hearthline.operators.features import with_features
 from hearthline.operators.rates import add_rate_in_force
 from hearthline.runtime.concurrency import run_concurrently
@@ -71,14 +71,15 @@ class BiddingModel:
     def fit(cls, sales: DataFrame) -> "BiddingModel":
         """Learn from typed sales that have their offer rate and their outcome."""
         label = F.col(OUTCOME).cast("double").alias("label")
-        examples = materialize(add_place_keys(sales.select(*PLACE_FIELDS, input_array(_INPUTS).alias("inputs"), label)))
+        examples = materialize(add_place_keys(sales).select(*PLACE_KEYS, input_array(_INPUTS).alias("inputs"), label))
         estimator = LogisticRegression(regParam=RIDGE_PENALTY, probabilityCol="", predictionCol="")
         listing = estimator.fit(with_prior_examples(examples, len(_INPUTS), [0.0, 1.0]))
 
         # Each place's effect is one Newton step on the likelihood of its sales.
         chance = _sigmoid(_log_odds())
         scored = listing.transform(with_vector(examples))
-        return cls(listing, PlaceEffects.fit(scored, F.col("label") - chance, PLACE_PRIOR_WEIGHT, chance * (1 - chance)))
+        places = PlaceEffects.fit(scored, F.col("label") - chance, PLACE_PRIOR_WEIGHT, weight=chance * (1 - chance))
+        return cls(listing, places)
 
     def predict(self, contracts: DataFrame) -> DataFrame:
         """Add ``probability``. Null inputs and unseen places are allowed."""
@@ -111,7 +112,10 @@ def score_quality(outcomes: DataFrame, scores: Mapping[str, Column]) -> DataFram
 
     Scores are rounded to `SCORE_DECIMALS` first, which bounds the rows of the ranking at a million and one.
     """
-    named = [F.struct(F.lit(name).alias("predictor"), F.round(score, SCORE_DECIMALS).alias("score")) for name, score in scores.items()]
+    named = [
+        F.struct(F.lit(name).alias("predictor"), F.round(score, SCORE_DECIMALS).alias("score"))
+        for name, score in scores.items()
+    ]
     hits, misses, score = F.col("hits"), F.col("misses"), F.col("score")
     misses_so_far = F.sum(misses).over(Window.partitionBy("predictor").orderBy(score))
     return (
@@ -130,7 +134,7 @@ def score_quality(outcomes: DataFrame, scores: Mapping[str, Column]) -> DataFram
 def forecast_later_sales(sales: DataFrame, observations: DataFrame, cutoff: date, output: Output) -> DataFrame:
     """Fit and save a model on the sales before `cutoff`, score the later ones with the saved model, and report quality.
 
-    The report sets the model beside two rules of thumb: the quicker the sale the likelier, and always the earlier share.
+    The report sets the model beside two rules of thumb: the quicker the sale the likelier, and the earlier share.
     """
     decided = with_features(sales.where(F.col("ClosePrice").isNotNull() & (F.col("ListPrice") > 0)), OUTCOME)
     earlier, later = split_by_close_date(materialize(add_offer_rate(decided, observations)), cutoff)

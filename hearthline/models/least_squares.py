@@ -20,7 +20,8 @@ def fit_per_group(rows: DataFrame, keys: Sequence[str], target: Column, inputs:
     solved by elimination, as column arithmetic on that one row.
     """
     size = len(inputs)
-    variables = rows.select(*keys, *(value.cast("double").alias(f"v{i}") for i, value in enumerate([*inputs.values(), target])))
+    numbered = enumerate([*inputs.values(), target])
+    variables = rows.select(*keys, *(value.cast("double").alias(f"v{i}") for i, value in numbered))
     moments = [f"avg(v{i}) AS mean{i}" for i in range(size + 1)]
     moments += [f"IF(min(v{i}) < max(v{i}), var_pop(v{i}), NULL) AS spread{i}" for i in range(size + 1)]
     moments += [f"covar_pop(v{i}, v{j}) AS c{i}_{j}" for i, j in combinations_with_replacement(range(size + 1), 2)]
@@ -28,9 +29,10 @@ def fit_per_group(rows: DataFrame, keys: Sequence[str], target: Column, inputs:
 
     # A null pivot marks a dependent input and makes everything computed from it null.
     for k in range(size):
-        solved = solved.withColumn(f"pivot{k}", F.expr(f"IF(c{k}_{k} > {DEPENDENCE_TOLERANCE} * spread{k}, c{k}_{k}, NULL)"))
+        pivot = F.expr(f"IF(c{k}_{k} > {DEPENDENCE_TOLERANCE} * spread{k}, c{k}_{k}, NULL)")
         rest = combinations_with_replacement(range(k + 1, size + 1), 2)
-        solved = solved.withColumns({f"c{i}_{j}": F.expr(f"c{i}_{j} - c{k}_{i} * c{k}_{j} / pivot{k}") for i, j in rest})
+        eliminated = {f"c{i}_{j}": F.expr(f"c{i}_{j} - c{k}_{i} * c{k}_{j} / pivot{k}") for i, j in rest}
+        solved = solved.withColumn(f"pivot{k}", pivot).withColumns(eliminated)
     for k in reversed(range(size)):
         known = "".join(f" - c{k}_{j} * slope{j}" for j in range(k + 1, size))
         solved = solved.withColumn(f"slope{k}", F.expr(f"(c{k}_{size}{known}) / pivot{k}"))

@@ -15,14 +15,14 @@ from hearthline.sinks.outputs import write_parquet
 from hearthline.sources.tables import read_parquet
 
 PLACE_FIELDS = ("CountyOrParish", "City", "PostalCode")
-_LEVELS = ("county", "city", "postal_area")
+PLACE_KEYS = ("county", "city", "postal_area")
 
 
 def add_place_keys(rows: DataFrame) -> DataFrame:
     """Add a key for the row's county, for its city in that county, and for its postal area in that city."""
     names = [squeezed("CountyOrParish"), squeezed("City"), postal_area("PostalCode")]
     names = [F.coalesce(name, F.lit("")) for name in names]
-    return rows.withColumns({level: F.xxhash64(*names[: depth + 1]) for depth, level in enumerate(_LEVELS)})
+    return rows.withColumns({key: F.xxhash64(*names[: depth + 1]) for depth, key in enumerate(PLACE_KEYS)})
 
 
 @dataclass(frozen=True)
@@ -32,20 +32,24 @@ class PlaceEffects:
     levels: Sequence[Lookup]
 
     @classmethod
-    def fit(cls, keyed: DataFrame, residual: Column, prior_weight: float, weight: Column | None = None) -> "PlaceEffects":
+    def fit(
+        cls, keyed: DataFrame, residual: Column, prior_weight: float, weight: Column | None = None
+    ) -> "PlaceEffects":
         """Explain `residual` by place, in one pass over rows that have their place keys.
 
         A place's effect is what its rows leave unexplained, divided by their weight plus `prior_weight`, which pulls
         the effect of a place with few rows towards 0.
         """
         total_weight = F.count("*") if weight is None else F.sum(weight)
-        sums = checkpoint(keyed.groupBy(*_LEVELS).agg(F.sum(residual).alias("residual"), total_weight.alias("weight")))
+        per_place = keyed.groupBy(*PLACE_KEYS)
+        sums = checkpoint(per_place.agg(F.sum(residual).alias("residual"), total_weight.alias("weight")))
         levels = []
-        for level in _LEVELS:
+        for level in PLACE_KEYS:
             effect = F.sum("residual") / (F.sum("weight") + prior_weight)
             levels.append(Lookup(sums.groupBy(level).agg(effect.alias("effect")), [level]))
             explained = levels[-1].join(sums)
-            sums = explained.withColumn("residual", F.col("residual") - F.col("effect") * F.col("weight")).drop("effect")
+            left_over = F.col("residual") - F.col("effect") * F.col("weight")
+            sums = explained.withColumn("residual", left_over).drop("effect")
         return cls(levels)
 
     def add_to(self, keyed: DataFrame, name: str) -> DataFrame:
@@ -63,4 +67,5 @@ class PlaceEffects:
     def load(cls, spark: SparkSession, path: str) -> "PlaceEffects":
         """Read effects that `save` wrote."""
         table = read_parquet(spark, path, "place effects")
-        return cls(map_concurrently(spark, lambda level: Lookup(table.select(level, "effect").dropna(), [level]), _LEVELS))
+        levels = map_concurrently(spark, lambda key: Lookup(table.select(key, "effect").dropna(), [key]), PLACE_KEYS)
+        return cls(levels)

@@ -72,7 +72,9 @@ def _resales_by_quarters(sales: DataFrame) -> DataFrame:
     history = Window.partitionBy("home").orderBy("sold")
     return (
         per_quarter.select(
-            F.lag("sold").over(history).alias("bought"), "sold", (F.col("first") - F.lag("last").over(history)).alias("gain")
+            F.lag("sold").over(history).alias("bought"),
+            "sold",
+            (F.col("first") - F.lag("last").over(history)).alias("gain"),
         )
         .where(F.col("bought").isNotNull())
         .groupBy("bought", "sold")

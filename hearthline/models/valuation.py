@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.datasets import RATE
 from hearthline.functions.arithmetic import clipped
 from hearthline.models.inputs import input_array, plausible, split_by_close_date, with_prior_examples, with_vector
-from hearthline.models.places import PLACE_FIELDS, PlaceEffects, add_place_keys
+from hearthline.models.places import PLACE_FIELDS, PLACE_KEYS, PlaceEffects, add_place_keys
 from hearthline.operators.features import with_features
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.outliers import fit_fences
@@ -72,7 +72,9 @@ class PriceModel:
         """Learn from typed, rated sales with a price: the traits, then the places, then the traits given the places."""
         inputs = _inputs(cutoff)
         examples = materialize(
-            add_place_keys(sales.select(*PLACE_FIELDS, input_array(inputs).alias("inputs"), F.log("ClosePrice").alias("price")))
+            add_place_keys(sales).select(
+                *PLACE_KEYS, input_array(inputs).alias("inputs"), F.log("ClosePrice").alias("price")
+            )
         )
 
         def fit_traits(labelled: DataFrame) -> LinearRegressionModel:
@@ -84,7 +86,8 @@ class PriceModel:
         guess = F.col("prediction")
         places = PlaceEffects.fit(first_guess, clipped(F.col("price") - guess, -1.0, 1.0), PLACE_PRIOR_SALES)
         unexplained = clipped(F.col("price") - guess - F.col("place"), -MAX_RESIDUAL, MAX_RESIDUAL)
-        return cls(cutoff, fit_traits(places.add_to(first_guess, "place").withColumn("label", guess + unexplained)), places)
+        without_places = places.add_to(first_guess, "place").withColumn("label", guess + unexplained)
+        return cls(cutoff, fit_traits(without_places), places)
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add ``predicted_price``, in whole dollars. Null traits and unseen places are allowed."""
@@ -123,7 +126,7 @@ def add_baseline_price(homes: DataFrame, earlier_sales: DataFrame) -> DataFrame:
 
 
 def value_later_sales(sales: DataFrame, cutoff: date, output: Output) -> DataFrame:
-    """Fit and save a model on the sales before `cutoff`, value the later ones with the saved model, and report errors."""
+    """Fit and save a model on the sales before `cutoff`, value the later ones with it, and report the errors."""
     earlier, later = split_by_close_date(materialize(sales.where(F.col("ClosePrice").isNotNull())), cutoff)
     path = output.model_path("close_price")
     _, later = run_concurrently(

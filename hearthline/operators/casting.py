@@ -69,10 +69,14 @@ def _with_filled_marks(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _audit(
-    typed: DataFrame, present: Sequence[str], fields: Sequence[str], measures: Callable[[str, Column], dict[str, Column]]
+    typed: DataFrame,
+    present: Sequence[str],
+    fields: Sequence[str],
+    measures: Callable[[str, Column], dict[str, Column]],
 ) -> DataFrame:
     per_field = {}
     for name in fields:
         exists = F.lit(name in present)
-        per_field[name] = {"column_exists": exists, "non_null_before": F.count(f"{name}_filled"), **measures(name, exists)}
+        filled = F.count(f"{name}_filled")
+        per_field[name] = {"column_exists": exists, "non_null_before": filled, **measures(name, exists)}
     return report_per_label(typed, "column_name", per_field)

@@ -36,7 +36,8 @@ def _field_values(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def value_counts(raw: DataFrame, fields: Sequence[str] = MEASURES) -> DataFrame:
     """How often each field has each value, computed once: ``field, value, was_null, weight``."""
-    return checkpoint(_field_values(raw, fields).groupBy("field", "value", "was_null").agg(F.count("*").alias("weight")))
+    values = _field_values(raw, fields)
+    return checkpoint(values.groupBy("field", "value", "was_null").agg(F.count("*").alias("weight")))
 
 
 def _rows_where(condition: Column) -> Column:
@@ -132,7 +133,9 @@ def histograms(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """
     numbers = counts.where(F.col("value").isNotNull())
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = numbers.groupBy("field").agg((F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high"))
+    ranges = numbers.groupBy("field").agg(
+        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
+    )
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     filled = (
         _beside_profile(counts, ranges)

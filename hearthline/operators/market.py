@@ -125,7 +125,8 @@ def monthly_preview(summaries: DataFrame) -> DataFrame:
 def approximate_medians(sales: DataFrame, columns: Mapping[str, str], levels: Levels) -> DataFrame:
     """The number of sales and sketched medians at every level, in one pass. `columns` maps result names to columns."""
     medians = [F.percentile_approx(column, 0.5, MEDIAN_SKETCH_ACCURACY).alias(name) for name, column in columns.items()]
-    return at_levels(sales, levels).groupBy(*level_keys(levels)).agg(F.count("ListingKey").alias("sales_count"), *medians)
+    groups = at_levels(sales, levels).groupBy(*level_keys(levels))
+    return groups.agg(F.count("ListingKey").alias("sales_count"), *medians)
 
 
 def approximate_distinct_counts(rows: DataFrame, columns: Mapping[str, str], levels: Levels) -> DataFrame:

@@ -29,7 +29,7 @@ def outlier_flag(field: str) -> str:
     return f"{field}_iqr_outlier_flag"
 
 
-def fence_bounds[Number: (float, Column)](q1: Number, q3: Number, reach: float = OUTLIER_REACH) -> tuple[Number, Number]:
+def fence_bounds[Value: (float, Column)](q1: Value, q3: Value, reach: float = OUTLIER_REACH) -> tuple[Value, Value]:
     """The lowest and highest values that are not outliers."""
     margin = reach * (q3 - q1)
     return q1 - margin, q3 + margin

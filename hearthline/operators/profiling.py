@@ -69,7 +69,8 @@ def field_group_counts(profile: DataFrame) -> DataFrame:
 def date_consistency(sales: DataFrame) -> DataFrame:
     """``metric, value`` rows that count the sales whose listing, contract and close dates are out of order."""
     typed = _typed(sales, *rule_inputs(DATE_ORDER_RULES))
-    conditions = {name: rule.sql(typed.columns) for name, rule in zip(_DATE_ISSUE_METRICS, DATE_ORDER_RULES, strict=True)}
+    verdicts = (rule.sql(typed.columns) for rule in DATE_ORDER_RULES)
+    conditions = dict(zip(_DATE_ISSUE_METRICS, verdicts, strict=True))
     conditions["rows_with_any_date_issue"] = breaks_any(DATE_ORDER_RULES, typed.columns)
     return count_conditions(typed, conditions).selectExpr("name AS metric", "matches AS value")
 

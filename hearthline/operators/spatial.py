@@ -108,7 +108,8 @@ class PolygonIndex(_GridIndex):
         def contains_point(polygon: Column) -> Column:
             return F.forall(polygon["rings"], lambda ring: ring_side(x, y, ring["edges"]) == ring["wanted_side"])
 
-        return self._probe(points, name, F.array_distinct(F.sort_array(F.filter("_entries", contains_point)["feature"])))
+        features = F.filter("_entries", contains_point)["feature"]
+        return self._probe(points, name, F.array_distinct(F.sort_array(features)))
 
 
 class BorderIndex(_GridIndex):
@@ -138,7 +139,8 @@ class BorderIndex(_GridIndex):
         x, y = F.col("Longitude"), F.col("Latitude")
 
         def measured(entry: Column) -> Column:
-            near = F.filter(entry["edges"], lambda edge: y.between(edge["y1"] - self._margin, edge["y2"] + self._margin))
+            margin = self._margin
+            near = F.filter(entry["edges"], lambda edge: y.between(edge["y1"] - margin, edge["y2"] + margin))
             distance = F.array_min(F.transform(near, lambda edge: edge_distance(x, y, edge)))
             return F.struct(F.round(distance, self.DECIMALS).alias("distance"), entry["feature"].alias("feature"))
 

@@ -45,7 +45,7 @@ def _audit_files(files: MonthlyFiles, output: Output) -> int:
         "file_manifest": manifest,
         "ingest_audit": file_audits.ingest_audit(files, ledger),
         "header_conflicts": file_audits.header_conflicts(files, ledger),
-        "missing_months": literal_frame(output.spark, [(month,) for month in files.missing_months], "year_month STRING"),
+        "missing_months": literal_frame(output.spark, zip(files.missing_months), "year_month STRING"),
     }
     totals = ledger.where("status = 'record'").selectExpr(
         "coalesce(sum(IF(is_residential, lines, 0)), 0)", "sum(IF(size(conflicts) > 0, lines, 0))"
@@ -57,5 +57,6 @@ def _audit_files(files: MonthlyFiles, output: Output) -> int:
         lambda: output.write_reports(reports),
     )
     if conflicting_rows:
-        log.warning("a repeated column differs from its first copy in %d %s records", conflicting_rows, files.dataset.name)
+        name = files.dataset.name
+        log.warning("a repeated column differs from its first copy in %d %s records", conflicting_rows, name)
     return residential_rows

@@ -83,7 +83,9 @@ def map_districts(cleaned: DataFrame, unified: PolygonIndex, output: Output) ->
     return mapped
 
 
-def screen_outliers(cleaned: DataFrame, output: Output, fences: Mapping[str, outliers.Fence] | None = None) -> DataFrame:
+def screen_outliers(
+    cleaned: DataFrame, output: Output, fences: Mapping[str, outliers.Fence] | None = None
+) -> DataFrame:
     """Save ``filtered``, the rows without outliers, and ``flagged``, every row with its flags, which is returned.
 
     Unless `fences` are given they are fitted on `cleaned`.
@@ -109,7 +111,7 @@ def derive_features(filtered: DataFrame, output: Output) -> DataFrame:
 
 
 def publish_summaries(featured: DataFrame, output: Output) -> DataFrame:
-    """Save ``summaries`` and write them as sorted CSV: one per level, all levels stacked, and a twelve-month preview."""
+    """Save ``summaries`` and write them as sorted CSV: each level, all levels stacked, and a twelve-month preview."""
     summaries = output.write_table("summaries", market.market_summaries(featured, output.dataset))
     output.write_reports(
         {

@@ -33,7 +33,8 @@ FROM clean LEFT JOIN monthly USING (year_month) WHERE dataset = '{dataset}'"""
 def _verdicts(rules: dict[str, str]) -> str:
     """A subquery with one row per residential row and rule, and one with a null record for a dataset without rows."""
     return f"""(
-        SELECT dataset, record_id, is_unusable, unnest({list(rules)}) AS rule, unnest([{", ".join(rules.values())}]) AS hit
+        SELECT dataset, record_id, is_unusable, unnest({list(rules)}) AS rule,
+            unnest([{", ".join(rules.values())}]) AS hit
         FROM datasets LEFT JOIN homes USING (dataset)
     )"""
 

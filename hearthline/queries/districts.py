@@ -18,6 +18,10 @@ from hearthline.sources import boundaries
 LAYERS = {"prior": "district_areas_prior", "current": "district_areas"}
 
 
+def _placed(landed: Landed, dataset: Dataset, unified: PolygonIndex) -> DataFrame:
+    return add_district(landed.clean(dataset, COORDINATES), unified)
+
+
 def load_district_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline the unified districts of both layers in degrees, and write a report of the features without a shape."""
     landed = Landed(spark, data_dir)
@@ -54,14 +58,14 @@ def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean rows have usable coordinates, and how many of those lie in a unified district."""
     landed = Landed(spark, data_dir)
     unified = landed.unified_districts()
-    return stack_datasets(spark, lambda dataset: coverage_report(add_district(landed.clean(dataset, COORDINATES), unified)))
+    return stack_datasets(spark, lambda dataset: coverage_report(_placed(landed, dataset, unified)))
 
 
 def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 districts with the most sales, and the 25 with the most listings."""
     landed = Landed(spark, data_dir)
     unified = landed.unified_districts()
-    return stack_datasets(spark, lambda dataset: busiest_districts(add_district(landed.clean(dataset, COORDINATES), unified)))
+    return stack_datasets(spark, lambda dataset: busiest_districts(_placed(landed, dataset, unified)))
 
 
 def district_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

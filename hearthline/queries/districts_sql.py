@@ -48,7 +48,8 @@ DISTRICT_SCORECARD = f"""
 WITH {_PLACED},
 figures AS (
     SELECT district AS UnifiedSchoolDistrict, count(ListingKey) FILTER (is_sale) AS sales_count,
-        count(ListingKey) FILTER (NOT is_sale) AS listing_count, median(ClosePrice) FILTER (is_sale) AS median_close_price,
+        count(ListingKey) FILTER (NOT is_sale) AS listing_count,
+        median(ClosePrice) FILTER (is_sale) AS median_close_price,
         median(ClosePrice / LivingArea) FILTER (is_sale) AS median_price_per_sqft,
         median(DaysOnMarket) FILTER (is_sale) AS median_days_on_market,
         avg(coalesce(ClosePrice > ListPrice, false)::INT) FILTER (is_sale) AS pct_sold_above_list
@@ -99,11 +100,13 @@ SELECT record_id, feature_id, DistrictName, distance_degrees FROM lost LEFT JOIN
 POSTAL_CODE_DISTRICTS = f"""
 WITH {_PLACED},
 coded AS (
-    SELECT record_id, has_point, district, nullif(regexp_extract({trimmed("PostalCode")}, '^[0-9]{{5}}'), '') AS postal_code
+    SELECT record_id, has_point, district,
+        nullif(regexp_extract({trimmed("PostalCode")}, '^[0-9]{{5}}'), '') AS postal_code
     FROM placed WHERE dataset = 'listings'
 ),
 winners AS (
-    SELECT postal_code, district, count(*) AS votes, (sum(count(*)) OVER (PARTITION BY postal_code))::BIGINT AS all_votes
+    SELECT postal_code, district, count(*) AS votes,
+        (sum(count(*)) OVER (PARTITION BY postal_code))::BIGINT AS all_votes
     FROM coded WHERE has_point GROUP BY postal_code, district
     QUALIFY row_number() OVER (PARTITION BY postal_code ORDER BY votes DESC, district) = 1
 )

@@ -59,6 +59,8 @@ def newest(rows: str) -> str:
 
 DATASETS = "datasets AS (SELECT unnest(['sold', 'listings']) AS dataset)"
 
+_BEYOND_FENCE = "# NOT BETWEEN #_q1 - 1.5 * (#_q3 - #_q1) AND #_q3 + 1.5 * (#_q3 - #_q1)"
+
 # From a table named raw: typed, homes (the residential rows), clean, fences, flagged and filtered.
 CLEANING = f"""
 parsed AS (
@@ -73,7 +75,7 @@ typed AS (
         coalesce(CountyOrParish, 'Missing') AS county,
         CASE dataset WHEN 'sold' THEN CloseDate ELSE ListingContractDate END AS key_date,
         strftime(key_date, '%Y-%m') AS year_month,
-        coalesce(abs(Latitude) <= 90 AND abs(Longitude) <= 180 AND Latitude <> 0 AND Longitude <> 0, false) AS has_point,
+        coalesce(abs(Latitude) <= 90 AND abs(Longitude) <= 180 AND 0 NOT IN (Latitude, Longitude), false) AS has_point,
         coalesce(
             LivingArea <= 0 OR DaysOnMarket < 0 OR BedroomsTotal < 0 OR BathroomsTotalInteger < 0
             OR ListingContractDate IS NULL OR (dataset = 'sold' AND (ClosePrice <= 0 OR CloseDate IS NULL)),
@@ -89,7 +91,7 @@ fences AS (
 ),
 flagged AS (
     SELECT clean.*,
-        {each("coalesce(# NOT BETWEEN #_q1 - 1.5 * (#_q3 - #_q1) AND #_q3 + 1.5 * (#_q3 - #_q1), false) AS #_out", SCREENED)},
+        {each(f"coalesce({_BEYOND_FENCE}, false) AS #_out", SCREENED)},
         {each("#_out", SCREENED, " OR ")} AS is_outlier
     FROM clean JOIN fences USING (dataset)
 ),
@@ -273,7 +275,8 @@ landed_pages AS (
     FROM (SELECT DISTINCT * FROM feed_pages)
 ),
 page_records AS (
-    SELECT * EXCLUDE (document, elements), generate_subscripts(elements, 1)::INT AS record_no, unnest(elements) AS element
+    SELECT * EXCLUDE (document, elements), generate_subscripts(elements, 1)::INT AS record_no,
+        unnest(elements) AS element
     FROM landed_pages
 )"""
 

@@ -9,7 +9,9 @@ _MONTH_STARTS = "unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2026-
 
 COUNTY_PRICE_TRENDS = f"""
 WITH {_SALES},
-in_range AS (SELECT *, date_trunc('month', CloseDate) AS closed FROM sales WHERE year_month BETWEEN '2024-01' AND '2026-06'),
+in_range AS (
+    SELECT *, date_trunc('month', CloseDate) AS closed FROM sales WHERE year_month BETWEEN '2024-01' AND '2026-06'
+),
 months AS (
     SELECT calendar.county, month, count(ListingKey) FILTER (closed = month) AS sales_count,
         median(ClosePrice) FILTER (closed = month) AS price, median(ClosePrice) AS pooled_price
@@ -29,7 +31,8 @@ SELECT analysis_year, analysis_quarter, price_band AS close_price_band, speed_ba
     count(*) / sum(count(*)) OVER (PARTITION BY analysis_year, analysis_quarter, price_band) AS share_of_price_band,
     avg(sold_above_list_flag::INT) AS pct_sold_above_list, median(close_to_list_ratio) AS median_close_to_list_ratio
 FROM (
-    SELECT *, coalesce(close_price_band, 'Missing') AS price_band, coalesce(days_on_market_band, 'Missing') AS speed_band
+    SELECT *, coalesce(close_price_band, 'Missing') AS price_band,
+        coalesce(days_on_market_band, 'Missing') AS speed_band
     FROM ({DERIVED_FEATURES}) WHERE dataset = 'sold'
 ) GROUP BY analysis_year, analysis_quarter, price_band, speed_band"""
 
@@ -69,7 +72,7 @@ SUPPLY_AND_SALES = f"""
 WITH {_CURRENT},
 by_month AS (
     SELECT *, (epoch_us(month + INTERVAL 1 MONTH) - epoch_us(ListingContractDate)) / 86400e6 AS days_listed
-    FROM (SELECT dataset, county, key_date, ListingContractDate, DaysOnMarket, {_MONTH_STARTS} AS month FROM current_rows)
+    FROM (SELECT *, {_MONTH_STARTS} AS month FROM current_rows)
 )
 SELECT county AS CountyOrParish, strftime(month, '%Y-%m') AS year_month,
     count(*) FILTER (dataset = 'listings' AND date_trunc('month', key_date) = month) AS new_listings,

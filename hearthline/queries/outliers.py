@@ -35,7 +35,8 @@ def flag_and_filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def flags(dataset: Dataset) -> DataFrame:
         flagged = screen_outliers(landed.clean(dataset), landed.output(dataset), landed.fences(dataset))
-        return flagged.select("record_id", *OUTLIER_FIELDS, *map(outliers.outlier_flag, OUTLIER_FIELDS), ANY_OUTLIER_FLAG)
+        field_flags = map(outliers.outlier_flag, OUTLIER_FIELDS)
+        return flagged.select("record_id", *OUTLIER_FIELDS, *field_flags, ANY_OUTLIER_FLAG)
 
     return stack_datasets(spark, flags)
 
@@ -96,4 +97,6 @@ def iterated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the outlier filter until it removes nothing, to show how much a single pass leaves behind."""
     landed = Landed(spark, data_dir)
     bounds = {field: f"{name}_upper_bound" for field, name in SHORT_NAMES.items()}
-    return stack_datasets(spark, lambda dataset: outliers.trim_until_stable(landed.clean(dataset, OUTLIER_FIELDS), bounds))
+    return stack_datasets(
+        spark, lambda dataset: outliers.trim_until_stable(landed.clean(dataset, OUTLIER_FIELDS), bounds)
+    )

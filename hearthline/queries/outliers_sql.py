@@ -63,14 +63,17 @@ survivors AS (
     UNION ALL
     SELECT dataset, round_no + 1, {each("#", SCREENED)}
     FROM (
-        SELECT *, {each(_OUTSIDE_PEERS, SCREENED, " OR ")} AS is_out FROM survivors WINDOW peers AS (PARTITION BY dataset)
+        SELECT *, {each(_OUTSIDE_PEERS, SCREENED, " OR ")} AS is_out
+        FROM survivors WINDOW peers AS (PARTITION BY dataset)
     )
     QUALIFY NOT is_out AND bool_or(is_out) OVER (PARTITION BY dataset)
 ),
 judged AS (
-    SELECT dataset, round_no, {each(_OUTSIDE_PEERS, SCREENED, " OR ")} AS is_out, {each(f"{_UPPER} AS #_upper", SCREENED)}
+    SELECT dataset, round_no, {each(_OUTSIDE_PEERS, SCREENED, " OR ")} AS is_out,
+        {each(f"{_UPPER} AS #_upper", SCREENED)}
     FROM survivors WINDOW peers AS (PARTITION BY dataset, round_no)
 )
-SELECT dataset, coalesce(round_no, 1) AS round_no, count(is_out) AS rows_before, count(*) FILTER (is_out) AS rows_removed,
+SELECT dataset, coalesce(round_no, 1) AS round_no, count(is_out) AS rows_before,
+    count(*) FILTER (is_out) AS rows_removed,
     ClosePrice_upper AS price_upper_bound, LivingArea_upper AS area_upper_bound, DaysOnMarket_upper AS days_upper_bound
 FROM datasets LEFT JOIN judged USING (dataset) GROUP BY ALL"""

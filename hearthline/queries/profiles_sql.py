@@ -7,7 +7,9 @@ _MARKET_FIELDS = CORE + """LotSizeArea LotSizeSquareFeet MLSAreaMajor Associatio
     MiddleOrJuniorSchool HighSchool PoolPrivateYN ViewYN WaterfrontYN""".split()
 
 _NUMBERS = f"""{RECORDS},
-numbers AS (UNPIVOT (SELECT dataset, {each("#", MEASURES)} FROM homes) ON {each("#", MEASURES)} INTO NAME field VALUE x),
+numbers AS (
+    UNPIVOT (SELECT dataset, {each("#", MEASURES)} FROM homes) ON {each("#", MEASURES)} INTO NAME field VALUE x
+),
 spread AS (
     SELECT *, quantile_cont(x, 0.25) OVER same AS q1, quantile_cont(x, 0.75) OVER same AS q3
     FROM numbers WINDOW same AS (PARTITION BY dataset, field)
@@ -33,7 +35,8 @@ NULL_PROFILE = f"""
 WITH {RECORDS}, {FIELD_COUNTS}
 SELECT dataset, column_name, home_rows - filled AS missing_count,
     100 * missing_count / nullif(home_rows, 0) AS missing_pct, 10 * filled < home_rows AS high_missing,
-    CASE WHEN column_name IN {tuple(_MARKET_FIELDS)} THEN 'market_analysis' ELSE 'metadata_or_support' END AS field_group,
+    CASE WHEN column_name IN {tuple(_MARKET_FIELDS)} THEN 'market_analysis'
+        ELSE 'metadata_or_support' END AS field_group,
     'string' AS dtype
 FROM field_counts"""
 

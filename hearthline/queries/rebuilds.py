@@ -34,7 +34,7 @@ def listing_files_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a rebuild without districts after cleaning, start it again, and list each table's size and whether it stayed."""
+    """Stop a rebuild without districts after cleaning, resume it, and list each table's size and whether it stayed."""
     landed = Landed(spark, data_dir)
 
     def start() -> Rebuild:
@@ -52,7 +52,7 @@ def preflight_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and corrected sales into a stored table, refresh only the months they touch, and reconcile each month."""
+    """Merge late and corrected sales into a stored table, refresh only the months they touch, and reconcile them."""
     landed = Landed(spark, data_dir)
     sales, is_late = landed.raw(SOLD), F.col("extracted_at") >= midnight(SECOND_LOAD_FROM)
     store = SalesStore(spark, landed.root)

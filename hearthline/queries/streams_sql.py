@@ -38,7 +38,8 @@ sightings AS (
 SELECT ListingKey, page_id, record_no, fetched_at, lag(status) OVER history AS old_status, status AS new_status,
     lag(price) OVER history AS old_list_price, price AS new_list_price
 FROM sightings WINDOW history AS (PARTITION BY ListingKey ORDER BY fetched_at, page_id, record_no)
-QUALIFY row_number() OVER history > 1 AND (old_status IS DISTINCT FROM status OR old_list_price IS DISTINCT FROM price)"""
+QUALIFY row_number() OVER history > 1
+    AND (old_status IS DISTINCT FROM status OR old_list_price IS DISTINCT FROM price)"""
 
 INGESTED_MONTHS = f"""
 WITH {FILE_RECORDS}
@@ -65,9 +66,11 @@ WHERE dataset = 'sold' GROUP BY ALL"""
 DAILY_QUALITY = f"""
 WITH {RECORDS}
 SELECT dataset, extracted_at::DATE AS extract_day, count(*) AS row_count, count(*) FILTER (is_home) AS residential_rows,
-    count(*) FILTER (is_home AND is_unusable) AS unusable_rows, count(*) FILTER (is_home AND NOT has_point) AS no_point_rows,
+    count(*) FILTER (is_home AND is_unusable) AS unusable_rows,
+    count(*) FILTER (is_home AND NOT has_point) AS no_point_rows,
     count(*) FILTER (
-        is_home AND (ListingContractDate > CloseDate OR PurchaseContractDate NOT BETWEEN ListingContractDate AND CloseDate)
+        is_home
+        AND (ListingContractDate > CloseDate OR PurchaseContractDate NOT BETWEEN ListingContractDate AND CloseDate)
     ) AS date_issue_rows,
     count(*) FILTER (is_home AND extracted_at > key_date + INTERVAL 60 DAY) AS late_rows
 FROM typed GROUP BY ALL"""
@@ -84,5 +87,6 @@ bounds AS (
         q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
     FROM numbers WHERE is_history GROUP BY field
 )
-SELECT record_id, field, value, lower_bound, upper_bound, CASE WHEN value < lower_bound THEN 'low' ELSE 'high' END AS side
+SELECT record_id, field, value, lower_bound, upper_bound,
+    CASE WHEN value < lower_bound THEN 'low' ELSE 'high' END AS side
 FROM numbers JOIN bounds USING (field) WHERE NOT is_history AND value NOT BETWEEN lower_bound AND upper_bound"""

@@ -18,7 +18,7 @@ SUMMARY_FIELDS = ("ListingKey", "CountyOrParish", "City", "ClosePrice", "ListPri
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the filtered sales and listings with their date, price, timeline and band fields, and return those fields."""
+    """Save the filtered sales and listings with derived date, price, timeline and band fields, and return those."""
     landed = Landed(spark, data_dir)
 
     def derived(dataset: Dataset) -> DataFrame:

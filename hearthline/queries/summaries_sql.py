@@ -41,7 +41,8 @@ SELECT dataset, feature, filled AS non_missing_count, total - filled AS missing_
 FROM (
     SELECT dataset, count(record_id) AS total, unnest({_KEY_FEATURES}) AS feature,
         unnest([{each("count(#)", _KEY_FEATURES)}]) AS filled
-    FROM (SELECT unnest(['sold', 'listings']) AS dataset) LEFT JOIN ({DERIVED_FEATURES}) USING (dataset) GROUP BY dataset
+    FROM (SELECT unnest(['sold', 'listings']) AS dataset) LEFT JOIN ({DERIVED_FEATURES}) USING (dataset)
+    GROUP BY dataset
 )"""
 
 SOLD_MARKET_SUMMARIES = f"WITH {RECORDS}, {RATES}, {placement()}, {market_summary('sold')}"

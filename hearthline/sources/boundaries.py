@@ -46,7 +46,8 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
         raise SchemaError(f"the boundary layer lacks the required columns {', '.join(absent)}")
 
     # A collection may name its system in URN form, such as urn:ogc:def:crs:EPSG::3857 or ...:OGC:1.3:CRS84.
-    crs = F.when(F.col("crs").endswith("CRS84"), DEGREES).otherwise(F.regexp_replace("crs", r"\Aurn:.*EPSG:.*:", "EPSG:"))
+    epsg_code = F.regexp_replace("crs", r"\Aurn:.*EPSG:.*:", "EPSG:")
+    crs = F.when(F.col("crs").endswith("CRS84"), DEGREES).otherwise(epsg_code)
     return features.select(
         F.col("feature_id").cast("bigint"),
         *(properties[name].alias(name) for name in PROPERTIES),

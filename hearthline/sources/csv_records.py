@@ -61,7 +61,10 @@ def _classified_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     has_quote = line.contains('"')
     lines = with_costly_columns(
         lines,
-        {"opens": has_quote & line.rlike(_OPENS), "closes": F.when(has_quote & ~line.rlike(_STAYS), line.rlike(_CLOSES))},
+        {
+            "opens": has_quote & line.rlike(_OPENS),
+            "closes": F.when(has_quote & ~line.rlike(_STAYS), line.rlike(_CLOSES)),
+        },
     )
     from_outside = F.col("opens")
     from_inside = F.col("closes").isNull() | (~F.col("closes") & from_outside)

@@ -22,7 +22,9 @@ def coverage_calendar(files: MonthlyFiles, strict: bool = False) -> DataFrame:
     check_month_coverage(files, strict)
     name_of = {layout.year_month: layout.file_name for layout in files.layouts}
     calendar = literal_frame(
-        files.source.spark, [(month, name_of.get(month)) for month in files.months], "year_month STRING, file_name STRING"
+        files.source.spark,
+        [(month, name_of.get(month)) for month in files.months],
+        "year_month STRING, file_name STRING",
     )
     counts = files.lines().where(F.col("line") != "").groupBy("file_name").count()
     status = F.when(F.col("file_name").isNull(), "missing").when(F.col("count").isNull(), "empty").otherwise("present")
@@ -106,7 +108,11 @@ def schema_drift(files: MonthlyFiles) -> DataFrame:
     """Per column: which files have it, and how many records lack it, hold a null in it, or fill it."""
     places = literal_frame(
         files.source.spark,
-        [(file.file_name, file.year_month, name, file.columns.get(name)) for name in files.columns for file in files.layouts],
+        [
+            (file.file_name, file.year_month, name, file.columns.get(name))
+            for name in files.columns
+            for file in files.layouts
+        ],
         "file_name STRING, year_month STRING, column_name STRING, position INT",
     )
     per_position = ", ".join(f"count(cells[{position}])" for position in range(files.widest_header + 1))

@@ -60,7 +60,11 @@ def track_district_sales(sales: DataFrame, unified: PolygonIndex, monthly: DataF
 
     # Windows are aligned with 1970-01-01, a Thursday, so four days later they start on Mondays.
     four_weeks = F.window("CloseDate", "28 days", "7 days", "4 days")
-    measures = {"row_count": F.count("*"), "average_close_price": F.avg("ClosePrice"), "average_mortgage_rate": F.avg(RATE)}
+    measures = {
+        "row_count": F.count("*"),
+        "average_close_price": F.avg("ClosePrice"),
+        "average_mortgage_rate": F.avg(RATE),
+    }
     windows = (
         stream_table(sales.sparkSession, f"{root}/enriched", schema.toDDL())
         .groupBy(district_label(), four_weeks)
@@ -75,7 +79,8 @@ def monitor_quality(streams: Mapping[Dataset, DataFrame], root: str) -> DataFram
     verdicts = stack(_quality_verdicts(records, dataset) for dataset, records in streams.items())
     keys = ["dataset", "extract_day"]
     counts = [F.count_if(name).alias(name) for name in verdicts.columns if name not in keys]
-    return keep_aggregate(verdicts.groupBy(*keys).agg(F.count("*").alias("row_count"), *counts), f"{root}/daily_quality")
+    daily = verdicts.groupBy(*keys).agg(F.count("*").alias("row_count"), *counts)
+    return keep_aggregate(daily, f"{root}/daily_quality")
 
 
 def _quality_verdicts(records: DataFrame, dataset: Dataset) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,9 @@ ORDINARY_SALE = {
     "City": "Birchton",
 }
 
-LAYER_SCHEMA = "feature_id BIGINT, DistrictType STRING, DistrictName STRING, CountyName STRING, crs STRING, geometry STRING"
+LAYER_SCHEMA = (
+    "feature_id BIGINT, DistrictType STRING, DistrictName STRING, CountyName STRING, crs STRING, geometry STRING"
+)
 
 
 def records(spark: SparkSession, *changes: Mapping, dataset: Dataset = SOLD) -> DataFrame:
@@ -82,7 +85,8 @@ def write_extract(path: Path, rows: Iterable[Mapping], header: Sequence[str] = (
     with path.open("w", newline="") as file:
         writer = csv.DictWriter(file, header, extrasaction="ignore")
         writer.writeheader()
-        writer.writerows({"ListingKey": f"{path.stem}-{number}", **ORDINARY_SALE, **row} for number, row in enumerate(rows))
+        for number, row in enumerate(rows):
+            writer.writerow({"ListingKey": f"{path.stem}-{number}", **ORDINARY_SALE, **row})
 
 
 def read_report(path: str | Path) -> list[dict[str, str]]:
@@ -106,4 +110,5 @@ def column(rows: DataFrame, name: str) -> list:
 
 def by_key(rows: DataFrame, key: str, *names: str) -> dict:
     """Per value of `key`: the named column's value, or a tuple of several."""
-    return {row[key]: row[names[0]] if len(names) == 1 else tuple(row[name] for name in names) for row in rows.collect()}
+    pick = itemgetter(*names)
+    return {row[key]: pick(row) for row in rows.collect()}

@@ -77,10 +77,17 @@ def test_comparable_sales_match_brute_force(spark, shown_per_cell):
 
 
 def test_a_listing_is_active_while_its_days_on_market_last(spark):
-    stays = [("2024-01-22", "10"), ("2024-01-22", "9.9"), ("2024-02-01", "0"), ("2020-01-01", "1e300"), ("2024-01-05", None)]
+    stays = [
+        ("2024-01-22", "10"),
+        ("2024-01-22", "9.9"),
+        ("2024-02-01", "0"),
+        ("2020-01-01", "1e300"),
+        ("2024-01-05", None),
+    ]
     listings = records(spark, *({"ListingContractDate": listed, "DaysOnMarket": days} for listed, days in stays))
 
-    table = supply.supply_and_sales(cast_fields(listings), cast_fields(records(spark, {})), MonthRange("2024-01", "2024-03"))
+    sales = cast_fields(records(spark, {}))
+    table = supply.supply_and_sales(cast_fields(listings), sales, MonthRange("2024-01", "2024-03"))
 
     found = by_key(table, "year_month", "new_listings", "active_listings", "months_of_supply")
     assert found == {"2024-01": (3, 2, 2.0), "2024-02": (1, 1, None), "2024-03": (0, 1, None)}
@@ -130,7 +137,10 @@ def test_spellings_merge_but_similar_names_only_through_a_shared_agent(spark):
     ]
     rows = records(
         spark,
-        *({"ListOfficeName": office, "ListAgentFirstName": agent, "ListAgentLastName": "Moss"} for office, agent in mentions),
+        *(
+            {"ListOfficeName": office, "ListAgentFirstName": agent, "ListAgentLastName": "Moss"}
+            for office, agent in mentions
+        ),
         {"BuyerOfficeName": "harbor homes"},
         {"BuyerOfficeName": "Harbor Homes"},
     )

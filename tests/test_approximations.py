@@ -92,7 +92,8 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     rows = spark.range(200_000).selectExpr("string(id % 3) AS place", "string(id) AS key", "string(NULL) AS nothing")
 
     def estimates(table):
-        counts = market.approximate_distinct_counts(table, {"keys": "key", "none": "nothing"}, {"each": ["place"], "all": []})
+        levels = {"each": ["place"], "all": []}
+        counts = market.approximate_distinct_counts(table, {"keys": "key", "none": "nothing"}, levels)
         return {row.place: (row["keys"], row.none) for row in counts.collect()}
 
     once = estimates(rows)

@@ -46,7 +46,9 @@ def test_each_flag_fires_on_its_own_defect_and_never_on_null(spark):
 
 
 def test_without_a_coordinate_column_every_row_lacks_coordinates(spark):
-    assert raised_flags(records(spark, {"Longitude": "118"}).drop("Latitude", "ClosePrice")) == [{"missing_coordinates"}]
+    rows = records(spark, {"Longitude": "118"}).drop("Latitude", "ClosePrice")
+
+    assert raised_flags(rows) == [{"missing_coordinates"}]
 
 
 @pytest.mark.parametrize(("dataset", "kept"), [(SOLD, [2, 6]), (LISTINGS, [1, 2, 3, 6])])
@@ -94,11 +96,14 @@ def test_the_audit_trail_reconciles_with_the_saved_tables(spark, tmp_path):
 
     starter, lineage_columns = output.read_table("starter"), 3
     shape = read_report(output.report_path("cleaning_shape"))[0]
-    assert (starter.count(), cleaned.count()) == (int(shape["starter_rows_after"]), int(shape["final_rows_after"])) == (3, 2)
+    assert starter.count() == int(shape["starter_rows_after"]) == 3
+    assert cleaned.count() == int(shape["final_rows_after"]) == 2
     assert len(starter.columns) - lineage_columns == int(shape["starter_columns_after"])
     assert set(starter.columns) - set(cleaned.columns) == {"TaxYear"}
     assert len(read_report(output.report_path("cleaned_null_profile"))) == int(shape["final_columns_after"])
     hits = {row["rule"] for row in read_report(output.report_path("row_removal")) if row["rows_matching_rule"] != "0"}
-    assert hits == {"total_unique_rows_removed", "invalid_close_price", "invalid_living_area", "dropped_column: TaxYear"}
-    shares = {(row["stage"], row["flag"]): row["flagged_pct"] for row in read_report(output.report_path("quality_flags"))}
+    broken_rules = {"invalid_close_price", "invalid_living_area"}
+    assert hits == {"total_unique_rows_removed", *broken_rules, "dropped_column: TaxYear"}
+    flags = read_report(output.report_path("quality_flags"))
+    shares = {(row["stage"], row["flag"]): row["flagged_pct"] for row in flags}
     assert shares["final", "missing_coordinates_flag"] == "50.0"

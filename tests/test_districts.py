@@ -35,7 +35,8 @@ def side_of_ring(x, y, ring):
 def star(draw, x, y, radius):
     """A jagged ring with its vertices on a lattice of sixteenths, so that many lattice points lie exactly on it."""
     corners = [(radius * draw.uniform(0.5, 1), step * math.pi / 6) for step in range(12)]
-    ring = [[round(16 * (x + r * math.cos(turn))) / 16, round(16 * (y + r * math.sin(turn))) / 16] for r, turn in corners]
+    exact = [(x + r * math.cos(turn), y + r * math.sin(turn)) for r, turn in corners]
+    ring = [[round(16 * coordinate) / 16 for coordinate in vertex] for vertex in exact]
     return [*ring, ring[0]][:: draw.choice([1, -1])]
 
 
@@ -64,7 +65,12 @@ def test_name_and_county_are_each_the_first_that_is_not_null(spark):
         spark,
         {"DistrictType": "High", "DistrictName": "High", "geometry": polygon(square(1, 1, 8))},
         {"CountyName": "First County", "geometry": polygon(square(1, 1, 4), square(2, 2, 1))},
-        {"DistrictType": " Unified\t", "DistrictName": "Second", "CountyName": "Other", "geometry": polygon(square(4, 4, 4))},
+        {
+            "DistrictType": " Unified\t",
+            "DistrictName": "Second",
+            "CountyName": "Other",
+            "geometry": polygon(square(4, 4, 4)),
+        },
         {"DistrictName": "Around zero", "geometry": polygon(square(-0.5, -0.5, 1))},
     )
     expected = {
@@ -99,7 +105,8 @@ def test_an_unassigned_point_gets_the_nearest_named_border_in_reach(spark):
 def test_features_without_a_shape_are_reported(spark):
     # Deliberately corrupted geometries, made up for the test.
     broken = [None, "x", polygon(), polygon([]), '{"type":"Point","coordinates":[1,2]}', polygon(square(1, 1, 1))[:-9]]
-    features = layer(spark, {"crs": "LOCAL", "geometry": polygon(square(1, 1, 1))}, *({"geometry": text} for text in broken))
+    unknown_system = {"crs": "LOCAL", "geometry": polygon(square(1, 1, 1))}
+    features = layer(spark, unknown_system, *({"geometry": text} for text in broken))
 
     problems = by_key(boundaries.shapeless_features(features), "feature_id", "problem")
 

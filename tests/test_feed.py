@@ -24,7 +24,8 @@ def test_the_extracts_carry_the_agreed_fields():
 
 def test_a_page_is_good_only_if_its_body_is_one_whole_object(spark):
     # Deliberately corrupted bodies, made up for the test.
-    bad = [None, "", "null", "<html>", '{"value":[{}]', '{"value":[{}]} x', '{"value":[{}]}}', '[{"value":[]}]', "{'a':1}"]
+    bad = [None, "", "null", "<html>", "{'a':1}", '[{"value":[]}]']
+    bad += ['{"value":[{}]', '{"value":[{}]} x', '{"value":[{}]}}']
     good = ["{}", ' {"value":{"a":1}}\n', '{"value":"[1]"}']
     rows = [page(number, body) for number, body in enumerate(bad + good)] + [page(99, [{}], http_status=500)]
 
@@ -73,7 +74,8 @@ def test_a_pull_is_complete_only_with_an_unbroken_chain_of_good_pages(spark):
 
     audit = by_key(pull_audit(pages(spark, *rows, rows[0])), "pull_id", "record_count", "complete", "superseded")
 
-    assert audit == {1: (2, True, True), 2: (1, False, True), 3: (1, False, True), 4: (0, False, True), 5: (2, False, False)}
+    superseded = {1: (2, True, True), 2: (1, False, True), 3: (1, False, True), 4: (0, False, True)}
+    assert audit == superseded | {5: (2, False, False)}
 
 
 def test_extracts_read_back_unchanged_and_a_rerun_replaces_only_its_months(spark, tmp_path):
@@ -98,6 +100,7 @@ def test_extracts_read_back_unchanged_and_a_rerun_replaces_only_its_months(spark
     assert [layout.header for layout in files.layouts] == [SOLD.fields] * 3
     found = by_key(files.records(), "ListingKey", "UnparsedAddress", "ViewYN")
     assert found == {"jan": (address, "True"), "feb again": (None, None)}
-    report = [(row["request_month"], row["bad_pages"], row["exported_rows"]) for row in read_report(output.report_path("exports"))]
+    exports = read_report(output.report_path("exports"))
+    report = [(row["request_month"], row["bad_pages"], row["exported_rows"]) for row in exports]
     assert report == [("2024-02", "0", "1"), ("2024-03", "1", "0")]
     assert column(output.read_table("bad_pages"), "page_id") == [6]

@@ -59,7 +59,8 @@ def test_other_date_layouts_are_read_on_request(spark):
 
 
 def test_typed_input_is_accepted_and_loses_its_nans(spark):
-    rows = literal_frame(spark, [(date(2024, 1, 2), 3, float("nan"))], "CloseDate DATE, YearBuilt INT, ListPrice DOUBLE")
+    schema = "CloseDate DATE, YearBuilt INT, ListPrice DOUBLE"
+    rows = literal_frame(spark, [(date(2024, 1, 2), 3, float("nan"))], schema)
 
     assert tuple(cast_fields(cast_fields(rows)).first()) == (datetime(2024, 1, 2), 3.0, None)
 

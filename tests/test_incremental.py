@@ -8,9 +8,14 @@ from hearthline.plans.incremental import CurrentListings, SalesStore
 from hearthline.sinks import partitions
 from tests.builders import by_key, column, file_stamps, page, pages, records
 
-FIRST_LOAD = [{"ListingKey": "stays"}, {"ListingKey": "moves", "CloseDate": "2024-02-05"}, {"ListingKey": "neighbour", "CloseDate": "2024-03-01"}]
+FIRST_LOAD = [
+    {"ListingKey": "stays"},
+    {"ListingKey": "moves", "CloseDate": "2024-02-05"},
+    {"ListingKey": "neighbour", "CloseDate": "2024-03-01"},
+]
+APRIL = datetime(2024, 4, 1)
 CORRECTIONS = [
-    {"record_id": 8, "ListingKey": "moves", "CloseDate": "2024-03-05", "ClosePrice": "1", "extracted_at": datetime(2024, 4, 1)},
+    {"record_id": 8, "ListingKey": "moves", "CloseDate": "2024-03-05", "ClosePrice": "1", "extracted_at": APRIL},
     {"record_id": 9, "ListingKey": "stays", "ClosePrice": "2", "extracted_at": datetime(2024, 1, 1)},
 ]
 MERGED_SALES = {"stays": ("2024-01", 510_000), "moves": ("2024-03", 1), "neighbour": ("2024-03", 510_000)}

@@ -67,7 +67,8 @@ def test_dependent_inputs_and_constant_targets_give_nulls(spark):
     table = [(name, *row) for name, rows in groups.items() for row in rows]
     rows = literal_frame(spark, table, "name STRING, a DOUBLE, b DOUBLE, y DOUBLE")
 
-    fits = by_key(fit_per_group(rows, ["name"], rows.y, {"a": rows.a, "b": rows.b}), "name", "intercept", "a", "b", "r_squared")
+    fitted = fit_per_group(rows, ["name"], rows.y, {"a": rows.a, "b": rows.b})
+    fits = by_key(fitted, "name", "intercept", "a", "b", "r_squared")
 
     assert fits["dependent"] == fits["constant input"] == (None,) * 4
     assert fits["constant target"] == (pytest.approx(0.3), pytest.approx(0), pytest.approx(0), None)
@@ -79,7 +80,12 @@ def test_the_repeat_sales_index_matches_a_fit_on_every_pair(spark):
     deeds += [("Cut off", date(2025, 1, 9)), ("Cut off", date(2025, 4, 9))]
     prices = [draw.randint(400_000, 600_000) for _ in deeds]
     rows = [
-        {"UnparsedAddress": draw.choice([home, home.upper()]), "PostalCode": "90001", "CloseDate": str(day), "ClosePrice": str(price)}
+        {
+            "UnparsedAddress": draw.choice([home, home.upper()]),
+            "PostalCode": "90001",
+            "CloseDate": str(day),
+            "ClosePrice": str(price),
+        }
         for (home, day), price in zip(deeds, prices, strict=True)
     ]
     history = sorted((home, day, number) for number, (home, day) in enumerate(deeds[:-2]))
@@ -106,7 +112,8 @@ def test_valuations_beat_the_rule_of_thumb_on_later_sales(spark, data_dir, sales
     valued = by_record(models.close_price_model(spark, data_dir))
 
     assert valued.ClosePrice.equals(later.ClosePrice) and (valued.predicted_price > 0).all()
-    assert (valued.predicted_price / later.ClosePrice - 1).abs().median() < (baseline / later.ClosePrice - 1).abs().median()
+    model_error = (valued.predicted_price / later.ClosePrice - 1).abs().median()
+    assert model_error < (baseline / later.ClosePrice - 1).abs().median()
 
 
 def test_a_valuation_ignores_the_rows_own_prices_and_allows_nulls(spark, tmp_path):
@@ -115,7 +122,8 @@ def test_a_valuation_ignores_the_rows_own_prices_and_allows_nulls(spark, tmp_pat
     rows = cast_fields(records(spark, *({**row, "CloseDate": "2024-02-01"} for row in later), *earlier))
     output = Output(spark, str(tmp_path), SOLD)
 
-    valued = by_key(value_later_sales(rows.withColumn(RATE, F.lit(6.0)), date(2024, 2, 1), output), "record_id", "predicted_price")
+    valuations = value_later_sales(rows.withColumn(RATE, F.lit(6.0)), date(2024, 2, 1), output)
+    valued = by_key(valuations, "record_id", "predicted_price")
 
     assert valued[1] == valued[2] == pytest.approx(400 * 1500, rel=0.05)
     assert valued[3] > 0
@@ -136,7 +144,8 @@ def test_above_list_forecasts_rank_and_calibrate_well_on_later_sales(spark, data
 
 
 def test_tied_scores_count_half_in_the_roc_area(spark):
-    rows = literal_frame(spark, [(True, 1.0), (True, 0.5), (False, 0.5), (False, 0.0)], f"{bidding.OUTCOME} BOOLEAN, p DOUBLE")
+    forecasts = [(True, 1.0), (True, 0.5), (False, 0.5), (False, 0.0)]
+    rows = literal_frame(spark, forecasts, f"{bidding.OUTCOME} BOOLEAN, p DOUBLE")
 
     assert bidding.score_quality(rows, {"model": rows.p}).collect() == [("model", 0.875, 0.125)]
 
@@ -164,7 +173,10 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     draw = random.Random(7)
 
     def home(city, area, per_sqft, bedrooms=None):
-        rooms = {"BedroomsTotal": bedrooms or round(area / 700 + draw.random()), "BathroomsTotalInteger": round(area / 1000 + draw.random())}
+        rooms = {
+            "BedroomsTotal": bedrooms or round(area / 700 + draw.random()),
+            "BathroomsTotalInteger": round(area / 1000 + draw.random()),
+        }
         numbers = {"LivingArea": area, "ClosePrice": area * per_sqft * draw.uniform(0.9, 1.1), **rooms}
         return {"City": city, **{name: str(value) for name, value in numbers.items()}}
 

@@ -48,7 +48,8 @@ def test_records_with_line_breaks_survive_any_split(spark, configure, tmp_path,
     configure("spark.sql.files.maxPartitionBytes", 97)
     draw = random.Random(3)
     pieces = ["a", "bc", ",", '"', "\n", "\r\n", "é", "\n" * 150]
-    rows = [["".join(draw.choices(pieces, [9, 9, 4, 4, 4, 1, 1, 0.1], k=draw.randint(0, 4))) for _ in "xyz"] for _ in range(250)]
+    weights = [9, 9, 4, 4, 4, 1, 1, 0.1]
+    rows = [["".join(draw.choices(pieces, weights, k=draw.randint(0, 4))) for _ in "xyz"] for _ in range(250)]
     lines = ["x,y,z", *map(as_csv_record, rows)]
     (tmp_path / "file.csv").write_bytes((ending.join(lines) + ending).encode())
 
@@ -132,11 +133,13 @@ def test_combining_accounts_for_every_line(spark, land, tmp_path, caplog):
 
 def test_a_plain_file_wins_even_without_lines_and_guessed_coordinates_are_dropped(spark, land, tmp_path):
     filled = "PropertyType,Latitude,latfilled,lonfilled\nResidential,,34,-117\n"
-    files = land(SOLD, {"Sold202401.csv": "PropertyType\n", "Sold202401_filled.csv": filled, "Sold202402_filled.csv": filled})
+    texts = {"Sold202401.csv": "PropertyType\n", "Sold202401_filled.csv": filled, "Sold202402_filled.csv": filled}
+    files = land(SOLD, texts)
     output = Output(spark, str(tmp_path / "out"), SOLD)
 
     assert combine_monthly_files(files, output).collect() == [("Sold202402_filled.csv", "Residential", None)]
-    ignored = [row["file_name"] for row in read_report(output.report_path("file_manifest")) if row["decision"] != "chosen"]
+    manifest = read_report(output.report_path("file_manifest"))
+    ignored = [row["file_name"] for row in manifest if row["decision"] != "chosen"]
     assert ignored == ["Sold202401_filled.csv"]
     statuses = by_key(file_audits.coverage_calendar(files), "year_month", "status")
     assert statuses == {"2024-01": "empty", "2024-02": "present", "2024-03": "missing"}
@@ -151,8 +154,10 @@ def test_a_plain_file_wins_even_without_lines_and_guessed_coordinates_are_droppe
     ],
 )
 def test_strict_combining_fails_before_writing(spark, land, tmp_path, names, header, error, message):
+    files = land(SOLD, dict.fromkeys(names, header))
+
     with pytest.raises(error, match=message):
-        combine_monthly_files(land(SOLD, dict.fromkeys(names, header)), Output(spark, str(tmp_path / "out"), SOLD), True)
+        combine_monthly_files(files, Output(spark, str(tmp_path / "out"), SOLD), strict=True)
 
     assert not (tmp_path / "out").exists()
 

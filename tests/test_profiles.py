@@ -60,14 +60,16 @@ def test_the_dearest_counties_need_enough_sales_and_tie_by_name(spark):
 def test_a_second_profile_replaces_every_report(spark, tmp_path):
     output = Output(spark, str(tmp_path), SOLD)
     profile_dataset(records(spark, {"CountyOrParish": "Earlier"}), output)
-    sales = records(spark, {"PropertyType": " Residential"}, {"ClosePrice": "9e5", "CountyOrParish": "Dear"}, {"PropertyType": None})
+    dear = {"ClosePrice": "9e5", "CountyOrParish": "Dear"}
+    sales = records(spark, {"PropertyType": " Residential"}, dear, {"PropertyType": None})
 
     headline = profile_dataset(sales, output).first()
 
     assert (headline.raw_rows, headline.residential_rows, headline.median_close_price) == (3, 2, 705_000)
     assert column(output.read_table("validated"), "PropertyType") == ["Residential"] * 2
     assert [row["CountyOrParish"] for row in read_report(output.report_path("county_prices"))] == ["Dear", "Alder"]
-    assert [row["PropertyType"] for row in read_report(output.report_path("property_type_share"))] == ["Residential", "Missing"]
+    shares = read_report(output.report_path("property_type_share"))
+    assert [row["PropertyType"] for row in shares] == ["Residential", "Missing"]
     for name in ("sale_to_list", "date_consistency", "days_on_market"):
         assert list(read_report(output.report_path(name))[0]) == ["dataset", "metric", "value"]
     assert all(read_report(report / "sold") for report in Path(tmp_path, "reports").iterdir())

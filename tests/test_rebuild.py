@@ -20,7 +20,8 @@ from tests.builders import ORDINARY_SALE, by_key, file_stamps, polygon, read_rep
 @pytest.fixture
 def inputs(tmp_path):
     """Two months of sales with one lease, one unusable row and one outlier, their rates, and one district."""
-    write_extract(tmp_path / "csv/Sold202401.csv", [{}, {}, {}, {"PropertyType": "ResidentialLease"}, {"LivingArea": "0"}])
+    lease, unusable = {"PropertyType": "ResidentialLease"}, {"LivingArea": "0"}
+    write_extract(tmp_path / "csv/Sold202401.csv", [{}, {}, {}, lease, unusable])
     february = {"CloseDate": "2024-02-10"}
     write_extract(tmp_path / "csv/Sold202402.csv", [{**february, "Latitude": "40"}, {**february, "ClosePrice": "9e6"}])
     (tmp_path / "rates.csv").write_text("observation_date,MORTGAGE30US\n2024-01-04,6\n2024-02-01,7\n")
@@ -36,15 +37,19 @@ def run(command, folder, last_month="2024-02"):
 
 
 def sales_per_district(root):
-    return {row[DISTRICT]: row["sales_count"] for row in read_report(Path(root, "reports/school_district_summary/sold"))}
+    summary = read_report(Path(root, "reports/school_district_summary/sold"))
+    return {row[DISTRICT]: row["sales_count"] for row in summary}
 
 
 def test_a_strict_rebuild_runs_from_files_to_summaries(spark, inputs):
-    status = run("rebuild --extracts @csv --rates @rates.csv --boundaries @districts.geojson --out @out --strict", inputs)
+    command = "rebuild --extracts @csv --rates @rates.csv --boundaries @districts.geojson --out @out --strict"
+
+    status = run(command, inputs)
 
     assert status == 0
     assert sales_per_district(inputs / "out") == {"Alder Unified": "3", "Unassigned": "1"}
-    assert [row["average_mortgage_rate"] for row in read_report(inputs / "out/reports/monthly_summary/sold")] == ["6.0", "7.0"]
+    months = read_report(inputs / "out/reports/monthly_summary/sold")
+    assert [row["average_mortgage_rate"] for row in months] == ["6.0", "7.0"]
     assert main(["export", "features", "--dataset", "sold", "--out", str(inputs / "out")]) == 0
     assert {row["close_price_band"] for row in read_report(inputs / "out/reports/features/sold")} == {"$500K-$750K"}
 
@@ -55,8 +60,9 @@ def test_a_failed_check_stops_a_strict_rebuild_before_any_table(spark, inputs, c
     assert run("rebuild --extracts @csv --rates @rates.csv --out @out --strict", inputs, "2024-04") == 1
 
     message = capsys.readouterr().err
-    for finding in ("missing_months: 1 in 2024-04", "bad_key_dates: 1 in Sold202403.csv", "rows_without_rate: 1 in 2024-03"):
-        assert finding in message
+    assert "missing_months: 1 in 2024-04" in message
+    assert "bad_key_dates: 1 in Sold202403.csv" in message
+    assert "rows_without_rate: 1 in 2024-03" in message
     assert not (inputs / "out").exists()
     assert run("preflight --extracts @csv --rates @rates.csv", inputs, "2024-04") == 1
     assert run("preflight --extracts @csv --rates @rates.csv", inputs) == 0
@@ -82,14 +88,19 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(spark, in
     sizes = by_key(without_inputs.run(resume=True), "stage", "row_count", "reused")
 
     reused = {"combined": (6, True), "with_rates": (6, True), "cleaned": (5, True)}
-    assert sizes == reused | {"flagged": (5, False), "filtered": (4, False), "features": (4, False), "summaries": (5, False)}
+    redone = {"flagged": (5, False), "filtered": (4, False), "features": (4, False), "summaries": (5, False)}
+    assert sizes == reused | redone
     assert file_stamps(inputs / "out/tables/sold/cleaned") == cleaned_before
     assert sales_per_district(root) == {"Missing": "4"}
 
 
 @pytest.mark.parametrize(
     ("stage", "message"),
-    [("combine", "no monthly files were given"), ("clean", "run stage 'rates' first"), ("outliers", "run stage 'clean' first")],
+    [
+        ("combine", "no monthly files were given"),
+        ("clean", "run stage 'rates' first"),
+        ("outliers", "run stage 'clean' first"),
+    ],
 )
 def test_a_stage_alone_says_what_it_lacks(spark, tmp_path, capsys, stage, message):
     assert run(f"stage {stage} --out @out", tmp_path) == 1

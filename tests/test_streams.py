@@ -58,7 +58,9 @@ def fail_once_after_writing(monkeypatch):
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_shuffled_deliveries_with_restarts_give_the_batch_result(spark, configure, monkeypatch, data_dir, tmp_path, query):
+def test_shuffled_deliveries_with_restarts_give_the_batch_result(
+    spark, configure, monkeypatch, data_dir, tmp_path, query
+):
     statement, arriving = STREAMS[query]
     root = str(tmp_path / "job")
     for table in set(TABLES) - set(arriving):

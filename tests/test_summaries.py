@@ -39,11 +39,13 @@ def test_a_null_district_is_unassigned_but_an_absent_one_is_missing(spark):
 
 
 def test_shares_are_of_all_rows_but_counts_are_of_keys(spark):
-    featured = add_features(records(spark, {"City": None}, {"City": None, "ClosePrice": None, "ListingKey": None}), SOLD)
+    sales = records(spark, {"City": None}, {"City": None, "ClosePrice": None, "ListingKey": None})
+    featured = add_features(sales, SOLD)
 
     cities = level_summary(market_summaries(featured, SOLD), "city")
 
-    assert by_key(cities, "City", "sales_count", "pct_sold_above_list", "average_mortgage_rate") == {"Missing": (1, 0.5, None)}
+    figures = by_key(cities, "City", "sales_count", "pct_sold_above_list", "average_mortgage_rate")
+    assert figures == {"Missing": (1, 0.5, None)}
 
 
 def test_summaries_are_written_per_level_in_key_order(spark, tmp_path):
