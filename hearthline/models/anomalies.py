@@ -84,10 +84,7 @@ def score_anomalies(sales: DataFrame) -> DataFrame:
     logs = sales.selectExpr("record_id", *PLACE_FIELDS, *(f"{value} AS {name}" for name, value in _LOGS.items()))
     logs = materialize(add_place_keys(logs).withColumn("per_sqft", F.col("ClosePrice") - F.col("LivingArea")))
     fences = fit_fences(logs, [*_MEASURES, "per_sqft"], reach=3.0)
-
-    per_sqft = fences["per_sqft"]
-    typical = 0.0 if per_sqft.q1 is None else (per_sqft.q1 + per_sqft.q3) / 2
-    places = PlaceEffects.fit(logs.dropna(subset="per_sqft"), per_sqft.clip("per_sqft") - typical, PLACE_PRIOR_SALES)
+    places = PlaceEffects.fit_level(logs, "per_sqft", fences["per_sqft"], PLACE_PRIOR_SALES)
     levelled = materialize(
         places.add_to(logs.withColumn("is_extreme", is_outlier(fences)), "place")
         .withColumn("ClosePrice", F.col("ClosePrice") - F.col("place"))

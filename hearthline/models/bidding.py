@@ -73,7 +73,8 @@ class BiddingModel:
         label = F.col(OUTCOME).cast("double").alias("label")
         examples = materialize(add_place_keys(sales).select(*PLACE_KEYS, input_array(_INPUTS).alias("inputs"), label))
         estimator = LogisticRegression(regParam=RIDGE_PENALTY, probabilityCol="", predictionCol="")
-        listing = estimator.fit(with_prior_examples(examples, len(_INPUTS), [0.0, 1.0]))
+        evenly_weighted = examples.withColumn("weight", F.lit(1.0))
+        listing = estimator.fit(with_prior_examples(evenly_weighted, len(_INPUTS), labels=[0.0, 1.0], weight=1.0))
 
         # Each place's effect is one Newton step on the likelihood of its sales.
         chance = _sigmoid(_log_odds())

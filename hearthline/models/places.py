@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.text import postal_area, squeezed
 from hearthline.operators.frames import stack
 from hearthline.operators.joins import Lookup
+from hearthline.operators.outliers import Fence
 from hearthline.runtime.concurrency import map_concurrently
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import write_parquet
@@ -52,6 +53,12 @@ class PlaceEffects:
             sums = explained.withColumn("residual", left_over).drop("effect")
         return cls(levels)
 
+    @classmethod
+    def fit_level(cls, keyed: DataFrame, field: str, fence: Fence, prior_weight: float) -> "PlaceEffects":
+        """Explain by place how far a field lies from the middle of its quartiles. Outliers count as on the fence."""
+        middle = 0.0 if fence.q1 is None else (fence.q1 + fence.q3) / 2
+        return cls.fit(keyed.dropna(subset=field), fence.clip(field) - middle, prior_weight)
+
     def add_to(self, keyed: DataFrame, name: str) -> DataFrame:
         """Add the summed effect of each row's places. An unseen place adds nothing to the larger one around it."""
         rows = keyed.withColumn(name, F.lit(0.0))

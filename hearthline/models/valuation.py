@@ -14,7 +14,7 @@ from hearthline.models.inputs import input_array, plausible, split_by_close_date
 from hearthline.models.places import PLACE_FIELDS, PLACE_KEYS, PlaceEffects, add_place_keys
 from hearthline.operators.features import with_features
 from hearthline.operators.joins import lookup_join
-from hearthline.operators.outliers import fit_fences
+from hearthline.operators.outliers import fit_fences, is_outlier
 from hearthline.operators.quantiles import median, summarize
 from hearthline.runtime.concurrency import run_concurrently
 from hearthline.runtime.filesystem import read_marker, write_marker
@@ -39,9 +39,11 @@ VALUATION_FIELDS = (
 # The price assumed before any sale has been seen.
 PRIOR_PRICE = 750_000
 # A place's effect counts half when it rests on this many sales.
-PLACE_PRIOR_SALES = 2.0
-# No sale pulls on the fit harder than one whose log price is off by this much.
-MAX_RESIDUAL = 0.7
+PLACE_PRIOR_SALES = 1.5
+# A sale whose price is far out of line is most likely mistyped, and counts only this much.
+OUTLIER_WEIGHT = 0.01
+# No sale pulls on its place harder than one whose log price is off by this much.
+MAX_RESIDUAL = 1.5
 RIDGE_PENALTY = 1e-3
 
 
@@ -69,25 +71,31 @@ class PriceModel:
 
     @classmethod
     def fit(cls, sales: DataFrame, cutoff: date) -> "PriceModel":
-        """Learn from typed, rated sales with a price: the traits, then the places, then the traits given the places."""
+        """Learn from typed, rated sales with a price.
+
+        Rough place effects come from the price per square foot. The traits are fitted to what those leave, and the
+        final place effects to what the traits leave.
+        """
         inputs = _inputs(cutoff)
+        price, place = F.col("price"), F.col("place")
         examples = materialize(
-            add_place_keys(sales).select(
-                *PLACE_KEYS, input_array(inputs).alias("inputs"), F.log("ClosePrice").alias("price")
-            )
+            add_place_keys(sales)
+            .withColumns({"inputs": input_array(inputs), "price": F.log("ClosePrice")})
+            .select(*PLACE_KEYS, "inputs", price, (price - F.log("LivingArea")).alias("per_sqft"))
+        )
+        fences = fit_fences(examples, ["price", "per_sqft"], reach=2.0)
+        rough_places = PlaceEffects.fit_level(examples, "per_sqft", fences["per_sqft"], PLACE_PRIOR_SALES)
+
+        labelled = rough_places.add_to(examples, "place").withColumns(
+            {"label": price - place, "weight": F.when(is_outlier(fences), OUTLIER_WEIGHT).otherwise(1.0)}
         )
+        regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+        traits = regression.fit(with_prior_examples(labelled, len(inputs), [math.log(PRIOR_PRICE)], OUTLIER_WEIGHT))
 
-        def fit_traits(labelled: DataFrame) -> LinearRegressionModel:
-            training = with_prior_examples(labelled, len(inputs), [math.log(PRIOR_PRICE)])
-            return LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(training)
-
-        tamed_price = fit_fences(examples, ["price"], reach=3.0)["price"].clip("price")
-        first_guess = fit_traits(examples.withColumn("label", tamed_price)).transform(with_vector(examples))
-        guess = F.col("prediction")
-        places = PlaceEffects.fit(first_guess, clipped(F.col("price") - guess, -1.0, 1.0), PLACE_PRIOR_SALES)
-        unexplained = clipped(F.col("price") - guess - F.col("place"), -MAX_RESIDUAL, MAX_RESIDUAL)
-        without_places = places.add_to(first_guess, "place").withColumn("label", guess + unexplained)
-        return cls(cutoff, fit_traits(without_places), places)
+        weight = F.col("weight")
+        unexplained = weight * clipped(price - F.col("prediction"), -MAX_RESIDUAL, MAX_RESIDUAL)
+        places = PlaceEffects.fit(traits.transform(with_vector(labelled)), unexplained, PLACE_PRIOR_SALES, weight)
+        return cls(cutoff, traits, places)
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add ``predicted_price``, in whole dollars. Null traits and unseen places are allowed."""

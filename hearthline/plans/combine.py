@@ -19,10 +19,9 @@ def combine_monthly_files(files: MonthlyFiles, output: Output, strict: bool = Fa
     columns, is logged; with `strict` it stops the job before anything is written.
     """
     _check_files(files, strict)
+    homes = residential(files.records())
     combined, expected_rows = run_concurrently(
-        output.spark,
-        lambda: output.write_table("combined", residential(files.records())),
-        lambda: _audit_files(files, output),
+        output.spark, lambda: output.write_table("combined", homes), lambda: _audit_files(files, output)
     )
     if (saved_rows := combined.count()) != expected_rows:
         raise DataQualityError(f"the files hold {expected_rows} residential records but {saved_rows} were saved")

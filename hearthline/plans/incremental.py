@@ -3,7 +3,7 @@
 Merging is idempotent and does not depend on the order of the loads, so a load may safely be merged again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.datasets import SOLD
+from hearthline.errors import require_columns
 from hearthline.functions.dates import month_key
-from hearthline.operators.casting import cast_fields
 from hearthline.operators.cleaning import clean_rows
 from hearthline.operators.frames import literal_frame, with_absent_as_null
 from hearthline.operators.joins import Lookup
@@ -35,17 +35,23 @@ class SalesStore:
     """The newest clean version of every sale, by close month, and a summary that is refreshed month by month.
 
     The tables are ``<root>/sales`` and ``<root>/summary``. `summarize_months` turns the sales of some months into
-    their summary rows, which must keep ``year_month``.
+    their summary rows, which must keep ``year_month``. Of the source fields, the key, the close date and `fields` are
+    stored; fewer fields make a month cheaper to rewrite.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, summarize_months: Callable[[DataFrame], DataFrame] = monthly_medians
+        self,
+        spark: SparkSession,
+        root: str,
+        summarize_months: Callable[[DataFrame], DataFrame] = monthly_medians,
+        fields: Sequence[str] = SOLD.fields,
     ) -> None:
         self._spark = spark
         self._summarize_months = summarize_months
         self._summary_path = f"{root}/summary"
         self._table = KeyedTable(spark, f"{root}/sales", "ListingKey", "year_month", self._refresh_summary)
-        self._no_sales = add_month(cast_fields(literal_frame(spark, [], record_schema(SOLD))), SOLD)
+        self._columns = ["record_id", "source_file", "extracted_at", "ListingKey", SOLD.key_date, *fields]
+        self._no_sales = self._as_stored(literal_frame(spark, [], record_schema(SOLD)))
 
     def sales(self) -> DataFrame:
         """The stored sales."""
@@ -58,8 +64,8 @@ class SalesStore:
 
     def merge(self, raw: DataFrame) -> DataFrame:
         """Merge raw sold records. Returns ``year_month, rows_added, rows_removed`` for the months that changed."""
-        clean = add_month(clean_rows(with_absent_as_null(raw, SOLD.fields), SOLD), SOLD)
-        load = clean.selectExpr(*self._no_sales.columns)
+        require_columns(raw, ["record_id", "extracted_at", "ListingKey"], "the load of sales")
+        load = self._as_stored(raw)
         return self._table.replace_keys(
             Lookup(raw.select("ListingKey").distinct(), ["ListingKey"]),
             self._no_sales.schema,
@@ -80,6 +86,9 @@ class SalesStore:
             .fillna(0, counts)
         )
 
+    def _as_stored(self, raw: DataFrame) -> DataFrame:
+        return add_month(clean_rows(with_absent_as_null(raw, self._columns), SOLD, self._columns), SOLD)
+
     @cached_property
     def _summary_schema(self) -> StructType:
         return self._summarize_months(self._no_sales).schema

@@ -77,7 +77,7 @@ class _Progress:
 
 @dataclass
 class Rebuild:
-    """A rebuild of the datasets under `root`. Each input is needed only by the stage that reads it.
+    """One start of a rebuild under `root`. Each input is needed only by the stage that reads it.
 
     Attributes:
         spark: The session.
@@ -106,7 +106,7 @@ class Rebuild:
         """
         progress = [_Progress(self.output(dataset)) for dataset in self.datasets]
         if self.strict:
-            preflight(self.spark, list(map(self._files, self.datasets)), self._monthly, self.boundaries, strict=True)
+            preflight(self.spark, list(self._files.values()), self._monthly, self.boundaries, strict=True)
 
         sizes = []
         for stage in STAGES[: STAGES.index(until) + 1]:
@@ -132,11 +132,12 @@ class Rebuild:
         if not progress:
             return
         job = self._job(stage)
+        is_first = stage == STAGES[0]
+        inputs = {one: self._files[one.output.dataset] if is_first else one.input_of(stage) for one in progress}
 
         def run_one(one: _Progress) -> None:
-            source = self._files(one.output.dataset) if stage == STAGES[0] else one.input_of(stage)
             one.mark_stale_from(stage)
-            job(source, output=one.output)
+            job(inputs[one], output=one.output)
             one.mark_finished(stage)
 
         map_concurrently(self.spark, run_one, progress)
@@ -161,8 +162,10 @@ class Rebuild:
                 return stages.publish_summaries
         raise ValueError(f"unknown stage '{stage}'; the stages are {', '.join(STAGES)}")
 
-    def _files(self, dataset: Dataset) -> MonthlyFiles:
-        return MonthlyFiles.choose(_given(self.extracts, "monthly files"), dataset, self.months)
+    @cached_property
+    def _files(self) -> dict[Dataset, MonthlyFiles]:
+        choose = partial(MonthlyFiles.choose, _given(self.extracts, "monthly files"), months=self.months)
+        return dict(zip(self.datasets, map_concurrently(self.spark, choose, self.datasets), strict=True))
 
     @cached_property
     def _monthly(self) -> DataFrame:

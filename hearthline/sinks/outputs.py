@@ -1,6 +1,6 @@
 """The folder in which a job leaves one dataset's tables and reports."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return the written table."""
-    rows.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.frames import literal_frame
 from hearthline.runtime.filesystem import is_folder, list_folder, read_first_line, require_path
+from hearthline.runtime.scratch import materialize
 from hearthline.sources.csv_records import read_csv_records
 
 # Spark writes an extract as a folder of headered parts, named with this prefix and then the extract's file name.
@@ -27,7 +28,7 @@ class ExtractSource(Protocol):
         """The first line of each named file."""
 
     def lines(self, names: Sequence[str]) -> DataFrame:
-        """The other records of the named files, unparsed: ``file_name, line``."""
+        """The other records of the named files, unparsed and cheap to read again: ``file_name, line``."""
 
 
 class ExtractTables:
@@ -77,7 +78,8 @@ class ExtractFolder:
             .otherwise(F.raise_error(F.concat(F.lit("the parts of an extract differ in their header: "), "path")))
         )
         # One row per named file, so the broadcast is no larger than the argument.
-        return records.join(F.broadcast(headers), "file_name").where(is_record).select("file_name", "line")
+        checked = records.join(F.broadcast(headers), "file_name").where(is_record)
+        return materialize(checked.select("file_name", "line"))
 
     def _paths(self) -> dict[str, str]:
         require_path(self.spark, self.folder, "extract folder")

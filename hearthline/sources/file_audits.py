@@ -26,7 +26,7 @@ def coverage_calendar(files: MonthlyFiles, strict: bool = False) -> DataFrame:
         [(month, name_of.get(month)) for month in files.months],
         "year_month STRING, file_name STRING",
     )
-    counts = files.lines().where(F.col("line") != "").groupBy("file_name").count()
+    counts = files.lines.where(F.col("line") != "").groupBy("file_name").count()
     status = F.when(F.col("file_name").isNull(), "missing").when(F.col("count").isNull(), "empty").otherwise("present")
     return calendar.join(counts, "file_name", "left").select(
         "year_month", "file_name", F.coalesce("count", F.lit(0)).alias("line_count"), status.alias("status")

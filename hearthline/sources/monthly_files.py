@@ -148,6 +148,7 @@ class MonthlyFiles:
         """The most cells in any header."""
         return max((len(layout.header) for layout in self.layouts), default=0)
 
+    @cached_property
     def lines(self) -> DataFrame:
         """The unparsed lines: ``file_name, line``."""
         return self.source.lines([layout.file_name for layout in self.layouts])
@@ -170,7 +171,7 @@ class MonthlyFiles:
         # Padding a line to the widest header keeps the parser off its slow path for lines of unexpected length.
         padded = F.concat("line", F.lit(f",{_END_OF_LINE}"), F.repeat(F.lit(","), widest - F.col("width")))
         split = F.from_csv(padded, ", ".join(f"c{position} STRING" for position in range(widest + 1)), _CSV_OPTIONS)
-        rows = with_costly_columns(self.lines().join(F.broadcast(per_file), "file_name"), {"split": split})
+        rows = with_costly_columns(self.lines.join(F.broadcast(per_file), "file_name"), {"split": split})
         rows = rows.withColumn("cells", F.expr("array(split.*)"))
         cell_count = F.expr(f"array_position(cells, {sql_text(_END_OF_LINE)}) - 1")
         status = F.when(F.col("line") == "", "empty").when(cell_count.between(1, F.col("width")), "record")

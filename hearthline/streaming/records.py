@@ -33,7 +33,8 @@ def track_monthly_sales(sales: DataFrame, root: str) -> DataFrame:
     A correction must take the earlier version out of its group, which a streaming aggregate cannot do. So each batch
     is merged into a `SalesStore` at `root`, which works out the months that it touches again.
     """
-    store = SalesStore(sales.sparkSession, root, _county_months)
+    fields = ["CountyOrParish", "ClosePrice", "ListPrice", "DaysOnMarket"]
+    store = SalesStore(sales.sparkSession, root, _county_months, fields)
     process_batches(sales, lambda batch, _: store.merge(batch), f"{root}/checkpoint")
     summary = store.summary()
     return summary.select("year_month", *summary.drop("year_month").columns)
