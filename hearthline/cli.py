@@ -58,7 +58,13 @@ _SELECTION = "--months --dataset --file-prefix"
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "months" in options:
+        try:
+            options.months = MonthRange(*options.months)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = options.run(build_session(), options)
@@ -109,7 +115,7 @@ def _datasets(options: argparse.Namespace) -> list[Dataset]:
 
 
 def _files(spark: SparkSession, options: argparse.Namespace, dataset: Dataset) -> MonthlyFiles:
-    return MonthlyFiles.choose(ExtractFolder(spark, options.extracts), dataset, MonthRange(*options.months))
+    return MonthlyFiles.choose(ExtractFolder(spark, options.extracts), dataset, options.months)
 
 
 def _configured_rebuild(spark: SparkSession, options: argparse.Namespace) -> Rebuild:
@@ -119,7 +125,7 @@ def _configured_rebuild(spark: SparkSession, options: argparse.Namespace) -> Reb
         extracts=ExtractFolder(spark, options.extracts) if options.extracts else None,
         weekly_rates=read_weekly_rates(spark, options.rates) if options.rates else None,
         boundaries=read_layer(spark, options.boundaries) if options.boundaries else None,
-        months=MonthRange(*options.months),
+        months=options.months,
         datasets=_datasets(options),
         strict=options.strict,
     )
@@ -127,9 +133,9 @@ def _configured_rebuild(spark: SparkSession, options: argparse.Namespace) -> Reb
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn landed feed pages into monthly CSV extracts."""
-    pages, months = read_pages(spark, options.pages), MonthRange(*options.months)
+    pages = read_pages(spark, options.pages)
     for dataset in _datasets(options):
-        export_monthly_extracts(pages, options.extracts, Output(spark, options.out, dataset), months)
+        export_monthly_extracts(pages, options.extracts, Output(spark, options.out, dataset), options.months)
 
 
 def _preflight(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -186,7 +192,7 @@ def _merge_listings(spark: SparkSession, options: argparse.Namespace) -> DataFra
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the monthly files that have landed since the last start into the combined tables."""
     folder = ExtractFolder(spark, options.extracts)
-    ingest = FileIngest(folder, options.out, MonthRange(*options.months), _datasets(options))
+    ingest = FileIngest(folder, options.out, options.months, _datasets(options))
     ingest.catch_up(watch_folder(folder))
     return ingest.summary().orderBy("dataset", "file_month")
 

@@ -1,11 +1,12 @@
 """Grouped aggregation with exact quantiles, for groups of any size.
 
-Spark's ``percentile`` gathers a group's values in one task, so it is used only after counting has shown that every
-group is small. Otherwise the wanted ranks are found by distributed selection: count the values in bins, keep only the
+Spark's ``percentile`` gathers a group's values in one task, so it is used only for the groups that counting has shown
+to be small. In the others the wanted ranks are found by distributed selection: count the values in bins, keep only the
 bins that hold a wanted rank, and repeat inside those. Bin counts combine before the shuffle, so a group with a third
 of all rows costs no task more than any other. Both ways give the same numbers.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ BINS_PER_PASS = 1024
 class Quantile:
     """The value at place ``fraction * (n - 1)`` of a column's n sorted values, interpolated linearly.
 
-    Nulls are skipped. The column must hold finite numbers.
+    Nulls are skipped. The column must not hold NaN.
     """
 
     column: str
@@ -51,118 +52,120 @@ def summarize(
         keys: The grouping columns. Without any there is exactly one result row.
         measures: The result columns, by name.
         weight: A column of positive counts that says how many times each row enters the quantiles.
-        largest_group: A known upper bound on the rows of any group, which saves the pass that counts them.
+        largest_group: A known upper bound on the rows of any group. If it is small, the groups are not counted.
     """
-    if largest_group is None:
-        largest_group = _largest_group(rows, keys)
-    quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
-    others = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
-    in_one_task = not quantiles or largest_group <= GROUP_ROWS.of(rows.sparkSession)
-    aggregate = _aggregate_small_groups if in_one_task else _aggregate_by_selection
-    repeats = F.col(weight) if weight else F.lit(1)
-    return aggregate(rows, list(keys), quantiles, others, repeats).select(*keys, *measures)
-
-
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    summary = _Summary(keys, measures, F.col(weight) if weight else F.lit(1))
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    if not summary.fractions or (largest_group is not None and largest_group <= limit):
+        return summary.of_small_groups(rows)
     if not keys:
-        return rows.count()
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).collect()[0][0] or 0
-
+        if rows.count() <= limit:
+            return summary.of_small_groups(rows)
+        return summary.of_large_groups(rows.withColumn("_group_no", F.lit(0)))
 
-def _aggregate_small_groups(
-    rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], others: list[Column], weight: Column
-) -> DataFrame:
-    # All quantiles of a column share one aggregate, and so one buffer of its values.
-    fractions: dict[str, list[float]] = {}
-    for quantile in quantiles.values():
-        fractions.setdefault(quantile.column, []).append(float(quantile.fraction))
-    shared = {column: F.percentile(column, wanted, weight) for column, wanted in fractions.items()}
-    picked = [
-        shared[quantile.column][fractions[quantile.column].index(quantile.fraction)].alias(name)
-        for name, quantile in quantiles.items()
-    ]
-    return rows.groupBy(*keys).agg(*others, *picked)
-
-
-def _aggregate_by_selection(
-    rows: DataFrame, keys: list[str], quantiles: Mapping[str, Quantile], others: list[Column], weight: Column
-) -> DataFrame:
-    columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
-    numbers = [F.col(column).cast("double") for column in columns]
     # Packed in a struct, null keys join like any others.
-    group = (F.struct(*keys) if keys else F.lit(0)).alias("_group")
-
-    extents = [
-        F.struct(
-            F.sum(F.when(number.isNotNull(), weight)).alias("size"),
-            F.min(number).alias("low"),
-            F.max(number).alias("high"),
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    sizes = keyed.groupBy("_group").agg(F.count("*").alias("_rows"))
+    numbered = sizes.where(F.col("_rows") > limit).select("_group", F.monotonically_increasing_id().alias("_group_no"))
+    large = Lookup(numbered, ["_group"])
+    if large.is_empty:
+        return summary.of_small_groups(rows)
+    small_part = summary.of_small_groups(large.join(keyed, "left_anti"))
+    return small_part.unionByName(summary.of_large_groups(large.join(keyed, "inner")))
+
+
+class _Summary:
+    """The two ways to compute one set of measures."""
+
+    def __init__(self, keys: Sequence[str], measures: Mapping[str, Column | Quantile], weight: Column) -> None:
+        self.keys, self.names, self.weight = list(keys), list(measures), weight
+        self.quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
+        self.others = [measure.alias(name) for name, measure in measures.items() if name not in self.quantiles]
+        self.fractions: dict[str, dict[str, float]] = {}
+        for name, quantile in self.quantiles.items():
+            self.fractions.setdefault(quantile.column, {})[name] = float(quantile.fraction)
+
+    def of_small_groups(self, rows: DataFrame) -> DataFrame:
+        picked = []
+        for column, wanted in self.fractions.items():
+            # All quantiles of a column share one aggregate, and so one buffer of its values.
+            shared = F.percentile(column, list(wanted.values()), self.weight)
+            picked += [shared[position].alias(name) for position, name in enumerate(wanted)]
+        return rows.groupBy(*self.keys).agg(*self.others, *picked).select(*self.keys, *self.names)
+
+    def of_large_groups(self, rows: DataFrame) -> DataFrame:
+        """Summarize rows that carry the ``_group_no`` of their group. Each group and column is one ``series``."""
+        numbers = [F.col(column).cast("double") for column in self.fractions]
+        extents = F.array(*map(self._extent, numbers)).alias("_extents")
+        totals = materialize(rows.groupBy(*self.keys, "_group_no").agg(*self.others, extents))
+
+        series = (F.col("_group_no") * len(numbers) + F.col("column_no")).alias("series")
+        each_number = F.posexplode(F.array(*numbers)).alias("column_no", "value")
+        values = (
+            rows.select("_group_no", each_number, self.weight.alias("weight"))
+            .where(F.col("value").isNotNull())
+            .select(series, "value", "weight")
         )
-        for number in numbers
-    ]
-    totals = materialize(rows.groupBy(*keys).agg(*others, F.array(*extents).alias("_extents")).select("*", group))
-    values = rows.select(group, F.posexplode(F.array(*numbers)).alias("column_no", "value"), weight.alias("weight"))
-    found = _select_ranks(values.where(F.col("value").isNotNull()), _whole_brackets(totals, columns, quantiles))
-    interpolated = found.groupBy("_group").agg(*(_interpolate(name).alias(name) for name in quantiles))
-    return totals.join(interpolated, "_group", "left")
-
-
-def _whole_brackets(totals: DataFrame, columns: list[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """One bracket around all values of each group and column.
-
-    A bracket spans the values ``low`` to ``high``, holds ``size`` of them and has ``before`` smaller ones. Its
-    ``targets`` are the wanted ranks inside it: for each quantile, the two on either side of its place.
-    """
-
-    def targets(column: str) -> Column:
-        places = {name: (F.col("size") - 1) * float(q.fraction) for name, q in quantiles.items() if q.column == column}
-        return F.array(
-            *(
-                F.struct(F.lit(name).alias("measure"), place.alias("place"), nearest(place).alias("rank"))
-                for name, place in places.items()
-                for nearest in (F.floor, F.ceil)
-            )
+        targets = F.array(*map(_targets, self.fractions.values()))[F.col("column_no")]
+        brackets = (
+            totals.select("_group_no", F.posexplode("_extents").alias("column_no", "extent"))
+            .select(series, "column_no", "extent.*")
+            .where(F.col("size") > 0)
+            .select("series", "size", "low", "high", F.lit(0).cast("bigint").alias("before"), targets.alias("targets"))
+        )
+        found = _select_ranks(values, brackets).groupBy(F.expr(f"series DIV {len(numbers)} AS _group_no"))
+        interpolated = found.agg(*(_interpolate(name).alias(name) for name in self.quantiles))
+        return totals.join(interpolated, "_group_no", "left").select(*self.keys, *self.names)
+
+    def _extent(self, number: Column) -> Column:
+        size = F.sum(F.when(number.isNotNull(), self.weight))
+        return F.struct(size.alias("size"), F.min(number).alias("low"), F.max(number).alias("high"))
+
+
+def _targets(fractions: Mapping[str, float]) -> Column:
+    """The ranks wanted among ``size`` values: for each named quantile, the two on either side of its place."""
+    places = {name: (F.col("size") - 1) * fraction for name, fraction in fractions.items()}
+    return F.array(
+        *(
+            F.struct(F.lit(name).alias("measure"), place.alias("place"), nearest(place).alias("rank"))
+            for name, place in places.items()
+            for nearest in (F.floor, F.ceil)
         )
-
-    return (
-        totals.select("_group", F.posexplode("_extents").alias("column_no", "extent"))
-        .select("_group", "column_no", "extent.*", F.lit(0).cast("long").alias("before"))
-        .where(F.col("size") > 0)
-        .withColumn("targets", F.array(*map(targets, columns))[F.col("column_no")])
     )
 
 
 def _select_ranks(values: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Narrow the brackets until each holds a single value: ``_group, value, measure, place, rank``."""
-    series = ["_group", "column_no"]
+    """Narrow the brackets until each holds a single value: ``series, value, measure, place, rank``.
+
+    A bracket spans the values ``low`` to ``high`` of a series, holds ``size`` of them, has ``before`` smaller ones,
+    and lists the ``targets`` whose rank falls inside it.
+    """
     is_settled = F.col("low") == F.col("high")
     settled = [brackets.where(is_settled)]
-    while not brackets.where(~is_settled).isEmpty():
-        unsettled = brackets.where(~is_settled)
-        inside = Lookup(unsettled.select(*series, "low", "high", "size"), series).join(values, "inner")
-        inside = inside.where(F.col("value").between(F.col("low"), F.col("high")))
+    scale = {"origin": _scaled("low"), "width": _scaled("high") - _scaled("low")}
+    while not (unsettled := Lookup(brackets.where(~is_settled).withColumns(scale), ["series"])).is_empty:
+        inside = unsettled.join(values, "inner").where(F.col("value").between(F.col("low"), F.col("high")))
         if len(settled) > 1:
             # Few values are left after the first pass. Keep them, so that the input is not read again.
-            inside = materialize(
-                inside.groupBy(*series, "low", "high", "size", "value").agg(F.sum("weight").alias("weight"))
-            )
-            values = inside.select(*series, "value", "weight")
-        brackets = materialize(_narrow(inside, unsettled))
+            distinct = inside.groupBy("series", "low", "size", *scale, "value")
+            inside = materialize(distinct.agg(F.sum("weight").alias("weight")))
+            values = inside.select("series", "value", "weight")
+        brackets = materialize(_narrow(inside, unsettled.rows))
         settled.append(brackets.where(is_settled))
-    return stack(settled).select("_group", F.col("low").alias("value"), F.inline("targets"))
+    return stack(settled).select("series", F.col("low").alias("value"), F.inline("targets"))
 
 
-def _narrow(inside: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Cut each bracket into bins and return the bins that hold a target, as the next brackets."""
+def _scaled(name: str) -> Column:
+    """The scale on which bins are equally wide: logarithmic, so that one mistyped price cannot stretch them all."""
+    return F.signum(name) * F.log1p(F.least(F.abs(name), F.lit(sys.float_info.max)))
 
-    def scaled(name: str) -> Column:
-        # Logarithmic far from zero, so that one mistyped price cannot push all others into a single bin.
-        return F.signum(name) * F.log1p(F.abs(name))
 
-    width = scaled("high") - scaled("low")
+def _narrow(inside: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Cut each bracket into bins and return the bins that hold a target, as the next brackets."""
+    width = F.col("width")
     has_few_values = (F.col("size") <= GROUP_ROWS.of(inside.sparkSession)) | (width == 0)
-    wide_bin = F.floor(F.try_divide(scaled("value") - scaled("low"), width) * BINS_PER_PASS)
-    bracket = ["_group", "column_no", "low"]
+    wide_bin = F.floor(F.try_divide(_scaled("value") - F.col("origin"), width) * BINS_PER_PASS)
+    bracket = ["series", "low"]
     bins = inside.groupBy(*bracket, F.when(has_few_values, F.col("value")).otherwise(wide_bin).alias("bin")).agg(
         F.sum("weight").alias("size"), F.min("value").alias("lowest"), F.max("value").alias("high")
     )
@@ -173,7 +176,7 @@ def _narrow(inside: DataFrame, brackets: DataFrame) -> DataFrame:
         .withColumn("before", first_rank + F.sum("size").over(up_to_bin) - size)
         .withColumn("targets", F.filter("targets", lambda one: one["rank"].between(first_rank, first_rank + size - 1)))
         .where(F.array_size("targets") > 0)
-        .select("_group", "column_no", "size", F.col("lowest").alias("low"), "high", "before", "targets")
+        .select("series", "size", F.col("lowest").alias("low"), "high", "before", "targets")
     )
 
 

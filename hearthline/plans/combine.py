@@ -44,7 +44,7 @@ def _audit_files(files: MonthlyFiles, output: Output) -> int:
         "file_manifest": manifest,
         "ingest_audit": file_audits.ingest_audit(files, ledger),
         "header_conflicts": file_audits.header_conflicts(files, ledger),
-        "missing_months": literal_frame(output.spark, zip(files.missing_months), "year_month STRING"),
+        "missing_months": literal_frame(output.spark, zip(files.missing_months), "year_month STRING").coalesce(1),
     }
     totals = ledger.where("status = 'record'").selectExpr(
         "coalesce(sum(IF(is_residential, lines, 0)), 0)", "sum(IF(size(conflicts) > 0, lines, 0))"

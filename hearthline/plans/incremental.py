@@ -69,7 +69,7 @@ class SalesStore:
         return self._table.replace_keys(
             Lookup(raw.select("ListingKey").distinct(), ["ListingKey"]),
             self._no_sales.schema,
-            rebuild=lambda stored: newest_per_listing(load.unionByName(stored)),
+            rebuild=lambda stored: newest_per_listing(stored.union(load.selectExpr(*stored.columns))),
             version=["extracted_at", "record_id"],
         )
 
@@ -125,7 +125,7 @@ class CurrentListings:
             return self._table.replace_keys(
                 Lookup(load.select("ListingKey").distinct(), ["ListingKey"]),
                 self._schema,
-                rebuild=lambda stored: self._latest(load.unionByName(stored)),
+                rebuild=lambda stored: self._latest(stored.union(load.selectExpr(*stored.columns))),
                 version=[*self._RECENCY, "first_seen_at"],
             )
 

@@ -59,9 +59,9 @@ def clean_dataset(rated: DataFrame, output: Output) -> DataFrame:
         starter = output.write_table("starter", cleaning.add_quality_flags(typed))
         reports = {
             "cleaning_shape": pruning.shape_summary(spark),
-            "dropped_columns": pruning.report(spark),
+            "dropped_columns": pruning.report(spark).coalesce(1),
             "quality_flags": cleaning.flag_summary(starter, dataset),
-            "row_removal": stack([cleaning.removal_audit(starter, dataset), pruning.as_rules(spark)]),
+            "row_removal": stack([cleaning.removal_audit(starter, dataset), pruning.as_rules(spark)]).coalesce(1),
             "starter_null_profile": null_profile(starter),
         }
         usable = cleaning.remove_unusable(starter, dataset).drop(*pruning.sparse)

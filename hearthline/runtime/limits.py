@@ -18,7 +18,7 @@ class Limit:
 
 
 # The largest lookup table, in measured bytes, that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.hearthline.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.hearthline.broadcastBytes", 32 * 1024 * 1024)
 
 # The most rows of one key that a single task is given.
 GROUP_ROWS = Limit("spark.hearthline.groupRows", 500_000)

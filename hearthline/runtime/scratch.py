@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="hearthline-")
         if not in_use:

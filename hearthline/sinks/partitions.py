@@ -11,6 +11,7 @@ from hearthline.operators.frames import literal_frame
 from hearthline.operators.joins import Lookup
 from hearthline.runtime.concurrency import map_concurrently, run_concurrently
 from hearthline.runtime.filesystem import exists, read_marker, write_marker
+from hearthline.runtime.scratch import materialize
 from hearthline.sinks.outputs import CSV_WRITE_OPTIONS, write_parquet
 
 _PLAIN_VALUE = re.compile(r"[\w.-]+")
@@ -86,29 +87,30 @@ class KeyedTable:
     ) -> DataFrame:
         """Replace the stored rows of `keys` by ``rebuild(those rows)``, rewriting only the months that differ.
 
-        A row counts as unchanged if its `version` columns are. Returns ``rows_added`` and ``rows_removed`` per
-        rewritten month.
+        A row counts as unchanged if its `version` columns are. To find the months, `rebuild` is first given only those
+        columns, the key and the month, so a change that turns out to be none reads little and writes nothing.
+
+        Returns ``rows_added`` and ``rows_removed`` per rewritten month.
         """
         stored, month = self.read(schema), F.col(self.month)
-        holding = [row[0] for row in keys.join(stored, "left_semi").select(month).distinct().collect()]
-        before = keys.join(stored.where(month.isin(holding)), "left_semi")
-        after = write_parquet(rebuild(before), f"{self._staged}/rebuilt")
-
-        movements = self._movements(before, after, version).collect()
+        versions = materialize(keys.join(stored, "left_semi").select(self.month, self.key, *version))
+        movements = self._movements(versions, rebuild(versions)).collect()
         if changed := [row[self.month] for row in movements]:
-            write_parquet(keys.join(stored.where(month.isin(changed)), "left_anti"), f"{self._staged}/kept")
-            write_marker(self.spark, self._pending, {"months": changed, "schema": after.schema.toDDL()})
+            holding = [row[0] for row in versions.select(month).distinct().collect()]
+            rebuilt = rebuild(keys.join(stored.where(month.isin(holding)), "left_semi")).where(month.isin(changed))
+            others = keys.join(stored.where(month.isin(changed)), "left_anti")
+            write_parquet(rebuilt.unionByName(others), self._staged)
+            write_marker(self.spark, self._pending, changed)
             self.finish_pending()
         return literal_frame(self.spark, movements, f"{self.month} STRING, rows_added BIGINT, rows_removed BIGINT")
 
     def finish_pending(self) -> None:
         """Copy the saved content of a pending change into the table."""
-        pending = read_marker(self.spark, self._pending)
-        if pending is None:
+        changed = read_marker(self.spark, self._pending)
+        if changed is None:
             return
-        staged = self.spark.read.schema(pending["schema"]).parquet(f"{self._staged}/rebuilt", f"{self._staged}/kept")
-        content = staged.where(F.col(self.month).isin(pending["months"]))
-        emptied = sorted(set(pending["months"]) - {row[0] for row in content.select(self.month).distinct().collect()})
+        content = self.spark.read.parquet(self._staged)
+        emptied = sorted(set(changed) - {row[0] for row in content.select(self.month).distinct().collect()})
         run_concurrently(
             self.spark,
             lambda: overwrite_partitions(content, self.path, self.month, emptied),
@@ -116,9 +118,9 @@ class KeyedTable:
         )
         write_marker(self.spark, self._pending, None)
 
-    def _movements(self, before: DataFrame, after: DataFrame, version: Sequence[str]) -> DataFrame:
-        identity = [self.month, self.key, *version]
-        signed = before.select(*identity, F.lit(-1).alias("sign")).union(after.select(*identity, F.lit(1)))
+    def _movements(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        identity = before.columns
+        signed = before.withColumn("sign", F.lit(-1)).union(after.select(*identity, F.lit(1)))
         net = F.col("net")
         return (
             signed.groupBy(*identity)

@@ -85,9 +85,10 @@ def track_listing_changes(pages: DataFrame, root: str) -> DataFrame:
         append_batch(seen, f"{root}/sightings", batch_id)
         history = read_or_empty(spark, f"{root}/sightings", f"{seen.schema.toDDL()}, batch_id BIGINT")
         keys = Lookup(history.where(F.col("batch_id") == batch_id).select("ListingKey").distinct(), ["ListingKey"])
-        changes = listing_changes(keys.join(history, "left_semi")).withColumn("fetched_month", month_key("fetched_at"))
+        changes = listing_changes(keys.join(history, "left_semi"))
+        dated = materialize(changes.withColumn("fetched_month", month_key("fetched_at")))
         version = ["page_id", "record_no", "old_status", "old_list_price"]
-        log.replace_keys(keys, _CHANGE_SCHEMA, rebuild=lambda _: changes, version=version)
+        log.replace_keys(keys, _CHANGE_SCHEMA, rebuild=lambda _: dated, version=version)
 
     process_batches(pages, update, f"{root}/checkpoint")
     return log.read(_CHANGE_SCHEMA).drop("fetched_month")

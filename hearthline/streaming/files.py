@@ -23,7 +23,10 @@ ARRIVAL_SCHEMA = "file_name STRING, landed_at TIMESTAMP_NTZ"
 
 
 def watch_folder(folder: ExtractFolder) -> DataFrame:
-    """A stream of the CSV files that land in a folder: ``file_name, landed_at``. Their content is not read."""
+    """A stream of the CSV files that land in a folder: ``file_name, landed_at``. Their content is not read.
+
+    The parts of an extract are announced under its name, so a month that is extracted again is also loaded again.
+    """
     files = (
         folder.spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
@@ -33,7 +36,7 @@ def watch_folder(folder: ExtractFolder) -> DataFrame:
         .load(f"{folder.folder}/*.csv")
     )
     return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.regexp_extract("path", r"([^/=]+\.csv)(?:/[^/]+)?\z", 1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
 

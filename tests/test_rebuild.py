@@ -14,7 +14,18 @@ from hearthline.plans.rebuild import Rebuild
 from hearthline.sources.boundaries import read_layer
 from hearthline.sources.extracts import ExtractFolder
 from hearthline.sources.rates import read_weekly_rates
-from tests.builders import ORDINARY_SALE, by_key, file_stamps, polygon, read_report, square, write_extract
+from tests.builders import (
+    ORDINARY_SALE,
+    by_key,
+    file_stamps,
+    page,
+    pages,
+    polygon,
+    read_report,
+    records,
+    square,
+    write_extract,
+)
 
 
 @pytest.fixture
@@ -123,3 +134,26 @@ def test_a_query_is_printed_or_written(spark, data_dir, tmp_path, capsys):
     assert main(["query", "sale_to_list_report", "--data", data_dir, "--out", str(tmp_path)]) == 0
 
     assert read_report(tmp_path / "reports/sale_to_list_report/all")[0]["sold_at_list_count"] in capsys.readouterr().out
+
+
+def test_the_incremental_commands_keep_their_tables(spark, inputs):
+    records(spark, {}, {"LivingArea": "0"}).write.parquet(str(inputs / "sold_records.parquet"))
+    pages(spark, page(1, [{"ListingKey": "a"}])).write.parquet(str(inputs / "pages.parquet"))
+    commands = {
+        "merge-sales --records @sold_records.parquet --out @store": "store/sales",
+        "merge-listings --pages @pages.parquet --load-id 1 --out @listings": "listings/current",
+        "stream stream_monthly_sales --data @ --out @live": "live/summary",
+    }
+
+    for command, table in commands.items():
+        assert main(command.replace("@", f"{inputs}/").split()) == 0
+        assert spark.read.parquet(str(inputs / table)).count() == 1
+    assert run("watch --extracts @csv --out @watched", inputs) == 0
+    assert spark.read.parquet(str(inputs / "watched/sold/combined")).count() == 6
+
+
+def test_a_malformed_month_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("watch --extracts @csv --out @out", tmp_path, "2024-13")
+
+    assert "not a range of yyyy-MM months" in capsys.readouterr().err

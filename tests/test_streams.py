@@ -96,7 +96,7 @@ def test_a_better_file_replaces_its_month_and_may_bring_new_columns(spark, tmp_p
     ingest = files.FileIngest(folder, str(tmp_path / "job"), datasets=[SOLD])
     write_extract(landing / "Sold202401_filled.csv", [{}, {}])
     write_extract(landing / "Sold202402_filled.csv", [{}])
-    write_extract(landing / "Sold202403.csv", [{}])
+    write_extract(landing / "file_name=Sold202403.csv" / "part-0.csv", [{}])
     ingest.catch_up(files.watch_folder(folder))
 
     # The second line has a cell too many; it is made up for the test.
