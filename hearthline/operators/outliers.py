@@ -11,8 +11,7 @@ from hearthline.functions.arithmetic import any_of, clipped, holds, rounded_perc
 from hearthline.operators.frames import count_conditions, literal_frame, report_per_label, with_absent_as_null
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.quantiles import Quantile, median, summarize
-from hearthline.runtime.limits import GROUP_ROWS
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import checkpoint, materialize
 
 # The fields that are screened, and how many interquartile ranges beyond a quartile a value may lie.
 OUTLIER_FIELDS = ("ClosePrice", "LivingArea", "DaysOnMarket")
@@ -61,9 +60,9 @@ def fit_fences(
     reach: float = OUTLIER_REACH,
     approximate: bool = False,
 ) -> dict[str, Fence]:
-    """Fit the fences of those of `fields` that the typed rows have.
+    """Fit the fences of those of `fields` that the typed rows have, reading the rows once.
 
-    With `approximate` the quartiles come from a sketch in a single pass (Greenwald and Khanna, 2001).
+    With `approximate` the quartiles come from a sketch (Greenwald and Khanna, 2001) instead of the counted values.
     """
     fields = [field for field in fields if field in rows.columns]
     if not fields:
@@ -71,10 +70,9 @@ def fit_fences(
     if approximate:
         sketches = rows.agg(*(F.percentile_approx(field, [0.25, 0.75], SKETCH_ACCURACY) for field in fields)).first()
         return {field: _fence(*(pair or (None, None)), reach) for field, pair in zip(fields, sketches, strict=True)}
-    counts = _value_counts(rows, fields)
-    if (row_count := rows.count()) <= GROUP_ROWS.of(rows.sparkSession):
-        return _rows_and_fences(counts, fields, reach, most_values=row_count)[1]
-    return _rows_and_fences(materialize(counts), fields, reach)[1]
+    counts = checkpoint(_value_counts(rows, fields))
+    _, fences = _rows_and_fences(counts, fields, reach, most_values=_most_values(counts))
+    return fences
 
 
 def _value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -82,12 +80,16 @@ def _value_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(fields), "field", "value").groupBy("field", "value").agg(F.count("*").alias("weight"))
 
 
+def _most_values(counts: DataFrame) -> int:
+    return max((per_field["count"] for per_field in counts.groupBy("field").count().collect()), default=0)
+
+
 def _fence(q1: float | None, q3: float | None, reach: float) -> Fence:
     return Fence() if q1 is None else Fence(q1, q3, *fence_bounds(q1, q3, reach))
 
 
 def _rows_and_fences(
-    counts: DataFrame, fields: Sequence[str], reach: float, most_values: int | None = None
+    counts: DataFrame, fields: Sequence[str], reach: float, most_values: int
 ) -> tuple[int, dict[str, Fence]]:
     measures = {"rows": F.sum("weight"), "q1": Quantile("value", 0.25), "q3": Quantile("value", 0.75)}
     found = summarize(counts, ["field"], measures, weight="weight", largest_group=most_values).collect()
@@ -199,8 +201,8 @@ def trim_until_stable(rows: DataFrame, bound_names: Mapping[str, str]) -> DataFr
     """
     fields = list(bound_names)
     values = materialize(rows.select(*fields))
-    all_counts = materialize(_value_counts(values, fields))
-    most_values = all_counts.count()
+    all_counts = checkpoint(_value_counts(values, fields))
+    most_values = _most_values(all_counts)
 
     def fit(within: Mapping[str, Fence]) -> tuple[int, dict[str, Fence]]:
         removed = _value_counts(values.where(is_outlier(within)), fields).withColumn("weight", -F.col("weight"))

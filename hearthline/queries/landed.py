@@ -54,7 +54,7 @@ class Landed:
 
     def fences(self, dataset: Dataset) -> dict[str, Fence]:
         """The outlier fences of the clean records."""
-        return fit_fences(materialize(self.clean(dataset, OUTLIER_FIELDS)))
+        return fit_fences(self.clean(dataset, OUTLIER_FIELDS))
 
     def filtered(self, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
         """The clean records that are no outliers, with `columns` and the screened fields. Cheap to read again."""

@@ -12,12 +12,11 @@ from hearthline.operators.casting import cast_fields
 from hearthline.operators.cleaning import residential
 from hearthline.operators.frames import literal_frame, stack_datasets, with_absent_as_null
 from hearthline.runtime.concurrency import map_concurrently, run_concurrently
-from hearthline.runtime.limits import FILES_PER_BATCH
 from hearthline.sinks.partitions import append_batch, overwrite_partitions, read_or_empty
 from hearthline.sources.extracts import ExtractFolder, ExtractSource
 from hearthline.sources.file_audits import line_ledger, malformed_lines
 from hearthline.sources.monthly_files import MonthlyFiles
-from hearthline.streaming.runner import process_batches
+from hearthline.streaming.runner import file_stream, process_batches
 
 ARRIVAL_SCHEMA = "file_name STRING, landed_at TIMESTAMP_NTZ"
 
@@ -27,14 +26,8 @@ def watch_folder(folder: ExtractFolder) -> DataFrame:
 
     The parts of an extract are announced under its name, so a month that is extracted again is also loaded again.
     """
-    files = (
-        folder.spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .option("maxFilesPerTrigger", FILES_PER_BATCH.of(folder.spark))
-        # A copied file may keep a modification time long past, and must still be picked up.
-        .option("maxFileAge", "36500d")
-        .load(f"{folder.folder}/*.csv")
-    )
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = file_stream(folder.spark, schema).format("binaryFile").load(f"{folder.folder}/*.csv")
     return files.select(
         F.regexp_extract("path", r"([^/=]+\.csv)(?:/[^/]+)?\z", 1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),

@@ -8,7 +8,7 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from hearthline.runtime.filesystem import is_folder, require_path
 from hearthline.runtime.limits import FILES_PER_BATCH
@@ -16,6 +16,12 @@ from hearthline.sinks.outputs import write_parquet
 from hearthline.sinks.partitions import read_or_empty
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of landing files that takes a bounded number per micro-batch and never skips one."""
+    # A copied file may keep a modification time long past. By default Spark ignores those over a week old.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=FILES_PER_BATCH.of(spark), maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that land in the folder `path`, or the single file `path`, as a stream."""
     require_path(spark, path, "table to stream")
@@ -23,7 +29,7 @@ def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         # Spark streams a lone file only when it is named by a pattern.
         folder, name = posixpath.split(path)
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark)).parquet(path)
+    return file_stream(spark, schema).parquet(path)
 
 
 def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

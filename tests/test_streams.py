@@ -1,7 +1,9 @@
 """Streams reach the batch result whatever the arrival order, batch size and restarts."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,12 +31,14 @@ DELIVERIES = 3
 
 
 def deliver(data_dir, landing, table, number):
-    """Land one of the shuffled thirds of a table."""
+    """Land one of the shuffled thirds of a table. Each later one looks a month older than the one before."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     order = random.Random(5).sample(range(len(rows)), len(rows))
     folder = landing / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(rows.take(order[number::DELIVERIES]), folder / f"part-{number}.parquet")
+    path, modified = folder / f"part-{number}.parquet", time.time() - number * 30 * 86_400
+    pq.write_table(rows.take(order[number::DELIVERIES]), path)
+    os.utime(path, (modified, modified))
 
 
 def fail_once_after_writing(monkeypatch):
