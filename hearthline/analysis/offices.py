@@ -20,8 +20,9 @@ LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "incorporated", "l
 # Accented letters and, in the same order, the plain letters that they are often typed as.
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 PLAIN_LETTERS = "aaaaaaceeeeiiiinoooooouuuuyy"
-# In a name shorter than this, one letter more or less makes another name rather than a typing error.
-MIN_LETTERS_FOR_TYPO = 8
+# The lengths of the names in which typing errors are looked for. In a shorter one, another letter makes another name;
+# a longer text is a remark in the wrong field rather than a name.
+TYPO_NAME_LETTERS = (8, 200)
 
 
 def market_share(sales: DataFrame, count: int = TOP_OFFICES) -> DataFrame:
@@ -98,5 +99,5 @@ def _name_links() -> Column:
     """
     variant = "unhex(md5(agent || '|' || left(key, at) || substr(key, at + 2)))"
     variants = F.expr(f"transform(sequence(0, length(key)), at -> {variant})")
-    may_have_typo = F.col("agent").isNotNull() & (F.length("key") >= MIN_LETTERS_FOR_TYPO)
+    may_have_typo = F.col("agent").isNotNull() & F.length("key").between(*TYPO_NAME_LETTERS)
     return F.array_append(F.when(may_have_typo, variants).otherwise(F.array()), F.unhex(F.md5("key")))

@@ -47,7 +47,7 @@ def _audit_files(files: MonthlyFiles, output: Output) -> int:
         "missing_months": literal_frame(output.spark, zip(files.missing_months), "year_month STRING").coalesce(1),
     }
     totals = ledger.where("status = 'record'").selectExpr(
-        "coalesce(sum(IF(is_residential, lines, 0)), 0)", "sum(IF(size(conflicts) > 0, lines, 0))"
+        "coalesce(sum(IF(is_residential, lines, 0)), 0)", "sum(IF(array_contains(conflicts, true), lines, 0))"
     )
     (residential_rows, conflicting_rows), *_ = run_concurrently(
         output.spark,

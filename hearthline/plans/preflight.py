@@ -73,9 +73,8 @@ def _check_files(files: MonthlyFiles, monthly: DataFrame) -> list[Finding]:
 def _line_violations(files: MonthlyFiles, monthly: DataFrame) -> DataFrame:
     """The three checks that must read the lines, in one pass. There is at most one row per check and file or month."""
     key_date = files.dataset.key_date
-    picks = {file.file_name: [file.columns.get("PropertyType"), file.columns.get(key_date)] for file in files.layouts}
-    lines = files.cells(picks=picks).selectExpr(
-        "file_name", "status", "get(cells, picks[0]) AS PropertyType", f"get(cells, picks[1]) AS {key_date}"
+    lines = files.cells(fields=lambda file: map(file.columns.get, ["PropertyType", key_date])).selectExpr(
+        "file_name", "status", "fields[0] AS PropertyType", f"fields[1] AS {key_date}"
     )
     check_name = (
         F.when(F.col("status") == "malformed", "malformed_lines")

@@ -64,6 +64,13 @@ class _Progress:
             f"run stage '{sources[-1]}' first"
         )
 
+    def cover(self, months: MonthRange) -> None:
+        """Note the months that the tables are to cover. Tables built for other months become stale."""
+        wanted = f"{months.first} to {months.last}"
+        if self._states.get("months", wanted) != wanted:
+            self.mark_stale_from(STAGES[0])
+        self._states["months"] = wanted
+
     def mark_stale_from(self, stage: str) -> None:
         self._record(dict.fromkeys(STAGES[STAGES.index(stage) :], "stale"))
 
@@ -104,11 +111,10 @@ class Rebuild:
 
         Returns one row per saved table: ``dataset, stage, row_count, reused``.
         """
-        progress = [_Progress(self.output(dataset)) for dataset in self.datasets]
         if self.strict:
             preflight(self.spark, list(self._files.values()), self._monthly, self.boundaries, strict=True)
 
-        sizes = []
+        progress, sizes = self._progress(), []
         for stage in STAGES[: STAGES.index(until) + 1]:
             if stage == OPTIONAL_STAGE and self.boundaries is None:
                 for one in progress:
@@ -122,12 +128,19 @@ class Rebuild:
 
     def run_stage(self, stage: str) -> None:
         """Run one stage alone, on the saved table of the stage before. Later stages become stale."""
-        self._run_stage(stage, [_Progress(self.output(dataset)) for dataset in self.datasets])
+        self._run_stage(stage, self._progress())
 
     def output(self, dataset: Dataset) -> Output:
         """Where a dataset's tables and reports lie."""
         return Output(self.spark, self.root, dataset)
 
+    def _progress(self) -> list[_Progress]:
+        progress = [_Progress(self.output(dataset)) for dataset in self.datasets]
+        if self.extracts is not None:
+            for one in progress:
+                one.cover(self.months)
+        return progress
+
     def _run_stage(self, stage: str, progress: Sequence[_Progress]) -> None:
         if not progress:
             return

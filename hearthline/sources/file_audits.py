@@ -36,20 +36,20 @@ def coverage_calendar(files: MonthlyFiles, strict: bool = False) -> DataFrame:
 def line_ledger(files: MonthlyFiles) -> DataFrame:
     """Count the lines of each file by what becomes of them, in one pass. The reports below all read this table.
 
-    Its columns are ``file_name, status, is_residential``, ``conflicts`` (the positions of repeated cells that differ
-    from their first copy), ``malformed_line`` (the text, for malformed lines only) and ``lines``, the count.
+    Its columns are ``file_name, status, is_residential``, ``conflicts`` (for each repeated cell, whether it differs
+    from its first copy), ``malformed_line`` (the text, for malformed lines only) and ``lines``, the count.
     """
     lines = files.cells(
-        property_type={file.file_name: [file.columns.get("PropertyType")] for file in files.layouts},
-        copies={file.file_name: list(file.repeats) for file in files.layouts},
-        originals={file.file_name: list(map(file.header.index, file.repeats.values())) for file in files.layouts},
+        property_type=lambda file: [file.columns.get("PropertyType")],
+        copies=lambda file: file.repeats,
+        originals=lambda file: map(file.header.index, file.repeats.values()),
     )
     return checkpoint(
         lines.groupBy(
             "file_name",
             "status",
-            holds(is_residential(F.expr("get(cells, property_type[0])"))).alias("is_residential"),
-            F.expr("filter(copies, (copy, number) -> NOT cells[copy] <=> cells[originals[number]])").alias("conflicts"),
+            holds(is_residential(F.col("property_type")[0])).alias("is_residential"),
+            F.expr("zip_with(copies, originals, (copy, original) -> NOT copy <=> original)").alias("conflicts"),
             F.when(F.col("status") == "malformed", F.col("line")).alias("malformed_line"),
         ).agg(F.count("*").alias("lines"))
     )
@@ -91,15 +91,19 @@ def header_conflicts(files: MonthlyFiles, ledger: DataFrame) -> DataFrame:
     """Per repeated header cell: in how many of its file's records it differs from the first cell of that name."""
     repeats = literal_frame(
         files.source.spark,
-        [(file.file_name, position + 1, name) for file in files.layouts for position, name in file.repeats.items()],
-        "file_name STRING, cell_no INT, column_name STRING",
+        [
+            (file.file_name, position + 1, name, repeat_no)
+            for file in files.layouts
+            for repeat_no, (position, name) in enumerate(file.repeats.items())
+        ],
+        "file_name STRING, cell_no INT, column_name STRING, repeat_no INT",
     )
     return (
         repeats.join(ledger.where("status = 'record'"), "file_name", "left")
-        .groupBy(*repeats.columns)
+        .groupBy("file_name", "cell_no", "column_name")
         .agg(
             _lines_where(F.col("lines").isNotNull()).alias("record_count"),
-            _lines_where(F.array_contains("conflicts", F.col("cell_no") - 1)).alias("mismatch_count"),
+            _lines_where(F.get("conflicts", "repeat_no")).alias("mismatch_count"),
         )
     )
 
@@ -109,21 +113,21 @@ def schema_drift(files: MonthlyFiles) -> DataFrame:
     places = literal_frame(
         files.source.spark,
         [
-            (file.file_name, file.year_month, name, file.columns.get(name))
-            for name in files.columns
+            (file.file_name, file.year_month, name, column_no, name in file.columns)
+            for column_no, name in enumerate(files.columns)
             for file in files.layouts
         ],
-        "file_name STRING, year_month STRING, column_name STRING, position INT",
+        "file_name STRING, year_month STRING, column_name STRING, column_no INT, has_column BOOLEAN",
     )
-    per_position = ", ".join(f"count(cells[{position}])" for position in range(files.widest_header + 1))
+    per_column = ", ".join(f"count(get(fields, {column_no}))" for column_no in range(len(files.columns)))
     counts = (
-        files.cells()
+        files.cells(fields=lambda file: map(file.columns.get, files.columns))
         .where("status = 'record'")
         .groupBy("file_name")
-        .agg(F.count("*").alias("lines"), F.expr(f"array({per_position})").alias("filled"))
+        .agg(F.count("*").alias("lines"), F.expr(f"CAST(array({per_column}) AS ARRAY<BIGINT>)").alias("filled"))
     )
-    has_column = F.col("position").isNotNull()
-    filled_rows = F.coalesce(F.sum(F.get("filled", "position")), F.lit(0))
+    has_column = F.col("has_column")
+    filled_rows = F.coalesce(F.sum(F.get("filled", "column_no")), F.lit(0))
     return (
         places.join(counts, "file_name", "left")
         .fillna({"lines": 0})

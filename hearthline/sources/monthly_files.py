@@ -7,11 +7,11 @@ however many different headers there are.
 
 import csv
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.datasets import DATASETS, Dataset
@@ -33,6 +33,10 @@ _NUMBERED_COPY = re.compile(r"(.+)\.[0-9]+", re.DOTALL)
 _END_OF_LINE = "\ufdd0end"
 _CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
+# Spark's parser fails the whole job at a line of more than 20,480 cells, so lines like this are kept away from it.
+_ENDLESS_CELLS = 10_000
+_ENDLESS_LINE = rf'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{_ENDLESS_CELLS}}}+'
+
 
 def file_manifest(
     files: DataFrame, months: MonthRange = STUDY_MONTHS, datasets: Sequence[Dataset] = DATASETS
@@ -143,49 +147,52 @@ class MonthlyFiles:
         """Every column that some file carries, in the order first seen."""
         return list(dict.fromkeys(name for layout in self.layouts for name in layout.columns))
 
-    @property
-    def widest_header(self) -> int:
-        """The most cells in any header."""
-        return max((len(layout.header) for layout in self.layouts), default=0)
-
     @cached_property
     def lines(self) -> DataFrame:
         """The unparsed lines: ``file_name, line``."""
         return self.source.lines([layout.file_name for layout in self.layouts])
 
-    def cells(self, **positions: Mapping[str, Sequence[int | None]]) -> DataFrame:
-        """Split every line: ``file_name, line, status, cells``, with null tokens read as null.
+    def cells(self, **pickers: Callable[[FileLayout], Iterable[int | None]]) -> DataFrame:
+        """Split every line: ``file_name, line, status`` and, per keyword, an array of the cells that it picks.
 
-        ``status`` is ``record``, ``empty`` or ``malformed`` (more cells than the header, or an unclosed quote). Each
-        keyword adds a column of that name holding, per file name, a list of positions in ``cells``.
+        ``status`` is ``record``, ``empty`` or ``malformed`` (more cells than the header, or an unclosed quote).
+        A picker gives the positions that it wants in a file. No position, a missing cell and a null token give null.
         """
-        widest = self.widest_header
         per_file = literal_frame(
             self.source.spark,
             [
-                (layout.file_name, len(layout.header), *(lists[layout.file_name] for lists in positions.values()))
+                (layout.file_name, len(layout.header), *(list(pick(layout)) for pick in pickers.values()))
                 for layout in self.layouts
             ],
-            ", ".join(["file_name STRING", "width INT", *(f"{name} ARRAY<INT>" for name in positions)]),
+            ", ".join(["file_name STRING", "width INT", *(f"{name} ARRAY<INT>" for name in pickers)]),
         )
-        # Padding a line to the widest header keeps the parser off its slow path for lines of unexpected length.
-        padded = F.concat("line", F.lit(f",{_END_OF_LINE}"), F.repeat(F.lit(","), widest - F.col("width")))
-        split = F.from_csv(padded, ", ".join(f"c{position} STRING" for position in range(widest + 1)), _CSV_OPTIONS)
-        rows = with_costly_columns(self.lines.join(F.broadcast(per_file), "file_name"), {"split": split})
-        rows = rows.withColumn("cells", F.expr("array(split.*)"))
-        cell_count = F.expr(f"array_position(cells, {sql_text(_END_OF_LINE)}) - 1")
+        widest = max((len(layout.header) for layout in self.layouts), default=0)
+        rows = with_costly_columns(self.lines.join(F.broadcast(per_file), "file_name"), {"split": _split_line(widest)})
+
+        cell_count = F.expr(f"array_position(split, {sql_text(_END_OF_LINE)}) - 1")
         status = F.when(F.col("line") == "", "empty").when(cell_count.between(1, F.col("width")), "record")
-        cells = F.expr(f"transform(cells, cell -> {null_if_token('cell', (*NULL_TOKENS, _END_OF_LINE))})")
-        rows = with_costly_columns(rows, {"status": status.otherwise("malformed"), "cells": cells})
-        return rows.select("file_name", "line", "status", "cells", *positions)
+        cell = null_if_token("get(split, at)", (*NULL_TOKENS, _END_OF_LINE))
+        picked = {name: F.expr(f"transform({name}, at -> {cell})") for name in pickers}
+        as_array = rows.withColumn("split", F.expr("array(split.*)"))
+        read = with_costly_columns(as_array, {"status": status.otherwise("malformed"), **picked})
+        return read.select("file_name", "line", "status", *pickers)
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The records of all files as text columns aligned by name, after ``file_name``. An absent column is null."""
         columns = self.columns if columns is None else columns
-        picks = {layout.file_name: [layout.columns.get(name) for name in columns] for layout in self.layouts}
         names = _distinct_names(columns, reserved=["file_name"], preferred=self.dataset.fields)
-        picked = (f"get(cells, picks[{number}]) AS {quoted(name)}" for number, name in enumerate(names))
-        return self.cells(picks=picks).where(F.col("status") == "record").selectExpr("file_name", *picked)
+        named = (f"get(fields, {number}) AS {quoted(name)}" for number, name in enumerate(names))
+        aligned = self.cells(fields=lambda layout: map(layout.columns.get, columns))
+        return aligned.where(F.col("status") == "record").selectExpr("file_name", *named)
+
+
+def _split_line(widest: int) -> Column:
+    """The cells of ``line`` and then the end mark, as a struct with room for the widest header."""
+    line = F.col("line")
+    parsable = F.when((F.octet_length(line) < _ENDLESS_CELLS) | ~line.rlike(_ENDLESS_LINE), line)
+    # Padding a line to the widest header keeps the parser off its slow path for lines of unexpected length.
+    padded = F.concat(parsable, F.lit(f",{_END_OF_LINE}"), F.repeat(F.lit(","), widest - F.col("width")))
+    return F.from_csv(padded, ", ".join(f"c{position} STRING" for position in range(widest + 1)), _CSV_OPTIONS)
 
 
 def _distinct_names(names: Iterable[str], reserved: Iterable[str], preferred: Sequence[str]) -> list[str]:

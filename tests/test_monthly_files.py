@@ -114,6 +114,14 @@ def test_files_are_aligned_by_name_and_the_first_copy_wins(land):
     assert_same_rows(found.drop("file_name").collect(), expected)
 
 
+def test_huge_cells_are_read_whole_and_endless_lines_are_malformed(land):
+    remarks = 'x",\n' * 30_000
+    files = land(SOLD, {"Sold202401.csv": "\n".join(["A,B", as_csv_record([remarks, "2"]), '"a",' * 30_000])})
+
+    assert sorted(column(files.cells(), "status")) == ["malformed", "record"]
+    assert column(files.records(), "A") == [remarks]
+
+
 def test_combining_accounts_for_every_line(spark, land, tmp_path, caplog):
     # Deliberately broken lines, made up for the test.
     lines = ["Residential,1,1", "\tResidential\xa0,,2", "residential,3,3", "", "Residential,4,4,", 'Residential,"5']

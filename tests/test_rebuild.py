@@ -105,6 +105,15 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(spark, in
     assert sales_per_district(root) == {"Missing": "4"}
 
 
+def test_a_stage_built_for_other_months_is_not_reused(spark, inputs):
+    def combine(last_month):
+        extracts, months = ExtractFolder(spark, str(inputs / "csv")), MonthRange("2024-01", last_month)
+        rebuild = Rebuild(spark, str(inputs / "out"), extracts, months=months, datasets=[SOLD])
+        return rebuild.run(until="combine", resume=True).first()[2:]
+
+    assert [combine(month) for month in ("2024-01", "2024-02", "2024-02")] == [(4, False), (6, False), (6, True)]
+
+
 @pytest.mark.parametrize(
     ("stage", "message"),
     [
