@@ -73,10 +73,12 @@ def _size_sql(value: str, data_type: DataType, depth: int = 0) -> str:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
+    spark, key_hash = facts.sparkSession, F.xxhash64(*keys)
+    # A few salts per shuffle partition spread a key as evenly as any number, with fewer copies of the lookup.
+    most_salts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = checkpoint(
         facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / GROUP_ROWS.of(facts.sparkSession)).alias("_salts"))
+        .agg(F.ceil(F.count("*") / GROUP_ROWS.of(spark)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(SALTED_KEYS)
@@ -88,7 +90,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
 
     # The partition number spreads even identical rows, and a task that is run again draws the same salts.
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts))
     draw = F.xxhash64(F.spark_partition_id(), *map(quoted, facts.columns))
     spread = with_salts(facts).withColumn("_salt", F.pmod(draw, salts)).drop("_key_hash", "_salts")
     copies = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -21,7 +21,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.hearthline.broadcastBytes", 32 * 1024 * 1024)
 
 # The most rows of one key that a single task is given.
-GROUP_ROWS = Limit("spark.hearthline.groupRows", 500_000)
+GROUP_ROWS = Limit("spark.hearthline.groupRows", 200_000)
 
 # The most landed files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Limit("spark.hearthline.filesPerBatch", 10_000)

@@ -1,8 +1,10 @@
 """Scratch space that outlives any executor."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="hearthline-")
-        if not in_use:
+        if not in_use or posixpath.normpath(urlparse(folder).path) not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

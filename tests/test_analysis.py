@@ -12,6 +12,7 @@ from hearthline.datasets import LISTINGS, SOLD
 from hearthline.months import MonthRange
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.frames import literal_frame
+from hearthline.queries.identity import resolve_office_names
 from tests.builders import by_key, records
 from tests.compare import assert_same_rows
 
@@ -152,3 +153,13 @@ def test_spellings_merge_but_similar_names_only_through_a_shared_agent(spark):
         "Lena & Sons Realty": ("Lena & Sons Realty", 1),
         **dict.fromkeys(["Harbor Homes", "harbor homes"], ("Harbor Homes", 3)),
     }
+
+
+def test_case_padding_and_legal_form_never_split_a_landed_brokerage(spark, data_dir):
+    resolved = resolve_office_names(spark, data_dir).collect()
+
+    pairs = {(row.office_name.lower().strip().removesuffix(" llc"), row.brokerage) for row in resolved}
+
+    assert len({row.office_name for row in resolved}) == len(resolved) > len(pairs)
+    assert len(pairs) == len({plain_name for plain_name, _ in pairs})
+    assert len({brokerage for _, brokerage in pairs}) > 0.99 * len(pairs)

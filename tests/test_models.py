@@ -17,7 +17,7 @@ from hearthline.models.valuation import value_later_sales
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.frames import literal_frame
 from hearthline.queries import models
-from hearthline.queries.landed_sql import RATES, RECORDS
+from hearthline.queries.landed_sql import RATES, RECORDS, newest, squeezed, trimmed
 from hearthline.sinks.outputs import Output
 from tests.builders import by_key, read_report, records
 from tests.compare import connect
@@ -104,6 +104,27 @@ def test_the_repeat_sales_index_matches_a_fit_on_every_pair(spark):
     assert [row.price_index for row in index[4:]] == [None] * 6
 
 
+def test_the_index_of_the_landed_sales_matches_a_fit_on_every_pair(spark, data_dir):
+    statement = f"""WITH {RECORDS},
+        deeds AS (
+            SELECT *, {squeezed("UnparsedAddress")} AS street, {trimmed("PostalCode")}[:5] AS area,
+                (year(CloseDate) - 2024) * 4 + quarter(CloseDate) - 1 AS sold
+            FROM {newest("filtered")} WHERE dataset = 'sold' AND sold BETWEEN 0 AND 9 AND ClosePrice IS NOT NULL
+        )
+        SELECT lag(sold) OVER home AS bought, sold, ln(ClosePrice / lag(ClosePrice) OVER home)
+        FROM deeds WHERE street <> '' AND area <> ''
+        WINDOW home AS (PARTITION BY street, area ORDER BY CloseDate, record_id) QUALIFY bought < sold"""
+    with connect(data_dir) as connection:
+        bought, sold, gains = map(list, zip(*connection.sql(statement).fetchall(), strict=True))
+    design = np.eye(10)[sold] - np.eye(10)[bought]
+
+    index = models.repeat_sales_index(spark, data_dir).collect()
+
+    assert [row.pair_count for row in index] == list(np.abs(design).sum(axis=0))
+    levels = np.linalg.lstsq(design[:, 1:], gains)[0]
+    assert [row.price_index for row in index] == pytest.approx([100, *100 * np.exp(levels)])
+
+
 def test_valuations_beat_the_rule_of_thumb_on_later_sales(spark, data_dir, sales):
     earlier, later = sales[sales.CloseDate < "2026"], sales[sales.CloseDate >= "2026"]
     per_sqft = (earlier.ClosePrice / earlier.LivingArea).groupby(earlier.CountyOrParish).median()
@@ -190,3 +211,13 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     assert set(scores.anomaly_score.nlargest(3).index) == set(scores.index[scores.is_anomaly]) == {1, 2, 3}
     assert list(scores.suspect_field.iloc[:4]) == ["ClosePrice", "ClosePrice", "BedroomsTotal", None]
     assert scores.anomaly_score[4] == 0
+
+
+def test_hundredfold_prices_are_anomalies_but_few_other_sales_are(spark, data_dir, sales):
+    is_hundredfold = (sales.ClosePrice > 50 * sales.ListPrice) & (sales.ListPrice > 100_000)
+
+    scores = by_record(models.learned_anomaly_scores(spark, data_dir)).loc[sales.index]
+
+    assert is_hundredfold.any() and scores.is_anomaly[is_hundredfold].all()
+    assert set(scores.suspect_field[is_hundredfold]) == {"ClosePrice"}
+    assert scores.is_anomaly.mean() < 0.03

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +18,7 @@ from hearthline.operators.joins import Lookup, lookup_join, measure_bytes
 from hearthline.operators.quantiles import Quantile, median, summarize
 from hearthline.operators.ranking import last_per_key, top_per_group, with_previous
 from hearthline.runtime.limits import BROADCAST_BYTES, GROUP_ROWS
-from hearthline.runtime.scratch import scratch_folder, shared_folder
+from hearthline.runtime.scratch import checkpoint, materialize, shared_folder
 from tests.builders import by_key, column
 from tests.compare import assert_same_rows
 
@@ -150,8 +151,13 @@ def test_groups_follow_long_chains_and_hot_links(spark):
     assert sorted(map(sorted, column(groups, "nodes"))) == [[1], [2], [3], sorted(star), sorted(chain)]
 
 
-def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    table, kept = materialize(spark.range(3)), checkpoint(spark.range(3))
+
+    assert all(str(shared) in file for file in table.inputFiles())
+    assert kept.count() == 3 and list(shared.glob("*/rdd-*/part-*"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

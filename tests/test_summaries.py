@@ -3,10 +3,13 @@
 from datetime import datetime
 
 from hearthline.datasets import DISTRICT, LISTINGS, SOLD
+from hearthline.operators.cleaning import clean_rows
 from hearthline.operators.features import add_features, completeness_report
 from hearthline.operators.frames import with_absent_as_null
 from hearthline.operators.market import level_summary, market_summaries
+from hearthline.operators.outliers import remove_outliers
 from hearthline.plans.stages import publish_summaries
+from hearthline.runtime.scratch import materialize
 from hearthline.sinks.outputs import Output
 from tests.builders import by_key, column, read_report, records
 
@@ -48,6 +51,21 @@ def test_shares_are_of_all_rows_but_counts_are_of_keys(spark):
     assert figures == {"Missing": (1, 0.5, None)}
 
 
+def test_the_operators_chain_into_a_summary_by_any_column(spark):
+    flat = {"PropertySubType": "Condominium"}
+    sales = records(spark, flat, flat, {}, {}, {**flat, "ClosePrice": "9e6"}, {**flat, "LivingArea": "0"})
+
+    by_subtype = (
+        sales.transform(clean_rows, SOLD)
+        .transform(materialize)
+        .transform(remove_outliers)
+        .transform(add_features, SOLD)
+        .transform(market_summaries, SOLD, {"subtype": ["PropertySubType"]})
+    )
+
+    assert by_key(by_subtype, "PropertySubType", "sales_count") == {"Condominium": 2, "Missing": 2}
+
+
 def test_summaries_are_written_per_level_in_key_order(spark, tmp_path):
     months = [f"{year}-{month:02d}" for year in (2024, 2025) for month in range(1, 8)]
     sales = records(spark, *({"CloseDate": f"{month}-15"} for month in reversed(months)))
