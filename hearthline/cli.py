@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.datasets import DATASETS, Dataset
-from hearthline.errors import DataQualityError, HearthlineError
+from hearthline.errors import DataQualityError, HearthlineError, log
 from hearthline.months import STUDY_MONTHS, MonthRange
 from hearthline.operators.frames import stack_datasets
 from hearthline.operators.rates import monthly_rates
@@ -66,6 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     try:
         result = options.run(build_session(), options)
     except HearthlineError as error:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.datasets import DATASETS, Dataset
-from hearthline.errors import MissingInputError
+from hearthline.errors import MissingInputError, log
 from hearthline.months import STUDY_MONTHS, MonthRange
 from hearthline.operators.frames import stack, tagged
 from hearthline.operators.rates import monthly_rates
@@ -152,6 +152,7 @@ class Rebuild:
             one.mark_stale_from(stage)
             job(inputs[one], output=one.output)
             one.mark_finished(stage)
+            log.info("finished stage '%s' of %s", stage, one.output.dataset.name)
 
         map_concurrently(self.spark, run_one, progress)
 

@@ -1,6 +1,7 @@
 """Paths, folder listings and small marker files, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,14 @@ def require_path(spark: SparkSession, path: str, subject: str) -> None:
         raise MissingInputError(f"{subject} not found at {path}")
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden."""
+def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, fetched as they are needed, without those that Spark treats as hidden."""
     filesystem, location = locate(spark, path)
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:

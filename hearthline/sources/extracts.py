@@ -83,11 +83,11 @@ class ExtractFolder:
 
     def _paths(self) -> dict[str, str]:
         require_path(self.spark, self.folder, "extract folder")
-        entries = list_folder(self.spark, self.folder)
+        entries = sorted(list_folder(self.spark, self.folder))
         return {entry.removeprefix(PARTS_PREFIX): f"{self.folder}/{entry}" for entry in entries}
 
     def _header(self, path: str) -> str:
         if not is_folder(self.spark, path):
             return read_first_line(self.spark, path)
-        parts = list_folder(self.spark, path)
-        return read_first_line(self.spark, f"{path}/{parts[0]}") if parts else ""
+        any_part = next(list_folder(self.spark, path), None)
+        return read_first_line(self.spark, f"{path}/{any_part}") if any_part else ""
