@@ -16,7 +16,7 @@ from hearthline.sinks.outputs import write_parquet
 from hearthline.sources.tables import read_parquet
 
 PLACE_FIELDS = ("CountyOrParish", "City", "PostalCode")
-PLACE_KEYS = ("county", "city", "postal_area")
+PLACE_KEYS = ("county_key", "city_key", "postal_area_key")
 
 
 def add_place_keys(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from hearthline.datasets import RATE
 from hearthline.functions.arithmetic import clipped
-from hearthline.models.inputs import input_array, plausible, split_by_close_date, with_prior_examples, with_vector
+from hearthline.models.inputs import (
+    each_once,
+    input_array,
+    plausible,
+    split_by_close_date,
+    with_prior_examples,
+    with_vector,
+)
 from hearthline.models.places import PLACE_FIELDS, PLACE_KEYS, PlaceEffects, add_place_keys
 from hearthline.operators.features import with_features
 from hearthline.operators.joins import lookup_join
@@ -78,7 +85,7 @@ class PriceModel:
         """
         inputs = _inputs(cutoff)
         price, place = F.col("price"), F.col("place")
-        examples = materialize(
+        examples = each_once(
             add_place_keys(sales)
             .withColumns({"inputs": input_array(inputs), "price": F.log("ClosePrice")})
             .select(*PLACE_KEYS, "inputs", price, (price - F.log("LivingArea")).alias("per_sqft"))

@@ -15,12 +15,13 @@ from hearthline.models.least_squares import fit_per_group
 from hearthline.models.price_indexes import repeat_sales_index
 from hearthline.models.valuation import value_later_sales
 from hearthline.operators.casting import cast_fields
+from hearthline.operators.features import with_features
 from hearthline.operators.frames import literal_frame
 from hearthline.queries import models
 from hearthline.queries.landed_sql import RATES, RECORDS, newest, squeezed, trimmed
 from hearthline.sinks.outputs import Output
 from tests.builders import by_key, read_report, records
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 
 
 @pytest.fixture(scope="module")
@@ -164,6 +165,19 @@ def test_above_list_forecasts_rank_and_calibrate_well_on_later_sales(spark, data
     assert ((forecasts.probability - outcomes) ** 2).mean() < ((is_above[~is_later].mean() - outcomes) ** 2).mean()
 
 
+def test_copies_of_one_sale_do_not_sway_the_forecasts(spark):
+    quick_go_high = [{"DaysOnMarket": str(days), "ClosePrice": "6e5" if days < 20 else "4e5"} for days in range(60)]
+    copies = [{"DaysOnMarket": "70", "ClosePrice": "6e5"}] * 500
+    sales = with_features(cast_fields(records(spark, *quick_go_high, *copies)), bidding.OUTCOME)
+    sales = sales.withColumns({"offered_at": sales.PurchaseContractDate, "offer_rate": F.lit(6.0)})
+
+    forecasts = bidding.BiddingModel.fit(sales).predict(sales)
+
+    chances = by_key(forecasts, "DaysOnMarket", "probability")
+    assert chances[5] > 0.75 and chances[50] < 0.25
+    assert_same_rows(forecasts.drop("probability").collect(), sales.collect())
+
+
 def test_tied_scores_count_half_in_the_roc_area(spark):
     forecasts = [(True, 1.0), (True, 0.5), (False, 0.5), (False, 0.0)]
     rows = literal_frame(spark, forecasts, f"{bidding.OUTCOME} BOOLEAN, p DOUBLE")
@@ -183,7 +197,8 @@ def test_segments_are_tighter_than_price_and_speed_classes_and_repeatable(spark,
 
     centres = positions.groupby(segments).mean()
     nearest = centres.index[((positions.values[:, None] - centres.values) ** 2).sum(axis=2).argmin(axis=1)]
-    classes = [pd.qcut(complete.ClosePrice, 3, labels=False), complete.DaysOnMarket > complete.DaysOnMarket.median()]
+    tercile = np.searchsorted(complete.ClosePrice.quantile([1 / 3, 2 / 3]), complete.ClosePrice)
+    classes = [tercile, complete.DaysOnMarket > complete.DaysOnMarket.median()]
     assert segments.index.equals(complete.index) and list(centres.index) == [1, 2, 3, 4, 5, 6]
     assert (nearest == segments).mean() >= 0.95
     assert scatter(segments) < scatter(classes)
