@@ -17,7 +17,7 @@ from hearthline.operators.spatial import PolygonIndex
 from hearthline.plans import stages
 from hearthline.plans.combine import combine_monthly_files
 from hearthline.plans.preflight import preflight
-from hearthline.runtime.concurrency import map_concurrently
+from hearthline.runtime.concurrency import map_concurrently, run_concurrently
 from hearthline.runtime.filesystem import read_marker, write_marker
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
@@ -111,9 +111,7 @@ class Rebuild:
 
         Returns one row per saved table: ``dataset, stage, row_count, reused``.
         """
-        if self.strict:
-            preflight(self.spark, list(self._files.values()), self._monthly, self.boundaries, strict=True)
-
+        self._check_inputs()
         progress, sizes = self._progress(), []
         for stage in STAGES[: STAGES.index(until) + 1]:
             if stage == OPTIONAL_STAGE and self.boundaries is None:
@@ -134,6 +132,17 @@ class Rebuild:
         """Where a dataset's tables and reports lie."""
         return Output(self.spark, self.root, dataset)
 
+    def _check_inputs(self) -> None:
+        """Open every given input now, so that a faulty one does not stop the run hours later."""
+        if self.strict:
+            preflight(self.spark, list(self._files.values()), self._monthly, self.boundaries, strict=True)
+        openers = [
+            (self.extracts, lambda: self._files),
+            (self.weekly_rates, lambda: self._monthly),
+            (self.boundaries, lambda: self._unified),
+        ]
+        run_concurrently(self.spark, *(open_it for given, open_it in openers if given is not None))
+
     def _progress(self) -> list[_Progress]:
         progress = [_Progress(self.output(dataset)) for dataset in self.datasets]
         if self.extracts is not None:
@@ -157,7 +166,7 @@ class Rebuild:
         map_concurrently(self.spark, run_one, progress)
 
     def _job(self, stage: str) -> Callable[..., object]:
-        """The stage as a function of its input and an output. What the datasets share is prepared here, once."""
+        """The stage as a function of its input and an output."""
         match stage:
             case "combine":
                 return partial(combine_monthly_files, strict=self.strict)
@@ -166,8 +175,7 @@ class Rebuild:
             case "clean":
                 return stages.clean_dataset
             case "districts":
-                unified = PolygonIndex(unified_shapes(_given(self.boundaries, "district boundaries")))
-                return partial(stages.map_districts, unified=unified)
+                return partial(stages.map_districts, unified=self._unified)
             case "outliers":
                 return stages.screen_outliers
             case "features":
@@ -185,6 +193,10 @@ class Rebuild:
     def _monthly(self) -> DataFrame:
         return checkpoint(monthly_rates(rate_observations(_given(self.weekly_rates, "weekly rates"))))
 
+    @cached_property
+    def _unified(self) -> PolygonIndex:
+        return PolygonIndex(unified_shapes(_given(self.boundaries, "district boundaries")))
+
 
 def _given[Input](value: Input | None, subject: str) -> Input:
     if value is None:
