@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import quoted
-from hearthline.operators.joins import lookup_join
+from hearthline.operators.joins import Lookup, lookup_join
 from hearthline.runtime.scratch import materialize
 
 
@@ -25,6 +25,19 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str], **aggregates:
     )
 
 
+def one_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Like `last_per_key`, for wide rows whose key seldom repeats. Rows with a null key all stay.
+
+    The repeated keys are found from the key column alone, and only their rows are shuffled.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    repeated = Lookup(counts.where("_rows > 1").select(key), [key])
+    if repeated.is_empty:
+        return rows
+    chosen = last_per_key(repeated.join(rows, "left_semi"), key, order)
+    return repeated.join(rows, "left_anti").unionByName(chosen).select(*map(quoted, rows.columns))
+
+
 def newest_per_listing(rows: DataFrame) -> DataFrame:
     """The most recently extracted version of each listing."""
     return last_per_key(rows, "ListingKey", ["extracted_at", "record_id"])

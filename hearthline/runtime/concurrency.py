@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ def map_concurrently[Item, Result](
 ) -> list[Result]:
     """Apply `action` to every item and return the results in order. The first failure is raised once all have ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -4,7 +4,11 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +18,8 @@ from hearthline.runtime.filesystem import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,14 +50,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This suits tables that grow with the data, because each pass reads only its own columns, and tables carried through
     a loop, because the optimizer then sees their true size instead of an estimate that multiplies with every join.
-    The table is removed when the Spark application ends.
+    The table is removed by `release`, at the end of the enclosing `scratch_scope`, or when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     filesystem, written_just_now = locate(spark, path)
     filesystem.deleteOnExit(written_just_now)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            filesystem, written_in_this_run = locate(table.sparkSession, path)
+            filesystem.delete(written_in_this_run, True)
+            filesystem.cancelDeleteOnExit(written_in_this_run)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, every table that was materialized inside it."""
+    tables: list[DataFrame] = []
+    outer_scope = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer_scope)
+        release(*tables)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
