@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.llm.decontamination import find_benchmark_items
 from hearthline.llm.encoders import TokenizerFile
+from hearthline.llm.identifiers import PERSONAL_DATA
 from hearthline.llm.packing import cut_into_pieces, pack_pieces
 from hearthline.llm.quality import QualityClassifier
+from hearthline.llm.sanitising import TERM_KIND, sanitise
 from hearthline.llm.tokens import count_tokens
 from hearthline.llm.training import fold_of
 from hearthline.sources.tables import read_table
@@ -20,6 +23,37 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 QUALITY_THRESHOLD = 0.7
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds identifiers or words that reveal them, with counts and a digest of the identifiers."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(count(identifier.kind) for identifier in PERSONAL_DATA),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TERM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(TERM_KIND),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and the greatest containment among them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_benchmark_items(documents, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("benchmark_items") > 0).alias("contaminated"),
+        F.size("benchmark_items").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("benchmark_items.containment"), F.lit(0.0)).alias("containment"),
+        F.array_join(F.col("benchmark_items.item_id").cast("array<string>"), ",").alias("item_ids"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it exceeds `TOKEN_LIMIT`."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), TokenizerFile.read(TOKENIZER))
