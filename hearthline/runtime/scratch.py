@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -73,12 +73,22 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release, when the block ends, every table that was materialized inside it."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release, when the block ends, every table that was materialized inside it.
+
+    Yields a function that spares a table by handing it to the enclosing scope.
+    """
     tables: list[DataFrame] = []
+    outer_tables = _tables_in_scope.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        tables.remove(table)
+        outer_tables.append(table)
+        return table
+
     outer_scope = _tables_in_scope.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(outer_scope)
         release(*tables)
