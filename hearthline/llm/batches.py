@@ -1,6 +1,8 @@
 """Working on texts inside a task, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +58,25 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of every ``range(start, start + length)``, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def grouped_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """For rows sorted by their first column, the other columns of each run of equal keys, one tuple per column."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    return (list(zip(*group, strict=True))[1:] for _, group in groupby(rows, itemgetter(0)))
+
+
+def least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of `count` nodes, the least node that it is connected to by the edges ``left[i], right[i]``."""
+    least = np.arange(count)
+    while (apart := least[left] != least[right]).any():
+        left, right = least[left[apart]], least[right[apart]]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onwards := least[least], least):
+            least = onwards
+    return least
+
+
+def in_batches(rows: Iterable[tuple[int, ...]], *names: str) -> Iterator[pa.RecordBatch]:
+    """Rows of whole numbers as batches with columns of these names."""
+    return (pa.record_batch(list(np.array(some, np.int64).T), names) for some in batched(rows, 10_000))

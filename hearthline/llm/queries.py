@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from hearthline.llm.decontamination import find_benchmark_items
 from hearthline.llm.encoders import TokenizerFile
 from hearthline.llm.identifiers import PERSONAL_DATA
+from hearthline.llm.near_duplicates import Similarity, near_duplicate_groups
+from hearthline.llm.neighbours import nearest_neighbours
 from hearthline.llm.packing import cut_into_pieces, pack_pieces
 from hearthline.llm.quality import QualityClassifier
+from hearthline.llm.repeated_passages import remove_repeated_passages
 from hearthline.llm.sanitising import TERM_KIND, sanitise
 from hearthline.llm.tokens import count_tokens
+from hearthline.llm.toxicity import ToxicityClassifier
 from hearthline.llm.training import fold_of
 from hearthline.sources.tables import read_table
 
@@ -21,6 +25,10 @@ END_ID = 0
 # Classifiers never see the labels of one fold in four, so their accuracy can be measured on it.
 FOLDS, HELD_OUT_FOLD = 4, 2
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
+
+QUERY_ID_STEP = 20
+NEIGHBOURS = 20
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +50,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by 80% similarity of their word pairs, and whether it is kept."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2, percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of what is left."""
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and the greatest containment among them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -72,6 +97,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(classifier.score(documents), QUALITY_THRESHOLD)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, and the verdict at `TOXICITY_THRESHOLD`."""
+    documents = read_table(spark, data_dir, "documents")
+    classifier = ToxicityClassifier.fit(documents, training_labels(spark, data_dir))
+    return _verdicts(classifier.score(documents), TOXICITY_THRESHOLD)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `NEIGHBOURS` largest inner products, among all embeddings, of each whose id `QUERY_ID_STEP` divides."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBOURS)
+
+
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """Pack `documents`, carrying a checksum of each piece's ids through the shuffle instead of the ids."""
     pieces = cut_into_pieces(documents, TokenizerFile.read(TOKENIZER), SEQUENCE_TOKENS, END_ID)
