@@ -1,4 +1,4 @@
-"""Texts as sentences of words, held in flat arrays."""
+"""Texts as sentences, each a set of words, held in flat arrays."""
 
 from dataclasses import dataclass
 
@@ -47,10 +47,12 @@ class Sentences:
         words, owners, closed_before = words[is_word], owners[is_word], (np.cumsum(closes) - closes)[is_word]
         places = np.arange(len(words))
         into_sentence = places - np.maximum.accumulate(places * run_starts(owners, closed_before))
-        starts = np.flatnonzero(into_sentence % SENTENCE_WORDS == 0)
-        return cls(vocabulary, words, starts, owners[starts], len(texts))
+        opens = into_sentence % SENTENCE_WORDS == 0
+        entries = np.sort(np.cumsum(opens) << 32 | words)
+        sentences, words = np.divmod(entries[run_starts(entries)], 1 << 32)
+        return cls(vocabulary, words.astype(np.int32), np.flatnonzero(run_starts(sentences)), owners[opens], len(texts))
 
     @property
     def lengths(self) -> np.ndarray:
-        """The number of words in each sentence."""
+        """The number of distinct words in each sentence."""
         return np.diff(self.starts, append=len(self.words))

@@ -7,12 +7,13 @@ letter lowers an occurrence's weight, so a word with a letter put in or left out
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import prod
 
 import numpy as np
 
 from hearthline.llm.batches import concatenated_ranges, even_slices, run_starts
 
-_CHARS_AT_ONCE = 8192
+_CHARS_AT_ONCE = 2048
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 # An occurrence is sorted as one number: its word, then its subsequence's hash, then the letters that it skips.
 _HASH_BITS, _GAP_BITS = 44, 4
@@ -70,8 +71,8 @@ class Landmarks:
             postings, entries = concatenated_ranges(self._first[found[shared]], counts), np.repeat(shared, counts)
             shape = part.stop - part.start, len(self.words)
             cells = word[entries] * shape[1] + self._landmark[postings]
-            cosines = np.bincount(cells, weight[entries] * self._weight[postings], shape[0] * shape[1]).astype(np.float32)
-            yield np.prod([cosines] * self.kernel.degree, axis=0).reshape(shape)
+            cosines = np.bincount(cells, weight[entries] * self._weight[postings], prod(shape))
+            yield prod([cosines.astype(np.float32)] * self.kernel.degree).reshape(shape)
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns `similarities` into features whose inner products approximate the kernel."""

@@ -9,16 +9,18 @@ turns a text's sentence margins into a probability. It is fitted on margins from
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.llm.additive_model import sigmoid
 from hearthline.llm.batches import concatenated_ranges, per_text, run_starts
 from hearthline.llm.sentences import Sentences
+from hearthline.llm.shingle_sets import shingle_set, signature
 from hearthline.llm.string_kernel import Landmarks, SubsequenceKernel
 from hearthline.llm.training import labelled_sample, within_bytes
 from hearthline.runtime.scratch import materialize, scratch_scope
@@ -62,9 +64,20 @@ class SentenceMachine:
         """Fit to the sentences of the texts that the masks `toxic` and `clean` pick."""
         if not (toxic[sentences.texts].any() and clean[sentences.texts].any()):
             return cls(None, np.zeros(0), -1.0)
-        belief, landmark_words = _cues(sentences, toxic, clean, training.landmarks)
-        landmarks = Landmarks([sentences.vocabulary[word] for word in landmark_words], training.kernel)
-        chosen, signs, costs = _examples(sentences, toxic, clean, belief, training)
+        belief, in_clean, cues = _cues(sentences, toxic, clean, 2 * training.landmarks // 3)
+        if not cues:
+            return cls(None, np.zeros(0), -1.0)
+
+        def landmarks_at(words: Iterable[int]) -> Landmarks:
+            return Landmarks([sentences.vocabulary[word] for word in dict.fromkeys(words)], training.kernel)
+
+        # The harmless words that most resemble a cue are the ones that the machine must learn to tell from it.
+        harmless, resemblance = np.flatnonzero(in_clean >= min(in_clean.max(), 2)), np.zeros(len(belief))
+        to_cues = landmarks_at(cues).similarities([sentences.vocabulary[word] for word in harmless])
+        resemblance[harmless] = np.concatenate([(block * belief[cues]).sum(axis=1) for block in to_cues])
+        lookalikes = harmless[np.argsort(-(resemblance * np.log1p(in_clean))[harmless], kind="stable")]
+        landmarks = landmarks_at([*cues, *lookalikes[: training.landmarks - len(cues)].tolist()])
+        chosen, signs, costs = _examples(sentences, toxic, clean, belief, resemblance, training)
         whitening = landmarks.whitening()
         features = _sentence_kernel(sentences, chosen, landmarks) @ whitening.astype(np.float32)
         solution = _squared_hinge_fit(np.insert(features, 0, 1, axis=1), signs, costs)
@@ -107,18 +120,25 @@ class ToxicityClassifier:
         with scratch_scope():
             sample = materialize(labelled_sample(documents, labels, label, training.rows))
             examples = within_bytes(sample, training.text_bytes).toArrow().sort_by("doc_id")
-        return cls.from_examples(examples["text"].combine_chunks(), examples["label"].to_numpy() > 0, training)
+            toxic_share = sample.agg(F.avg("label")).first()[0]
+        return cls.from_examples(examples.select(["text", "label"]), toxic_share or 0.0, training)
 
     @classmethod
-    def from_examples(cls, texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> "ToxicityClassifier":
-        """Fit to texts that are already in memory."""
-        sentences = Sentences.of(texts)
+    def from_examples(cls, examples: pa.Table, toxic_share: float, training: Training) -> "ToxicityClassifier":
+        """Fit to ``text, label`` rows in memory, for a corpus of which `toxic_share` is toxic."""
+        examples = examples.filter(pa.array(_are_first_of_their_kind(examples), pa.bool_()))
+        sentences, toxic = Sentences.of(examples["text"].combine_chunks()), examples["label"].to_numpy() > 0
         evidence = np.empty((len(toxic), len(PRIOR_CURVE)))
         first_half = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 2 == 0
         for seen in (first_half, ~first_half):
             machine = SentenceMachine.fit(sentences, toxic & seen, ~toxic & seen, training)
-            evidence[~seen] = machine.evidence(sentences, machine.word_margins(sentences.vocabulary))[~seen]
-        return cls(SentenceMachine.fit(sentences, toxic, ~toxic, training), _logistic_fit(evidence, toxic))
+            margins = np.zeros(len(sentences.vocabulary))
+            words = np.flatnonzero(np.bincount(sentences.words[np.repeat(~seen[sentences.texts], sentences.lengths)]))
+            margins[words] = machine.word_margins([sentences.vocabulary[word] for word in words])
+            evidence[~seen] = machine.evidence(sentences, margins)[~seen]
+        shares = np.where(toxic, toxic_share, 1 - toxic_share) / np.where(toxic, toxic.sum(), (~toxic).sum())
+        curve = _logistic_fit(evidence, toxic, len(toxic) * shares)
+        return cls(SentenceMachine.fit(sentences, toxic, ~toxic, training), curve)
 
     def score(self, documents: DataFrame, name: str = "score") -> DataFrame:
         """Add the chance that each whole ``text`` is toxic, in place of any column called `name`.
@@ -144,8 +164,20 @@ class ToxicityClassifier:
         return documents.withColumn(name, per_text(prepare, "double", "text"))
 
 
-def _cues(sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, landmarks: int) -> tuple[np.ndarray, list[int]]:
-    """How far each word is believed to be a cue, and the landmarks: cues first, then the commonest clean words."""
+def _are_first_of_their_kind(examples: pa.Table) -> Iterator[bool]:
+    """Whether each example is no near copy of an earlier one. Copies would make a cue of every rare word they hold."""
+    seen = set()
+    for text, label in zip(examples["text"].to_pylist(), examples["label"].to_pylist(), strict=True):
+        tokens = signature(shingle_set(text.encode(), 3))
+        bands = {(label, band) for band in np.frombuffer(tokens, np.uint64).tolist()}
+        yield seen.isdisjoint(bands)
+        seen |= bands
+
+
+def _cues(
+    sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """How far each word is believed to be a cue, the number of clean texts that hold it, and the `most` best cues."""
     size = len(sentences.vocabulary)
     pairs = np.sort(sentences.words.astype(np.int64) << 32 | np.repeat(sentences.texts, sentences.lengths))
     words, texts = np.divmod(pairs[run_starts(pairs)], 1 << 32)
@@ -157,8 +189,8 @@ def _cues(sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, landmarks:
 
     # Each chosen cue halves the claim of its texts on further ones, so that one much-copied text cannot take them all.
     claims, bounds, chosen = toxic.astype(float), np.searchsorted(words, np.arange(size + 1)), []
-    queue = sorted((-belief[word] * in_toxic[word], word) for word in np.flatnonzero(belief).tolist())
-    while queue and len(chosen) < 0.75 * landmarks:
+    queue = sorted((-belief[word] * in_toxic[word], word) for word in np.flatnonzero(belief > belief.max() / 20))
+    while queue and len(chosen) < most:
         _, word = heapq.heappop(queue)
         holders = texts[bounds[word] : bounds[word + 1]]
         priority = -belief[word] * claims[holders].sum()
@@ -167,20 +199,29 @@ def _cues(sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, landmarks:
         else:
             chosen.append(word)
             claims[holders] /= 2
-    common = np.argsort(-in_clean, kind="stable")[: min(landmarks, np.count_nonzero(in_clean))].tolist()
-    return belief, list(dict.fromkeys(chosen + common))[:landmarks]
+    return belief, in_clean, chosen
 
 
 def _examples(
-    sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, belief: np.ndarray, training: Training
+    sentences: Sentences,
+    toxic: np.ndarray,
+    clean: np.ndarray,
+    belief: np.ndarray,
+    resemblance: np.ndarray,
+    training: Training,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sentences to train on, their signs and their costs. A toxic one counts as far as its label is believed."""
+    """The sentences to train on, their signs and their costs.
+
+    A toxic one counts as far as its label is believed. Half of the clean ones are those that look most toxic.
+    """
     sentence_belief = np.maximum.reduceat(belief[sentences.words], sentences.starts)
     is_whole_text = np.bincount(sentences.texts)[sentences.texts] == 1
     certainty = np.where(is_whole_text, 1, sentence_belief / max(sentence_belief.max(), 1e-9))
     shuffled = np.random.default_rng(0).permutation(len(certainty))
     positives = shuffled[(toxic[sentences.texts] & (certainty > 0.05))[shuffled]][: training.sentences]
-    negatives = shuffled[clean[sentences.texts][shuffled]][: training.sentences]
+    negatives, half = shuffled[clean[sentences.texts][shuffled]], training.sentences // 2
+    hardness = np.maximum.reduceat(resemblance[sentences.words], sentences.starts)[negatives]
+    negatives = np.union1d(negatives[:half], negatives[np.argsort(-hardness, kind="stable")[:half]])
     signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
     costs = training.cost * np.append(certainty[positives], np.ones(len(negatives)))
     return np.append(positives, negatives), signs, costs
@@ -214,10 +255,11 @@ def _squared_hinge_fit(features: np.ndarray, signs: np.ndarray, costs: np.ndarra
         weights = best
 
 
-def _logistic_fit(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _logistic_fit(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression with a unit Gaussian prior around `PRIOR_CURVE`, by steps that cannot overshoot."""
     curve = prior = np.array(PRIOR_CURVE)
-    steepest = np.linalg.pinv(evidence.T @ evidence / 4 + np.eye(len(prior)))
-    while abs(step := steepest @ (evidence.T @ (labels - sigmoid(evidence @ curve)) + prior - curve)).max() > 1e-5:
+    weighted = evidence.T * weights
+    steepest = np.linalg.pinv(weighted @ evidence / 4 + np.eye(len(prior)))
+    while abs(step := steepest @ (weighted @ (labels - sigmoid(evidence @ curve)) + prior - curve)).max() > 1e-5:
         curve = curve + step
     return curve
