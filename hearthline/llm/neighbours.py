@@ -17,6 +17,8 @@ from hearthline.llm.projection_forest import ProjectionForest
 from hearthline.operators.joins import Lookup
 from hearthline.operators.ranking import one_per_key, top_per_group
 
+_TASK = ("dimensions", "shard", "block")
+
 
 @dataclass(frozen=True)
 class ForestSearch:
@@ -50,7 +52,8 @@ def nearest_neighbours(
     def dealt(rows: DataFrame, own: str, every: str) -> GroupedData:
         placed = grid.join(rows, "inner").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
         copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        return copied.select("dimensions", "shard", "block", "vec_id", "embedding").groupBy("dimensions", "shard", "block")
+        # Naming the columns afresh keeps the two sides apart when the queries are taken from the vectors.
+        return copied.select(*(F.col(name).alias(name) for name in (*_TASK, "vec_id", "embedding"))).groupBy(*_TASK)
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard.sort_by("vec_id"), block.sort_by("vec_id"), count, search)
