@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.expressions import bound, whole_row, words_of
+from hearthline.operators.frames import with_costly_columns
 from hearthline.operators.joins import Lookup, lookup_join
 from hearthline.runtime.scratch import materialize
 
@@ -75,7 +76,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, rule: Conta
     )
     verified = _verified(F.col("row.text"), F.col("candidates"), rule)
     found = F.when(F.col("candidates").isNotNull(), verified).otherwise(F.array())
-    return lookup_join(rows, by_text, ["text_key"]).select("row.*", F.explode(F.array(found)).alias("benchmark_items"))
+    searched = with_costly_columns(lookup_join(rows, by_text, ["text_key"]), {"benchmark_items": found})
+    return searched.select("row.*", "benchmark_items")
 
 
 def _sketches(items: DataFrame, rule: Containment) -> DataFrame:

@@ -65,7 +65,8 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
     found = F.concat(_identifier_spans(text, policy), _term_spans(text, F.col("replacements"), len(policy.identifiers)))
     result = bound(bound(F.sort_array(found), _with_reach), lambda spans: _sanitised(F.col("row.text"), spans))
-    return lookup_join(rows, by_text, ["text_key"]).select("row.*", F.inline(F.array(result)))
+    sanitised = lookup_join(rows, by_text, ["text_key"]).select("row", F.inline(F.array(result)))
+    return sanitised.select("row.*", "spans", "sanitised")
 
 
 def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
