@@ -11,7 +11,7 @@ Tables of members have the columns ``node, doc_id, weight``. A weight is the roo
 from itertools import count
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.shingle_sets import TOKEN_BYTES, TOKENS
@@ -25,6 +25,8 @@ STRIDE = 3
 BRANCHES = 3
 # Documents that still share a node after this many further strides are too alike for branching to part them.
 DEEPER_LEVELS = 2
+# A node is tiled if the members outside its heaviest group fill at most this many leaves.
+MOST_OUTER_BLOCKS = 8
 
 
 def trees_for_recall(threshold: float, recall: float) -> int:
@@ -86,11 +88,11 @@ def scouting_leaves(crowd: DataFrame, leaf_weight: int) -> DataFrame:
     return dealt.union(hubs).select(F.xxhash64("hub", "deal", "place").alias("leaf"), "doc_id")
 
 
-def crowded_leaves(crowd: DataFrame, documents: DataFrame, leaf_weight: int, most_blocks: int = 8) -> DataFrame:
+def crowded_leaves(crowd: DataFrame, documents: DataFrame, leaf_weight: int) -> DataFrame:
     """``leaf, doc_id`` rows for the crowded nodes, sparing the pairs that are known to be connected.
 
-    `documents` gives each ``doc_id`` its ``signature`` and the ``label`` of its group so far. A node whose members
-    outside its heaviest group fill at most `most_blocks` leaves is tiled; any other branches again.
+    `documents` gives each ``doc_id`` its ``signature`` and the ``label`` of its group so far. A node is either tiled
+    or branches again.
     """
     leaves = []
     for level in range(DEEPER_LEVELS + 1):
@@ -98,7 +100,7 @@ def crowded_leaves(crowd: DataFrame, documents: DataFrame, leaf_weight: int, mos
         members = documents.join(memberships, "doc_id").withColumn("node", F.explode("nodes")).drop("nodes")
         layouts = Lookup(_block_layouts(members, leaf_weight), ["node"])
         members = layouts.join(members, "inner")
-        settled = (F.col("outer_blocks") <= most_blocks) | F.lit(level == DEEPER_LEVELS)
+        settled = (F.col("outer_blocks") <= MOST_OUTER_BLOCKS) | F.lit(level == DEEPER_LEVELS)
         leaves.append(_tiles(members.where(settled)))
         if layouts.rows.where(~settled).isEmpty():
             break
@@ -106,6 +108,24 @@ def crowded_leaves(crowd: DataFrame, documents: DataFrame, leaf_weight: int, mos
     return stack(leaves)
 
 
+def merged_batches(suspects: DataFrame, leaf_weight: int) -> DataFrame:
+    """``batch, doc_id`` rows that cover every pair of `suspects` with far fewer copies of each document.
+
+    Each tree finds a slightly different part of the same cluster. So a document is given a home, the ``least`` label in
+    any of its batches, and the batches that lie within one home give way to the tiles of that home.
+    """
+    homes = suspects.groupBy("doc_id", "label", "weight").agg(
+        F.min("least").alias("node"), F.collect_set("batch").alias("batches")
+    )
+    homes = materialize(homes)
+    layouts = _block_layouts(homes, leaf_weight).where(F.col("outer_blocks") <= MOST_OUTER_BLOCKS)
+    members, is_tiled = lookup_join(homes, layouts, ["node"]), F.col("inner").isNotNull()
+    batch = Window.partitionBy("batch")
+    is_covered = F.bool_and(is_tiled).over(batch) & (F.min("node").over(batch) == F.max("node").over(batch))
+    others = members.withColumn("batch", F.explode("batches")).withColumn("is_covered", is_covered)
+    return others.where("NOT is_covered").select("batch", "doc_id").union(_tiles(members.where(is_tiled)))
+
+
 def _block_layouts(members: DataFrame, leaf_weight: int) -> DataFrame:
     """Per node with several groups: the ``inner`` (heaviest) group, and how many blocks it and the others fill."""
     groups = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"))

@@ -109,41 +109,43 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _label_groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, label`` for each document that is connected to a lesser one: the label is the least of them."""
 
-    def links_in(leaves: DataFrame, labelled: DataFrame) -> DataFrame:
-        return _confirm(_screen(leaves, labelled, similarity), texts, similarity)
+    def confirmed(leaves: DataFrame, labelled: DataFrame) -> DataFrame:
+        return _confirm(chosen_path.merged_batches(_screen(leaves, labelled, similarity), leaf_weight), texts, similarity)
 
-    roots = F.array(*(F.xxhash64(F.lit(tree)) for tree in range(similarity.trees)))
-    members, is_small = chosen_path.branch(sketches, roots), F.col("node_weight") <= similarity.leaf_weight
+    leaf_weight, roots = similarity.leaf_weight, F.array(*(F.xxhash64(F.lit(tree)) for tree in range(similarity.trees)))
+    members, is_small = chosen_path.branch(sketches, roots), F.col("node_weight") <= leaf_weight
     leaves, crowd = members.where(is_small).selectExpr("node AS leaf", "doc_id"), members.where(~is_small)
     unlabelled = sketches.withColumn("label", F.col("doc_id"))
     if crowd.isEmpty():
-        return _least_connected(links_in(leaves, unlabelled))
+        return _least_connected(confirmed(leaves, unlabelled))
 
-    scouted = _least_connected(links_in(chosen_path.scouting_leaves(crowd, similarity.leaf_weight), unlabelled))
+    scouts = _screen(chosen_path.scouting_leaves(crowd, leaf_weight), unlabelled, similarity)
+    scouted = _least_connected(_confirm(scouts, texts, similarity))
     labelled = lookup_join(sketches, scouted, ["doc_id"]).withColumn("label", F.coalesce("label", "doc_id"))
-    leaves = leaves.union(chosen_path.crowded_leaves(crowd, labelled, similarity.leaf_weight))
-    return _least_connected(links_in(leaves, labelled).union(scouted))
+    leaves = leaves.union(chosen_path.crowded_leaves(crowd, labelled, leaf_weight))
+    return _least_connected(confirmed(leaves, labelled).union(scouted))
 
 
 def _screen(leaves: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """``batch, doc_id``: the members of a leaf that likely links would connect. Equal batches get the same name."""
-    least_agreement = similarity.least_agreement
+    """The members of a leaf that likely links would connect, as a ``batch``. Equal batches get the same name."""
+    least_agreement, columns = similarity.least_agreement, ("batch", "least", "doc_id", "label", "weight")
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        for doc_ids, labels, signatures in grouped_rows(batches):
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
+        for doc_ids, labels, weights, signatures in grouped_rows(batches):
             likely = (agreements(signatures) >= least_agreement) & np.less.outer(labels, labels)
             if not likely.any():
                 continue
-            groups = least_reachable(len(doc_ids), *np.nonzero(likely))
+            groups, rows = least_reachable(len(doc_ids), *np.nonzero(likely)), np.array([doc_ids, labels, weights]).T
             for group in np.flatnonzero(np.bincount(groups) > 1):
-                members = np.sort(np.compress(groups == group, doc_ids))
-                name = xxhash.xxh3_64_intdigest(members) >> 1
-                yield from ((name, doc_id) for doc_id in members.tolist())
+                members = rows[groups == group]
+                name, least = xxhash.xxh3_64_intdigest(members.tobytes()) >> 1, members[:, 1].min()
+                yield from ((name, least, *member) for member in members.tolist())
 
     memberships = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
-    members = sketches.join(memberships, "doc_id").select(F.explode("leaves").alias("leaf"), "doc_id", "label", "signature")
-    by_leaf = members.repartition("leaf").sortWithinPartitions("leaf")
-    return by_leaf.mapInArrow(lambda rows: in_batches(screen(rows), "batch", "doc_id"), "batch long, doc_id long")
+    members = sketches.join(memberships, "doc_id").selectExpr("explode(leaves) AS leaf", *columns[2:], "signature")
+    by_leaf = members.repartition("leaf").sortWithinPartitions("leaf", "doc_id")
+    schema = ", ".join(f"{name} long" for name in columns)
+    return by_leaf.mapInArrow(lambda rows: in_batches(screen(rows), *columns), schema)
 
 
 def _confirm(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
