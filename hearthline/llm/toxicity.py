@@ -53,20 +53,19 @@ class Training:
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """A fitted support vector machine. Without landmarks, every sentence has the margin `bias`."""
+    """A fitted support vector machine. Its bias is fixed at -1, so a sentence like no landmark is harmless."""
 
     landmarks: Landmarks | None
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def fit(cls, sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, training: Training) -> "SentenceMachine":
         """Fit to the sentences of the texts that the masks `toxic` and `clean` pick."""
         if not (toxic[sentences.texts].any() and clean[sentences.texts].any()):
-            return cls(None, np.zeros(0), -1.0)
+            return cls(None, np.zeros(0))
         belief, in_clean, cues = _cues(sentences, toxic, clean, 2 * training.landmarks // 3)
         if not cues:
-            return cls(None, np.zeros(0), -1.0)
+            return cls(None, np.zeros(0))
 
         def landmarks_at(words: Iterable[int]) -> Landmarks:
             return Landmarks([sentences.vocabulary[word] for word in dict.fromkeys(words)], training.kernel)
@@ -80,8 +79,7 @@ class SentenceMachine:
         chosen, signs, costs = _examples(sentences, toxic, clean, belief, resemblance, training)
         whitening = landmarks.whitening()
         features = _sentence_kernel(sentences, chosen, landmarks) @ whitening.astype(np.float32)
-        solution = _squared_hinge_fit(np.insert(features, 0, 1, axis=1), signs, costs)
-        return cls(landmarks, (whitening @ solution[1:]).astype(np.float32), float(solution[0]))
+        return cls(landmarks, (whitening @ _squared_hinge_fit(features, signs, costs)).astype(np.float32))
 
     def word_margins(self, words: Sequence[str]) -> np.ndarray:
         """What each word adds to the margin of a sentence that holds it."""
@@ -91,7 +89,7 @@ class SentenceMachine:
 
     def evidence(self, sentences: Sentences, word_margins: np.ndarray) -> np.ndarray:
         """Per text: 1, its two greatest sentence margins, and how densely it holds sentences with high margins."""
-        margins = (np.add.reduceat(word_margins[sentences.words], sentences.starts) + self.bias).clip(-1, 1)
+        margins = (np.add.reduceat(word_margins[sentences.words], sentences.starts) - 1).clip(-1, 1)
         order = np.lexsort((-margins, sentences.texts))
         texts, margins = sentences.texts[order], margins[order]
         rank = np.arange(len(texts)) - np.searchsorted(texts, texts)
@@ -235,10 +233,10 @@ def _sentence_kernel(sentences: Sentences, chosen: np.ndarray, landmarks: Landma
 
 
 def _squared_hinge_fit(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimise ``|w|^2 / 2 + sum(costs * max(0, 1 - signs * features @ w)^2)`` by damped Newton steps."""
+    """Minimise ``|w|^2 / 2 + sum(costs * max(0, 1 - signs * (features @ w - 1))^2)`` by damped Newton steps."""
 
     def slack(weights: np.ndarray) -> np.ndarray:
-        return (1 - signs * (features @ weights.astype(features.dtype))).clip(0)
+        return (1 - signs * (features @ weights.astype(features.dtype) - 1)).clip(0)
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights / 2 + costs @ slack(weights) ** 2
@@ -248,7 +246,7 @@ def _squared_hinge_fit(features: np.ndarray, signs: np.ndarray, costs: np.ndarra
         support = slack(weights) > 0
         scaled = features[support] * (2 * costs[support, None]).astype(features.dtype)
         curvature = np.eye(len(weights)) + scaled.T @ features[support]
-        target = np.linalg.pinv(curvature, hermitian=True) @ (scaled.T @ signs[support].astype(features.dtype))
+        target = np.linalg.pinv(curvature, hermitian=True) @ (scaled.T @ (signs[support] + 1).astype(features.dtype))
         best = min((weights + (target - weights) / 2**halvings for halvings in range(8)), key=loss)
         if loss(best) > 0.9999 * loss(weights):
             return best
