@@ -16,6 +16,7 @@ from hearthline.errors import MissingInputError
 from hearthline.runtime.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup = threading.Lock()
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -72,6 +73,17 @@ def release(*tables: DataFrame) -> None:
             filesystem.cancelDeleteOnExit(written_in_this_run)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, instead of whenever its plan is garbage-collected."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Release, when the block ends, every table that was materialized inside it.
