@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.models.inputs import each_once
 from hearthline.models.places import PLACE_FIELDS, PlaceEffects, add_place_keys
 from hearthline.operators.frames import literal_frame
 from hearthline.operators.outliers import fit_fences, is_outlier
@@ -84,14 +83,12 @@ def score_anomalies(sales: DataFrame) -> DataFrame:
     """Per typed, clean sale: ``record_id, anomaly_score, is_anomaly`` and the ``suspect_field`` that fits least."""
     logs = sales.selectExpr("record_id", *PLACE_FIELDS, *(f"{value} AS {name}" for name, value in _LOGS.items()))
     logs = materialize(add_place_keys(logs).drop(*PLACE_FIELDS))
-    examples = each_once(logs.drop("record_id").withColumn("per_sqft", F.col("ClosePrice") - F.col("LivingArea")))
+    examples = logs.withColumn("per_sqft", F.col("ClosePrice") - F.col("LivingArea"))
     fences = fit_fences(examples, [*_MEASURES, "per_sqft"], reach=3.0)
     places = PlaceEffects.fit_level(examples, "per_sqft", fences["per_sqft"], PLACE_PRIOR_SALES)
 
-    def without_place(rows: DataFrame) -> DataFrame:
-        return places.add_to(rows, "place").withColumn("ClosePrice", F.col("ClosePrice") - F.col("place"))
-
-    levelled = materialize(without_place(examples.withColumn("is_extreme", is_outlier(fences))))
+    placed = places.add_to(examples.withColumn("is_extreme", is_outlier(fences)), "place")
+    levelled = materialize(placed.withColumn("ClosePrice", F.col("ClosePrice") - F.col("place")))
     ordinary = _Normal.fit(levelled.where(~F.col("is_extreme"))).score(levelled).where(~F.col("is_anomaly"))
-    scored = _Normal.fit(ordinary).score(without_place(logs))
+    scored = _Normal.fit(ordinary).score(levelled)
     return scored.select("record_id", "anomaly_score", "is_anomaly", "suspect_field")

@@ -11,14 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import fraction_where
-from hearthline.models.inputs import (
-    each_once,
-    input_array,
-    plausible,
-    split_by_close_date,
-    with_prior_examples,
-    with_vector,
-)
+from hearthline.models.inputs import input_array, plausible, split_by_close_date, with_prior_examples, with_vector
 from hearthline.models.places import PLACE_FIELDS, PLACE_KEYS, PlaceEffects, add_place_keys
 from hearthline.operators.features import with_features
 from hearthline.operators.rates import add_rate_in_force
@@ -78,8 +71,8 @@ class BiddingModel:
     def fit(cls, sales: DataFrame) -> "BiddingModel":
         """Learn from typed sales that have their offer rate and their outcome."""
         label = F.col(OUTCOME).cast("double").alias("label")
-        examples = each_once(add_place_keys(sales).select(*PLACE_KEYS, input_array(_INPUTS).alias("inputs"), label))
-        estimator = LogisticRegression(regParam=RIDGE_PENALTY, probabilityCol="", predictionCol="")
+        examples = materialize(add_place_keys(sales).select(*PLACE_KEYS, input_array(_INPUTS).alias("inputs"), label))
+        estimator = LogisticRegression(regParam=RIDGE_PENALTY, weightCol="weight", probabilityCol="", predictionCol="")
         evenly_weighted = examples.withColumn("weight", F.lit(1.0))
         listing = estimator.fit(with_prior_examples(evenly_weighted, len(_INPUTS), labels=[0.0, 1.0], weight=1.0))
 

@@ -13,7 +13,8 @@ from hearthline.models import bidding
 from hearthline.models.anomalies import score_anomalies
 from hearthline.models.least_squares import fit_per_group
 from hearthline.models.price_indexes import repeat_sales_index
-from hearthline.models.valuation import value_later_sales
+from hearthline.models.segments import segment_sales
+from hearthline.models.valuation import PriceModel, value_later_sales
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.features import with_features
 from hearthline.operators.frames import literal_frame
@@ -165,19 +166,39 @@ def test_above_list_forecasts_rank_and_calibrate_well_on_later_sales(spark, data
     assert ((forecasts.probability - outcomes) ** 2).mean() < ((is_above[~is_later].mean() - outcomes) ** 2).mean()
 
 
-def test_copies_of_one_sale_do_not_sway_the_forecasts(spark):
+def test_the_forecasts_learn_from_every_sale_repeats_included(spark):
     quick_go_high = [{"DaysOnMarket": str(days), "ClosePrice": "6e5" if days < 20 else "4e5"} for days in range(60)]
     copies = [{"DaysOnMarket": "70", "ClosePrice": "6e5"}] * 500
     sales = with_features(cast_fields(records(spark, *quick_go_high, *copies)), bidding.OUTCOME)
     sales = sales.withColumns({"offered_at": sales.PurchaseContractDate, "offer_rate": F.lit(6.0)})
 
-    forecasts = bidding.BiddingModel.fit(sales).predict(sales)
+    model = bidding.BiddingModel.fit(sales)
 
-    chances = by_key(forecasts, "DaysOnMarket", "probability")
-    assert chances[5] > 0.75 and chances[50] < 0.25
+    imagined_examples = 2
+    assert model.listing.summary.predictions.agg(F.sum("weight")).first()[0] == 560 + imagined_examples
+    forecasts = model.predict(sales)
+    assert forecasts.agg(F.avg("probability")).first()[0] == pytest.approx(520 / 560, abs=0.005)
     assert_same_rows(forecasts.drop("probability").collect(), sales.collect())
 
 
+def test_the_valuation_learns_from_every_sale_repeats_included(spark):
+    sales = cast_fields(records(spark, *[{}] * 40, *[{"ClosePrice": "6e5"}] * 20)).withColumn(RATE, F.lit(6.0))
+
+    imagined_examples = 1
+    assert PriceModel.fit(sales, date(2025, 1, 1)).traits.summary.numInstances == 60 + imagined_examples
+
+
+@pytest.mark.parametrize(("groups", "positions", "segments"), [(3, 300, 6), (2, 300, 6), (2, 4, 4), (1, 1, 1)])
+def test_tight_groups_and_few_positions_use_as_many_segments_as_they_can(spark, tmp_path, groups, positions, segments):
+    homes = [(4e5, 1000.0, 10.0), (9e5, 2500.0, 40.0), (6e5, 1500.0, 90.0)]
+    rows = [(n, homes[n % groups][0] + n % positions, *homes[n % groups][1:]) for n in range(300)]
+    sales = literal_frame(spark, rows, "record_id LONG, ClosePrice DOUBLE, LivingArea DOUBLE, DaysOnMarket DOUBLE")
+
+    found = by_key(segment_sales(sales, Output(spark, str(tmp_path), SOLD)), "record_id", "segment")
+
+    assert len(found) == 300 and set(found.values()) == set(range(1, segments + 1))
+
+
 def test_tied_scores_count_half_in_the_roc_area(spark):
     forecasts = [(True, 1.0), (True, 0.5), (False, 0.5), (False, 0.0)]
     rows = literal_frame(spark, forecasts, f"{bidding.OUTCOME} BOOLEAN, p DOUBLE")
