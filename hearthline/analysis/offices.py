@@ -1,12 +1,12 @@
 """Brokerage offices: their market shares, and which spellings name the same one."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import non_empty, squeezed, trimmed
-from hearthline.operators.components import add_connected_group
 from hearthline.operators.frames import stack
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.market import county
@@ -20,9 +20,20 @@ LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "incorporated", "l
 # Accented letters and, in the same order, the plain letters that they are often typed as.
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 PLAIN_LETTERS = "aaaaaaceeeeiiiinoooooouuuuyy"
-# The lengths of the names in which typing errors are looked for. In a shorter one, another letter makes another name;
-# a longer text is a remark in the wrong field rather than a name.
-TYPO_NAME_LETTERS = (8, 200)
+
+
+@dataclass(frozen=True)
+class TypoRule:
+    """When a name that is one typing error away from another is taken for a misspelling of it.
+
+    It must have `least_letters` letters, because in a shorter name another letter makes another name. The other name
+    must have the same digits and be `commoner_by` times as common. And more than `shared_staff` of its mentions must be
+    by agents who also work under the other name in the same county.
+    """
+
+    least_letters: int = 8
+    commoner_by: float = 10
+    shared_staff: float = 0.5
 
 
 def market_share(sales: DataFrame, count: int = TOP_OFFICES) -> DataFrame:
@@ -53,23 +64,25 @@ def office_key(name: Column | str) -> Column:
     return F.coalesce(non_empty(essence), name)
 
 
-def resolve_brokerages(tables: Iterable[DataFrame]) -> DataFrame:
+def resolve_brokerages(tables: Iterable[DataFrame], typos: TypoRule = TypoRule()) -> DataFrame:
     """Per office name as it is spelled: its brokerage, which is named after its most used spelling.
 
-    Spellings with the same `office_key` are one brokerage. So are keys one typing error apart, but only if some agent
-    has worked under both: on their own, similar names are more often two firms than one.
+    Spellings with the same `office_key` are one brokerage, and a key that `typos` takes for a misspelling joins the key
+    that was meant. Nothing joins a misspelling in turn, so similar names never chain.
 
     The columns are ``office_name, brokerage, mentions, brokerage_mentions, brokerage_spellings``.
     """
-    staff = (
+    staff = materialize(
         stack(map(_office_mentions, tables))
-        .groupBy("office_name", "agent")
+        .groupBy("office_name", "agent", "county")
         .agg(F.count("*").alias("mentions"))
         .where(trimmed("office_name") != "")
-        .withColumns({"key": office_key("office_name"), "agent": non_empty(squeezed("agent"))})
+        .withColumn("key", office_key("office_name"))
+        .withColumns({name: non_empty(squeezed(name)) for name in ("agent", "county")})
     )
-    linked = add_connected_group(staff.select("office_name", "mentions", _name_links().alias("links")), "links", "firm")
-    grouped = materialize(linked.groupBy("office_name", "firm").agg(F.sum("mentions").alias("mentions")))
+    names = staff.groupBy("office_name", "key").agg(F.sum("mentions").alias("mentions"))
+    corrected = lookup_join(names, _misspellings(staff, typos), ["key"])
+    grouped = materialize(corrected.select("office_name", "mentions", F.coalesce("meant", "key").alias("firm")))
     brokerages = grouped.groupBy("firm").agg(
         trimmed(F.min_by("office_name", F.struct(-F.col("mentions"), "office_name"))).alias("brokerage"),
         F.sum("mentions").alias("brokerage_mentions"),
@@ -88,16 +101,38 @@ def _office_mentions(records: DataFrame) -> DataFrame:
         )
         for side in ("List", "Buyer")
     ]
-    return records.select(F.inline(F.array(*sides)))
+    return records.select(F.inline(F.array(*sides)), F.col("CountyOrParish").alias("county"))
 
 
-def _name_links() -> Column:
-    """Digests of the office key, and of the agent with the key and with every text left by deleting one of its letters.
+def _misspellings(staff: DataFrame, rule: TypoRule) -> DataFrame:
+    """``key, meant`` for the keys that `rule` takes for misspellings.
 
-    Two keys share such a text if one letter is missing, extra, wrong or swapped with its neighbour, so typing errors
-    are found without comparing any two names.
+    Two keys leave the same text when at most one letter of each is deleted if a letter is missing, extra, wrong or
+    swapped with its neighbour. Grouping by those texts finds typing errors without comparing any two names.
     """
-    variant = "unhex(md5(agent || '|' || left(key, at) || substr(key, at + 2)))"
-    variants = F.expr(f"transform(sequence(0, length(key)), at -> {variant})")
-    may_have_typo = F.col("agent").isNotNull() & F.length("key").between(*TYPO_NAME_LETTERS)
-    return F.array_append(F.when(may_have_typo, variants).otherwise(F.array()), F.unhex(F.md5("key")))
+    totals = staff.groupBy("key").agg(F.sum("mentions").alias("total"))
+    known = staff.where(F.length("key") >= rule.least_letters).dropna(subset=["agent", "county"])
+    posts = lookup_join(known, totals, ["key"]).groupBy("key", "total", "agent", "county")
+    variant = "concat_ws('|', agent, county, digits, left(key, at) || substr(key, at + 2))"
+    variants = materialize(
+        posts.agg(F.sum("mentions").alias("mentions"))
+        .withColumn("digits", F.regexp_replace("key", r"\P{N}++", ""))
+        .selectExpr("*", "md5(key) AS id")
+        .selectExpr("*", f"explode(transform(sequence(0, length(key)), at -> unhex(md5({variant})))) AS variant")
+        .select("id", "total", "agent", "county", "mentions", "variant")
+    )
+    commonest = variants.groupBy("variant").agg(F.max(F.struct("total", "id")).alias("best"), F.min("total").alias("rarest"))
+    commonest = commonest.where(F.col("best.total") >= rule.commoner_by * F.col("rarest"))
+    attached = materialize(
+        lookup_join(variants, commonest, ["variant"], "inner")
+        .where((F.col("best.total") >= rule.commoner_by * F.col("total")) & (F.col("best.id") != F.col("id")))
+        .dropDuplicates(["id", "best", "agent", "county"])
+        .groupBy("id", "total", "best")
+        .agg(F.sum("mentions").alias("shared"))
+        .where(F.col("shared") > rule.shared_staff * F.col("total"))
+        .groupBy("id")
+        .agg(F.max("best")["id"].alias("meant_id"))
+    )
+    direct = attached.join(attached.select(F.col("id").alias("meant_id")), "meant_id", "left_anti")
+    keys = totals.select(F.md5("key").alias("id"), "key")
+    return direct.join(keys, "id").join(keys.toDF("meant_id", "meant"), "meant_id").select("key", "meant")

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -128,7 +129,7 @@ def test_a_home_is_joined_by_key_address_or_point_and_area(spark):
 def test_spellings_merge_but_similar_names_only_through_a_shared_agent(spark):
     # The offices and agents are made up for the test.
     mentions = [
-        *[("Peña & Sons Realty", "Ada")] * 3,
+        *[("Peña & Sons Realty", "Ada")] * 9,
         ("THE PENA AND SONS REALTY, L.L.C. ", None),
         ("Peña & Snos Realty Inc", "Ada"),
         ("Pena & Sons Realy", "Ada"),
@@ -149,12 +150,35 @@ def test_spellings_merge_but_similar_names_only_through_a_shared_agent(spark):
     resolved = by_key(offices.resolve_brokerages([rows]), "office_name", "brokerage", "brokerage_mentions")
 
     assert resolved == {
-        **{office: ("Peña & Sons Realty", 6) for office, _ in mentions[:6]},
+        **{office: ("Peña & Sons Realty", 12) for office, _ in mentions[:12]},
         "Lena & Sons Realty": ("Lena & Sons Realty", 1),
         **dict.fromkeys(["Harbor Homes", "harbor homes"], ("Harbor Homes", 3)),
     }
 
 
+def test_namesakes_among_the_agents_do_not_merge_similar_firms(spark):
+    # The offices are made up for the test, and all their agents have the same name.
+    mentions = {
+        ("Park Realty", "Alder"): 100,
+        ("Mark Realty", "Alder"): 30,
+        ("Park Relaty", "Alder"): 10,
+        ("Pak Relaty", "Alder"): 1,
+        ("Lark Realty", "Cedar"): 1,
+        ("Coastal Realty 1", "Alder"): 40,
+        ("Coastal Realty 2", "Alder"): 1,
+        ("Coastal Realty 21", "Alder"): 1,
+        ("Long " * 60 + "Realty", "Alder"): 10,
+        ("Long " * 60 + "Realy", "Alder"): 1,
+    }
+    agent = {"ListAgentFirstName": "Ada", "ListAgentLastName": "Moss"}
+    rows = [{"ListOfficeName": office, "CountyOrParish": county, **agent} for office, county in Counter(mentions).elements()]
+
+    resolved = by_key(offices.resolve_brokerages([records(spark, *rows)]), "office_name", "brokerage")
+
+    merged = {office: brokerage for office, brokerage in resolved.items() if office != brokerage}
+    assert merged == {"Park Relaty": "Park Realty", "Long " * 60 + "Realy": "Long " * 60 + "Realty"}
+
+
 def test_case_padding_and_legal_form_never_split_a_landed_brokerage(spark, data_dir):
     resolved = resolve_office_names(spark, data_dir).collect()
 
