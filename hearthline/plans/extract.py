@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.datasets import Dataset
 from hearthline.months import MonthRange
 from hearthline.runtime.concurrency import run_concurrently
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
-from hearthline.sinks.partitions import overwrite_partitions
+from hearthline.sinks.partitions import overwrite_partitions, read_or_empty
 from hearthline.sources.feed import (
     answers_request,
     bad_pages,
@@ -17,6 +18,8 @@ from hearthline.sources.feed import (
     page_records,
 )
 
+MONTH_PATTERN = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
+
 
 def export_monthly_extracts(
     pages: DataFrame, folder: str, output: Output, months: MonthRange | None = None
@@ -25,7 +28,8 @@ def export_monthly_extracts(
 
     Only each board's latest pull counts, and only the records that answer its request. An extract replaces the earlier
     one of its month, even if no record is left; other months stay. `ExtractFolder` reads the extracts back. Bad pages
-    and the counts per month go to `output`. Without `months`, every month that has a page is extracted.
+    and the counts go to `output`, likewise month by month. Without `months`, every month that has a page is extracted.
+    In the returned records the yes/no fields are booleans.
     """
     dataset = output.dataset
     wanted = pages.where(F.col("dataset") == dataset.name)
@@ -33,20 +37,37 @@ def export_monthly_extracts(
         wanted = wanted.where(F.col("request_month").isin(*months))
     decoded = output.write_table("decoded_pages", decode_pages(distinct_pages(in_latest_pulls(wanted)), dataset.fields))
     records = page_records(decoded).where(answers_request(dataset))
-
-    file_name = F.concat(F.lit(dataset.file_prefix), F.replace("request_month", F.lit("-")), F.lit(".csv"))
     report = checkpoint(_export_report(decoded, records))
-    is_month = F.col("request_month").rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z")
-    emptied = [row[0] for row in report.where(is_month & (F.col("exported_rows") == 0)).select(file_name).collect()]
-    cells = (f"initcap(string({name})) AS {name}" if name.endswith("YN") else name for name in dataset.fields)
-    extracts = records.withColumn("file_name", file_name).selectExpr("file_name", *cells)
-    run_concurrently(
-        output.spark,
-        lambda: overwrite_partitions(extracts, folder, "file_name", emptied, file_format="csv"),
-        lambda: output.write_table("bad_pages", bad_pages(decoded)),
-        lambda: output.write_report("exports", report.orderBy("request_month")),
-    )
-    return records
+    counts = report.where(F.col("request_month").rlike(MONTH_PATTERN)).collect()
+
+    def write_extracts() -> None:
+        file_name = F.concat(F.lit(dataset.file_prefix), F.replace("request_month", F.lit("-")), F.lit(".csv"))
+        emptied = [month.request_month.replace("-", "") for month in counts if not month.exported_rows]
+        emptied_files = [f"{dataset.file_prefix}{month}.csv" for month in emptied]
+        extracts = records.select(file_name.alias("file_name"), *dataset.fields)
+        overwrite_partitions(extracts, folder, "file_name", emptied_files, file_format="csv")
+
+    def write_quarantine() -> None:
+        emptied = [month.request_month for month in counts if not month.bad_pages]
+        path = output.table_path("bad_pages")
+        earlier = read_or_empty(output.spark, path, "page_id BIGINT, request_month STRING").select("request_month")
+        stale = [row[0] for row in earlier.where(F.col("request_month").isin(emptied)).distinct().collect()]
+        overwrite_partitions(bad_pages(decoded), path, "request_month", stale)
+
+    def write_counts() -> None:
+        overwrite_partitions(report, output.table_path("exports"), "request_month")
+        all_months = read_or_empty(output.spark, output.table_path("exports"), report.schema)
+        output.write_report("exports", all_months.select(report.columns).orderBy("request_month"))
+
+    run_concurrently(output.spark, write_extracts, write_quarantine, write_counts)
+    return page_records(decoded, typed_yes_no=True).where(answers_request(dataset))
+
+
+def pulled_months(pages: DataFrame, dataset: Dataset) -> MonthRange | None:
+    """The months from the first to the last that `dataset` was pulled for, or None if it never was."""
+    asked = pages.where((F.col("dataset") == dataset.name) & F.col("request_month").rlike(MONTH_PATTERN))
+    first, last = asked.agg(F.min("request_month"), F.max("request_month")).first()
+    return first and MonthRange(first, last)
 
 
 def _export_report(decoded: DataFrame, records: DataFrame) -> DataFrame:

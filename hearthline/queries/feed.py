@@ -8,7 +8,7 @@ from hearthline.months import STUDY_MONTHS
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.joins import Lookup
 from hearthline.plans.combine import combine_monthly_files
-from hearthline.plans.extract import export_monthly_extracts
+from hearthline.plans.extract import export_monthly_extracts, pulled_months
 from hearthline.plans.incremental import CurrentListings
 from hearthline.queries.landed import Landed
 from hearthline.sources.extracts import ExtractFolder
@@ -22,9 +22,8 @@ def _exported(landed: Landed, dataset: Dataset, *fields: str) -> DataFrame:
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every good page, from all pulls and unfiltered, with its key, status, place and prices."""
-    fields = ("ListingKey", "MlsStatus", "PropertyType", "City", "ListPrice", "ClosePrice")
-    return cast_fields(page_records(distinct_pages(decode_pages(Landed(spark, data_dir).pages(), fields).drop("body"))))
+    """Every record of every good page, from all pulls and unfiltered, with the text of all its source fields."""
+    return page_records(decode_pages(distinct_pages(Landed(spark, data_dir).pages()), SOLD.fields))
 
 
 def extract_listing_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +39,11 @@ def extract_sold_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sold_feed_to_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the study's closed sales from the feed into a folder of CSV files, and combine that folder."""
+    """Extract the closed sales of every pulled month into a folder of CSV files, and combine that folder."""
     landed = Landed(spark, data_dir)
     folder, output = ExtractFolder(spark, f"{landed.root}/extracts"), landed.output(SOLD)
-    export_monthly_extracts(landed.pages(), folder.folder, output, STUDY_MONTHS)
-    files = MonthlyFiles.choose(folder, SOLD)
+    export_monthly_extracts(landed.pages(), folder.folder, output)
+    files = MonthlyFiles.choose(folder, SOLD, pulled_months(landed.pages(), SOLD) or STUDY_MONTHS)
     shown = ["ListingKey", "UnparsedAddress", "ListOfficeName", "CloseDate", "ClosePrice", "PoolPrivateYN"]
     # Without any pulled month there is nothing to combine, and the answer is the empty table.
     combined = combine_monthly_files(files, output) if files.layouts else files.records(shown)

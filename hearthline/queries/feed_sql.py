@@ -1,16 +1,21 @@
 """DuckDB SQL for the results of `hearthline.queries.feed`."""
 
+from hearthline.datasets import SOLD
 from hearthline.queries.landed_sql import NULL_TOKENS, PAGES, each, member, number, timestamp, trimmed
 
 _LATEST_RECORDS = """page_records SEMI JOIN (
     SELECT board_id, dataset, request_month, max(pull_id) AS pull_id FROM landed_pages GROUP BY ALL
 ) USING (board_id, dataset, request_month, pull_id)"""
 
+
+def _text(name: str) -> str:
+    is_boolean = f"json_type(element, '{name}') = 'BOOLEAN'" if name.endswith("YN") else "false"
+    return f"if({is_boolean}, if({member(name)} = 'true', 'True', 'False'), {member(name)}) AS {name}"
+
+
 FEED_RECORDS = f"""
 WITH {PAGES}
-SELECT page_id, pull_id, board_id, dataset, request_month, fetched_at, record_no,
-    {each(member("#") + " AS #", ["ListingKey", "MlsStatus", "PropertyType", "City"])},
-    {number(member("ListPrice"))} AS ListPrice, {number(member("ClosePrice"))} AS ClosePrice
+SELECT page_id, pull_id, board_id, dataset, request_month, fetched_at, record_no, {", ".join(map(_text, SOLD.fields))}
 FROM page_records"""
 
 LISTING_EXTRACT_RECORDS = f"""
@@ -35,14 +40,13 @@ _CSV_CELL = f"CASE WHEN NOT list_contains({NULL_TOKENS}, cell) THEN cell END"
 COMBINED_FEED_SALES = f"""
 WITH {PAGES},
 exported AS (
-    SELECT sales.*, list_transform(
+    SELECT sales.* EXCLUDE (PoolPrivateYN), {_text("PoolPrivateYN")}, list_transform(
         [ListingKey, {member("UnparsedAddress")}, ListOfficeName], lambda cell: {_CSV_CELL}
     ) AS cells
     FROM ({SOLD_EXTRACT_RECORDS}) sales JOIN page_records USING (page_id, record_no)
 )
 SELECT 'Sold' || replace(request_month, '-', '') || '.csv' AS file_name, cells[1] AS ListingKey,
-    cells[2] AS UnparsedAddress, cells[3] AS ListOfficeName, CloseDate, ClosePrice,
-    CASE PoolPrivateYN WHEN true THEN 'True' WHEN false THEN 'False' END AS PoolPrivateYN
+    cells[2] AS UnparsedAddress, cells[3] AS ListOfficeName, CloseDate, ClosePrice, PoolPrivateYN
 FROM exported WHERE request_month BETWEEN '2024-01' AND '2026-06' AND {trimmed("PropertyType")} = 'Residential'"""
 
 FEED_PULL_AUDIT = f"""

@@ -15,6 +15,7 @@ from hearthline.functions.dates import month_key
 from hearthline.functions.parsing import parse_timestamp
 from hearthline.operators.frames import with_costly_columns
 from hearthline.operators.joins import lookup_join
+from hearthline.operators.ranking import one_per_key
 from hearthline.runtime.filesystem import require_path
 
 PAGE_SCHEMA = (
@@ -26,6 +27,14 @@ REQUEST = ("board_id", "dataset", "request_month")
 _NEXT_LINK = "@odata.nextLink"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The next JSON number outside any string, after whatever lies between it and the one before.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])'
+)
+# A yes/no member that holds a JSON boolean.
+_BOOLEAN_MEMBER = r'"(\w++)(?<=YN)"\s*+:\s*+(true|false)'
+_AS_BOOLEAN = "_boolean"
+
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read landed pages: a Parquet table if `path` ends in ``.parquet``, else a folder of JSON files."""
@@ -54,8 +63,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once. Rows with the same ``page_id`` are copies, so it does not matter which one stays."""
-    return pages.dropDuplicates(["page_id"])
+    """Each page once. Rows with the same ``page_id`` are copies, and only they are shuffled."""
+    return one_per_key(pages, "page_id", ["fetched_at"])
 
 
 def latest_pull_ids(pages: DataFrame) -> DataFrame:
@@ -69,43 +78,70 @@ def in_latest_pulls(pages: DataFrame) -> DataFrame:
 
 
 def decode_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Parse each body once, adding ``is_good``, ``has_next`` and ``records``, a list of structs of `fields`.
+    """Parse each ``body`` once and replace it by ``body_bytes``, ``is_good``, ``has_next`` and a list of ``records``.
 
-    A page is good if its status is 200 and its body is one whole JSON object. Bad pages have no records, and only they
-    keep their ``body``. Yes/no fields are read as booleans and all others as text; unknown fields are dropped.
+    A page is good if its status is 200 and its body is one whole JSON object; bad pages have no records. A record keeps
+    the text of each of `fields`, numbers exactly as they were written, and loses all other fields.
     """
-    record = f"STRUCT<{', '.join(f'{name}: ' + ('BOOLEAN' if name.endswith('YN') else 'STRING') for name in fields)}>"
-    # Spark's parser stops after the first JSON value and salvages what it can. Inside an envelope, the member that
-    # follows the body is reached only if the body is whole and nothing trails it.
-    envelope = F.from_json(
-        F.concat(F.lit('{"page":'), F.when(F.col("http_status") == 200, F.col("body")), F.lit(',"whole":true}')),
-        f"page STRUCT<value: ARRAY<{record}>, `{_NEXT_LINK}`: STRING>, whole BOOLEAN",
-        _STRICT_JSON,
-    )
-    page = F.col("envelope.page")
-    is_good = holds(F.col("envelope.whole") & page.isNotNull())
+    yes_no = [f"{name}{_AS_BOOLEAN}: BOOLEAN" for name in fields if name.endswith("YN")]
+    record = f"STRUCT<{', '.join([*(f'{name}: STRING' for name in fields), *yes_no])}>"
+    # Spark's parser would write 1.50 as 1.5, and cannot tell true from "true" once it reads a member as text.
+    body = F.regexp_replace(F.when(F.col("http_status") == 200, F.col("body")), _NEXT_NUMBER, '$1"$2"')
+    if yes_no:
+        body = F.regexp_replace(body, _BOOLEAN_MEMBER, f'$0,"$1{_AS_BOOLEAN}":$2')
+
+    # The parser stops after the first JSON value and salvages what it can. Between two seals that depend on the body,
+    # and so cannot be forged by it, the body is the second of three elements only if it is exactly one value.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    item = f"STRUCT<seal: STRING, value: ARRAY<{record}>, `{_NEXT_LINK}`: STRING>"
+    items = F.from_json(sealed, f"items ARRAY<{item}>", _STRICT_JSON)["items"]
+    first, page, last = (F.get("items", place) for place in range(3))
+    is_good = holds((F.array_size("items") == 3) & (first["seal"] == seal) & (last["seal"] == seal) & page.isNotNull())
     # A single element that is no object makes Spark give up the list. Such a list is read element by element.
-    elements = F.from_json("body", "value ARRAY<STRING>")["value"]
+    elements = F.from_json(body, "value ARRAY<STRING>")["value"]
     records = F.coalesce(page["value"], F.transform(elements, lambda element: F.from_json(element, record)))
     decoded = {
+        "body_bytes": F.octet_length("body"),
         "is_good": is_good,
         "has_next": page[_NEXT_LINK].isNotNull(),
         "records": F.coalesce(F.when(is_good, records), F.array().cast(f"ARRAY<{record}>")),
     }
-    pages = with_costly_columns(with_costly_columns(pages, {"envelope": envelope}), decoded)
-    return pages.withColumn("body", F.when(~F.col("is_good"), F.col("body"))).drop("envelope")
+    return with_costly_columns(with_costly_columns(pages, {"items": items}), decoded).drop("items", "body")
 
 
 def bad_pages(decoded: DataFrame) -> DataFrame:
-    """The bad pages as they landed, for quarantine."""
-    return decoded.where(~F.col("is_good")).drop("is_good", "has_next", "records")
+    """The bad pages and the ``reason``, for quarantine.
+
+    A cut-off body can hold fields that must not be passed on, such as e-mail addresses, so it stays where it landed.
+    """
+    reason = (
+        F.when(~holds(F.col("http_status") == 200), "error status")
+        .when(~holds(F.col("body_bytes") > 0), "no body")
+        .otherwise("not a JSON object")
+    )
+    return decoded.where(~F.col("is_good")).drop("is_good", "has_next", "records").withColumn("reason", reason)
+
+
+def page_records(decoded: DataFrame, typed_yes_no: bool = False) -> DataFrame:
+    """One row per record: its page's columns, ``record_no`` (its place in the page, from 1) and its fields as text.
+
+    A JSON boolean in a yes/no field reads ``True`` or ``False``. With `typed_yes_no` those fields are the JSON booleans
+    themselves, and null where they held anything else.
+    """
+    members = decoded.schema["records"].dataType.elementType.names
 
+    def field(name: str) -> str:
+        if name + _AS_BOOLEAN not in members:
+            return f"record.{name}"
+        boolean = f"record.{name}{_AS_BOOLEAN}"
+        as_text = f"CASE {boolean} WHEN true THEN 'True' WHEN false THEN 'False' ELSE record.{name} END"
+        return f"{boolean if typed_yes_no else as_text} AS {name}"
 
-def page_records(decoded: DataFrame) -> DataFrame:
-    """One row per record: its page's columns, ``record_no`` (its place in the page, from 1) and its fields."""
     page = ["page_id", "pull_id", *REQUEST, "fetched_at"]
     exploded = decoded.select(*page, F.posexplode("records").alias("position", "record"))
-    return exploded.select(*page, (F.col("position") + 1).alias("record_no"), "record.*")
+    fields = (field(name) for name in members if not name.endswith(_AS_BOOLEAN))
+    return exploded.selectExpr(*page, "position + 1 AS record_no", *fields)
 
 
 def answers_request(dataset: Dataset) -> Column:
@@ -119,11 +155,11 @@ def answers_request(dataset: Dataset) -> Column:
 def pull_audit(pages: DataFrame) -> DataFrame:
     """Per pull: what it delivered, whether its chain of pages is complete, and whether it was run again."""
     # Decoding first leaves the bodies behind, so that only a few counts per page are shuffled.
-    decoded = decode_pages(pages, ["ListingKey"]).withColumn("records", F.array_size("records")).drop("body")
+    decoded = decode_pages(pages, ["ListingKey"]).withColumn("records", F.array_size("records"))
     page_count = F.sum("pages")
     is_unbroken_chain = (F.min("page_no") == 1) & (F.max("page_no") == page_count) & (F.count("*") == page_count)
     pulls = (
-        distinct_pages(decoded)
+        decoded.dropDuplicates(["page_id"])
         .groupBy("pull_id", *REQUEST, "page_no")
         .agg(
             F.count("*").alias("pages"),

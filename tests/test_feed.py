@@ -2,6 +2,8 @@
 
 import json
 
+import pyarrow.parquet as pq
+
 from hearthline.datasets import LISTINGS, SOLD
 from hearthline.months import MonthRange
 from hearthline.plans.extract import export_monthly_extracts
@@ -26,6 +28,7 @@ def test_a_page_is_good_only_if_its_body_is_one_whole_object(spark):
     # Deliberately corrupted bodies, made up for the test.
     bad = [None, "", "null", "<html>", "{'a':1}", '[{"value":[]}]']
     bad += ['{"value":[{}]', '{"value":[{}]} x', '{"value":[{}]}}']
+    bad += ['{"value":[{}]},"x":1', "{},{}", '{}],"items":[{},{}', '{"a":01}', "{1:2}", '{"a":1.}', "7", '"text"']
     good = ["{}", ' {"value":{"a":1}}\n', '{"value":"[1]"}']
     rows = [page(number, body) for number, body in enumerate(bad + good)] + [page(99, [{}], http_status=500)]
 
@@ -38,10 +41,36 @@ def test_a_page_is_good_only_if_its_body_is_one_whole_object(spark):
 def test_every_element_is_a_record_whatever_its_kind(spark):
     elements = [{"ListingKey": 7, "ViewYN": "true", "Unknown": 1}, None, 3, {"ListingKey": " é ", "ViewYN": True}]
 
-    found = page_records(decode_pages(pages(spark, page(1, elements)), ["ListingKey", "ViewYN"]))
+    decoded = decode_pages(pages(spark, page(1, elements)), ["ListingKey", "ViewYN"])
 
     expected = {1: ("7", None), 2: (None, None), 3: (None, None), 4: (" é ", True)}
-    assert by_key(found, "record_no", "ListingKey", "ViewYN") == expected
+    assert by_key(page_records(decoded, typed_yes_no=True), "record_no", "ListingKey", "ViewYN") == expected
+    assert column(page_records(decoded), "ViewYN") == ["true", None, None, "True"]
+
+
+def test_numbers_keep_the_text_that_the_feed_gave_them(spark):
+    texts = ["1.50", "1e3", "16774000.0", "-0", "12345678901234567890123"]
+    quoted = r'"a \" :1.50, \\"'
+    body = '{"value": [' + ", ".join(f'{{"City": {quoted}, "ListPrice" : {text} }}' for text in texts) + "]}"
+
+    found = page_records(decode_pages(pages(spark, page(1, body)), ["City", "ListPrice"]))
+
+    assert column(found, "ListPrice") == texts
+    assert set(column(found, "City")) == {json.loads(quoted)}
+
+
+def test_no_written_table_holds_the_address_from_a_cut_off_page(spark, tmp_path):
+    # The e-mail address is made up for the test.
+    body = json.dumps({"value": [sale("a", ListAgentEmail="agent@example.invalid")]})
+    output = Output(spark, str(tmp_path / "out"), SOLD)
+
+    export_monthly_extracts(pages(spark, page(1, body), page(2, body[:-2])), str(tmp_path / "extracts"), output)
+
+    written = [str(pq.ParquetFile(path).read().to_pylist()) for path in tmp_path.rglob("part-*.parquet")]
+    written += [path.read_text() for path in tmp_path.rglob("part-*.csv")]
+    assert len(written) >= 5 and "example.invalid" not in "".join(written)
+    quarantined = by_key(spark.read.parquet(output.table_path("bad_pages")), "page_id", "body_bytes", "reason")
+    assert quarantined == {2: (len(body) - 2, "not a JSON object")}
 
 
 def test_a_sale_answers_its_request_if_it_closed_in_the_month(spark):
@@ -86,6 +115,7 @@ def test_extracts_read_back_unchanged_and_a_rerun_replaces_only_its_months(spark
         page(1, [sale("jan", UnparsedAddress=address, ViewYN=True, ListAgentEmail="agent@example.invalid")]),
         page(2, "cut off", page_no=2),
         page(3, [sale("feb", CloseDate="2024-02-02")], request_month="2024-02"),
+        page(7, "cut off", request_month="2024-02", page_no=2),
         page(4, [sale("mar", CloseDate="2024-03-03")], request_month="2024-03"),
     ]
     reruns = [
@@ -102,5 +132,5 @@ def test_extracts_read_back_unchanged_and_a_rerun_replaces_only_its_months(spark
     assert found == {"jan": (address, "True"), "feb again": (None, None)}
     exports = read_report(output.report_path("exports"))
     report = [(row["request_month"], row["bad_pages"], row["exported_rows"]) for row in exports]
-    assert report == [("2024-02", "0", "1"), ("2024-03", "1", "0")]
-    assert column(output.read_table("bad_pages"), "page_id") == [6]
+    assert report == [("2024-01", "1", "1"), ("2024-02", "0", "1"), ("2024-03", "1", "0")]
+    assert sorted(column(spark.read.parquet(output.table_path("bad_pages")), "page_id")) == [2, 6]
