@@ -104,6 +104,7 @@ class Dataset:
         key_date: The date that assigns a record to a month.
         fields: The fields that an extract carries.
         closed_deals: Whether every record is a closed deal, and so must have a close date.
+        date_formats: Spark datetime patterns, besides ISO 8601, in which its monthly files may give dates.
     """
 
     name: str
@@ -112,6 +113,7 @@ class Dataset:
     key_date: str
     fields: tuple[str, ...]
     closed_deals: bool
+    date_formats: tuple[str, ...] = ()
 
 
 LISTINGS = Dataset(

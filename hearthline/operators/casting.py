@@ -1,6 +1,6 @@
 """Giving raw text fields their types, and reporting what that loses."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,10 @@ from hearthline.datasets import DATE_FIELDS, NUMBER_FIELDS
 from hearthline.functions.parsing import finite, parse_number, parse_timestamp
 from hearthline.operators.frames import report_per_label, select_present, with_absent_as_null, with_costly_columns
 
+_AUDIT_COLUMNS = ("column_name", "column_exists", "non_null_before")
+DATE_AUDIT_COLUMNS = (*_AUDIT_COLUMNS, "invalid_or_missing_after_parse", "min_date", "max_date")
+NUMBER_AUDIT_COLUMNS = (*_AUDIT_COLUMNS, "non_null_after", "missing_after_parse", "dtype_after")
+
 
 def cast_fields(
     rows: DataFrame,
@@ -35,48 +39,53 @@ def cast_fields(
     return with_costly_columns(rows, casts).withColumns({name: finite(name) for name in numbers})
 
 
-def date_cast_audit(raw: DataFrame, fields: Sequence[str] = DATE_FIELDS, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Per date field: how many cells were filled, how many rows have no date after reading, and the range read."""
+def with_iso_dates(raw: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Rewrite as ISO 8601 the text of the dates that fit one of `date_formats`. All other text stays as it is."""
+    if not date_formats:
+        return raw
 
-    def measures(name: str, exists: Column) -> dict[str, Column]:
-        return {
-            "invalid_or_missing_after_parse": F.when(exists, F.count("*") - F.count(name)),
-            "min_date": F.min(name),
-            "max_date": F.max(name),
-        }
+    def rewritten(name: str) -> Column:
+        return F.coalesce(F.when(parse_timestamp(name).isNull(), parse_timestamp(name, date_formats).cast("string")), name)
 
-    typed = cast_fields(_with_filled_marks(raw, fields), dates=fields, numbers=(), date_formats=date_formats)
-    return _audit(typed, raw.columns, fields, measures)
+    return with_costly_columns(raw, {name: rewritten(name) for name in DATE_FIELDS if name in raw.columns})
+
+
+def date_cast_audit(raw: DataFrame, fields: Sequence[str] = DATE_FIELDS, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Per date field: how many cells were filled, how many rows have no date after reading, and the range read."""
+    return cast_audit(raw, fields, (), date_formats).select(*DATE_AUDIT_COLUMNS)
 
 
 def number_cast_audit(raw: DataFrame, fields: Sequence[str] = NUMBER_FIELDS) -> DataFrame:
     """Per number field: how many cells were filled, and how many rows have and lack a number after reading."""
+    return cast_audit(raw, (), fields).select(*NUMBER_AUDIT_COLUMNS)
+
 
-    def measures(name: str, exists: Column) -> dict[str, Column]:
+def cast_audit(
+    raw: DataFrame,
+    dates: Sequence[str] = DATE_FIELDS,
+    numbers: Sequence[str] = NUMBER_FIELDS,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Both audits from one pass: a row per field with the columns of either, told apart by ``is_date``."""
+
+    def measures(name: str) -> dict[str, Column]:
+        exists = F.lit(name in raw.columns)
+        missing = F.when(exists, F.count("*") - F.count(name))
+        date = F.col(name) if name in dates else F.lit(None).cast("timestamp_ntz")
         return {
+            "is_date": F.lit(name in dates),
+            "column_exists": exists,
+            "non_null_before": F.count(f"{name}_filled"),
+            "invalid_or_missing_after_parse": missing,
+            "min_date": F.min(date),
+            "max_date": F.max(date),
             "non_null_after": F.count(name),
-            "missing_after_parse": F.when(exists, F.count("*") - F.count(name)),
+            "missing_after_parse": missing,
             "dtype_after": F.when(exists, "double"),
         }
 
-    typed = cast_fields(_with_filled_marks(raw, fields), dates=(), numbers=fields)
-    return _audit(typed, raw.columns, fields, measures)
-
-
-def _with_filled_marks(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    fields = [*dates, *numbers]
     rows = select_present(with_absent_as_null(raw, fields), fields)
-    return rows.selectExpr("*", *(f"IF({name} IS NULL, NULL, true) AS {name}_filled" for name in fields))
-
-
-def _audit(
-    typed: DataFrame,
-    present: Sequence[str],
-    fields: Sequence[str],
-    measures: Callable[[str, Column], dict[str, Column]],
-) -> DataFrame:
-    per_field = {}
-    for name in fields:
-        exists = F.lit(name in present)
-        filled = F.count(f"{name}_filled")
-        per_field[name] = {"column_exists": exists, "non_null_before": filled, **measures(name, exists)}
-    return report_per_label(typed, "column_name", per_field)
+    marked = rows.selectExpr("*", *(f"IF({name} IS NULL, NULL, true) AS {name}_filled" for name in fields))
+    typed = cast_fields(marked, dates, numbers, date_formats)
+    return report_per_label(typed, "column_name", {name: measures(name) for name in fields})

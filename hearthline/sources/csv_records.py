@@ -2,7 +2,8 @@
 
 Spark's ``multiLine`` reader gives each file to a single task. Here the files are read as plain lines, in ordinary
 splits (blocks), and the lines of one record are put together again afterwards. Whether a block starts inside a quoted
-cell follows from a one-row summary of each block before it.
+cell follows from a one-row summary of each block before it. That is worked out on line numbers, without the text, and
+only the lines of records that span several are gathered.
 
 A quote that is never properly closed spoils only its own line: the lines after it stay records of their own.
 """
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import holds
 from hearthline.operators.frames import with_costly_columns
+from hearthline.operators.joins import Lookup, lookup_join
+from hearthline.runtime.scratch import materialize
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
@@ -30,8 +33,17 @@ _BLOCK = ["path", "block"]
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The unparsed records of the files at or under `paths`: ``path, is_header, line``."""
-    lines = _classified_lines(spark, paths)
-    placed = _place_in_records(lines.join(_block_surroundings(lines).hint("shuffle_hash"), _BLOCK))
+    lines = materialize(_classified_lines(spark, paths))
+    blocks = Lookup(_block_surroundings(lines), _BLOCK)
+    tangled = blocks.join(lines.drop("line"), "inner").where("start_state = 1 OR has_open_line")
+    headers = blocks.rows.where("block = 0").selectExpr("first_line AS line_no", "true AS is_header")
+    roles = (
+        _record_ends(tangled)
+        .unionByName(headers, allowMissingColumns=True)
+        .groupBy("line_no")
+        .agg(F.bool_or("is_header").alias("is_header"), F.max("record_end").alias("record_end"))
+    )
+    placed = lookup_join(lines, roles, ["line_no"]).withColumn("is_header", holds(F.col("is_header")))
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
     rejoined = (
         placed.where(F.col("record_end").isNotNull())
@@ -94,19 +106,23 @@ def _block_surroundings(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("sets").isNotNull(), F.struct("line_no", "sets"))).alias("last_set"),
         F.collect_list(F.when(F.col("flips") == 1, line_no)).alias("flip_lines"),
         F.min_by("closes", F.when(F.col("closes").isNotNull(), line_no)).alias("closes"),
+        F.min("line_no").alias("first_line"),
+        F.bool_or(F.col("sets").eqNullSafe(1) | (F.col("flips") == 1)).alias("has_open_line"),
     )
     later_flips = F.array_size(F.filter("flip_lines", lambda at: ~holds(at < F.col("last_set.line_no"))))
     forwards = Window.partitionBy("path").orderBy("block")
     backwards = Window.partitionBy("path").orderBy(F.desc("block"))
     return summaries.withColumns({"sets": F.col("last_set.sets") + later_flips, "flips": later_flips}).select(
         *_BLOCK,
+        "first_line",
+        "has_open_line",
         F.lag(_state_after(forwards, F.lit(0)), default=0).over(forwards).alias("start_state"),
         _next_non_null(F.when(F.col("closes").isNotNull(), F.struct("block", "closes")), backwards).alias("beyond"),
     )
 
 
-def _place_in_records(lines: DataFrame) -> DataFrame:
-    """Give the lines of each record of several lines the same ``record_end``; other lines get null.
+def _record_ends(lines: DataFrame) -> DataFrame:
+    """``line_no, record_end`` for the lines of the records that span several; those of one record get the same end.
 
     A record's end is named by its block and its number among that block's deciding lines, those with a ``closes``.
     """
@@ -116,7 +132,6 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
         {
             "state": _state_after(forwards, F.col("start_state")),
             "decided": F.count("closes").over(forwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(forwards) == 1),
         }
     ).withColumn("state_before", F.coalesce(F.lag("state").over(forwards), "start_state"))
     lines = lines.withColumn("next_closes", _next_non_null("closes", backwards))
@@ -127,4 +142,4 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
         .when(left_open & next_closes.isNull() & F.col("beyond.closes"), F.array("beyond.block", F.lit(1)))
         .when((F.col("state_before") == 1) & F.col("closes"), F.array("block", "decided"))
     )
-    return lines.select(*_BLOCK, "line_no", "is_header", "line", record_end.alias("record_end"))
+    return lines.select("line_no", record_end.alias("record_end")).dropna()

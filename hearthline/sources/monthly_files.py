@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hearthline.datasets import DATASETS, Dataset
 from hearthline.functions.text import non_empty, quoted, sql_text
 from hearthline.months import STUDY_MONTHS, MonthRange
+from hearthline.operators.casting import with_iso_dates
 from hearthline.operators.frames import literal_frame, with_costly_columns
 from hearthline.sources.extracts import ExtractSource
 from hearthline.sources.tables import NULL_TOKENS, null_if_token
@@ -33,9 +34,8 @@ _NUMBERED_COPY = re.compile(r"(.+)\.[0-9]+", re.DOTALL)
 _END_OF_LINE = "\ufdd0end"
 _CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
-# Spark's parser fails the whole job at a line of more than 20,480 cells, so lines like this are kept away from it.
-_ENDLESS_CELLS = 10_000
-_ENDLESS_LINE = rf'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{_ENDLESS_CELLS}}}+'
+# A line longer than this has its cells counted before it is split, so the parser never needs room for many more.
+_LONG_LINE_BYTES = 4096
 
 
 def file_manifest(
@@ -178,21 +178,27 @@ class MonthlyFiles:
         return read.select("file_name", "line", "status", *pickers)
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The records of all files as text columns aligned by name, after ``file_name``. An absent column is null."""
+        """The records of all files as text columns aligned by name, after ``file_name``. An absent column is null.
+
+        Dates in one of the dataset's other layouts are rewritten as ISO 8601, which is all that later steps read.
+        """
         columns = self.columns if columns is None else columns
         names = _distinct_names(columns, reserved=["file_name"], preferred=self.dataset.fields)
         named = (f"get(fields, {number}) AS {quoted(name)}" for number, name in enumerate(names))
         aligned = self.cells(fields=lambda layout: map(layout.columns.get, columns))
-        return aligned.where(F.col("status") == "record").selectExpr("file_name", *named)
+        records = aligned.where(F.col("status") == "record").selectExpr("file_name", *named)
+        return with_iso_dates(records, self.dataset.date_formats)
 
 
 def _split_line(widest: int) -> Column:
     """The cells of ``line`` and then the end mark, as a struct with room for the widest header."""
     line = F.col("line")
-    parsable = F.when((F.octet_length(line) < _ENDLESS_CELLS) | ~line.rlike(_ENDLESS_LINE), line)
+    too_many_cells = F.concat(F.lit(r'\A(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){'), F.col("width"), F.lit("}+"))
+    parsable = F.when((F.octet_length(line) <= _LONG_LINE_BYTES) | ~F.rlike(line, too_many_cells), line)
     # Padding a line to the widest header keeps the parser off its slow path for lines of unexpected length.
     padded = F.concat(parsable, F.lit(f",{_END_OF_LINE}"), F.repeat(F.lit(","), widest - F.col("width")))
-    return F.from_csv(padded, ", ".join(f"c{position} STRING" for position in range(widest + 1)), _CSV_OPTIONS)
+    options = {**_CSV_OPTIONS, "maxColumns": str(_LONG_LINE_BYTES + 2 * widest + 2)}
+    return F.from_csv(padded, ", ".join(f"c{position} STRING" for position in range(widest + 1)), options)
 
 
 def _distinct_names(names: Iterable[str], reserved: Iterable[str], preferred: Sequence[str]) -> list[str]:

@@ -19,6 +19,7 @@ from hearthline.sources.extracts import ExtractFolder
 from hearthline.sources.monthly_files import MonthlyFiles, file_manifest
 from tests.builders import by_key, column, read_report
 from tests.compare import assert_same_rows
+from tests.events import logged_events, shuffled_bytes
 
 FIRST_QUARTER = MonthRange("2024-01", "2024-03")
 
@@ -67,6 +68,17 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, configure, tmp_path):
     assert sorted(column(read_csv_records(spark, [str(tmp_path)]), "line")) == sorted(lines)
 
 
+def test_the_text_of_one_line_records_is_not_shuffled(spark, tmp_path):
+    draw, path = random.Random(4), tmp_path / "file.csv"
+    lines = [as_csv_record([draw.randbytes(250).hex(), "a, b" if number % 100 else "a\nb"]) for number in range(5000)]
+    path.write_text("\n".join(lines))
+
+    with logged_events(spark, tmp_path / "events") as events:
+        assert sorted(column(read_csv_records(spark, [str(path)]), "line")) == sorted(lines)
+
+    assert 0 < shuffled_bytes(events) < path.stat().st_size / 10
+
+
 def test_a_folder_gives_the_same_records_as_the_landed_tables(spark, data_dir, tmp_path):
     lines = pq.read_table(f"{data_dir}/extract_lines.parquet").sort_by("line_id").to_pylist()
     for file in pq.read_table(f"{data_dir}/extract_files.parquet").to_pylist():
@@ -122,6 +134,13 @@ def test_huge_cells_are_read_whole_and_endless_lines_are_malformed(land):
     assert column(files.records(), "A") == [remarks]
 
 
+def test_a_very_wide_line_is_judged_by_its_own_header(land):
+    header = ",".join(f"c{number}" for number in range(10_050))
+    files = land(SOLD, {"Sold202401.csv": "\n".join([header, header, f"{header},one too many"])})
+
+    assert sorted(column(files.cells(), "status")) == ["malformed", "record"]
+
+
 def test_combining_accounts_for_every_line(spark, land, tmp_path, caplog):
     # Deliberately broken lines, made up for the test.
     lines = ["Residential,1,1", "\tResidential\xa0,,2", "residential,3,3", "", "Residential,4,4,", 'Residential,"5']
