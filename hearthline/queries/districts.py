@@ -90,7 +90,7 @@ def district_boundary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_district_for_unassigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest unified district for sales that lie on a border or just outside every district."""
     landed = Landed(spark, data_dir)
-    shapes = boundaries.unified_shapes(landed.table(LAYERS["current"]))
+    shapes = boundaries.unified_shapes(landed.table(LAYERS["current"]), required=False)
     unified, borders = run_concurrently(spark, lambda: PolygonIndex(shapes), lambda: studies.named_borders(shapes))
     return studies.nearest_for_unassigned(landed.clean(SOLD, ["record_id", *COORDINATES]), unified, borders)
 
