@@ -34,8 +34,7 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if facts.isStreaming:
-            # A stream's keys cannot be counted ahead of time; the size of a micro-batch bounds each of them.
-            return facts.join(self.rows.hint("merge"), self.keys, how)
+            raise ValueError("a stream's hot keys cannot be counted; join a large lookup to each micro-batch instead")
         return _salted_join(facts, self.rows, self.keys, how)
 
 

@@ -9,6 +9,9 @@ from hearthline.functions.text import quoted
 from hearthline.operators.joins import Lookup, lookup_join
 from hearthline.runtime.scratch import materialize
 
+# Of two versions of a listing, the one that comes last by these columns is the newer.
+RECENCY = ("extracted_at", "record_id")
+
 
 def last_per_key(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column) -> DataFrame:
     """For each non-null key, the row that comes last by the `order` columns. Each task forwards one row per key.
@@ -40,7 +43,7 @@ def one_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 def newest_per_listing(rows: DataFrame) -> DataFrame:
     """The most recently extracted version of each listing."""
-    return last_per_key(rows, "ListingKey", ["extracted_at", "record_id"])
+    return last_per_key(rows, "ListingKey", RECENCY)
 
 
 def top_per_group(

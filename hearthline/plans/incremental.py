@@ -3,28 +3,25 @@
 Merging is idempotent and does not depend on the order of the loads, so a load may safely be merged again.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthline.datasets import SOLD
 from hearthline.errors import require_columns
-from hearthline.functions.dates import month_key
 from hearthline.operators.cleaning import clean_rows
 from hearthline.operators.frames import literal_frame, with_absent_as_null
-from hearthline.operators.joins import Lookup
 from hearthline.operators.quantiles import median, summarize
-from hearthline.operators.ranking import last_per_key, newest_per_listing
+from hearthline.operators.ranking import RECENCY, last_per_key, newest_per_listing
 from hearthline.operators.rates import add_month
 from hearthline.runtime.concurrency import run_concurrently
-from hearthline.runtime.scratch import materialize
-from hearthline.sinks.partitions import KeyedTable, append_batch, overwrite_partitions, read_or_empty
+from hearthline.runtime.scratch import materialize, scratch_scope
+from hearthline.sinks.partitions import append_batch
+from hearthline.sinks.versions import KeyedTable, Store, VersionedTable, replaced_by
 from hearthline.sources.feed import PAGE_SCHEMA, bad_pages, decode_pages, distinct_pages, page_records
 from hearthline.sources.tables import record_schema
 
+_KEY = "ListingKey"
+
 
 def monthly_medians(sales: DataFrame) -> DataFrame:
     """The number of sales and their exact median price per month."""
@@ -32,49 +29,49 @@ def monthly_medians(sales: DataFrame) -> DataFrame:
 
 
 class SalesStore:
-    """The newest clean version of every sale, by close month, and a summary that is refreshed month by month.
+    """The newest clean version of every sale, and a summary that is refreshed month by month.
 
-    The tables are ``<root>/sales`` and ``<root>/summary``. `summarize_months` turns the sales of some months into
-    their summary rows, which must keep ``year_month``. Of the source fields, the key, the close date and `fields` are
-    stored; fewer fields make a month cheaper to rewrite.
+    ``<root>/sales`` and ``<root>/summary`` are laid out by close month. ``<root>/keys`` says which version of each sale
+    is stored in which month, so a merge finds what it replaces without reading the sales.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        summarize_months: Callable[[DataFrame], DataFrame] = monthly_medians,
-        fields: Sequence[str] = SOLD.fields,
-    ) -> None:
-        self._spark = spark
-        self._summarize_months = summarize_months
-        self._summary_path = f"{root}/summary"
-        self._table = KeyedTable(spark, f"{root}/sales", "ListingKey", "year_month", self._refresh_summary)
-        self._columns = ["record_id", "source_file", "extracted_at", "ListingKey", SOLD.key_date, *fields]
-        self._no_sales = self._as_stored(literal_frame(spark, [], record_schema(SOLD)))
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        no_sales = self._as_stored(literal_frame(spark, [], record_schema(SOLD)))
+        self._store = Store(spark, root)
+        self._keys = KeyedTable(self._store, "keys", no_sales.select(_KEY, *RECENCY, "year_month").schema, [_KEY])
+        self._sales = VersionedTable(self._store, "sales", no_sales.schema, "year_month", [_KEY])
+        self._summary = VersionedTable(self._store, "summary", monthly_medians(no_sales).schema, "year_month", [])
 
     def sales(self) -> DataFrame:
         """The stored sales."""
-        return self._table.read(self._no_sales.schema)
+        return self._sales.read()
 
     def summary(self) -> DataFrame:
         """The stored summary."""
-        self._table.finish_pending()
-        return read_or_empty(self._spark, self._summary_path, self._summary_schema)
+        return self._summary.read()
 
+    @scratch_scope()
     def merge(self, raw: DataFrame) -> DataFrame:
         """Merge raw sold records. Returns ``year_month, rows_added, rows_removed`` for the months that changed."""
-        require_columns(raw, ["record_id", "extracted_at", "ListingKey"], "the load of sales")
-        load = self._as_stored(raw)
-        return self._table.replace_keys(
-            Lookup(raw.select("ListingKey").distinct(), ["ListingKey"]),
-            self._no_sales.schema,
-            rebuild=lambda stored: newest_per_listing(stored.union(load.selectExpr(*stored.columns))),
-            version=["extracted_at", "record_id"],
-        )
+        require_columns(raw, [*RECENCY, _KEY], "the load of sales")
+        added = self._keys.winners(newest_per_listing(self._as_stored(raw)), RECENCY, recall=["year_month"])
+        removed = replaced_by(added)
+        moves = added.selectExpr("year_month", "true AS is_added").union(removed.selectExpr("year_month", "false"))
+        movements = moves.groupBy("year_month").agg(F.count_if("is_added"), F.count_if(~F.col("is_added"))).collect()
+
+        def change_sales_and_summary() -> None:
+            months = [row.year_month for row in movements]
+            self._sales.change(added, removed)
+            prices = materialize(self._sales.read(months).select("year_month", "ClosePrice"))
+            self._summary.change(monthly_medians(prices), self._summary.read(months))
+
+        if movements:
+            with self._store.load():
+                run_concurrently(raw.sparkSession, change_sales_and_summary, lambda: self._keys.change(added, removed))
+        return literal_frame(raw.sparkSession, movements, "year_month STRING, rows_added BIGINT, rows_removed BIGINT")
 
     def merge_and_reconcile(self, raw: DataFrame) -> DataFrame:
-        """`merge`, and account for every month's rows before and after it. Needs the default summary."""
+        """`merge`, and account for every month's rows before and after it."""
         before = materialize(self.summary().select("year_month", F.col("row_count").alias("rows_before")))
         changes = self.merge(raw)
         after = self.summary().withColumnRenamed("row_count", "rows_after")
@@ -86,60 +83,54 @@ class SalesStore:
             .fillna(0, counts)
         )
 
-    def _as_stored(self, raw: DataFrame) -> DataFrame:
-        return add_month(clean_rows(with_absent_as_null(raw, self._columns), SOLD, self._columns), SOLD)
-
-    @cached_property
-    def _summary_schema(self) -> StructType:
-        return self._summarize_months(self._no_sales).schema
-
-    def _refresh_summary(self, sales: DataFrame, emptied: list[str]) -> None:
-        overwrite_partitions(self._summarize_months(sales), self._summary_path, "year_month", emptied)
+    @staticmethod
+    def _as_stored(raw: DataFrame) -> DataFrame:
+        columns = ["record_id", "source_file", "extracted_at", *SOLD.fields]
+        return add_month(clean_rows(with_absent_as_null(raw, columns), SOLD, columns), SOLD)
 
 
 class CurrentListings:
     """The latest record of every listing seen in the feed, with when it was first and last seen.
 
-    The table is ``<root>/current``, laid out by the month of the last sighting, so that listings which have left the
-    market are not rewritten. ``<root>/bad_pages`` and ``<root>/keyless_records`` hold what could not be merged.
+    The records are in ``<root>/current``. The first sightings are kept apart, in ``<root>/first_seen``, so that an old
+    page which comes late rewrites no record. ``<root>/bad_pages`` and ``<root>/keyless_records`` hold the rejects.
     """
 
     _RECENCY = ("last_seen_at", "page_id", "record_no")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark, self._root = spark, root
-        self._table = KeyedTable(spark, f"{root}/current", "ListingKey", "seen_month")
-        self._schema = self._sightings(decode_pages(literal_frame(spark, [], PAGE_SCHEMA), SOLD.fields)).schema
+        no_sightings = self._sightings(decode_pages(literal_frame(spark, [], PAGE_SCHEMA), SOLD.fields))
+        self._store = Store(spark, root)
+        self._current = KeyedTable(self._store, "current", no_sightings.schema, [_KEY])
+        self._first_seen = KeyedTable(self._store, "first_seen", f"{_KEY} STRING, first_seen_at TIMESTAMP_NTZ", [_KEY])
 
     def listings(self) -> DataFrame:
         """The stored listings, with their fields as the feed gave them."""
-        return self._table.read(self._schema)
+        return self._current.read().join(self._first_seen.read(), _KEY, "left")
 
+    @scratch_scope()
     def merge(self, pages: DataFrame, load_id: int) -> DataFrame:
-        """Merge feed pages, filing their rejects under `load_id`. Returns the rows added and removed per month."""
+        """Merge feed pages, filing their rejects under `load_id`. Returns ``rows_inserted`` and ``rows_updated``."""
+        spark, root = self._store.spark, self._store.root
         decoded = materialize(decode_pages(distinct_pages(pages), SOLD.fields))
-        sightings, has_key = self._sightings(decoded), F.col("ListingKey").isNotNull()
-        load = sightings.where(has_key)
-
-        def replace_listings() -> DataFrame:
-            return self._table.replace_keys(
-                Lookup(load.select("ListingKey").distinct(), ["ListingKey"]),
-                self._schema,
-                rebuild=lambda stored: self._latest(stored.union(load.selectExpr(*stored.columns))),
-                version=[*self._RECENCY, "first_seen_at"],
+        sightings = self._sightings(decoded)
+        earliest = sightings.groupBy(_KEY).agg(F.min("last_seen_at").alias("first_seen_at")).dropna()
+        later, earlier, *_ = run_concurrently(
+            spark,
+            lambda: self._current.winners(last_per_key(sightings, _KEY, self._RECENCY), self._RECENCY),
+            lambda: self._first_seen.winners(earliest, ["first_seen_at"], least=True),
+            lambda: append_batch(bad_pages(decoded), f"{root}/bad_pages", load_id),
+            lambda: append_batch(sightings.where(F.col(_KEY).isNull()), f"{root}/keyless_records", load_id),
+        )
+        with self._store.load():
+            counts, *_ = run_concurrently(
+                spark,
+                later.selectExpr("count(*) - count(replaced)", "count(replaced)").collect,
+                lambda: self._current.change(later, replaced_by(later)),
+                lambda: self._first_seen.change(earlier, replaced_by(earlier)),
             )
-
-        return run_concurrently(
-            self._spark,
-            replace_listings,
-            lambda: append_batch(bad_pages(decoded), f"{self._root}/bad_pages", load_id),
-            lambda: append_batch(sightings.where(~has_key), f"{self._root}/keyless_records", load_id),
-        )[0]
+        return literal_frame(spark, counts, "rows_inserted BIGINT, rows_updated BIGINT")
 
     @staticmethod
     def _sightings(decoded: DataFrame) -> DataFrame:
-        seen = {"first_seen_at": F.col("fetched_at"), "seen_month": month_key("fetched_at")}
-        return page_records(decoded).withColumns(seen).withColumnRenamed("fetched_at", "last_seen_at")
-
-    def _latest(self, sightings: DataFrame) -> DataFrame:
-        return last_per_key(sightings, "ListingKey", self._RECENCY, first_seen_at=F.min("first_seen_at"))
+        return page_records(decoded).withColumnRenamed("fetched_at", "last_seen_at")

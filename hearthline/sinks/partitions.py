@@ -1,18 +1,16 @@
 """Changing some partitions of a plain Parquet table and leaving the others as they are."""
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.operators.frames import literal_frame
-from hearthline.operators.joins import Lookup
-from hearthline.runtime.concurrency import map_concurrently, run_concurrently
-from hearthline.runtime.filesystem import exists, read_marker, write_marker
-from hearthline.runtime.scratch import materialize
-from hearthline.sinks.outputs import CSV_WRITE_OPTIONS, write_parquet
+from hearthline.runtime.concurrency import map_concurrently
+from hearthline.runtime.filesystem import exists
+from hearthline.sinks.outputs import CSV_WRITE_OPTIONS
 
 _PLAIN_VALUE = re.compile(r"[\w.-]+")
 
@@ -43,89 +41,3 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequen
     """Add a micro-batch to a table. A batch that is run again replaces its own rows, so each lands exactly once."""
     writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path)
-
-
-class KeyedTable:
-    """A Parquet table laid out by month, whose rows can be replaced by key.
-
-    Overwriting a month destroys the rows that its new content was made from. So that content is first saved beside the
-    table and noted as pending, and only then copied in. Whoever next opens the table repeats an unfinished copy.
-    There must be one writer at a time.
-
-    Args:
-        spark: The session.
-        path: The table's folder.
-        key: The column that identifies the rows to replace.
-        month: The ``yyyy-MM`` column that partitions the table. A key's rows may move from one month to another.
-        on_change: Refreshes anything derived from the table, as a part of the copy. It is given the new content of the
-            changed months and the list of months left without rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        month: str,
-        on_change: Callable[[DataFrame, list[str]], None] = lambda content, emptied: None,
-    ) -> None:
-        self.spark, self.path, self.key, self.month = spark, path.rstrip("/"), key, month
-        self._on_change = on_change
-        self._staged, self._pending = f"{self.path}.staged", f"{self.path}.pending"
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The stored rows; none before the first change."""
-        self.finish_pending()
-        return read_or_empty(self.spark, self.path, schema)
-
-    def replace_keys(
-        self,
-        keys: Lookup,
-        schema: StructType | str,
-        rebuild: Callable[[DataFrame], DataFrame],
-        version: Sequence[str],
-    ) -> DataFrame:
-        """Replace the stored rows of `keys` by ``rebuild(those rows)``, rewriting only the months that differ.
-
-        A row counts as unchanged if its `version` columns are. To find the months, `rebuild` is first given only those
-        columns, the key and the month, so a change that turns out to be none reads little and writes nothing.
-
-        Returns ``rows_added`` and ``rows_removed`` per rewritten month.
-        """
-        stored, month = self.read(schema), F.col(self.month)
-        versions = materialize(keys.join(stored, "left_semi").select(self.month, self.key, *version))
-        movements = self._movements(versions, rebuild(versions)).collect()
-        if changed := [row[self.month] for row in movements]:
-            holding = [row[0] for row in versions.select(month).distinct().collect()]
-            rebuilt = rebuild(keys.join(stored.where(month.isin(holding)), "left_semi")).where(month.isin(changed))
-            others = keys.join(stored.where(month.isin(changed)), "left_anti")
-            write_parquet(rebuilt.unionByName(others), self._staged)
-            write_marker(self.spark, self._pending, changed)
-            self.finish_pending()
-        return literal_frame(self.spark, movements, f"{self.month} STRING, rows_added BIGINT, rows_removed BIGINT")
-
-    def finish_pending(self) -> None:
-        """Copy the saved content of a pending change into the table."""
-        changed = read_marker(self.spark, self._pending)
-        if changed is None:
-            return
-        content = self.spark.read.parquet(self._staged)
-        emptied = sorted(set(changed) - {row[0] for row in content.select(self.month).distinct().collect()})
-        run_concurrently(
-            self.spark,
-            lambda: overwrite_partitions(content, self.path, self.month, emptied),
-            lambda: self._on_change(content, emptied),
-        )
-        write_marker(self.spark, self._pending, None)
-
-    def _movements(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        identity = before.columns
-        signed = before.withColumn("sign", F.lit(-1)).union(after.select(*identity, F.lit(1)))
-        net = F.col("net")
-        return (
-            signed.groupBy(*identity)
-            .agg(F.sum("sign").alias("net"))
-            .where(net != 0)
-            .groupBy(self.month)
-            .agg(F.count_if(net > 0).alias("rows_added"), F.count_if(net < 0).alias("rows_removed"))
-        )

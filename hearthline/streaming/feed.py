@@ -1,17 +1,17 @@
 """Streams over feed pages. A page that is delivered twice counts once, however late the copy comes."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthline.datasets import DATASETS, SOLD
 from hearthline.functions.arithmetic import any_of
-from hearthline.functions.dates import month_key
 from hearthline.operators.casting import cast_fields
-from hearthline.operators.joins import Lookup, lookup_join
+from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import with_previous
-from hearthline.runtime.concurrency import run_concurrently
+from hearthline.runtime.concurrency import map_concurrently, run_concurrently
 from hearthline.runtime.scratch import materialize
-from hearthline.sinks.partitions import KeyedTable, append_batch, read_or_empty
+from hearthline.sinks.partitions import append_batch, read_or_empty
+from hearthline.sinks.versions import KeyedTable, Store
 from hearthline.sources.feed import answers_request, bad_pages, decode_pages, distinct_pages, page_records
 from hearthline.streaming.runner import process_batches
 
@@ -20,10 +20,11 @@ _MONTH_SCHEMA = "dataset STRING, request_month STRING"
 
 _SIGHTING = ["ListingKey", "page_id", "record_no", "fetched_at"]
 _SIGHTING_SCHEMA = "ListingKey STRING, page_id BIGINT, record_no INT, fetched_at TIMESTAMP_NTZ"
+_STATE_SCHEMA = f"{_SIGHTING_SCHEMA}, MlsStatus STRING, ListPrice DOUBLE"
 _CHANGE_SCHEMA = (
-    f"{_SIGHTING_SCHEMA}, old_status STRING, new_status STRING, old_list_price DOUBLE, new_list_price DOUBLE, "
-    "fetched_month STRING"
+    f"{_SIGHTING_SCHEMA}, old_status STRING, new_status STRING, old_list_price DOUBLE, new_list_price DOUBLE"
 )
+_TAKEN_SCHEMA = f"page_id BIGINT, {_MONTH_SCHEMA}, is_good BOOLEAN, batch_id BIGINT"
 
 
 def land_feed_pages(pages: DataFrame, root: str) -> DataFrame:
@@ -33,35 +34,37 @@ def land_feed_pages(pages: DataFrame, root: str) -> DataFrame:
     are listed in ``<root>/pages`` rather than in streaming state, which could never forget any of them.
     """
     spark = pages.sparkSession
+    taken = KeyedTable(Store(spark, root), "pages", _TAKEN_SCHEMA, ["page_id"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        earlier = _taken_pages(spark, root).where(F.col("batch_id") < batch_id)
-        repeats = lookup_join(earlier, batch.select("page_id").distinct(), ["page_id"], "left_semi")
-        decoded = materialize(decode_pages(distinct_pages(batch).join(repeats, "page_id", "left_anti"), SOLD.fields))
+        # A batch that is run again finds its own pages listed. It lands them once more, in place of the first time.
+        known = materialize(taken.rows_of(batch))
+        repeats = known.where(F.col("batch_id") < batch_id).select("page_id")
+        fresh = distinct_pages(lookup_join(batch, repeats, ["page_id"], "left_anti"))
+        decoded = materialize(decode_pages(fresh, SOLD.fields))
         records, is_wanted = page_records(decoded), any_of(map(answers_request, DATASETS))
         landed = records.where(is_wanted).hint("rebalance", *_MONTH)
-        run_concurrently(
-            spark,
-            lambda: append_batch(landed, f"{root}/records", batch_id, partition_by=_MONTH),
-            lambda: append_batch(records.where(~is_wanted), f"{root}/rejected_records", batch_id),
-            lambda: append_batch(bad_pages(decoded), f"{root}/bad_pages", batch_id),
-            lambda: append_batch(decoded.select("page_id", *_MONTH, "is_good"), f"{root}/pages", batch_id),
-        )
+        listed = decoded.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        with taken.store.load():
+            run_concurrently(
+                spark,
+                lambda: append_batch(landed, f"{root}/records", batch_id, partition_by=_MONTH),
+                lambda: append_batch(records.where(~is_wanted), f"{root}/rejected_records", batch_id),
+                lambda: append_batch(bad_pages(decoded), f"{root}/bad_pages", batch_id),
+                lambda: taken.change(listed, retired=known.where(F.col("batch_id") == batch_id)),
+            )
 
     process_batches(pages, land, f"{root}/checkpoint")
-    return _landing_summary(spark, root)
+    return _landing_summary(taken.read(), root)
 
 
-def _taken_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, f"{root}/pages", f"page_id BIGINT, {_MONTH_SCHEMA}, is_good BOOLEAN, batch_id BIGINT")
-
-
-def _landing_summary(spark: SparkSession, root: str) -> DataFrame:
+def _landing_summary(taken: DataFrame, root: str) -> DataFrame:
     def by_month(table: str) -> GroupedData:
-        return read_or_empty(spark, f"{root}/{table}", f"ListingKey STRING, {_MONTH_SCHEMA}").groupBy(*_MONTH)
+        rows = read_or_empty(taken.sparkSession, f"{root}/{table}", f"ListingKey STRING, {_MONTH_SCHEMA}")
+        return rows.groupBy(*_MONTH)
 
     page_counts = (F.count("*").alias("page_count"), F.count_if(~F.col("is_good")).alias("bad_pages"))
-    pages = _taken_pages(spark, root).groupBy(*_MONTH).agg(*page_counts)
+    pages = taken.groupBy(*_MONTH).agg(*page_counts)
     landed = by_month("records").agg(
         F.count("*").alias("landed_records"), F.count_distinct("ListingKey").alias("distinct_keys")
     )
@@ -76,22 +79,24 @@ def track_listing_changes(pages: DataFrame, root: str) -> DataFrame:
     A late page can fall between two sightings that were already compared. So every sighting is kept, in
     ``<root>/sightings``, and each batch works out the log of just the listings that it mentions again.
     """
-    spark = pages.sparkSession
-    log = KeyedTable(spark, f"{root}/changes", "ListingKey", "fetched_month")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        records = page_records(decode_pages(batch, ["ListingKey", "MlsStatus", "ListPrice"]))
-        seen = cast_fields(records.where(F.col("ListingKey").isNotNull())).select(*_SIGHTING, "MlsStatus", "ListPrice")
-        append_batch(seen, f"{root}/sightings", batch_id)
-        history = read_or_empty(spark, f"{root}/sightings", f"{seen.schema.toDDL()}, batch_id BIGINT")
-        keys = Lookup(history.where(F.col("batch_id") == batch_id).select("ListingKey").distinct(), ["ListingKey"])
-        changes = listing_changes(keys.join(history, "left_semi"))
-        dated = materialize(changes.withColumn("fetched_month", month_key("fetched_at")))
-        version = ["page_id", "record_no", "old_status", "old_list_price"]
-        log.replace_keys(keys, _CHANGE_SCHEMA, rebuild=lambda _: dated, version=version)
+    store, identity = Store(pages.sparkSession, root), ["ListingKey", "page_id", "record_no"]
+    sightings = KeyedTable(store, "sightings", _STATE_SCHEMA, identity)
+    log = KeyedTable(store, "changes", _CHANGE_SCHEMA, identity)
+
+    def update(batch: DataFrame, _: int) -> None:
+        records = cast_fields(page_records(decode_pages(batch, ["ListingKey", "MlsStatus", "ListPrice"])))
+        seen = materialize(records.where(F.col("ListingKey").isNotNull()).select(*_SIGHTING, "MlsStatus", "ListPrice"))
+        history, logged = map_concurrently(store.spark, lambda kept: materialize(kept.rows_of(seen)), [sightings, log])
+        changes = materialize(listing_changes(history.union(seen)))
+        with store.load():
+            run_concurrently(
+                store.spark,
+                lambda: sightings.change(seen.subtract(history)),
+                lambda: log.change(changes.subtract(logged), retired=logged.subtract(changes)),
+            )
 
     process_batches(pages, update, f"{root}/checkpoint")
-    return log.read(_CHANGE_SCHEMA).drop("fetched_month")
+    return log.read()
 
 
 def listing_changes(sightings: DataFrame) -> DataFrame:

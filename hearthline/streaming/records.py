@@ -3,76 +3,136 @@
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.datasets import COORDINATES, DISTRICT, RATE, SOLD, Dataset
-from hearthline.functions.arithmetic import fraction_where, holds
+from hearthline.functions.arithmetic import holds
 from hearthline.functions.dates import days
 from hearthline.functions.geometry import usable_point
 from hearthline.operators import cleaning
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.districts import add_district, district_label
-from hearthline.operators.frames import select_present, stack
+from hearthline.operators.frames import literal_frame, select_present, stack
 from hearthline.operators.market import county
 from hearthline.operators.outliers import OUTLIER_FIELDS, Fence, fit_fences
-from hearthline.operators.rates import add_monthly_rate
+from hearthline.operators.ranking import RECENCY, newest_per_listing
+from hearthline.operators.rates import add_month, add_monthly_rate
 from hearthline.operators.spatial import PolygonIndex
-from hearthline.plans.incremental import SalesStore
+from hearthline.runtime.concurrency import run_concurrently
 from hearthline.runtime.filesystem import read_marker, write_marker
 from hearthline.runtime.scratch import materialize
-from hearthline.streaming.runner import append_to_table, keep_aggregate, process_batches, stream_table
+from hearthline.sinks.partitions import append_batch, read_or_empty
+from hearthline.sinks.versions import KeyedTable, RunningTotals, Store, replaced_by
+from hearthline.streaming.runner import append_to_table, keep_aggregate, process_batches
 
 # A record is late if it was extracted more than this many days after its key date.
 LATE_AFTER_DAYS = 60
 
+WINDOW_DAYS = 28
+
 
 def track_monthly_sales(sales: DataFrame, root: str) -> DataFrame:
-    """Keep sales figures per month and county, counting only each sale's newest version, and return them.
+    """Keep sales figures per month and county in ``<root>/summary``, counting each sale's newest version only.
 
-    A correction must take the earlier version out of its group, which a streaming aggregate cannot do. So each batch
-    is merged into a `SalesStore` at `root`, which works out the months that it touches again.
+    A correction must take the earlier version out of its group, which a streaming aggregate cannot do. So the few
+    fields that a sale has added are kept in ``<root>/sales``, and a batch subtracts those of the versions it replaces.
     """
     fields = ["CountyOrParish", "ClosePrice", "ListPrice", "DaysOnMarket"]
-    store = SalesStore(sales.sparkSession, root, _county_months, fields)
-    process_batches(sales, lambda batch, _: store.merge(batch), f"{root}/checkpoint")
-    summary = store.summary()
-    return summary.select("year_month", *summary.drop("year_month").columns)
-
-
-def _county_months(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("year_month", county()).agg(
-        F.count("*").alias("sales_count"),
-        F.sum("ClosePrice").alias("total_close_price"),
-        F.avg("ClosePrice").alias("average_close_price"),
-        F.avg("DaysOnMarket").alias("average_days_on_market"),
-        fraction_where(F.col("ClosePrice") > F.col("ListPrice")).alias("pct_sold_above_list"),
+
+    def versions(raw: DataFrame) -> DataFrame:
+        clean = cleaning.clean_rows(raw, SOLD, ["ListingKey", *RECENCY, SOLD.key_date, *fields])
+        return add_month(clean, SOLD).drop(SOLD.key_date)
+
+    store, no_sales = Store(sales.sparkSession, root), versions(literal_frame(sales.sparkSession, [], sales.schema))
+    counted = KeyedTable(store, "sales", no_sales.schema, ["ListingKey"])
+    totals = RunningTotals(store, "summary", _county_month_changes(no_sales, 1), ["year_month", "CountyOrParish"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        added = counted.winners(newest_per_listing(materialize(versions(batch))), RECENCY, ["year_month", *fields])
+        changes = _county_month_changes(added, 1).union(_county_month_changes(replaced_by(added), -1))
+        with store.load():
+            run_concurrently(
+                store.spark, lambda: counted.change(added, replaced_by(added)), lambda: totals.add(changes, batch_id)
+            )
+
+    process_batches(sales, update, f"{root}/checkpoint")
+    return totals.read().select(
+        "year_month",
+        "CountyOrParish",
+        F.col("row_count").alias("sales_count"),
+        _total("ClosePrice").alias("total_close_price"),
+        _average("ClosePrice").alias("average_close_price"),
+        _average("DaysOnMarket").alias("average_days_on_market"),
+        (F.col("above_list") / F.col("row_count")).alias("pct_sold_above_list"),
     )
 
 
+def _county_month_changes(sales: DataFrame, sign: int) -> DataFrame:
+    return sales.select(
+        "year_month",
+        county(),
+        F.lit(sign).alias("row_count"),
+        F.when(F.col("ClosePrice") > F.col("ListPrice"), sign).otherwise(0).alias("above_list"),
+        *_summands("ClosePrice", sign),
+        *_summands("DaysOnMarket", sign),
+    )
+
+
+def _summands(name: str, sign: int = 1) -> list[Column]:
+    """What a value adds to running totals. Decimals cancel exactly; values too large for them are summed apart."""
+    exact = F.col(name).try_cast("decimal(28, 12)")
+    return [
+        F.when(F.col(name).isNotNull(), sign).alias(f"{name}_count"),
+        (exact if sign > 0 else -exact).alias(f"{name}_sum"),
+        F.when(exact.isNull(), sign * F.col(name)).alias(f"{name}_huge_sum"),
+    ]
+
+
+def _total(name: str) -> Column:
+    return F.expr(f"IF({name}_count > 0, coalesce(double({name}_sum), 0) + coalesce({name}_huge_sum, 0), NULL)")
+
+
+def _average(name: str) -> Column:
+    return F.try_divide(_total(name), f"{name}_count")
+
+
 def track_district_sales(sales: DataFrame, unified: PolygonIndex, monthly: DataFrame, root: str) -> DataFrame:
     """Keep four-week figures per school district, starting every Monday, in ``<root>/windows``, and return them.
 
-    One stream appends the clean sales with their district and rate to ``<root>/enriched``; a second one follows that
-    table.
+    The clean sales with their district and rate are appended to ``<root>/enriched``. They are placed batch by batch,
+    so that a crowded cell of a map too large to broadcast can be counted and spread over several tasks.
     """
-    enriched = add_monthly_rate(add_district(cleaning.clean_rows(sales, SOLD), unified), monthly, SOLD)
-    schema = append_to_table(enriched, f"{root}/enriched").select("CloseDate", "ClosePrice", DISTRICT, RATE).schema
-
-    # Windows are aligned with 1970-01-01, a Thursday, so four days later they start on Mondays.
-    four_weeks = F.window("CloseDate", "28 days", "7 days", "4 days")
-    measures = {
-        "row_count": F.count("*"),
-        "average_close_price": F.avg("ClosePrice"),
-        "average_mortgage_rate": F.avg(RATE),
-    }
-    windows = (
-        stream_table(sales.sparkSession, f"{root}/enriched", schema.toDDL())
-        .groupBy(district_label(), four_weeks)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .selectExpr(DISTRICT, "window.start AS window_start", "window.end AS window_end", *measures)
+    spark = sales.sparkSession
+
+    def enrich(raw: DataFrame) -> DataFrame:
+        return add_monthly_rate(add_district(cleaning.clean_rows(raw, SOLD), unified), monthly, SOLD)
+
+    def window_changes(enriched: DataFrame) -> DataFrame:
+        # Windows are aligned with 1970-01-01, a Thursday, so four days later they start on Mondays.
+        start = F.window("CloseDate", f"{WINDOW_DAYS} days", "7 days", "4 days")["start"].alias("window_start")
+        counts = F.lit(1).alias("row_count"), *_summands("ClosePrice"), *_summands(RATE)
+        return enriched.select(district_label(), start, *counts)
+
+    read_back = f"CloseDate TIMESTAMP_NTZ, ClosePrice DOUBLE, {DISTRICT} STRING, {RATE} DOUBLE"
+    store, no_changes = Store(spark, root), window_changes(literal_frame(spark, [], read_back))
+    totals = RunningTotals(store, "windows", no_changes, [DISTRICT, "window_start"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_batch(enrich(batch), f"{root}/enriched", batch_id)
+        enriched = read_or_empty(spark, f"{root}/enriched/batch_id={batch_id}", read_back)
+        with store.load():
+            totals.add(window_changes(enriched), batch_id)
+
+    process_batches(sales, update, f"{root}/checkpoint")
+    return totals.read().select(
+        DISTRICT,
+        "window_start",
+        (F.col("window_start") + days(WINDOW_DAYS)).alias("window_end"),
+        "row_count",
+        _average("ClosePrice").alias("average_close_price"),
+        _average(RATE).alias("average_mortgage_rate"),
     )
-    return keep_aggregate(windows, f"{root}/windows")
 
 
 def monitor_quality(streams: Mapping[Dataset, DataFrame], root: str) -> DataFrame:
@@ -81,7 +141,7 @@ def monitor_quality(streams: Mapping[Dataset, DataFrame], root: str) -> DataFram
     keys = ["dataset", "extract_day"]
     counts = [F.count_if(name).alias(name) for name in verdicts.columns if name not in keys]
     daily = verdicts.groupBy(*keys).agg(F.count("*").alias("row_count"), *counts)
-    return keep_aggregate(daily, f"{root}/daily_quality")
+    return keep_aggregate(daily, keys, root, "daily_quality")
 
 
 def _quality_verdicts(records: DataFrame, dataset: Dataset) -> DataFrame:

@@ -5,15 +5,15 @@ checkpoint under its own output folder, so a scheduler can start it as often as
 """
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from hearthline.runtime.filesystem import is_folder, require_path
 from hearthline.runtime.limits import FILES_PER_BATCH
-from hearthline.sinks.outputs import write_parquet
-from hearthline.sinks.partitions import read_or_empty
+from hearthline.runtime.scratch import materialize, scratch_scope
+from hearthline.sinks.versions import KeyedTable, Store
 
 
 def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -37,8 +37,11 @@ def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def process_batches(stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> None:
-    """Call ``handle(rows, batch_id)`` for every new micro-batch. After a failure it sees the last batch again."""
-    _catch_up(stream.writeStream.foreachBatch(handle), checkpoint)
+    """Call ``handle(rows, batch_id)`` for every new micro-batch. After a failure it sees the last batch again.
+
+    The scratch tables of a batch are released when it ends.
+    """
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(scratch_scope()(handle)), checkpoint)
 
 
 def append_to_table(stream: DataFrame, path: str) -> DataFrame:
@@ -47,12 +50,18 @@ def append_to_table(stream: DataFrame, path: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def keep_aggregate(aggregate: DataFrame, path: str) -> DataFrame:
-    """Keep a streaming aggregate in a Parquet table, and return the table.
+def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], root: str, name: str) -> DataFrame:
+    """Keep a streaming aggregate by `keys` in the table ``<root>/<name>``, and return the table.
 
-    There is no watermark, so no row is ever too late. All groups stay in state and are written after each batch, which
-    suits groups that are bounded by the calendar and the map rather than by the number of records.
+    Each batch writes only the groups that it changes. There is no watermark, so no row is ever too late; all groups
+    stay in state, which suits groups that are bounded by the calendar rather than by the number of records.
     """
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda groups, _: write_parquet(groups, path))
-    _catch_up(writer, f"{path}.checkpoint")
-    return read_or_empty(aggregate.sparkSession, path, aggregate.schema)
+    table = KeyedTable(Store(aggregate.sparkSession, root), name, aggregate.schema, keys)
+
+    def replace(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed)
+        with table.store.load():
+            table.change(added=changed, retired=changed)
+
+    process_batches(aggregate, replace, f"{root}/{name}.checkpoint")
+    return table.read()

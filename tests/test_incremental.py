@@ -2,10 +2,14 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from hearthline.plans import incremental
 from hearthline.plans.incremental import CurrentListings, SalesStore
-from hearthline.sinks import partitions
+from hearthline.runtime.limits import LOADS_PER_COMPACTION
+from hearthline.sinks import versions
+from hearthline.sinks.versions import KeyedTable, Store
 from tests.builders import by_key, column, file_stamps, page, pages, records
 
 FIRST_LOAD = [
@@ -29,7 +33,7 @@ def store(spark, tmp_path):
     return loaded
 
 
-def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
+def test_a_merge_touches_only_the_months_that_change(spark, store, tmp_path):
     def january():
         return file_stamps(tmp_path / "sales/year_month=2024-01") | file_stamps(tmp_path / "summary/year_month=2024-01")
 
@@ -50,15 +54,18 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store, tmp_path):
     assert file_stamps(tmp_path) == everything
 
 
-def test_a_merge_that_stopped_after_wiping_a_month_loses_nothing(spark, store, tmp_path, monkeypatch):
-    overwrite = partitions.overwrite_partitions
+def test_a_merge_that_stopped_after_wiping_a_month_loses_nothing(spark, configure, store, tmp_path, monkeypatch):
+    configure(LOADS_PER_COMPACTION.setting, 1)
+    overwrite = versions.overwrite_partitions
 
     def wipe_march_and_fail(rows, path, month, emptied):
+        if not path.endswith("sales"):
+            return overwrite(rows, path, month, emptied)
         overwrite(rows.where("false"), path, month, ["2024-03"])
         raise OSError("the cluster went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-        patch.setattr(partitions, "overwrite_partitions", wipe_march_and_fail)
+        patch.setattr(versions, "overwrite_partitions", wipe_march_and_fail)
         store.merge(records(spark, *CORRECTIONS))
 
     reopened = SalesStore(spark, str(tmp_path))
@@ -68,6 +75,51 @@ def test_a_merge_that_stopped_after_wiping_a_month_loses_nothing(spark, store, t
     assert by_key(reopened.summary(), "year_month", "row_count") == MERGED_SUMMARY
 
 
+def test_a_merge_that_stopped_before_its_summary_leaves_no_trace(spark, store, tmp_path, monkeypatch):
+    def fail(sales):
+        raise OSError("the cluster went away")
+
+    before = sorted(store.sales().collect())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(incremental, "monthly_medians", fail)
+        store.merge(records(spark, *CORRECTIONS))
+
+    reopened = SalesStore(spark, str(tmp_path))
+    assert sorted(store.sales().collect()) == sorted(reopened.sales().collect()) == before
+    reopened.merge(records(spark, *CORRECTIONS))
+    assert by_key(reopened.sales(), "ListingKey", "year_month", "ClosePrice") == MERGED_SALES
+    assert reopened.sales().count() == 3
+
+
+def test_late_rows_in_many_months_write_only_themselves_until_a_compaction(spark, configure, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "sales").rglob("part-*.parquet"))
+
+    sales = [{"CloseDate": f"2024-{2 + number % 10:02}-05"} for number in range(500)]
+    store = SalesStore(spark, str(tmp_path))
+    store.merge(records(spark, *sales))
+
+    store.merge(records(spark, *({**sale, "ClosePrice": "7", "extracted_at": APRIL} for sale in sales[:10])))
+    new_rows, retirement_notes = 10, 10
+    assert stored_rows() == 500 + new_rows + retirement_notes
+
+    configure(LOADS_PER_COMPACTION.setting, 3)
+    store.merge(records(spark, {"ListingKey": "one more"}))
+    assert stored_rows() == store.sales().count() == 501
+    assert store.sales().where("ClosePrice = 7").count() == 10
+
+
+def test_finding_keys_reads_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(Store(spark, str(tmp_path)), "numbers", "id BIGINT", ["id"])
+    with table.store.load():
+        table.change(spark.range(1000))
+
+    found = table.rows_of(spark.range(7, 8))
+
+    assert column(found, "id") == [7]
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles()) == table.store.buckets
+
+
 @pytest.mark.parametrize("order", [(1, 2), (2, 1, 1)])
 def test_current_listings_do_not_depend_on_the_order_of_loads(spark, tmp_path, order):
     early, late = datetime(2024, 2, 1), datetime(2024, 3, 1)
@@ -83,5 +135,5 @@ def test_current_listings_do_not_depend_on_the_order_of_loads(spark, tmp_path, o
     stored = by_key(current.listings(), "ListingKey", "ListPrice", "first_seen_at", "last_seen_at")
     assert stored == {"a": (None, early, late), "b": ("2", early, early)}
     assert current.listings().count() == 2
-    assert column(spark.read.parquet(str(tmp_path / "bad_pages")), "body") == ["cut off"]
+    assert column(spark.read.parquet(str(tmp_path / "bad_pages")), "page_id") == [3]
     assert column(spark.read.parquet(str(tmp_path / "keyless_records")), "record_no") == [3]

@@ -82,6 +82,21 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_result(
     assert_matches_sql(query(spark, str(tmp_path), root), statement, data_dir)
 
 
+def test_a_stream_salts_a_map_that_is_not_broadcast(spark, as_if_huge, data_dir):
+    assert_matches_sql(streams.stream_district_sales(spark, data_dir), streams_sql.DISTRICT_WINDOWS, data_dir)
+
+
+def test_batches_leave_no_scratch_tables_behind(spark, configure, data_dir, tmp_path):
+    configure(FILES_PER_BATCH.setting, 1)
+    for number in range(2):
+        deliver(data_dir, tmp_path, "sold_records", number)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("table-*"))
+
+    assert streams.stream_monthly_sales(spark, str(tmp_path), str(tmp_path / "job")).count() > 0
+    assert set(shared.glob("table-*")) == before
+
+
 def test_alert_fences_stay_as_first_fitted_and_no_alert_repeats(spark, data_dir, tmp_path):
     root = str(tmp_path / "job")
     deliver(data_dir, tmp_path, "sold_records", 0)
