@@ -121,8 +121,11 @@ def _misspellings(staff: DataFrame, rule: TypoRule) -> DataFrame:
         .selectExpr("*", f"explode(transform(sequence(0, length(key)), at -> unhex(md5({variant})))) AS variant")
         .select("id", "total", "agent", "county", "mentions", "variant")
     )
-    commonest = variants.groupBy("variant").agg(F.max(F.struct("total", "id")).alias("best"), F.min("total").alias("rarest"))
-    commonest = commonest.where(F.col("best.total") >= rule.commoner_by * F.col("rarest"))
+    commonest = (
+        variants.groupBy("variant")
+        .agg(F.max(F.struct("total", "id")).alias("best"), F.min("total").alias("rarest"))
+        .where(F.col("best.total") >= rule.commoner_by * F.col("rarest"))
+    )
     attached = materialize(
         lookup_join(variants, commonest, ["variant"], "inner")
         .where((F.col("best.total") >= rule.commoner_by * F.col("total")) & (F.col("best.id") != F.col("id")))

@@ -13,12 +13,14 @@ from hearthline.datasets import DATASETS, Dataset
 from hearthline.errors import DataQualityError, HearthlineError, log
 from hearthline.months import STUDY_MONTHS, MonthRange
 from hearthline.operators.frames import stack_datasets
+from hearthline.operators.market import MARKET_LEVELS
 from hearthline.operators.rates import monthly_rates
 from hearthline.plans.extract import export_monthly_extracts
 from hearthline.plans.incremental import CurrentListings, SalesStore
 from hearthline.plans.preflight import preflight
 from hearthline.plans.profile import profile_dataset
 from hearthline.plans.rebuild import STAGES, Rebuild
+from hearthline.plans.stages import Rules
 from hearthline.queries.catalog import all_queries
 from hearthline.runtime.session import build_session
 from hearthline.sinks.outputs import Output, write_csv
@@ -48,12 +50,29 @@ _OPTIONS = {
     },
     "--dataset": {"choices": [dataset.name for dataset in DATASETS], "help": "only this dataset"},
     "--file-prefix": {"default": "", "help": "text that comes before Listing or Sold in the file names"},
+    "--date-format": {
+        "action": "append",
+        "default": [],
+        "metavar": "PATTERN",
+        "help": "a further layout of the dates in the monthly files, such as M/d/yyyy; may be repeated",
+    },
+    "--sparse-pct": {"type": float, "default": Rules.sparse_pct, "help": "drop columns with more nulls than this"},
+    "--outlier-fields": {"nargs": "+", "default": Rules.outlier_fields, "metavar": "FIELD", "help": "screen these"},
+    "--outlier-reach": {"type": float, "default": Rules.outlier_reach, "help": "the fences, in interquartile ranges"},
+    "--level": {
+        "action": "append",
+        "nargs": "+",
+        "metavar": ("NAME", "COLUMN"),
+        "help": "a summary level and its columns, instead of the usual four; may be repeated",
+    },
     "--strict": {"action": "store_true", "help": "stop at a missing month, a bad key date or a gap in the rates"},
     "--resume": {"action": "store_true", "help": "keep the stages that an earlier start finished"},
     "--until": {"choices": STAGES, "default": STAGES[-1], "help": "the last stage to run"},
     "--load-id": {"type": int, "help": "the number under which this load's rejects are filed"},
 }
 _SELECTION = "--months --dataset --file-prefix"
+_FILES = f"{_SELECTION} --date-format"
+_STAGES = f"--boundaries --strict {_FILES} --sparse-pct --outlier-fields --outlier-reach --level"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -92,15 +111,16 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = all_queries()
     command("extract", _extract, "--pages --extracts --out", _SELECTION)
-    command("preflight", _preflight, "--extracts --rates", f"--boundaries {_SELECTION}")
-    command("profile", _profile, "--extracts --out", _SELECTION)
-    command("rebuild", _rebuild, "--extracts --rates --out", f"--boundaries --strict --resume --until {_SELECTION}")
-    stage = command("stage", _stage, "--out", f"--extracts --rates --boundaries --strict {_SELECTION}")
+    command("preflight", _preflight, "--extracts --rates", f"--boundaries {_FILES}")
+    command("profile", _profile, "--extracts --out", _FILES)
+    command("rebuild", _rebuild, "--extracts --rates --out", f"--resume --until {_STAGES}")
+    stage = command("stage", _stage, "--out", f"--extracts --rates {_STAGES}")
     stage.add_argument("name", choices=STAGES)
     command("export", _export, "--out", "--dataset").add_argument("table", help="a saved table, such as features")
+    command("stack", _stack, "--out").add_argument("reports", nargs="+", help="written reports, such as outlier_impact")
     command("merge-sales", _merge_sales, "--records --out")
     command("merge-listings", _merge_listings, "--pages --load-id --out")
-    command("watch", _watch, "--extracts --out", _SELECTION)
+    command("watch", _watch, "--extracts --out", _FILES)
     stream = command("stream", _stream, "--data --out")
     stream.add_argument("name", choices=[name for name in queries if name.startswith("stream_")])
     query = command("query", _query, "--data", "--out")
@@ -110,9 +130,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _datasets(options: argparse.Namespace) -> list[Dataset]:
-    prefix = getattr(options, "file_prefix", "")
+    prefix, formats = getattr(options, "file_prefix", ""), tuple(getattr(options, "date_format", ()))
     wanted = (dataset for dataset in DATASETS if options.dataset in (None, dataset.name))
-    return [replace(dataset, file_prefix=prefix + dataset.file_prefix) for dataset in wanted]
+    return [replace(dataset, file_prefix=prefix + dataset.file_prefix, date_formats=formats) for dataset in wanted]
 
 
 def _files(spark: SparkSession, options: argparse.Namespace, dataset: Dataset) -> MonthlyFiles:
@@ -120,6 +140,7 @@ def _files(spark: SparkSession, options: argparse.Namespace, dataset: Dataset) -
 
 
 def _configured_rebuild(spark: SparkSession, options: argparse.Namespace) -> Rebuild:
+    levels = {name: columns for name, *columns in options.level or ()} or MARKET_LEVELS
     return Rebuild(
         spark,
         options.out,
@@ -129,6 +150,7 @@ def _configured_rebuild(spark: SparkSession, options: argparse.Namespace) -> Reb
         months=options.months,
         datasets=_datasets(options),
         strict=options.strict,
+        rules=Rules(options.sparse_pct, options.outlier_fields, options.outlier_reach, levels),
     )
 
 
@@ -174,9 +196,13 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a saved table as CSV among the reports, for tools that do not read Parquet."""
-    for dataset in _datasets(options):
-        output = Output(spark, options.out, dataset)
-        output.write_report(options.table, output.read_table(options.table))
+    Rebuild(spark, options.out, datasets=_datasets(options)).export(options.table)
+
+
+def _stack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the sold and the listings version of a report as one, under OUT/stacked_reports."""
+    for name in options.reports:
+        Rebuild(spark, options.out).stack_report(name)
 
 
 def _merge_sales(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

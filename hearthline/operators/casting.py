@@ -45,7 +45,8 @@ def with_iso_dates(raw: DataFrame, date_formats: Sequence[str]) -> DataFrame:
         return raw
 
     def rewritten(name: str) -> Column:
-        return F.coalesce(F.when(parse_timestamp(name).isNull(), parse_timestamp(name, date_formats).cast("string")), name)
+        as_iso = parse_timestamp(name, date_formats).cast("string")
+        return F.coalesce(F.when(parse_timestamp(name).isNull(), as_iso), name)
 
     return with_costly_columns(raw, {name: rewritten(name) for name in DATE_FIELDS if name in raw.columns})
 

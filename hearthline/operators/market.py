@@ -66,7 +66,7 @@ def at_levels(rows: DataFrame, levels: Levels) -> DataFrame:
     A null or absent key of the level becomes ``Missing``; the keys of other levels become null.
     """
     keys = level_keys(levels)[1:]
-    in_level = {key: labelled(key, MISSING).alias(key) for key in keys}
+    in_level = {key: labelled(F.col(key).cast("string"), MISSING).alias(key) for key in keys}
     outside = {key: F.lit(None).cast("string").alias(key) for key in keys}
     keyed = [
         F.struct(F.lit(level).alias("summary_level"), *((in_level if key in own else outside)[key] for key in keys))
@@ -117,9 +117,9 @@ def level_summary(summaries: DataFrame, level: str, levels: Levels = MARKET_LEVE
     return summaries.where(F.col("summary_level") == level).drop(*other_keys).orderBy(*levels[level])
 
 
-def monthly_preview(summaries: DataFrame) -> DataFrame:
+def monthly_preview(summaries: DataFrame, levels: Levels = MARKET_LEVELS) -> DataFrame:
     """The earliest twelve months of the summaries."""
-    return level_summary(summaries, "monthly").limit(PREVIEW_MONTHS)
+    return level_summary(summaries, "monthly", levels).limit(PREVIEW_MONTHS)
 
 
 def approximate_medians(sales: DataFrame, columns: Mapping[str, str], levels: Levels) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.datasets import RATE
 from hearthline.errors import complain
+from hearthline.operators.casting import with_iso_dates
 from hearthline.operators.cleaning import is_residential
 from hearthline.operators.frames import literal_frame
 from hearthline.operators.rates import add_monthly_rate
@@ -83,7 +84,7 @@ def _line_violations(files: MonthlyFiles, monthly: DataFrame) -> DataFrame:
     )
     offender = F.when(F.col("check_name") == "rows_without_rate", F.col("year_month")).otherwise(F.col("file_name"))
     return (
-        add_monthly_rate(lines, monthly, files.dataset)
+        add_monthly_rate(with_iso_dates(lines, files.dataset.date_formats), monthly, files.dataset)
         .withColumn("check_name", check_name)
         .where(F.col("check_name").isNotNull())
         .groupBy("check_name", offender.alias("offender"))

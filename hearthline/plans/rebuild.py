@@ -1,5 +1,6 @@
 """The whole chain from monthly files to market summaries, with a saved table after every stage."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -20,11 +21,12 @@ from hearthline.plans.preflight import preflight
 from hearthline.runtime.concurrency import map_concurrently, run_concurrently
 from hearthline.runtime.filesystem import read_marker, write_marker
 from hearthline.runtime.scratch import checkpoint
-from hearthline.sinks.outputs import Output
+from hearthline.sinks.outputs import Output, write_csv
 from hearthline.sources.boundaries import unified_shapes
 from hearthline.sources.extracts import ExtractSource
 from hearthline.sources.monthly_files import MonthlyFiles
 from hearthline.sources.rates import rate_observations
+from hearthline.sources.tables import read_csv
 
 # The stages in order, and the tables that each saves. The next stage reads the last of them.
 STAGE_TABLES = {
@@ -38,6 +40,8 @@ STAGE_TABLES = {
 }
 STAGES = tuple(STAGE_TABLES)
 OPTIONAL_STAGE = "districts"
+# Tables that no later stage reads, and the stage that saves each.
+SIDE_TABLES = {"malformed_lines": "combine", "starter": "clean"}
 
 
 class _Progress:
@@ -64,12 +68,18 @@ class _Progress:
             f"run stage '{sources[-1]}' first"
         )
 
-    def cover(self, months: MonthRange) -> None:
-        """Note the months that the tables are to cover. Tables built for other months become stale."""
-        wanted = f"{months.first} to {months.last}"
-        if self._states.get("months", wanted) != wanted:
-            self.mark_stale_from(STAGES[0])
-        self._states["months"] = wanted
+    def current_table(self, name: str) -> DataFrame:
+        stage = next((stage for stage, tables in STAGE_TABLES.items() if name in tables), SIDE_TABLES.get(name))
+        if self._states.get(stage) == "stale":
+            raise MissingInputError(f"{self.output.dataset.name} table '{name}' is stale: run stage '{stage}' first")
+        return self.output.read_table(name)
+
+    def configure(self, stage: str, settings: object) -> None:
+        """Note the settings that a stage is to run with. Tables built with other settings become stale."""
+        wanted, entry = json.dumps(settings), f"{stage} settings"
+        if self._states.get(entry, wanted) != wanted:
+            self.mark_stale_from(stage)
+        self._states[entry] = wanted
 
     def mark_stale_from(self, stage: str) -> None:
         self._record(dict.fromkeys(STAGES[STAGES.index(stage) :], "stale"))
@@ -95,6 +105,7 @@ class Rebuild:
         months: The months that must have a file.
         datasets: The datasets to rebuild.
         strict: Whether gaps in files, dates or rates stop the run instead of being reported.
+        rules: The thresholds, outlier fields and summary levels.
     """
 
     spark: SparkSession
@@ -105,6 +116,7 @@ class Rebuild:
     months: MonthRange = STUDY_MONTHS
     datasets: Sequence[Dataset] = DATASETS
     strict: bool = False
+    rules: stages.Rules = stages.Rules()
 
     def run(self, until: str = STAGES[-1], resume: bool = False) -> DataFrame:
         """Run the stages up to `until`. With `resume`, those that an earlier start finished are left untouched.
@@ -112,8 +124,9 @@ class Rebuild:
         Returns one row per saved table: ``dataset, stage, row_count, reused``.
         """
         self._check_inputs()
-        progress, sizes = self._progress(), []
-        for stage in STAGES[: STAGES.index(until) + 1]:
+        wanted = STAGES[: STAGES.index(until) + 1]
+        progress, sizes = self._progress(wanted), []
+        for stage in wanted:
             if stage == OPTIONAL_STAGE and self.boundaries is None:
                 for one in progress:
                     if one.is_finished(stage):
@@ -126,12 +139,22 @@ class Rebuild:
 
     def run_stage(self, stage: str) -> None:
         """Run one stage alone, on the saved table of the stage before. Later stages become stale."""
-        self._run_stage(stage, self._progress())
+        self._run_stage(stage, self._progress([stage]))
 
     def output(self, dataset: Dataset) -> Output:
         """Where a dataset's tables and reports lie."""
         return Output(self.spark, self.root, dataset)
 
+    def export(self, table: str) -> None:
+        """Write a saved table as CSV among the reports, unless a later start has left it stale."""
+        for output in map(self.output, self.datasets):
+            output.write_report(table, _Progress(output).current_table(table))
+
+    def stack_report(self, name: str) -> None:
+        """Write the datasets' reports of this name once more as a single one, in ``<root>/stacked_reports/<name>``."""
+        reports = (read_csv(self.spark, self.output(dataset).report_path(name), ("",)) for dataset in self.datasets)
+        write_csv(stack(reports), f"{self.root}/stacked_reports/{name}")
+
     def _check_inputs(self) -> None:
         """Open every given input now, so that a faulty one does not stop the run hours later."""
         if self.strict:
@@ -143,11 +166,18 @@ class Rebuild:
         ]
         run_concurrently(self.spark, *(open_it for given, open_it in openers if given is not None))
 
-    def _progress(self) -> list[_Progress]:
+    def _progress(self, wanted_stages: Sequence[str]) -> list[_Progress]:
         progress = [_Progress(self.output(dataset)) for dataset in self.datasets]
-        if self.extracts is not None:
-            for one in progress:
-                one.cover(self.months)
+        for one in progress:
+            settings = {
+                "clean": float(self.rules.sparse_pct),
+                "outliers": [self.rules.outlier_fields, float(self.rules.outlier_reach)],
+                "summaries": dict(self.rules.levels),
+            }
+            if self.extracts is not None:
+                settings["combine"] = [self.months.first, self.months.last, one.output.dataset.date_formats]
+            for stage in settings.keys() & wanted_stages:
+                one.configure(stage, settings[stage])
         return progress
 
     def _run_stage(self, stage: str, progress: Sequence[_Progress]) -> None:
@@ -173,15 +203,15 @@ class Rebuild:
             case "rates":
                 return partial(stages.enrich_with_rates, monthly=self._monthly, strict=self.strict)
             case "clean":
-                return stages.clean_dataset
+                return partial(stages.clean_dataset, rules=self.rules)
             case "districts":
                 return partial(stages.map_districts, unified=self._unified)
             case "outliers":
-                return stages.screen_outliers
+                return partial(stages.screen_outliers, rules=self.rules)
             case "features":
                 return stages.derive_features
             case "summaries":
-                return stages.publish_summaries
+                return partial(stages.publish_summaries, rules=self.rules)
         raise ValueError(f"unknown stage '{stage}'; the stages are {', '.join(STAGES)}")
 
     @cached_property

@@ -3,7 +3,8 @@
 Each takes the table of the stage before, saves its own tables and audit reports, and returns what it saved.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,30 @@ from hearthline.errors import DataQualityError
 from hearthline.operators import casting, cleaning, districts, features, market, outliers, rates
 from hearthline.operators.frames import stack
 from hearthline.operators.profiling import null_profile
-from hearthline.operators.pruning import plan_pruning
+from hearthline.operators.pruning import HIGH_MISSING_PCT, plan_pruning
 from hearthline.operators.spatial import PolygonIndex
 from hearthline.runtime.concurrency import run_concurrently
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The choices that an analyst may want to make differently.
+
+    Attributes:
+        sparse_pct: The highest percentage of nulls with which a column outside the core fields stays.
+        outlier_fields: The number fields that are screened for outliers.
+        outlier_reach: How many interquartile ranges beyond the quartiles a value may lie.
+        levels: Each summary level and the columns that it groups by.
+    """
+
+    sparse_pct: float = HIGH_MISSING_PCT
+    outlier_fields: Sequence[str] = outliers.OUTLIER_FIELDS
+    outlier_reach: float = outliers.OUTLIER_REACH
+    levels: market.Levels = field(default_factory=lambda: market.MARKET_LEVELS)
+
+
 def enrich_with_rates(combined: DataFrame, monthly: DataFrame, output: Output, strict: bool = False) -> DataFrame:
     """Save ``with_rates``: every row with its month and that month's mortgage rate.
 
@@ -44,17 +62,21 @@ def enrich_with_rates(combined: DataFrame, monthly: DataFrame, output: Output, s
     return enriched
 
 
-def clean_dataset(rated: DataFrame, output: Output) -> DataFrame:
+def clean_dataset(rated: DataFrame, output: Output, rules: Rules = Rules()) -> DataFrame:
     """Save ``starter``, every row typed and flagged, and ``cleaned``, without unusable rows and sparse columns."""
     spark, dataset = output.spark, output.dataset
 
     def report_conversions() -> None:
+        audit = checkpoint(casting.cast_audit(rated))
         output.write_reports(
-            {"date_conversion": casting.date_cast_audit(rated), "number_conversion": casting.number_cast_audit(rated)}
+            {
+                "date_conversion": audit.where("is_date").select(*casting.DATE_AUDIT_COLUMNS),
+                "number_conversion": audit.where("NOT is_date").select(*casting.NUMBER_AUDIT_COLUMNS),
+            }
         )
 
     def save_tables() -> DataFrame:
-        pruning = plan_pruning(rated, dataset)
+        pruning = plan_pruning(rated, dataset, rules.sparse_pct)
         typed = casting.cast_fields(rated.drop(*pruning.empty))
         starter = output.write_table("starter", cleaning.add_quality_flags(typed))
         reports = {
@@ -84,21 +106,22 @@ def map_districts(cleaned: DataFrame, unified: PolygonIndex, output: Output) ->
 
 
 def screen_outliers(
-    cleaned: DataFrame, output: Output, fences: Mapping[str, outliers.Fence] | None = None
+    cleaned: DataFrame, output: Output, fences: Mapping[str, outliers.Fence] | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """Save ``filtered``, the rows without outliers, and ``flagged``, every row with its flags, which is returned.
 
     Unless `fences` are given they are fitted on `cleaned`.
     """
-    typed = casting.cast_fields(cleaned, dates=(), numbers=outliers.OUTLIER_FIELDS)
-    fences = outliers.fit_fences(typed) if fences is None else fences
+    fields = rules.outlier_fields
+    typed = casting.cast_fields(cleaned, dates=(), numbers=fields)
+    fences = outliers.fit_fences(typed, fields, reach=rules.outlier_reach) if fences is None else fences
     flagged = output.write_table("flagged", outliers.add_outlier_flags(typed, fences))
     run_concurrently(
         output.spark,
         lambda: output.write_table("filtered", flagged.where(~F.col(outliers.ANY_OUTLIER_FLAG))),
-        lambda: output.write_report("outlier_thresholds", outliers.threshold_report(flagged, fences)),
-        lambda: output.write_report("outlier_flags", outliers.flag_counts(flagged)),
-        lambda: output.write_report("outlier_impact", outliers.impact_report(flagged)),
+        lambda: output.write_report("outlier_thresholds", outliers.threshold_report(flagged, fences, fields)),
+        lambda: output.write_report("outlier_flags", outliers.flag_counts(flagged, fields)),
+        lambda: output.write_report("outlier_impact", outliers.impact_report(flagged, fields)),
     )
     return flagged
 
@@ -110,14 +133,13 @@ def derive_features(filtered: DataFrame, output: Output) -> DataFrame:
     return featured
 
 
-def publish_summaries(featured: DataFrame, output: Output) -> DataFrame:
+def publish_summaries(featured: DataFrame, output: Output, rules: Rules = Rules()) -> DataFrame:
     """Save ``summaries`` and write them as sorted CSV: each level, all levels stacked, and a twelve-month preview."""
-    summaries = output.write_table("summaries", market.market_summaries(featured, output.dataset))
-    output.write_reports(
-        {
-            **{f"{level}_summary": market.level_summary(summaries, level) for level in market.MARKET_LEVELS},
-            "all_summaries": summaries.orderBy(*market.level_keys(market.MARKET_LEVELS)),
-            "monthly_preview": market.monthly_preview(summaries),
-        }
-    )
+    levels = rules.levels
+    summaries = output.write_table("summaries", market.market_summaries(featured, output.dataset, levels))
+    reports = {f"{level}_summary": market.level_summary(summaries, level, levels) for level in levels}
+    reports["all_summaries"] = summaries.orderBy(*market.level_keys(levels))
+    if "monthly" in levels:
+        reports["monthly_preview"] = market.monthly_preview(summaries, levels)
+    output.write_reports(reports)
     return summaries

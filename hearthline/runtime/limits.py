@@ -25,3 +25,9 @@ GROUP_ROWS = Limit("spark.hearthline.groupRows", 200_000)
 
 # The most landed files that a stream takes into one micro-batch.
 FILES_PER_BATCH = Limit("spark.hearthline.filesPerBatch", 10_000)
+
+# The buckets that a new store spreads its keys over. A load reads only the buckets of its own keys.
+KEY_BUCKETS = Limit("spark.hearthline.keyBuckets", 16)
+
+# A store looks for partitions to compact after so many loads.
+LOADS_PER_COMPACTION = Limit("spark.hearthline.loadsPerCompaction", 32)

@@ -29,7 +29,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The next JSON number outside any string, after whatever lies between it and the one before.
 _NEXT_NUMBER = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])'
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"
 )
 # A yes/no member that holds a JSON boolean.
 _BOOLEAN_MEMBER = r'"(\w++)(?<=YN)"\s*+:\s*+(true|false)'

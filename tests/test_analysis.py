@@ -171,7 +171,8 @@ def test_namesakes_among_the_agents_do_not_merge_similar_firms(spark):
         ("Long " * 60 + "Realy", "Alder"): 1,
     }
     agent = {"ListAgentFirstName": "Ada", "ListAgentLastName": "Moss"}
-    rows = [{"ListOfficeName": office, "CountyOrParish": county, **agent} for office, county in Counter(mentions).elements()]
+    each_mention = Counter(mentions).elements()
+    rows = [{"ListOfficeName": office, "CountyOrParish": county, **agent} for office, county in each_mention]
 
     resolved = by_key(offices.resolve_brokerages([records(spark, *rows)]), "office_name", "brokerage")
 

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from hearthline.cli import main
-from hearthline.datasets import DISTRICT, SOLD
+from hearthline.datasets import DATASETS, DISTRICT, SOLD
 from hearthline.errors import MissingInputError
 from hearthline.months import MonthRange
 from hearthline.plans import stages
 from hearthline.plans.rebuild import Rebuild
+from hearthline.sinks.outputs import Output
 from hearthline.sources.boundaries import read_layer
 from hearthline.sources.extracts import ExtractFolder
 from hearthline.sources.rates import read_weekly_rates
@@ -127,6 +128,46 @@ def test_a_stage_alone_says_what_it_lacks(spark, tmp_path, capsys, stage, messag
     assert message in capsys.readouterr().err
 
 
+def test_date_layouts_and_rules_reach_every_stage(spark, inputs):
+    resaved = {"CloseDate": "1/25/2024", "ListingContractDate": " 12/2/2023"}
+    sales = [{**resaved, "BedroomsTotal": rooms} for rooms in "12345"]
+    sales.append({**resaved, "ClosePrice": "9e6", "Stories": "2"})
+    write_extract(inputs / "csv/Sold202401.csv", sales, header=["ListingKey", "Stories", *ORDINARY_SALE])
+    rebuild = "rebuild --extracts @csv --rates @rates.csv --out @out --strict --resume --date-format M/d/yyyy"
+    rules = "--sparse-pct 50 --outlier-fields BedroomsTotal --level rooms BedroomsTotal"
+
+    assert run(f"{rebuild} {rules} --outlier-reach 0.5", inputs, "2024-01") == 0
+
+    summary = read_report(inputs / "out/reports/rooms_summary/sold")
+    assert [(row["BedroomsTotal"], row["sales_count"]) for row in summary] == [("2.0", "1"), ("3.0", "2"), ("4.0", "1")]
+    assert [row["dropped_column"] for row in read_report(inputs / "out/reports/dropped_columns/sold")] == ["Stories"]
+
+    cleaned = file_stamps(inputs / "out/tables/sold/cleaned")
+    assert run(f"{rebuild} {rules} --outlier-reach 3", inputs, "2024-01") == 0
+    assert len(read_report(inputs / "out/reports/rooms_summary/sold")) == 5
+    assert file_stamps(inputs / "out/tables/sold/cleaned") == cleaned
+
+
+def test_a_stale_table_is_not_exported(spark, inputs, capsys):
+    rebuild = "rebuild --extracts @csv --rates @rates.csv --out @out --until districts --resume"
+    export = ["export", "mapped", "--out", f"{inputs}/out", "--dataset", "sold"]
+
+    assert run(f"{rebuild} --boundaries @districts.geojson", inputs) == main(export) == 0
+    assert run(rebuild, inputs) == 0
+
+    assert main(export) == 1 and "'mapped' is stale" in capsys.readouterr().err
+
+
+def test_the_reports_of_both_datasets_are_stacked(spark, tmp_path):
+    for dataset, column in zip(DATASETS, ["a", "b"], strict=True):
+        Output(spark, str(tmp_path), dataset).write_report("sizes", spark.range(7, 8).toDF(column))
+
+    assert main(["stack", "sizes", "--out", str(tmp_path)]) == 0
+
+    stacked = [tuple(row.values()) for row in read_report(tmp_path / "stacked_reports/sizes")]
+    assert stacked == [("sold", "7", ""), ("listings", "", "7")]
+
+
 def test_landed_json_pages_become_extracts_that_can_be_profiled(spark, tmp_path):
     page = tmp_path / "pages/sold/2024-01/3/17/1.json"
     page.parent.mkdir(parents=True)

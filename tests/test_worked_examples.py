@@ -17,7 +17,8 @@ DISTRICTS = [
     {"DistrictName": "East", "geometry": polygon(square(-117, 34, 1))},
     {"DistrictName": "West", "geometry": polygon(square(-118, 36, 1))},
 ]
-EAST, OTHER_WEST, BORDER, NOWHERE = {"Longitude": "-116.5"}, {"Latitude": "36.5"}, {"Longitude": "-117"}, {"Latitude": "0"}
+EAST, OTHER_WEST = {"Longitude": "-116.5"}, {"Latitude": "36.5"}
+BORDER, NOWHERE = {"Longitude": "-117"}, {"Latitude": "0"}
 LEASE, UNUSABLE, NEWER = {"PropertyType": "Lease"}, {"LivingArea": "0"}, {"extracted_at": datetime(2024, 9, 1)}
 
 
@@ -59,9 +60,10 @@ def test_district_scorecard(answer):
 
 def test_district_boundary_changes(answer):
     prior = [{"DistrictName": "West", "geometry": polygon(square(-118, 34, 2))}]
-    rows = answer("district_boundary_changes", priced(1, 4) + priced(None, **EAST) + priced(7, **OTHER_WEST), prior=prior)
-    expected = [("West", "West", False, 2, 2500.0), ("West", "East", True, 1, None), ("Unassigned", "West", True, 1, 7e3)]
-    assert_same_rows(rows, expected)
+    sold = priced(1, 4) + priced(None, **EAST) + priced(7, **OTHER_WEST)
+    rows = answer("district_boundary_changes", sold, prior=prior)
+    expected = [("West", "West", False, 2, 2500.0), ("West", "East", True, 1, None)]
+    assert_same_rows(rows, [*expected, ("Unassigned", "West", True, 1, 7e3)])
 
 
 def test_district_from_postal_code(answer):
@@ -133,7 +135,8 @@ def test_price_heat_grid(answer):
 
 def test_office_market_share(answer):
     sold = priced(100, ListOfficeName=" B ") + priced(100, None, ListOfficeName="b") + priced(400, ListOfficeName=" ")
-    sold += priced(200, ListOfficeName="A", ListingKey="twice", **NEWER) + priced(900, ListOfficeName="c", ListingKey="twice")
+    sold += priced(200, ListOfficeName="A", ListingKey="twice", **NEWER)
+    sold += priced(900, ListOfficeName="c", ListingKey="twice")
     expected = [("Alder", 2024, 1, "a", 1, 2e5, 0.25), ("Alder", 2024, 2, "b", 2, 2e5, 0.25)]
     assert_same_rows(answer("office_market_share", sold), expected)
 
@@ -152,7 +155,8 @@ def test_duplicate_listing_keys(answer):
 
 
 def test_listing_sale_reconciliation(answer):
-    sold = [{"CloseDate": "2024-01-25 13:00:00"}, {"ClosePrice": "511e3"}, {"CloseDate": None}, {}, {"ListingKey": "own"}]
+    sold = [{"CloseDate": "2024-01-25 13:00:00"}, {"ClosePrice": "511e3"}, {"CloseDate": None}, {}]
+    sold.append({"ListingKey": "own"})
     listings = [{}, {}, {}, {"MlsStatus": None}, {}, {"MlsStatus": "closed"}]
     expected = [
         ("K1", 1, 1, "agree", 0.0),
@@ -175,7 +179,8 @@ def test_schema_drift_report(answer):
 
 def test_extreme_outlier_report(answer):
     years = (-21, -20, 10, 12, 15, 18, 20, 50, 51, "old")
-    rows = answer("extreme_outlier_report", [{"YearBuilt": str(year)} for year in years] + [{"YearBuilt": "9e9", **LEASE}])
+    sold = [{"YearBuilt": str(year)} for year in years] + [{"YearBuilt": "9e9", **LEASE}]
+    rows = answer("extreme_outlier_report", sold)
     fields = {row.field: row[2:] for row in rows}
     assert fields["YearBuilt"] == pytest.approx((9, 10, 20, 10, -20, 50, 1, 1, 2, 200 / 9, -21, 51))
     assert "LotSizeAcres" not in fields and {row.dataset for row in rows} == {"sold"}
