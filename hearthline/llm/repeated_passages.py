@@ -23,7 +23,7 @@ from hearthline.llm.run_length_index import RunLengthIndex
 from hearthline.llm.segments import SEGMENT_SCHEMA, cut_segments
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import one_per_key
-from hearthline.runtime.scratch import materialize, release
+from hearthline.runtime.scratch import materialize, prompt_shuffle_cleanup, release
 
 BLOCK_BYTES = 1 << 18
 
@@ -47,7 +47,8 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100, anchor_
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     texts = one_per_key(rows.where("doc_id IS NOT NULL"), "doc_id", ["text"])
     segments = materialize(texts.mapInArrow(lambda batches: cut_segments(batches, min_bytes), SEGMENT_SCHEMA))
-    suspects = materialize(_suspects(segments, anchor_segments))
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        suspects = materialize(_suspects(segments, anchor_segments))
     release(segments)
 
     # The three joins with the texts belong to one query, so they share a single shuffle of them.
