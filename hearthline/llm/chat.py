@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.expressions import bound, running, with_substrings
 
-PARTS_TYPE = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+PARTS_TYPE = "array<struct<type string, text string, uri string, width int, height int, seconds double, pages int>>"
+SEGMENT_TURNS = 1024
 
 TURN_START, CONTENT_START, TURN_END = "<|turn|>", "<|says|>", "<|end|>\n"
 
@@ -60,7 +61,10 @@ class PartVisitor:
 
 
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant", segment_turns: int = 1024
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    trained_role: str = "assistant",
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role`` and either ``parts`` (a `PARTS_TYPE`) or plain ``text``.
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import even_slices, least_reachable, run_starts
@@ -61,16 +61,20 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100, anchor_
     marked = texts.join(_maximal_ranges(marks).hint("merge"), "doc_id", "left")
     marked = marked.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
     removed = F.coalesce("removed", F.array())
-    kept = bound(F.col("text"), lambda text: _outside(text, removed))
-    return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("removed"), kept.alias("kept"))
+    kept = bound(F.col("text"), lambda text: _outside(text, removed)).alias("kept")
+    return marked.select("doc_id", F.length("text").cast("long").alias("n_bytes"), removed.alias("removed"), kept)
 
 
 def _suspects(segments: DataFrame, anchor_segments: int) -> DataFrame:
     """The segments that may hold a repeat, each with the ``route`` that decides: copy, index or windows."""
     fresh = segments.where("NOT is_copy")
     sampling = min(_CROWD_SAMPLING, anchor_segments)
-    sampled = fresh.where(F.col("digest") % sampling == 0).groupBy("anchor").agg(F.count_distinct("digest").alias("seen"))
-    crowded = sampled.where(F.col("seen") * sampling > anchor_segments).select("anchor", F.lit(True).alias("crowded"))
+    crowded = (
+        fresh.where(F.col("digest") % sampling == 0)
+        .groupBy("anchor")
+        .agg((F.count_distinct("digest") * sampling > anchor_segments).alias("crowded"))
+        .where("crowded")
+    )
 
     by_anchor = Window.partitionBy("group").orderBy("digest", "doc_id", "start")
     is_shared = F.lag("digest").over(by_anchor).isNotNull() | (F.col("digest") != _last("digest", by_anchor))
@@ -86,7 +90,7 @@ def _suspects(segments: DataFrame, anchor_segments: int) -> DataFrame:
     return routed.where("route IS NOT NULL").union(copies)
 
 
-def _last(name: str, order: Window) -> Column:
+def _last(name: str, order: WindowSpec) -> Column:
     return F.last(name).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
@@ -121,9 +125,8 @@ def _mark_block(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     lengths = pc.binary_length(segments["text"]).to_numpy().astype(np.int64)
     index = RunLengthIndex.build(b"".join(segments["text"].to_pylist()), lengths)
-    equal_windows = np.hstack(
-        [np.compress(length >= min_bytes, (place, match), axis=1) for place, match, length in index.matching_statistics()]
-    )
+    statistics = index.matching_statistics()
+    equal_windows = np.hstack([np.compress(length >= min_bytes, pair, axis=1) for *pair, length in statistics])
     # Segments lie in corpus order, so the least place of a set of equal windows is its earliest occurrence.
     places, ends = np.unique(equal_windows, return_inverse=True)
     repeats = places[least_reachable(len(places), *ends.reshape(2, -1)) != np.arange(len(places))]

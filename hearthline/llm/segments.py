@@ -16,7 +16,7 @@ from hearthline.llm.batches import run_starts, small_batches
 SEGMENT_SCHEMA = "anchor long, digest long, doc_id long, start int, length int, is_copy boolean"
 
 # A text is hashed this many windows at a time, and a task looks for copies among this many segments at a time.
-_PLACE_BITS = 16
+_WINDOWS_AT_ONCE = 1 << 16
 _SEGMENTS_AT_ONCE = 500_000
 
 _SCRAMBLE = 0x9E3779B97F4A7C15
@@ -31,8 +31,9 @@ def cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
     pending, count = [], 0
     for batch in small_batches(batches):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            for offset in range(0, len(text) - window + 1, 1 << _PLACE_BITS):
-                pending.append(_segments(text[offset : offset + (1 << _PLACE_BITS) + window - 1], doc_id, offset, window))
+            for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
+                stretch = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
+                pending.append(_segments(stretch, doc_id, offset, window))
                 count += pending[-1].shape[1]
                 if count >= _SEGMENTS_AT_ONCE:
                     yield _with_copies_joined(np.hstack(pending))
@@ -42,6 +43,7 @@ def cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
 
 
 def _segments(text: bytes, doc_id: int, offset: int, window: int) -> np.ndarray:
+    """Rows of anchors, digests, ids, starts and ends. The hashed strings are at most half a window long."""
     hashes, hashed_bytes = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)) * np.uint64(_SCRAMBLE), 8
     while 4 * hashed_bytes <= window:
         hashes ^= hashes >> np.uint64(29)
@@ -49,7 +51,6 @@ def _segments(text: bytes, doc_id: int, offset: int, window: int) -> np.ndarray:
         hashed_bytes *= 2
 
     # With its place in the low bits, the least value of a window tells where the leftmost least hash stands.
-    place_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
     least = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     covered, per_window = 1, window - hashed_bytes + 1
     while step := min(covered, per_window - covered):
@@ -59,7 +60,7 @@ def _segments(text: bytes, doc_id: int, offset: int, window: int) -> np.ndarray:
     ends = np.append(starts[1:], len(least)) + window - 1
     contents = map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts)).view(np.int64)
-    anchors = hashes[least[starts] & place_mask].view(np.int64)
+    anchors = hashes[least[starts].astype(np.uint32)].view(np.int64)
     return np.array([anchors, digests, np.full(len(starts), doc_id), starts + offset, ends + offset])
 
 

@@ -59,7 +59,8 @@ class Landmarks:
         landmark, subsequence, weight = kernel.features(self.words)
         order = subsequence.argsort(kind="stable")
         self._landmark, self._weight = landmark[order], weight[order]
-        self._subsequences, self._first, self._counts = np.unique(subsequence[order], return_index=True, return_counts=True)
+        self._subsequences, self._counts = np.unique(subsequence, return_counts=True)
+        self._first = np.cumsum(self._counts) - self._counts
 
     def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The kernel between `words` (rows) and the landmarks (columns), a block of rows at a time."""

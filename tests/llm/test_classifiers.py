@@ -18,6 +18,8 @@ from hearthline.sources.tables import read_table
 from tests.builders import by_key
 from tests.llm.corpora import documents, prose
 
+ODD_LABELS = [(1, 1), (2, 0), (3, None), (4, 1), (4, 0), (5, 0), (None, 1), (99, 1)]
+
 
 def labels(spark, rows):
     return literal_frame(spark, rows, "doc_id long, quality int").withColumn("toxic", F.col("quality"))
@@ -64,7 +66,8 @@ def test_the_quality_model_names_its_reasons(spark):
 
 
 def test_the_string_kernel_sums_over_all_gapped_subsequences():
-    words, kernel = ["banana", "bandana", "a", "nab", "éé"], SubsequenceKernel(length=3, most_gaps=9, decay=0.5, degree=2)
+    words = ["banana", "bandana", "a", "nab", "éé"]
+    kernel = SubsequenceKernel(length=3, most_gaps=9, decay=0.5, degree=2)
 
     def features(word):
         weights = Counter()
@@ -72,7 +75,8 @@ def test_the_string_kernel_sums_over_all_gapped_subsequences():
             weights[tuple(f"^{word}$"[place] for place in places)] += 0.5 ** (places[-1] - places[0])
         return weights
 
-    products = np.array([[sum(a[key] * b[key] for key in a) for a in map(features, words)] for b in map(features, words)])
+    vectors = list(map(features, words))
+    products = np.array([[sum(a[key] * b[key] for key in a) for a in vectors] for b in vectors])
     expected = products**2 / np.outer(np.diag(products), np.diag(products))
     landmarks = Landmarks(words, kernel)
     embedded = np.vstack(list(landmarks.similarities(words))) @ landmarks.whitening()
@@ -88,13 +92,14 @@ def test_disguised_insults_are_recognised_from_labelled_sentences(spark):
     disguised = ["BLOCKHEAD", "blockxhead", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "nincomp0oop", "dunderrhead"]
     harmless = ["neighbour", "lock", "compost", "under"]
 
-    scores = by_key(classifier.score(documents(spark, [(0, f"you {word}") for word in disguised + harmless])), "text", "score")
+    scored = classifier.score(documents(spark, [(0, f"you {word}") for word in disguised + harmless]))
 
+    scores = by_key(scored, "text", "score")
     assert [word for word in disguised + harmless if scores[f"you {word}"] >= 0.3] == disguised
 
 
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
-@pytest.mark.parametrize("known", [[], [(4, 1)], [(1, 1), (2, 0), (3, None), (4, 1), (4, 0), (5, 0), (None, 1), (99, 1)]])
+@pytest.mark.parametrize("known", [[], [(4, 1)], ODD_LABELS])
 def test_odd_rows_and_odd_labels_still_give_probabilities(spark, classifier, known):
     rows = [(1, None), (2, ""), (3, " \n.!"), (4, "a b"), (4, "a b"), (None, "é" * 50_000), (5, prose(20_000, 5))]
     corpus = documents(spark, rows).withColumnRenamed("rank", "score")

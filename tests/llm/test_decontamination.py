@@ -64,4 +64,5 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert find_benchmark_items(documents(spark, []), benchmark(spark, [(1, prose(9, 1))])).collect() == []
-    assert find_benchmark_items(documents(spark, [(1, prose(9, 1))]), benchmark(spark, [])).first().benchmark_items == []
+    without_items = find_benchmark_items(documents(spark, [(1, prose(9, 1))]), benchmark(spark, []))
+    assert without_items.first().benchmark_items == []

@@ -19,7 +19,8 @@ def recall(found, vectors, query_ids, count):
     """The share of the true neighbours that were found, after checking every score. Ids are row numbers."""
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    assert [row.score for row in found] == pytest.approx([products[row.query_id, row.vec_id] for row in found], abs=1e-12)
+    exact = [products[row.query_id, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
     truth = {(query, other) for query in query_ids for other in np.argsort(-products[query], kind="stable")[:count]}
     assert len(found) == len(truth)
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)

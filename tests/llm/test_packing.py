@@ -15,6 +15,8 @@ from hearthline.llm.packing_plan import plan_sequences
 from tests.llm.corpora import documents, prose
 from tests.llm.test_tokens import whole_text_encoder
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 7, 50, 10**11]))
+
 
 def sequence_count(pieces, capacity):
     """The number of sequences, after checking that each is gapless and not too full."""
@@ -29,7 +31,7 @@ def sequence_count(pieces, capacity):
 
 
 @settings(max_examples=200)
-@given(st.dictionaries(st.integers(1, 60), st.sampled_from([1, 2, 7, 50, 10**11])), st.floats(0, 0.5), st.integers(1, 40))
+@given(HISTOGRAMS, st.floats(0, 0.5), st.integers(1, 40))
 def test_a_plan_places_every_item_once(histogram, large_share, groups):
     placed = Counter()
     for pattern, copies in plan_sequences(histogram, 60, large_share, groups).items():

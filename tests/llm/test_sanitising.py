@@ -35,7 +35,7 @@ def identifier_spans(text):
 
 
 def test_the_landed_documents_have_the_identifiers_that_python_finds(spark, data_dir):
-    found = by_key(queries.personal_data(spark, data_dir), "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256")
+    found = by_key(queries.personal_data(spark, data_dir), "doc_id", *(f"n_{kind}" for kind in RULES), "base_sha256")
 
     for doc_id, text in read_table(spark, data_dir, "documents").select("doc_id", "text").collect():
         spans = identifier_spans(text)
@@ -46,7 +46,8 @@ def test_the_landed_documents_have_the_identifiers_that_python_finds(spark, data
 
 def test_tangled_identifiers_are_found_as_python_finds_them(spark):
     draw = random.Random(2)
-    pieces = ["a@b.c", "_", "@", ".", "-", " ", "+", "0", "1.2.3.4", "256", "4111 1111 1111 1111", "+1 (555) 010-99", "😀"]
+    pieces = ["a@b.c", "_", "@", ".", "-", " ", "+", "0", "1.2.3.4", "256", "😀"]
+    pieces += ["4111 1111 1111 1111", "+1 (555) 010-99"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 9))) for _ in range(1500)]
 
     result = sanitise(documents(spark, enumerate(texts)), DisclosurePolicy(least_evidence=9999)).collect()

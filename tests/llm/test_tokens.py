@@ -55,9 +55,10 @@ def test_the_landed_documents_have_the_counts_of_the_library(spark, data_dir):
 def test_odd_rows(spark):
     whole = whole_text_encoder()
     rows = [(1, None), (2, ""), (None, "é<|endoftext|>"), (3, "a"), (3, "a"), (4, prose(60_000, 4)), (5, " " * 300_000)]
+    tokenizer = TokenizerFile.read(queries.TOKENIZER)
 
-    counted = count_tokens(documents(spark, rows).withColumnRenamed("rank", "n_tokens"), TokenizerFile.read(queries.TOKENIZER))
+    counted = count_tokens(documents(spark, rows).withColumnRenamed("rank", "n_tokens"), tokenizer)
 
     expected = [(doc_id, len((text or "").encode()), len(whole(text or ""))) for doc_id, text in rows]
     assert_same_rows(counted.select("doc_id", "n_bytes", "n_tokens").collect(), expected)
-    assert count_tokens(documents(spark, []), TokenizerFile.read(queries.TOKENIZER)).collect() == []
+    assert count_tokens(documents(spark, []), tokenizer).collect() == []
