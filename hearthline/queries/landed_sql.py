@@ -265,11 +265,12 @@ def cells(names: list[str]) -> str:
 # FILES, with their records as raw and everything in CLEANING.
 FILE_RECORDS = f"{FILES}, raw AS (SELECT dataset, file_name, file_month, {cells(CORE)} FROM records), {CLEANING}"
 
-# Each feed page once, and each record of a good page.
-PAGES = """
+# Each feed page once, and each record of a good page. Numbers are quoted so that they keep their text.
+PAGES = r"""
 landed_pages AS (
-    SELECT * EXCLUDE (body), try_cast(body AS JSON) AS document,
-        coalesce(http_status = 200 AND json_type(document) = 'OBJECT', false) AS is_good,
+    SELECT * EXCLUDE (body),
+        try_cast(regexp_replace(body, '("\w+"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g') AS JSON) AS document,
+        coalesce(http_status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT', false) AS is_good,
         CASE WHEN is_good AND json_type(document, 'value') = 'ARRAY' THEN json_extract(document, '$.value[*]')
             ELSE [] END AS elements
     FROM (SELECT DISTINCT * FROM feed_pages)

@@ -29,6 +29,7 @@ from hearthline.queries import (
     summaries_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.events import executed_plans, logged_events
 
 STATEMENTS = {
     feed.feed_flatten: feed_sql.FEED_RECORDS,
@@ -136,13 +137,12 @@ def name_of(query):
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_statement_without_a_forbidden_plan(spark, data_dir, query, capsys):
-    result = query(spark, data_dir)
+def test_query_matches_its_statement_and_runs_no_forbidden_plan(spark, data_dir, query, tmp_path):
+    with logged_events(spark, tmp_path / "events") as events:
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
-    assert_matches_sql(result, STATEMENTS[query], data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in FORBIDDEN_NODES if node in plan]
+    plans = executed_plans(events)
+    assert plans and not [node for node in FORBIDDEN_NODES for plan in plans if node in plan]
 
 
 @pytest.mark.parametrize("query", SIZE_SENSITIVE, ids=name_of)
