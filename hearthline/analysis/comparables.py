@@ -21,7 +21,7 @@ from hearthline.operators.frames import stack
 from hearthline.operators.joins import Lookup, lookup_join
 from hearthline.operators.ranking import top_per_group
 from hearthline.runtime.concurrency import map_concurrently
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import materialize, release
 
 LISTING_FIELDS = ("ListingContractDate", "LivingArea", "Latitude", "Longitude")
 SALE_FIELDS = ("CloseDate", "ClosePrice", "LivingArea", "Latitude", "Longitude")
@@ -74,7 +74,7 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, search: Search = Sea
     spark = listings.sparkSession
     priced = sales.where(F.col("ClosePrice").isNotNull())
     unshown = materialize(_in_top_cell(_homes(priced, "CloseDate", "sale", "ClosePrice"), search))
-    seekers = _in_reachable_top_cells(_homes(listings, "ListingContractDate", "listing"), search)
+    seekers = _in_reachable_top_cells(materialize(_homes(listings, "ListingContractDate", "listing")), search)
     found: list[DataFrame] = []
     while True:
         cells = Lookup(_describe_cells(unshown, search), ["parent"])
@@ -84,10 +84,11 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, search: Search = Sea
         best = materialize(top_per_group(candidates, ["listing_record_id"], order, search.count, "comp_rank"))
         if cells.rows.where("has_more").isEmpty():
             return best.select("listing_record_id", "comp_rank", "sold_record_id", "distance_m", "close_price_per_sqft")
-        found = [best]
+        spent, found = [*found, seekers, unshown], [best]
         seekers, unshown = map_concurrently(
             spark, materialize, [_descend_listings(visits, best, search), _descend_sales(unshown, cells.rows)]
         )
+        release(*spent)
 
 
 def check_asking_prices(listings: DataFrame, comparables: DataFrame) -> DataFrame:

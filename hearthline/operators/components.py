@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import Lookup
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import materialize, release
 
 
 def add_connected_group(rows: DataFrame, links: str, name: str) -> DataFrame:
@@ -43,7 +43,8 @@ def _contract(links: DataFrame) -> list[Lookup]:
         renamings.append(Lookup(neighbours.groupBy("_node").agg(F.min("least").alias("_new_node")), ["_node"]))
         # Links with the same least node are connected through it, so from here on they are one link.
         renamed = renamings[-1].join(neighbours, "inner").selectExpr("_new_node AS _node", "least AS _link")
-        links = materialize(renamed.distinct())
+        spent, links = links, materialize(renamed.distinct())
+        release(spent)
 
 
 def _rename(rows: DataFrame, renamings: Sequence[Lookup]) -> DataFrame:

@@ -101,10 +101,12 @@ class _Summary:
 
         series = (F.col("_group_no") * len(numbers) + F.col("column_no")).alias("series")
         each_number = F.posexplode(F.array(*numbers)).alias("column_no", "value")
-        values = (
+        # Prices and days repeat, so their counts are far fewer than the rows, and every further pass reads only them.
+        values = materialize(
             rows.select("_group_no", each_number, self.weight.alias("weight"))
             .where(F.col("value").isNotNull())
-            .select(series, "value", "weight")
+            .groupBy(series, "value")
+            .agg(F.sum("weight").alias("weight"))
         )
         targets = F.array(*map(_targets, self.fractions.values()))[F.col("column_no")]
         brackets = (
