@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.datasets import Dataset
 from hearthline.months import MonthRange
 from hearthline.runtime.concurrency import run_concurrently
+from hearthline.runtime.filesystem import exists, list_folder, write_marker
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 from hearthline.sinks.partitions import overwrite_partitions, read_or_empty
@@ -48,11 +49,14 @@ def export_monthly_extracts(
         overwrite_partitions(extracts, folder, "file_name", emptied_files, file_format="csv")
 
     def write_quarantine() -> None:
-        emptied = [month.request_month for month in counts if not month.bad_pages]
         path = output.table_path("bad_pages")
-        earlier = read_or_empty(output.spark, path, "page_id BIGINT, request_month STRING").select("request_month")
-        stale = [row[0] for row in earlier.where(F.col("request_month").isin(emptied)).distinct().collect()]
-        overwrite_partitions(bad_pages(decoded), path, "request_month", stale)
+        held = set(list_folder(output.spark, path)) if exists(output.spark, path) else set()
+        clear = sorted(month.request_month for month in counts if not month.bad_pages)
+        # One month is always written, so that a quarantine without any rows still has its columns.
+        emptied = {*clear[:1], *(month for month in clear if f"request_month={month}" in held)}
+        overwrite_partitions(bad_pages(decoded), path, "request_month", emptied)
+        if counts:
+            write_marker(output.spark, f"{path}/_SUCCESS", None)
 
     def write_counts() -> None:
         overwrite_partitions(report, output.table_path("exports"), "request_month")

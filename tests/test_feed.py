@@ -69,7 +69,7 @@ def test_no_written_table_holds_the_address_from_a_cut_off_page(spark, tmp_path)
     written = [str(pq.ParquetFile(path).read().to_pylist()) for path in tmp_path.rglob("part-*.parquet")]
     written += [path.read_text() for path in tmp_path.rglob("part-*.csv")]
     assert len(written) >= 5 and "example.invalid" not in "".join(written)
-    quarantined = by_key(spark.read.parquet(output.table_path("bad_pages")), "page_id", "body_bytes", "reason")
+    quarantined = by_key(output.read_table("bad_pages"), "page_id", "body_bytes", "reason")
     assert quarantined == {2: (len(body) - 2, "not a JSON object")}
 
 
@@ -133,4 +133,4 @@ def test_extracts_read_back_unchanged_and_a_rerun_replaces_only_its_months(spark
     exports = read_report(output.report_path("exports"))
     report = [(row["request_month"], row["bad_pages"], row["exported_rows"]) for row in exports]
     assert report == [("2024-01", "1", "1"), ("2024-02", "0", "1"), ("2024-03", "1", "0")]
-    assert sorted(column(spark.read.parquet(output.table_path("bad_pages")), "page_id")) == [2, 6]
+    assert sorted(column(output.read_table("bad_pages"), "page_id")) == [2, 6]

@@ -85,7 +85,7 @@ def test_a_restart_keeps_finished_stages_and_redoes_a_half_written_one(spark, in
     extracts, rates = ExtractFolder(spark, str(inputs / "csv")), read_weekly_rates(spark, str(inputs / "rates.csv"))
     districts = read_layer(spark, str(inputs / "districts.geojson"))
 
-    def write_too_little_and_fail(cleaned, output):
+    def write_too_little_and_fail(cleaned, output, rules):
         screen_outliers(cleaned.where("false"), output)
         raise OSError("the cluster went away")
 
