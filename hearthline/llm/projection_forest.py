@@ -9,8 +9,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from hearthline.llm.batches import run_starts
-
 _QUERIES_AT_ONCE = 256
 
 
@@ -21,23 +19,25 @@ class ProjectionForest:
         self.vectors = vectors
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled**2).sum(axis=1)
-        points = (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype("f4")
+        extended = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
+        self.points = (extended / np.sqrt(squares.max())).astype(np.float32)
 
         self.depth = ((len(vectors) - 1) // leaf_size).bit_length()
         self.width = 1 << self.depth
-        self.normals = np.zeros((trees, self.width, points.shape[1]), np.float32)
+        self.normals = np.zeros((trees, self.width, self.points.shape[1]), np.float32)
         self.offsets = np.zeros((trees, self.width), np.float32)
-        self.leaves = np.array([self._grow(tree, points, random) for tree in range(trees)])
+        self.leaves = np.array([self._grow(tree, random) for tree in range(trees)])
 
-    def _grow(self, tree: int, points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _grow(self, tree: int, random: np.random.Generator) -> np.ndarray:
+        points, leaf_size = self.points, -(-len(self.points) // self.width)
         # A few vectors are entered twice, so that all leaves are equally large.
-        members = np.resize(random.permutation(len(points)).astype(np.int32), -(-len(points) // self.width) * self.width)
+        members = np.resize(random.permutation(len(points)).astype(np.int32), leaf_size * self.width)
         for level in range(self.depth):
             nodes, members = slice(1 << level, 2 << level), members.reshape(1 << level, -1)
             ends = points[random.permuted(members, axis=1)[:, :2]]
             normals = ends[:, 0] - ends[:, 1] + random.normal(0, 1e-9, ends[:, 0].shape)
             self.normals[tree, nodes] = normals / np.linalg.norm(normals, axis=1, keepdims=True)
-            projections = (points[members] @ self.normals[tree, nodes, :, None])[..., 0]
+            projections = (points.take(members, axis=0) @ self.normals[tree, nodes, :, None])[..., 0]
             order, half = projections.argsort(axis=1), members.shape[1] // 2
             self.offsets[tree, nodes] = np.take_along_axis(projections, order[:, half - 1 : half + 1], 1).mean(axis=1)
             members = np.take_along_axis(members, order, 1)
@@ -47,8 +47,13 @@ class ProjectionForest:
         """For each query, the rows of the `count` best candidates by exact inner product, and of any that tie."""
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries[start : start + _QUERIES_AT_ONCE]
-            for query, members in zip(block, np.sort(self._candidates(block, rounds)), strict=True):
-                members = members[run_starts(members)]
+            scaled = block / np.abs(block).max(axis=1, keepdims=True)
+            directions = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype("f4")
+            for query, direction, visited in zip(block, directions, self._candidates(directions, rounds), strict=True):
+                # Single precision rules out the candidates that trail by more than it can err; the rest get double.
+                members = np.flatnonzero(visited)
+                slack = 4 * len(direction) * np.finfo(np.float32).eps
+                members = members[_best(self.points.take(members, axis=0) @ direction, count, slack)]
                 yield members[_best(self.vectors[members] @ query, count)]
 
     def rounds_for_recall(self, probes: np.ndarray, count: int, recall: float) -> int:
@@ -62,35 +67,36 @@ class ProjectionForest:
             rounds += -(-rounds // 4)
         return min(rounds, self.width)
 
-    def _candidates(self, queries: np.ndarray, rounds: int) -> np.ndarray:
-        """The members of the leaves that each query visits.
+    def _candidates(self, directions: np.ndarray, rounds: int) -> np.ndarray:
+        """For each query, which vectors lie in the leaves that it visits.
 
         All trees share one priority queue per query, in which a node costs the summed squares of the margins crossed to
         reach it. A round pops as many nodes as there are trees, follows each down to the leaf on the query's side, and
         pushes the branches that it passes by.
         """
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        directions = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype("f4")
-        popped = len(self.leaves)
-        trees = np.tile(np.arange(popped), (len(queries), 1))
-        queue, members = (np.zeros(trees.shape, np.float32), trees, np.ones_like(trees)), []
+        tree_count, width, normals = len(self.leaves), self.width, self.normals.reshape(-1, directions.shape[1])
+        visited, rows = np.zeros((len(directions), len(self.points)), bool), np.arange(len(directions))[:, None]
+        # An entry names a node by its tree's number times 2 * width, plus its place in that tree.
+        queue = np.tile(np.arange(tree_count) * 2 * width + 1, (len(directions), 1))
         for rounds_left in range(rounds, 0, -1):
-            cheapest = queue[0].argsort(axis=1)[:, : rounds_left * popped]
-            queue = [np.take_along_axis(part, cheapest, 1) for part in queue]
-            costs, trees, nodes = (part[:, :popped].copy() for part in queue)
-            pushed = [[part[:, popped:] for part in queue]]
-            while (inner := nodes < self.width).any():
-                at = trees[inner], nodes[inner]
-                margins = np.einsum("ij,ij->i", self.normals[at], directions[np.nonzero(inner)[0]]) - self.offsets[at]
+            # Non-negative floats sort like their bits, so the cost in the high half of a number orders the queue.
+            queue = np.sort(queue)[:, : rounds_left * tree_count]
+            popped, pushed = queue[:, :tree_count].ravel(), [queue[:, tree_count:]]
+            costs, (trees, nodes) = (popped >> 32).astype(np.int32).view("f4"), np.divmod(popped % 2**32, 2 * width)
+            while len(inner := np.flatnonzero(nodes < width)):
+                at = trees[inner] * width + nodes[inner]
+                margins = np.einsum("ij,ij->i", normals.take(at, axis=0), directions.take(inner // tree_count, axis=0))
+                margins -= self.offsets.take(at)
                 nodes[inner] = 2 * nodes[inner] + (margins > 0)
                 far_costs = np.full_like(costs, np.inf)
                 far_costs[inner] = costs[inner] + margins**2
-                pushed.append([far_costs, trees, nodes ^ 1])
-            members.append(self.leaves[trees, nodes - self.width].reshape(len(queries), -1))
-            queue = [np.hstack(parts) for parts in zip(*pushed, strict=True)]
-        return np.hstack(members)
+                far = far_costs.view(np.int32).astype(np.int64) << 32 | trees * 2 * width + (nodes ^ 1)
+                pushed.append(far.reshape(len(directions), -1))
+            visited[rows, self.leaves[trees, nodes - width].reshape(len(directions), -1)] = True
+            queue = np.hstack(pushed)
+        return visited
 
 
-def _best(scores: np.ndarray, count: int) -> np.ndarray:
+def _best(scores: np.ndarray, count: int, slack: float = 0) -> np.ndarray:
     rank = min(count, len(scores))
-    return np.flatnonzero(scores >= np.partition(scores, -rank)[-rank])
+    return np.flatnonzero(scores >= np.partition(scores, -rank)[-rank] - slack)
