@@ -14,11 +14,15 @@ from hearthline.llm.expressions import WORD_CHARACTER, located_matches
 
 @dataclass(frozen=True)
 class Identifier:
-    """A kind of protected entity. Matches of `pattern` that fail `is_valid` are dropped and not tried again."""
+    """A kind of protected entity. Matches of `pattern` that fail `is_valid` are dropped and not tried again.
+
+    `may_occur` is a quick test that every text with a match passes; the pattern is not run on the others.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
+    may_occur: Callable[[Column], Column] = lambda text: F.lit(True)
 
     @classmethod
     def of_names(cls, kind: str, names: Sequence[str]) -> "Identifier":
@@ -29,14 +33,19 @@ class Identifier:
 
     def spans(self, text: Column) -> Column:
         """The valid matches as ``start, end, value``."""
-        return F.filter(located_matches(text, self.pattern), lambda match: self.is_valid(match["value"]))
+        valid = F.filter(located_matches(text, self.pattern), lambda match: self.is_valid(match["value"]))
+        return F.when(self.may_occur(text), valid).otherwise(F.array())
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-EMAIL = Identifier("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+EMAIL = Identifier(
+    "email",
+    r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    may_occur=lambda text: text.contains("@"),
+)
 IP_ADDRESS = Identifier(
     "ip",
     r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
@@ -47,6 +56,11 @@ CARD = Identifier(
     r"[0-9](?:[\x20-]?[0-9])++",
     lambda value: F.length(_digits(value)).between(12, 19) & F.call_function("luhn_check", _digits(value)),
 )
-PHONE = Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15))
+PHONE = Identifier(
+    "phone",
+    r"\+[0-9][\x20().0-9-]+[0-9]",
+    lambda value: F.length(_digits(value)).between(9, 15),
+    may_occur=lambda text: text.contains("+"),
+)
 
 PERSONAL_DATA = (EMAIL, IP_ADDRESS, CARD, PHONE)

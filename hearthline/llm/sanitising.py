@@ -1,8 +1,8 @@
 """Removing personal data and the words that give it away (C-sanitisation; Sanchez and Batet, 2016).
 
 Masking an address is not enough if the rare surname beside it identifies its owner. An entity c holds
-``IC(c) = -log2 p(c)`` bits, and a term t reveals ``PMI(c; t) = log2 p(c|t) - log2 p(c)`` of them. A term that reveals at
-least ``IC(c) / alpha`` bits of any entity is sanitised in every document. It is generalised to its first letters if
+``IC(c) = -log2 p(c)`` bits, and a term t reveals ``PMI(c; t) = log2 p(c|t) - log2 p(c)`` of them. A term that reveals
+at least ``IC(c) / alpha`` bits of any entity is sanitised in every document. It is generalised to its first letters if
 those stay below the same threshold, and removed otherwise.
 
 The probabilities are counted over the whole corpus, with DataFrame functions alone. A term co-occurs with an entity if
@@ -32,6 +32,8 @@ from hearthline.runtime.scratch import materialize
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
+_WORD_AT_EDGE = rf"\A{WORD_CHARACTER}++|(?<!{WORD_CHARACTER}){WORD_CHARACTER}++\z"
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -70,7 +72,7 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
 
 def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Each lower-cased ``term`` over the threshold, the greatest ``share`` of an entity it reveals, its ``replacement``."""
+    """Per lower-cased ``term`` over the threshold: the greatest ``share`` that it reveals, and its ``replacement``."""
 
     def stem(term: Column) -> Column:
         return F.substring(term, 1, policy.stem_chars)
@@ -101,8 +103,9 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     def windows(spans: Column) -> Column:
         def mention(span: Column, between: Callable[[Column, Column], Column]) -> Column:
             window = between(span["start"], span["end"] + 2 * reach)
-            whole_words = F.regexp_replace(window, rf"\A{WORD_CHARACTER}++|\b{WORD_CHARACTER}++\z", "")
-            return F.struct(F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"), whole_words.alias("window"))
+            whole_words = F.regexp_replace(window, _WORD_AT_EDGE, "")
+            entity = F.xxhash64(span["kind"], F.lower(span["value"]))
+            return F.struct(entity.alias("entity"), whole_words.alias("window"))
 
         padded = F.concat(F.lit(" " * reach), F.col("text"), F.lit(" "))
         found = with_substrings(padded, lambda between: F.transform(spans, lambda span: mention(span, between)))
