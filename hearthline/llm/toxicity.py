@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ REMEMBERED_WORDS = 500_000
 
 # Among thousands of rare words some fall in toxic texts by chance. This log-likelihood ratio makes a cue half believed.
 CUE_EVIDENCE = 6.0
+STEM_LETTERS = 5
 
 # What the logistic curve is drawn towards where examples are few: a text is as toxic as its worst sentence.
 PRIOR_CURVE = (0.0, 4.0, 0.0, 0.0)
@@ -181,9 +183,17 @@ def _cues(
     words, texts = np.divmod(pairs[run_starts(pairs)], 1 << 32)
     in_toxic, in_clean = np.bincount(words, toxic[texts], size), np.bincount(words, clean[texts], size)
     expected = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
-    share = (in_toxic / (in_toxic + in_clean).clip(1)).clip(1e-9, 1 - 1e-9)
-    evidence = in_toxic * np.log(share / expected) + in_clean * np.log((1 - share) / (1 - expected))
-    belief = sigmoid(evidence - CUE_EVIDENCE) * (share > (1 + expected) / 2)
+
+    def believed(toxic_count: np.ndarray, clean_count: np.ndarray) -> np.ndarray:
+        share = (toxic_count / (toxic_count + clean_count).clip(1)).clip(1e-9, 1 - 1e-9)
+        evidence = toxic_count * np.log(share / expected) + clean_count * np.log((1 - share) / (1 - expected))
+        return sigmoid(evidence - CUE_EVIDENCE) * (share > (1 + expected) / 2)
+
+    # An inflected insult is rare in each of its forms, so a suspect word may borrow the evidence of its stem.
+    stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, STEM_LETTERS).dictionary_encode().indices.to_numpy()
+    alone = believed(in_toxic, in_clean)
+    by_stem = believed(np.bincount(stems, in_toxic), np.bincount(stems, in_clean))[stems]
+    belief = np.maximum(alone, by_stem * (alone > 0))
 
     # Each chosen cue halves the claim of its texts on further ones, so that one much-copied text cannot take them all.
     claims, bounds, chosen = toxic.astype(float), np.searchsorted(words, np.arange(size + 1)), []
@@ -227,7 +237,8 @@ def _examples(
 
 def _sentence_kernel(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
     lengths = sentences.lengths[chosen]
-    words, codes = np.unique(sentences.words[concatenated_ranges(sentences.starts[chosen], lengths)], return_inverse=True)
+    places = concatenated_ranges(sentences.starts[chosen], lengths)
+    words, codes = np.unique(sentences.words[places], return_inverse=True)
     by_word = np.vstack(list(landmarks.similarities([sentences.vocabulary[word] for word in words])))
     return np.array([by_word[sentence].sum(axis=0) for sentence in np.split(codes, np.cumsum(lengths)[:-1])])
 

@@ -1,8 +1,10 @@
 """The labelled examples that classifiers are fitted on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.frames import literal_frame
+
 
 def fold_of(doc_id: Column, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo `folds`. It stays the same as the corpus grows."""
@@ -30,7 +32,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most_ro
 
 def within_bytes(examples: DataFrame, most_bytes: int) -> DataFrame:
     """As many of a `labelled_sample`'s whole texts as fit in `most_bytes`, with half of that for each label."""
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
-    sizes = examples.select("doc_id", "label", F.octet_length("text").alias("size"))
-    fitting = sizes.where(F.col("size") <= most_bytes // 2).withColumn("so_far", so_far)
-    return examples.join(F.broadcast(fitting.where(F.col("so_far") <= most_bytes // 2)), "doc_id", "left_semi")
+    sizes = examples.select(F.xxhash64("doc_id"), "doc_id", "label", F.octet_length("text")).collect()
+    room, fitting = [most_bytes // 2] * 2, []
+    for _, doc_id, label, size in sorted(sizes):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append([doc_id])
+    chosen = literal_frame(examples.sparkSession, fitting, examples.select("doc_id").schema)
+    return examples.join(F.broadcast(chosen), "doc_id", "left_semi")
