@@ -50,8 +50,10 @@ class ProjectionForest:
             scaled = block / np.abs(block).max(axis=1, keepdims=True)
             directions = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype("f4")
             for query, direction, visited in zip(block, directions, self._candidates(directions, rounds), strict=True):
-                # Single precision rules out the candidates that trail by more than it can err; the rest get double.
                 members = np.flatnonzero(visited)
+                if len(members) < count:
+                    members = np.arange(len(visited))
+                # Single precision rules out the candidates that trail by more than it can err; the rest get double.
                 slack = 4 * len(direction) * np.finfo(np.float32).eps
                 members = members[_best(self.points.take(members, axis=0) @ direction, count, slack)]
                 yield members[_best(self.vectors[members] @ query, count)]

@@ -49,6 +49,12 @@ def test_clustered_vectors_are_found_by_visiting_few_leaves():
     assert forest.rounds_for_recall(vectors[::100], 10, 0.97) <= 2
 
 
+def test_a_query_gets_all_vectors_of_a_shard_that_has_too_few():
+    vectors = np.arange(1.0, 21.0)[:, None]
+    [found] = ProjectionForest(vectors, 4, 4, np.random.default_rng(3)).search(vectors[:1], 21, rounds=1)
+    assert found.tolist() == list(range(20))
+
+
 def test_ties_and_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0]), *enumerate(unusable, 2)]
