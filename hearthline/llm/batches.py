@@ -7,12 +7,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The arrays derived from a text are many times its size, so Spark's batches are cut down to about this many bytes.
 SLICE_BYTES = 1 << 20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices that exceed `limit` by at most their last item."""
@@ -43,9 +45,24 @@ def per_text(prepare: Callable[[], Callable[[pa.Array], pa.Array]], data_type: s
             for part in text_slices(texts):
                 yield values_of(texts[part].fill_null(""))
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(compute, data_type)(text)
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's 64 MB batches are buffered off the heap on both sides. A size that the session has chosen stays."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(2 * SLICE_BYTES))
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Which items differ from the item before in any of `keys`. The first item does."""
     starts = np.zeros(len(keys[0]), bool)

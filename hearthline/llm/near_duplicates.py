@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm import chosen_path
-from hearthline.llm.batches import grouped_rows, in_batches, least_reachable, small_batches
+from hearthline.llm.batches import grouped_rows, in_batches, least_reachable, map_texts, small_batches
 from hearthline.llm.expressions import whole_row
 from hearthline.llm.shingle_sets import agreements, intersection_sizes, shingle_set, signature
 from hearthline.operators.components import add_connected_group
@@ -103,7 +103,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, signature binary")
+    return map_texts(texts, sketch, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
 def _label_groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,7 +163,7 @@ def _confirm(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     memberships = suspects.groupBy("doc_id").agg(F.collect_set("batch").alias("batches"))
     members = lookup_join(texts, memberships, ["doc_id"], "inner").selectExpr("explode(batches) AS batch", "doc_id", "text")
     by_batch = members.repartition("batch").sortWithinPartitions("batch")
-    return by_batch.mapInArrow(lambda rows: in_batches(confirm(rows), "doc_id", "label"), "doc_id long, label long")
+    return map_texts(by_batch, lambda rows: in_batches(confirm(rows), "doc_id", "label"), "doc_id long, label long")
 
 
 def _least_connected(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import quoted
-from hearthline.llm.batches import small_batches
+from hearthline.llm.batches import map_texts, small_batches
 from hearthline.llm.encoders import TokenizerFile
 from hearthline.llm.packing_plan import Pattern, plan_sequences
 from hearthline.llm.tokens import encode_in_chunks
@@ -47,7 +47,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: TokenizerFile, capacity: in
             yield pa.record_batch(list(map(list, zip(*pieces, strict=True))), schema)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, large_share: float = 0.3, groups: int = 512) -> DataFrame:

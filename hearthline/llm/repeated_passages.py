@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthline.llm.batches import even_slices, least_reachable, run_starts
+from hearthline.llm.batches import even_slices, least_reachable, map_texts, run_starts
 from hearthline.llm.expressions import bound
 from hearthline.llm.run_length_index import RunLengthIndex
 from hearthline.llm.segments import SEGMENT_SCHEMA, cut_segments
@@ -46,7 +46,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100, anchor_
         raise ValueError("passages must be at least 8 bytes long")
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
     texts = one_per_key(rows.where("doc_id IS NOT NULL"), "doc_id", ["text"])
-    segments = materialize(texts.mapInArrow(lambda batches: cut_segments(batches, min_bytes), SEGMENT_SCHEMA))
+    segments = materialize(map_texts(texts, lambda batches: cut_segments(batches, min_bytes), SEGMENT_SCHEMA))
     with prompt_shuffle_cleanup(documents.sparkSession):
         suspects = materialize(_suspects(segments, anchor_segments))
     release(segments)
