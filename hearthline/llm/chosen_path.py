@@ -97,7 +97,8 @@ def crowded_leaves(crowd: DataFrame, documents: DataFrame, leaf_weight: int) ->
     leaves = []
     for level in range(DEEPER_LEVELS + 1):
         memberships = crowd.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        members = documents.join(memberships, "doc_id").withColumn("node", F.explode("nodes")).drop("nodes")
+        members = lookup_join(documents, memberships, ["doc_id"], "inner")
+        members = members.withColumn("node", F.explode("nodes")).drop("nodes")
         layouts = Lookup(_block_layouts(members, leaf_weight), ["node"])
         members = layouts.join(members, "inner")
         settled = (F.col("outer_blocks") <= MOST_OUTER_BLOCKS) | F.lit(level == DEEPER_LEVELS)

@@ -26,7 +26,7 @@ from hearthline.operators.components import add_connected_group
 from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import one_per_key
 from hearthline.runtime.limits import GROUP_ROWS
-from hearthline.runtime.scratch import materialize
+from hearthline.runtime.scratch import materialize, prompt_shuffle_cleanup
 
 # A document weighs one more for each so many shingles, which bounds the bytes of a leaf as well as its rows.
 SHINGLES_PER_WEIGHT = 4096
@@ -34,7 +34,7 @@ SHINGLES_PER_WEIGHT = 4096
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `percent` or more.
+    """Documents are linked if their `shingle_words`-word shingles have a Jaccard similarity of `percent` or more.
 
     `recall` is the chance of finding a link of exactly that similarity; closer pairs are found more surely still. No
     false link is ever made. `leaf_weight` is how many ordinary documents count as a small node.
@@ -72,7 +72,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT), F.lit(similarity.leaf_weight))
     distinct = with_first.where(linkable & (F.col("first") == F.col("doc_id")))
-    labels = _label_groups(distinct.select("doc_id", "signature", weight.alias("weight")), texts, similarity)
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        labels = _label_groups(distinct.select("doc_id", "signature", weight.alias("weight")), texts, similarity)
 
     members = with_first.select("doc_id", "n_shingles", "first")
     component = F.coalesce("label", "first")
@@ -110,7 +111,8 @@ def _label_groups(sketches: DataFrame, texts: DataFrame, similarity: Similarity)
     """``doc_id, label`` for each document that is connected to a lesser one: the label is the least of them."""
 
     def confirmed(leaves: DataFrame, labelled: DataFrame) -> DataFrame:
-        return _confirm(chosen_path.merged_batches(_screen(leaves, labelled, similarity), leaf_weight), texts, similarity)
+        suspects = chosen_path.merged_batches(_screen(leaves, labelled, similarity), leaf_weight)
+        return _confirm(suspects, texts, similarity)
 
     leaf_weight, roots = similarity.leaf_weight, F.array(*(F.xxhash64(F.lit(tree)) for tree in range(similarity.trees)))
     members, is_small = chosen_path.branch(sketches, roots), F.col("node_weight") <= leaf_weight
@@ -142,7 +144,8 @@ def _screen(leaves: DataFrame, sketches: DataFrame, similarity: Similarity) -> D
                 yield from ((name, least, *member) for member in members.tolist())
 
     memberships = leaves.groupBy("doc_id").agg(F.collect_set("leaf").alias("leaves"))
-    members = sketches.join(memberships, "doc_id").selectExpr("explode(leaves) AS leaf", *columns[2:], "signature")
+    members = lookup_join(sketches, memberships, ["doc_id"], "inner")
+    members = members.selectExpr("explode(leaves) AS leaf", *columns[2:], "signature")
     by_leaf = members.repartition("leaf").sortWithinPartitions("leaf", "doc_id")
     schema = ", ".join(f"{name} long" for name in columns)
     return by_leaf.mapInArrow(lambda rows: in_batches(screen(rows), *columns), schema)
@@ -161,7 +164,8 @@ def _confirm(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> D
             yield from ((doc_ids[at], doc_ids[group]) for at, group in enumerate(groups) if at != group)
 
     memberships = suspects.groupBy("doc_id").agg(F.collect_set("batch").alias("batches"))
-    members = lookup_join(texts, memberships, ["doc_id"], "inner").selectExpr("explode(batches) AS batch", "doc_id", "text")
+    members = lookup_join(texts, memberships, ["doc_id"], "inner")
+    members = members.selectExpr("explode(batches) AS batch", "doc_id", "text")
     by_batch = members.repartition("batch").sortWithinPartitions("batch")
     return map_texts(by_batch, lambda rows: in_batches(confirm(rows), "doc_id", "label"), "doc_id long, label long")
 
