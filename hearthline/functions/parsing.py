@@ -35,8 +35,12 @@ def finite(name: str) -> Column:
 def parse_timestamp(name: str, formats: Sequence[str] = ()) -> Column:
     """The text column `name` as a timestamp without zone: ISO 8601, or else the first of `formats` that fits."""
     iso = _cast_match(name, _TIMESTAMP, "TIMESTAMP_NTZ")
-    others = [
-        F.from_csv(trimmed(quoted(name)), "at TIMESTAMP_NTZ", {"timestampNTZFormat": layout, "sep": "\t"})["at"]
-        for layout in formats
-    ]
-    return F.coalesce(iso, *others) if others else iso
+    return F.coalesce(iso, *(_in_layout(name, layout) for layout in formats)) if formats else iso
+
+
+def _in_layout(name: str, layout: str) -> Column:
+    """The whole trimmed text read by one datetime pattern. As with ISO 8601, there is no year before 1."""
+    # Unicode noncharacters as the separator and the quote make the CSV reader take the text as one plain cell.
+    options = {"timestampNTZFormat": layout, "sep": "\ufdd0", "quote": "\ufdd1"}
+    read = F.from_csv(trimmed(quoted(name)), "at TIMESTAMP_NTZ", options)["at"]
+    return F.when(F.year(read) > 0, read)

@@ -125,3 +125,13 @@ def test_a_month_range_includes_both_ends():
 def test_a_month_range_rejects_other_ends(ends):
     with pytest.raises(ValueError, match="not a range"):
         MonthRange(*ends)
+
+
+def test_further_date_layouts_are_tried_in_order_on_the_whole_text(spark):
+    readable = {" 3/4/2025": "2025-03-04", "14/3/2025": "2025-03-14", "02/29/2024": "2024-02-29"}
+    unreadable = ["3/4/25", "2/30/2025", "3/4/2025 10:00", '"3/4/2025"', "3/4/2025\tx", "3/4/0000", "3/4/20255", ""]
+    texts = values(spark, [*readable, *unreadable])
+
+    typed = cast_fields(texts, dates=["x"], date_formats=["M/d/yyyy", "d/M/yyyy"])
+
+    assert [row.x and str(row.x.date()) for row in typed.collect()] == [*readable.values(), *[None] * len(unreadable)]
