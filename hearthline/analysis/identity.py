@@ -17,6 +17,9 @@ from hearthline.operators.joins import lookup_join
 from hearthline.operators.ranking import newest_per_listing
 from hearthline.operators.rates import add_month
 
+# The fields that tell where a home is.
+PLACE_EVIDENCE_FIELDS = ("UnparsedAddress", "PostalCode", *COORDINATES, "LivingArea")
+
 
 def home_address() -> Column:
     """A struct of the normalised street address and postal area, or null unless both are given."""
@@ -24,6 +27,16 @@ def home_address() -> Column:
     return F.when((street != "") & (area != ""), F.struct(street.alias("street"), area.alias("area")))
 
 
+def home_site() -> Column:
+    """A struct of the point and the living area, or null unless the point is usable and the area positive."""
+    return F.when(usable_point() & (F.col("LivingArea") > 0), F.struct(*COORDINATES, "LivingArea"))
+
+
+def evidence_digests(*evidence: Column) -> Column:
+    """A list with a 128-bit digest of each struct, or null for a null one. Field names keep the kinds apart."""
+    return F.array(*(F.unhex(F.md5(F.to_json(piece))) for piece in evidence))
+
+
 def duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per listing key that occurs more than once: its rows, and how many versions, files and months they span."""
     # A 256-bit digest stands for the row's fields, so that the wide rows themselves are not shuffled.
@@ -86,15 +99,10 @@ def group_by_home(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     Two rows are of one home if they share a listing key, an address, or a point and a living area, or are joined by a
     chain of such rows.
     """
-    fields = ["record_id", "ListingKey", "UnparsedAddress", "PostalCode", *COORDINATES, "LivingArea"]
+    fields = ["record_id", "ListingKey", *PLACE_EVIDENCE_FIELDS]
     rows = cast_fields(stack(tagged(residential(raw[one]).select(*fields), dataset=one.name) for one in raw))
-    evidence = (
-        F.when(F.col("ListingKey").isNotNull(), F.struct("ListingKey")),
-        home_address(),
-        F.when(usable_point() & (F.col("LivingArea") > 0), F.struct(*COORDINATES, "LivingArea")),
-    )
-    # A 128-bit digest stands for each piece of evidence; the field names in the JSON keep the three kinds apart.
-    digests = F.array(*(F.unhex(F.md5(F.to_json(piece))) for piece in evidence))
+    listing = F.when(F.col("ListingKey").isNotNull(), F.struct("ListingKey"))
+    digests = evidence_digests(listing, home_address(), home_site())
     grouped = add_connected_group(rows.select("dataset", "record_id", digests.alias("links")), "links", "home")
 
     own_row = F.struct("dataset", "record_id")

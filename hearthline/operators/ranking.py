@@ -1,11 +1,12 @@
 """Picking rows by their order within a key, without gathering the key's rows in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import quoted
+from hearthline.operators.frames import stack
 from hearthline.operators.joins import Lookup, lookup_join
 from hearthline.runtime.scratch import materialize
 
@@ -76,3 +77,30 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, n
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     previous = F.when(F.row_number().over(in_slice) == 1, F.col("_handed")).otherwise(F.lag(value).over(in_slice))
     return lookup_join(sliced, handed_on, [key, "_slice"]).withColumn(name, previous).select(*rows.columns, name)
+
+
+def with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    combine: Callable[[str], Column],
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add as `name` the `combine` of `value` over the rows before each row in its key, or null if there are none.
+
+    `combine` is an aggregate that also merges its own results, such as ``F.sum`` or ``F.max``. The sorted rows are cut
+    into even slices, and each slice starts from one extra row that stands for the key's earlier slices, so no task
+    sorts a whole key. `order` must be unique within a key.
+    """
+    in_ranges = rows.withColumn(name, value).repartitionByRange(*keys, *order)
+    sliced = materialize(in_ranges.withColumns({"_slice": F.spark_partition_id(), "_is_row": F.lit(True)}))
+
+    def before(partition: Sequence[str], *ordering: Column | str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*ordering)
+        return combine(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    per_slice = sliced.groupBy(*keys, "_slice").agg(combine(name).alias(name))
+    carried = per_slice.withColumn(name, before(keys, "_slice")).where(F.col(name).isNotNull())
+    running = before([*keys, "_slice"], F.asc_nulls_first("_is_row"), *order)
+    return stack([sliced, carried]).withColumn(name, running).where("_is_row").drop("_slice", "_is_row")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.analysis import identity, offices
+from hearthline.analysis import identity, offices, relistings
 from hearthline.datasets import DATASETS, LISTINGS, SOLD
 from hearthline.operators.frames import stack_datasets
 from hearthline.queries.landed import Landed
@@ -26,6 +26,13 @@ def home_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.group_by_home({dataset: landed.raw(dataset) for dataset in DATASETS})
 
 
+def relisting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's true time on the market and total price cut, across the relistings of every attempt to sell it."""
+    landed = Landed(spark, data_dir)
+    listings, sales = (landed.clean(dataset, relistings.INPUT_FIELDS) for dataset in (LISTINGS, SOLD))
+    return relistings.selling_attempts(listings, sales)
+
+
 def resolve_office_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a listing or buyer office to one brokerage, so that market shares are not split."""
     return offices.resolve_brokerages(map(Landed(spark, data_dir).raw, DATASETS))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.analysis import comparables, offices, supply, trends
+from hearthline.analysis import brokerages, comparables, offices, revisions, supply, trends
 from hearthline.datasets import COORDINATES, LISTINGS, SOLD
 from hearthline.queries.landed import Landed
 from hearthline.runtime.scratch import materialize
@@ -58,6 +58,16 @@ def office_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return offices.market_share(sales)
 
 
+def brokerage_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All brokerages of each county and year, ranked by the volume of both sides, after their spellings are merged."""
+    return brokerages.brokerage_shares(Landed(spark, data_dir).newest(SOLD, brokerages.INPUT_FIELDS))
+
+
+def sales_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's monthly sales figures as known at every month's end, to show how late sales revise them."""
+    return revisions.revision_history(Landed(spark, data_dir).clean(SOLD, revisions.INPUT_FIELDS))
+
+
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every listing, the five nearest sales of the year before it that are within 2 km and a fifth of its size."""
     landed = Landed(spark, data_dir)

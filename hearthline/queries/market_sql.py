@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `hearthline.queries.market`."""
 
-from hearthline.queries.landed_sql import RATES, RECORDS, newest, trimmed
+from hearthline.queries.landed_sql import RATES, RECORDS, newest, squeezed, trimmed
 from hearthline.queries.summaries_sql import DERIVED_FEATURES
 
 _SALES = f"{RECORDS}, sales AS (SELECT * FROM filtered WHERE dataset = 'sold')"
@@ -139,3 +139,59 @@ SELECT listing_record_id, count(*) AS comp_count, max(distance_m) AS farthest_m,
     ListPrice / implied_price AS asking_to_implied_ratio
 FROM ({COMPARABLE_SALES}) JOIN clean ON dataset = 'listings' AND record_id = listing_record_id
 GROUP BY listing_record_id, LivingArea, ListPrice"""
+
+BROKERAGE_SHARES = f"""
+WITH {RECORDS},
+sides AS MATERIALIZED (
+    SELECT *, regexp_replace({squeezed("translate(office, '.,', '')")}, '( llc| inc)+$', '') AS name
+    FROM (
+        SELECT CountyOrParish, county, year(CloseDate)::INT AS close_year, ClosePrice,
+            unnest([ListOfficeName, BuyerOfficeName]) AS office,
+            unnest([ListAgentLastName, BuyerAgentLastName]) AS agent
+        FROM {newest("clean")} WHERE dataset = 'sold' AND ClosePrice IS NOT NULL
+    )
+),
+posts AS (
+    SELECT DISTINCT name, CountyOrParish, agent, count(*) OVER (PARTITION BY name) AS total FROM sides WHERE name <> ''
+),
+candidates AS (
+    SELECT DISTINCT rare.name, common.name AS meant, common.total,
+        least(length(rare.name), length(common.name)) AS shorter,
+        greatest(length(rare.name), length(common.name)) AS longer
+    FROM posts rare JOIN posts common USING (CountyOrParish, agent)
+    WHERE common.total >= 10 * rare.total AND longer - shorter <= 1
+),
+corrections AS (
+    SELECT name, first(meant ORDER BY total DESC, meant) AS meant
+    FROM (SELECT *, unnest(range(longer)) AS head FROM candidates)
+    WHERE left(name, head) = left(meant, head) AND right(name, longer - head - 1) = right(meant, longer - head - 1)
+        AND regexp_replace(name, '[^0-9]', '', 'g') = regexp_replace(meant, '[^0-9]', '', 'g')
+    GROUP BY name
+),
+markets AS (SELECT county, close_year, sum(ClosePrice) AS market_volume FROM sides GROUP BY ALL)
+SELECT county AS CountyOrParish, close_year, coalesce(meant, name) AS brokerage, count(*) AS side_count,
+    sum(ClosePrice) AS sales_volume, sales_volume / market_volume AS volume_share,
+    rank() OVER (PARTITION BY county, close_year ORDER BY sales_volume DESC)::INT AS volume_rank
+FROM sides LEFT JOIN corrections USING (name) JOIN markets USING (county, close_year)
+WHERE name <> '' GROUP BY county, close_year, brokerage, market_volume"""
+
+SALES_REVISIONS = f"""
+WITH {RECORDS},
+sales AS (
+    SELECT ListingKey, extracted_at, record_id, county, year_month, ClosePrice, strftime(extracted_at, '%Y-%m') AS seen
+    FROM clean WHERE dataset = 'sold' AND ListingKey IS NOT NULL
+),
+months AS (SELECT DISTINCT seen AS as_of_month FROM sales),
+figures AS (
+    SELECT county, year_month, as_of_month, count(*) AS known, median(ClosePrice) AS median_close_price
+    FROM (
+        FROM sales JOIN months ON seen <= as_of_month
+        QUALIFY row_number() OVER (PARTITION BY ListingKey, as_of_month ORDER BY extracted_at DESC, record_id DESC) = 1
+    ) GROUP BY ALL
+),
+starts AS (SELECT county, year_month, min(as_of_month) AS first_month FROM figures GROUP BY ALL)
+SELECT county AS CountyOrParish, year_month, as_of_month, coalesce(known, 0) AS sales_count, median_close_price,
+    sales_count - lag(sales_count) OVER history AS count_revision,
+    median_close_price - lag(median_close_price) OVER history AS median_revision
+FROM starts JOIN months ON first_month <= as_of_month LEFT JOIN figures USING (county, year_month, as_of_month)
+WINDOW history AS (PARTITION BY county, year_month ORDER BY as_of_month)"""
