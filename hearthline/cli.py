@@ -17,9 +17,11 @@ from hearthline.operators.market import MARKET_LEVELS
 from hearthline.operators.rates import monthly_rates
 from hearthline.plans.extract import export_monthly_extracts
 from hearthline.plans.incremental import CurrentListings, SalesStore
+from hearthline.plans.new_month import add_month_to_rebuild
 from hearthline.plans.preflight import preflight
 from hearthline.plans.profile import profile_dataset
-from hearthline.plans.rebuild import STAGES, Rebuild
+from hearthline.plans.progress import STAGES
+from hearthline.plans.rebuild import Rebuild
 from hearthline.plans.stages import Rules
 from hearthline.queries.catalog import all_queries
 from hearthline.runtime.session import build_session
@@ -116,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "--extracts --rates --out", f"--resume --until {_STAGES}")
     stage = command("stage", _stage, "--out", f"--extracts --rates {_STAGES}")
     stage.add_argument("name", choices=STAGES)
+    add_month = command("add-month", _add_month, "--extracts --rates --out", "--boundaries --dataset --file-prefix")
+    add_month.add_argument("month", type=_month, help="the month to add, as yyyy-MM")
     command("export", _export, "--out", "--dataset").add_argument("table", help="a saved table, such as features")
     command("stack", _stack, "--out").add_argument("reports", nargs="+", help="written reports, such as outlier_impact")
     command("merge-sales", _merge_sales, "--records --out")
@@ -129,6 +133,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _month(text: str) -> str:
+    try:
+        return MonthRange(text, text).first
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not a yyyy-MM month") from None
+
+
 def _datasets(options: argparse.Namespace) -> list[Dataset]:
     prefix, formats = getattr(options, "file_prefix", ""), tuple(getattr(options, "date_format", ()))
     wanted = (dataset for dataset in DATASETS if options.dataset in (None, dataset.name))
@@ -194,6 +205,13 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     _configured_rebuild(spark, options).run_stage(options.name)
 
 
+def _add_month(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add a newly landed month to a finished rebuild, under its saved rules, and show how the summaries move."""
+    extracts, rates = ExtractFolder(spark, options.extracts), read_weekly_rates(spark, options.rates)
+    boundaries = read_layer(spark, options.boundaries) if options.boundaries else None
+    return add_month_to_rebuild(options.out, options.month, extracts, rates, boundaries, _datasets(options))
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a saved table as CSV among the reports, for tools that do not read Parquet."""
     Rebuild(spark, options.out, datasets=_datasets(options)).export(options.table)

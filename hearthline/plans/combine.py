@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import DataQualityError, SchemaError, complain, log
+from hearthline.months import MonthRange
 from hearthline.operators.cleaning import residential
-from hearthline.operators.frames import literal_frame
+from hearthline.operators.frames import literal_frame, stack, tagged
 from hearthline.runtime.concurrency import run_concurrently
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output
 from hearthline.sources import file_audits
-from hearthline.sources.monthly_files import FILLED_COLUMNS, MonthlyFiles, file_manifest
+from hearthline.sources.monthly_files import FILLED_COLUMNS, MonthlyFiles, file_manifest, is_file_of
 
 
 def combine_monthly_files(files: MonthlyFiles, output: Output, strict: bool = False) -> DataFrame:
@@ -18,43 +20,85 @@ def combine_monthly_files(files: MonthlyFiles, output: Output, strict: bool = Fa
     Malformed lines go to the table ``malformed_lines``. A month without a file, or a filled file without its extra
     columns, is logged; with `strict` it stops the job before anything is written.
     """
-    _check_files(files, strict)
+    _check_coverage(files, strict)
+    if "PropertyType" not in files.columns:
+        raise SchemaError(f"no {files.dataset.name} file has the column PropertyType")
     homes = residential(files.records())
     combined, expected_rows = run_concurrently(
         output.spark, lambda: output.write_table("combined", homes), lambda: _audit_files(files, output)
     )
-    if (saved_rows := combined.count()) != expected_rows:
-        raise DataQualityError(f"the files hold {expected_rows} residential records but {saved_rows} were saved")
+    _check_saved(combined, expected_rows)
+    return combined
+
+
+def extend_combined(files: MonthlyFiles, months: MonthRange, output: Output) -> DataFrame:
+    """Put one month's file, if `files` has it, into the saved ``combined`` table, the quarantine and the reports.
+
+    They then cover `months`. Whatever they held of that month is replaced, and no other file is opened.
+    """
+    _check_coverage(files, strict=False)
+    month, ledger = files.months.first, file_audits.line_ledger(files)
+    is_added = is_file_of(files.dataset, month)
+    earlier, quarantine = (output.read_table(name).where(~is_added) for name in ("combined", "malformed_lines"))
+    columns = list(dict.fromkeys([*earlier.drop("file_name").columns, *files.columns]))
+    combined = output.write_table("combined", stack([earlier, residential(files.records(columns))]))
+    _check_saved(combined.where(is_added), _count_homes(files, ledger))
+    output.write_table("malformed_lines", stack([quarantine, file_audits.malformed_lines(ledger)]))
+
+    # For each report, the rows that this month decides. The others stay as they were saved.
+    renewed = {
+        "file_manifest": ~F.col("file_month").isin([other.replace("-", "") for other in months if other != month]),
+        "ingest_audit": is_added,
+        "header_conflicts": is_added,
+        "missing_months": F.col("year_month") == month,
+    }
+    reports = {}
+    for name, fresh in _file_reports(files, ledger).items():
+        saved = output.read_report(name)
+        as_text = tagged(fresh.drop("dataset"), dataset=files.dataset.name).to(saved.schema)
+        reports[name] = checkpoint(stack([saved.where(~renewed[name]), as_text.where(renewed[name])]))
+    output.write_reports(reports | {"ingest_audit": file_audits.with_fresh_total(reports["ingest_audit"])})
     return combined
 
 
-def _check_files(files: MonthlyFiles, strict: bool) -> None:
+def _check_coverage(files: MonthlyFiles, strict: bool) -> None:
     file_audits.check_month_coverage(files, strict)
     if unfilled := [layout.file_name for layout in files.layouts if layout.lacks_filled_columns]:
         complain(f"{' or '.join(FILLED_COLUMNS)} is absent from {', '.join(unfilled)}", strict)
-    if "PropertyType" not in files.columns:
-        raise SchemaError(f"no {files.dataset.name} file has the column PropertyType")
+
+
+def _check_saved(saved: DataFrame, expected_rows: int) -> None:
+    if (saved_rows := saved.count()) != expected_rows:
+        raise DataQualityError(f"the files hold {expected_rows} residential records but {saved_rows} were saved")
 
 
 def _audit_files(files: MonthlyFiles, output: Output) -> int:
     """Write the quarantine and the reports, and return the number of residential records in the files."""
     ledger = file_audits.line_ledger(files)
+    return run_concurrently(
+        output.spark,
+        lambda: _count_homes(files, ledger),
+        lambda: output.write_table("malformed_lines", file_audits.malformed_lines(ledger)),
+        lambda: output.write_reports(_file_reports(files, ledger)),
+    )[0]
+
+
+def _file_reports(files: MonthlyFiles, ledger: DataFrame) -> dict[str, DataFrame]:
     manifest = file_manifest(files.source.names(), files.months, [files.dataset]).where(F.col("dataset").isNotNull())
-    reports = {
+    return {
         "file_manifest": manifest,
         "ingest_audit": file_audits.ingest_audit(files, ledger),
         "header_conflicts": file_audits.header_conflicts(files, ledger),
-        "missing_months": literal_frame(output.spark, zip(files.missing_months), "year_month STRING").coalesce(1),
+        "missing_months": literal_frame(files.source.spark, zip(files.missing_months), "year_month STRING").coalesce(1),
     }
+
+
+def _count_homes(files: MonthlyFiles, ledger: DataFrame) -> int:
+    """The number of residential records in the files. Records that contradict themselves are logged on the way."""
     totals = ledger.where("status = 'record'").selectExpr(
         "coalesce(sum(IF(is_residential, lines, 0)), 0)", "sum(IF(array_contains(conflicts, true), lines, 0))"
     )
-    (residential_rows, conflicting_rows), *_ = run_concurrently(
-        output.spark,
-        totals.first,
-        lambda: output.write_table("malformed_lines", file_audits.malformed_lines(ledger)),
-        lambda: output.write_reports(reports),
-    )
+    residential_rows, conflicting_rows = totals.first()
     if conflicting_rows:
         name = files.dataset.name
         log.warning("a repeated column differs from its first copy in %d %s records", conflicting_rows, name)

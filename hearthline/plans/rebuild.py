@@ -1,6 +1,5 @@
 """The whole chain from monthly files to market summaries, with a saved table after every stage."""
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -18,78 +17,32 @@ from hearthline.operators.spatial import PolygonIndex
 from hearthline.plans import stages
 from hearthline.plans.combine import combine_monthly_files
 from hearthline.plans.preflight import preflight
+from hearthline.plans.progress import OPTIONAL_STAGE, STAGE_TABLES, STAGES, Progress
 from hearthline.runtime.concurrency import map_concurrently, run_concurrently
-from hearthline.runtime.filesystem import read_marker, write_marker
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sinks.outputs import Output, write_csv
 from hearthline.sources.boundaries import unified_shapes
 from hearthline.sources.extracts import ExtractSource
 from hearthline.sources.monthly_files import MonthlyFiles
 from hearthline.sources.rates import rate_observations
-from hearthline.sources.tables import read_csv
-
-# The stages in order, and the tables that each saves. The next stage reads the last of them.
-STAGE_TABLES = {
-    "combine": ("combined",),
-    "rates": ("with_rates",),
-    "clean": ("cleaned",),
-    "districts": ("mapped",),
-    "outliers": ("flagged", "filtered"),
-    "features": ("features",),
-    "summaries": ("summaries",),
+
+# The audit reports of each stage that are also written with all datasets in one table.
+STACKED_AUDITS = {
+    "rates": ("rate_coverage", "rates_in_use", "rate_merge_audit"),
+    "clean": (
+        "date_conversion",
+        "number_conversion",
+        "cleaning_shape",
+        "dropped_columns",
+        "quality_flags",
+        "row_removal",
+        "starter_null_profile",
+        "cleaned_null_profile",
+    ),
+    "districts": ("district_coverage", "top_districts"),
+    "outliers": ("outlier_thresholds", "outlier_impact", "outlier_flags"),
+    "features": ("feature_completeness",),
 }
-STAGES = tuple(STAGE_TABLES)
-OPTIONAL_STAGE = "districts"
-# Tables that no later stage reads, and the stage that saves each.
-SIDE_TABLES = {"malformed_lines": "combine", "starter": "clean"}
-
-
-class _Progress:
-    """Which of a dataset's stages are finished, and which are stale: half-written, or older than their input."""
-
-    def __init__(self, output: Output) -> None:
-        self.output = output
-        self._path = f"{output.root}/progress/{output.dataset.name}.json"
-        self._states = read_marker(output.spark, self._path) or {}
-
-    def is_finished(self, stage: str) -> bool:
-        return self._states.get(stage) == "finished" and all(map(self.output.has_table, STAGE_TABLES[stage]))
-
-    def input_of(self, stage: str) -> DataFrame:
-        """The table of the stage before `stage` or, if that is optional and did not run, of the one before that."""
-        position = STAGES.index(stage)
-        sources = [STAGES[position - 1]] + ([STAGES[position - 2]] if STAGES[position - 1] == OPTIONAL_STAGE else [])
-        for source in sources:
-            table = STAGE_TABLES[source][-1]
-            if self._states.get(source) != "stale" and self.output.has_table(table):
-                return self.output.read_table(table)
-        raise MissingInputError(
-            f"stage '{stage}' finds no finished {self.output.dataset.name} table under {self.output.root}: "
-            f"run stage '{sources[-1]}' first"
-        )
-
-    def current_table(self, name: str) -> DataFrame:
-        stage = next((stage for stage, tables in STAGE_TABLES.items() if name in tables), SIDE_TABLES.get(name))
-        if self._states.get(stage) == "stale":
-            raise MissingInputError(f"{self.output.dataset.name} table '{name}' is stale: run stage '{stage}' first")
-        return self.output.read_table(name)
-
-    def configure(self, stage: str, settings: object) -> None:
-        """Note the settings that a stage is to run with. Tables built with other settings become stale."""
-        wanted, entry = json.dumps(settings), f"{stage} settings"
-        if self._states.get(entry, wanted) != wanted:
-            self.mark_stale_from(stage)
-        self._states[entry] = wanted
-
-    def mark_stale_from(self, stage: str) -> None:
-        self._record(dict.fromkeys(STAGES[STAGES.index(stage) :], "stale"))
-
-    def mark_finished(self, stage: str) -> None:
-        self._record({stage: "finished"})
-
-    def _record(self, states: dict[str, str]) -> None:
-        self._states |= states
-        write_marker(self.output.spark, self._path, self._states)
 
 
 @dataclass
@@ -135,11 +88,13 @@ class Rebuild:
             unfinished = [one for one in progress if not (resume and one.is_finished(stage))]
             self._run_stage(stage, unfinished)
             sizes += [(one.output, table, one not in unfinished) for one in progress for table in STAGE_TABLES[stage]]
+        self.stack_audits(wanted)
         return stack(_table_size(*entry) for entry in sizes)
 
     def run_stage(self, stage: str) -> None:
         """Run one stage alone, on the saved table of the stage before. Later stages become stale."""
         self._run_stage(stage, self._progress([stage]))
+        self.stack_audits([stage])
 
     def output(self, dataset: Dataset) -> Output:
         """Where a dataset's tables and reports lie."""
@@ -148,13 +103,22 @@ class Rebuild:
     def export(self, table: str) -> None:
         """Write a saved table as CSV among the reports, unless a later start has left it stale."""
         for output in map(self.output, self.datasets):
-            output.write_report(table, _Progress(output).current_table(table))
+            output.write_report(table, Progress(output).current_table(table))
 
     def stack_report(self, name: str) -> None:
         """Write the datasets' reports of this name once more as a single one, in ``<root>/stacked_reports/<name>``."""
-        reports = (read_csv(self.spark, self.output(dataset).report_path(name), ("",)) for dataset in self.datasets)
+        reports = (self.output(dataset).read_report(name) for dataset in self.datasets)
         write_csv(stack(reports), f"{self.root}/stacked_reports/{name}")
 
+    def stack_audits(self, wanted_stages: Sequence[str] = STAGES) -> None:
+        """Stack the audit reports of those stages that every dataset has finished, if there are several datasets."""
+        if len(self.datasets) < 2:
+            return
+        progress = [Progress(self.output(dataset)) for dataset in self.datasets]
+        finished = [stage for stage in wanted_stages if all(one.is_finished(stage) for one in progress)]
+        names = [name for stage in finished for name in STACKED_AUDITS.get(stage, ())]
+        map_concurrently(self.spark, self.stack_report, names)
+
     def _check_inputs(self) -> None:
         """Open every given input now, so that a faulty one does not stop the run hours later."""
         if self.strict:
@@ -166,8 +130,8 @@ class Rebuild:
         ]
         run_concurrently(self.spark, *(open_it for given, open_it in openers if given is not None))
 
-    def _progress(self, wanted_stages: Sequence[str]) -> list[_Progress]:
-        progress = [_Progress(self.output(dataset)) for dataset in self.datasets]
+    def _progress(self, wanted_stages: Sequence[str]) -> list[Progress]:
+        progress = [Progress(self.output(dataset)) for dataset in self.datasets]
         for one in progress:
             settings = {
                 "clean": float(self.rules.sparse_pct),
@@ -180,14 +144,14 @@ class Rebuild:
                 one.configure(stage, settings[stage])
         return progress
 
-    def _run_stage(self, stage: str, progress: Sequence[_Progress]) -> None:
+    def _run_stage(self, stage: str, progress: Sequence[Progress]) -> None:
         if not progress:
             return
         job = self._job(stage)
         is_first = stage == STAGES[0]
         inputs = {one: self._files[one.output.dataset] if is_first else one.input_of(stage) for one in progress}
 
-        def run_one(one: _Progress) -> None:
+        def run_one(one: Progress) -> None:
             one.mark_stale_from(stage)
             job(inputs[one], output=one.output)
             one.mark_finished(stage)

@@ -98,7 +98,11 @@ def clean_dataset(rated: DataFrame, output: Output, rules: Rules = Rules()) -> D
 
 def map_districts(cleaned: DataFrame, unified: PolygonIndex, output: Output) -> DataFrame:
     """Save ``mapped``: every row with the unified school district that contains it."""
-    mapped = output.write_table("mapped", districts.add_district(cleaned, unified))
+    return report_districts(output.write_table("mapped", districts.add_district(cleaned, unified)), output)
+
+
+def report_districts(mapped: DataFrame, output: Output) -> DataFrame:
+    """Write the reports on a saved ``mapped`` table, and hand it on."""
     output.write_reports(
         {"district_coverage": districts.coverage_report(mapped), "top_districts": districts.busiest_districts(mapped)}
     )

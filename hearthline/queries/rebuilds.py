@@ -1,20 +1,35 @@
 """Queries that run whole jobs: full rebuilds, their checks, and incremental refreshes."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.datasets import DATASETS, LISTINGS, SOLD, Dataset
+from hearthline.datasets import CORE_FIELDS, DATASETS, DISTRICT, LISTINGS, SOLD, Dataset
 from hearthline.functions.dates import midnight
+from hearthline.months import STUDY_MONTHS, MonthRange
+from hearthline.operators.frames import stack_datasets
+from hearthline.operators.market import level_keys
 from hearthline.plans.incremental import SalesStore
+from hearthline.plans.new_month import add_month_to_rebuild
 from hearthline.plans.preflight import preflight
 from hearthline.plans.rebuild import Rebuild
+from hearthline.plans.stages import Rules
 from hearthline.queries.landed import Landed
 
 # Sales extracted from this day on are merged into the table of those extracted before.
 SECOND_LOAD_FROM = date(2026, 4, 1)
 
+# An analyst's own settings: dates as spreadsheets save them, fewer columns, wider fences and other summary levels.
+SPREADSHEET_DATES = ("M/d/yyyy", "d/M/yyyy")
+ANALYST_RULES = Rules(
+    sparse_pct=50,
+    outlier_fields=("ListPrice", "LivingArea"),
+    outlier_reach=3,
+    levels={"county_month": ("CountyOrParish", "year_month"), "district_subtype": (DISTRICT, "PropertySubType")},
+)
+
 
 def _rebuilt_summaries(landed: Landed, dataset: Dataset) -> DataFrame:
     layer = landed.table("district_areas")
@@ -33,6 +48,38 @@ def listing_files_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuilt_summaries(Landed(spark, data_dir), LISTINGS)
 
 
+def rebuild_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild both datasets under an analyst's date layouts and rules, with stacked reports, and return key figures."""
+    landed = Landed(spark, data_dir)
+    datasets = [replace(dataset, date_formats=SPREADSHEET_DATES) for dataset in DATASETS]
+    inputs = (landed.extracts, landed.weekly_rates(), landed.table("district_areas"))
+    rebuild = Rebuild(spark, landed.root, *inputs, datasets=datasets, rules=ANALYST_RULES)
+    rebuild.run()
+
+    def key_figures(dataset: Dataset) -> DataFrame:
+        output = rebuild.output(dataset)
+        kept_fields = set(output.read_table("cleaned").columns).intersection(dataset.fields).difference(CORE_FIELDS)
+        return output.read_table("summaries").select(
+            *level_keys(ANALYST_RULES.levels),
+            F.col("sales_count" if dataset.closed_deals else "listing_count").alias("keyed_rows"),
+            F.col("median_close_price" if dataset.closed_deals else "median_list_price").alias("median_price"),
+            "median_days_on_market",
+            "average_mortgage_rate",
+            F.lit(len(kept_fields)).alias("kept_fields"),
+        )
+
+    return stack_datasets(spark, key_figures, datasets)
+
+
+def add_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all months but the last, then add that one, and show how it and the new fences move the summaries."""
+    landed = Landed(spark, data_dir)
+    inputs = (landed.extracts, landed.weekly_rates(), landed.table("district_areas"))
+    first, *_, last_but_one, last = STUDY_MONTHS
+    Rebuild(spark, landed.root, *inputs, months=MonthRange(first, last_but_one)).run()
+    return add_month_to_rebuild(landed.root, last, *inputs)
+
+
 def resume_stopped_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a rebuild without districts after cleaning, resume it, and list each table's size and whether it stayed."""
     landed = Landed(spark, data_dir)

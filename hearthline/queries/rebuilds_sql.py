@@ -1,10 +1,17 @@
 """DuckDB SQL for the results of `hearthline.queries.rebuilds`."""
 
 from hearthline.queries.landed_sql import (
+    CLEANING,
+    CORE,
     DATASETS,
+    DATES,
     FILE_RECORDS,
+    FILES,
     RATES,
     RECORDS,
+    SCREENED,
+    cells,
+    each,
     market_summary,
     newest,
     placement,
@@ -68,3 +75,72 @@ SELECT year_month, count(was_stored) AS rows_before, count(*) FILTER (was_stored
     count(*) FILTER (is_stored IS NULL) AS rows_removed, count(is_stored) AS rows_after,
     rows_added + rows_removed > 0 AS refreshed, median(ClosePrice) AS median_close_price
 FROM versions GROUP BY year_month"""
+
+
+def _quartiles(fields: list[str]) -> str:
+    return each("quantile_cont(#, 0.25) AS #_q1, quantile_cont(#, 0.75) AS #_q3", fields)
+
+
+def _within_fences(fields: list[str], reach: float) -> str:
+    margin = f"{reach} * (#_q3 - #_q1)"
+    return each(f"coalesce(# BETWEEN #_q1 - {margin} AND #_q3 + {margin}, true)", fields, " AND ")
+
+
+def _slashed_date_as_iso(name: str) -> str:
+    slashed = f"regexp_extract({trimmed(name)}, '^[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}$')"
+    return f"coalesce(strftime(try_strptime({slashed}, ['%m/%d/%Y', '%d/%m/%Y']), '%Y-%m-%d'), {name}) AS {name}"
+
+
+ANALYST_SUMMARIES = f"""
+WITH {FILES},
+raw AS (
+    SELECT * REPLACE ({", ".join(map(_slashed_date_as_iso, DATES))})
+    FROM (SELECT dataset, names, cells, {cells(CORE)} FROM records)
+),
+{CLEANING}, {RATES}, {placement()},
+other_fields AS (
+    FROM (
+        SELECT 'sold' AS dataset, column_name FROM (DESCRIBE sold_records)
+        UNION ALL SELECT 'listings', column_name FROM (DESCRIBE listing_records)
+    ) WHERE column_name NOT IN ('record_id', 'source_file', 'extracted_at', {each("'#'", CORE)})
+),
+kept AS (
+    SELECT dataset, column_name FROM clean JOIN other_fields USING (dataset)
+    GROUP BY ALL HAVING 2 * count(cells[list_position(names, column_name)]) >= count(*)
+),
+quartiles AS (SELECT dataset, {_quartiles(["ListPrice", "LivingArea"])} FROM clean GROUP BY dataset),
+levelled AS (
+    SELECT *, unnest(['county_month', 'district_subtype']) AS summary_level, unnest([true, false]) AS by_county,
+        (SELECT count(*)::INT FROM kept WHERE kept.dataset = clean.dataset) AS kept_fields
+    FROM clean JOIN quartiles USING (dataset) LEFT JOIN monthly USING (year_month)
+    LEFT JOIN current_districts USING (Longitude, Latitude)
+    WHERE {_within_fences(["ListPrice", "LivingArea"], 3)}
+)
+SELECT dataset, summary_level, CASE WHEN by_county THEN county END AS CountyOrParish,
+    CASE WHEN by_county THEN year_month END AS year_month,
+    CASE WHEN NOT by_county THEN coalesce(current_district, 'Unassigned') END AS UnifiedSchoolDistrict,
+    CASE WHEN NOT by_county THEN coalesce(PropertySubType, 'Missing') END AS PropertySubType,
+    count(ListingKey) AS keyed_rows, median(IF(dataset = 'sold', ClosePrice, ListPrice)) AS median_price,
+    median(DaysOnMarket) AS median_days_on_market, avg(rate_30yr_fixed) AS average_mortgage_rate, kept_fields
+FROM levelled GROUP BY ALL"""
+
+NEW_MONTH_IMPACT = f"""
+WITH {FILE_RECORDS}, {placement()},
+earlier_quartiles AS (SELECT dataset, {_quartiles(SCREENED)} FROM clean WHERE file_month < '2026-06' GROUP BY dataset),
+judged AS (
+    SELECT *, file_month = '2026-06' AS is_new, NOT is_outlier AS is_kept,
+        NOT is_new AND {_within_fences(SCREENED, 1.5)} AS was_kept,
+        IF(dataset = 'sold', ClosePrice, ListPrice) AS price,
+        unnest(['monthly', 'county', 'city', 'school_district']) AS summary_level
+    FROM flagged LEFT JOIN earlier_quartiles USING (dataset) LEFT JOIN current_districts USING (Longitude, Latitude)
+)
+SELECT dataset, summary_level, CASE WHEN summary_level = 'monthly' THEN year_month END AS year_month,
+    CASE WHEN summary_level IN ('county', 'city') THEN county END AS CountyOrParish,
+    CASE WHEN summary_level = 'city' THEN coalesce(City, 'Missing') END AS City,
+    CASE WHEN summary_level = 'school_district' THEN coalesce(current_district, 'Unassigned') END
+        AS UnifiedSchoolDistrict,
+    count(*) FILTER (was_kept) AS rows_before, count(*) FILTER (is_new) AS rows_new,
+    count(*) FILTER (NOT is_new AND NOT was_kept) AS rows_readmitted, count(*) FILTER (NOT is_kept) AS rows_excluded,
+    count(*) FILTER (is_kept) AS rows_after,
+    median(price) FILTER (was_kept) AS median_price_before, median(price) FILTER (is_kept) AS median_price_after
+FROM judged WHERE was_kept OR is_kept GROUP BY ALL"""

@@ -10,6 +10,7 @@ from hearthline.errors import MissingInputError
 from hearthline.operators.frames import tagged
 from hearthline.runtime.concurrency import map_concurrently
 from hearthline.runtime.filesystem import exists
+from hearthline.sources.tables import read_csv
 
 # RFC 4180 CSV that keeps padding and fractions of a second, so that a written cell reads back unchanged.
 CSV_WRITE_OPTIONS = {
@@ -70,6 +71,11 @@ class Output:
         """Save a table and return it as saved, so that later steps read the files instead of computing it again."""
         return write_parquet(rows, self.table_path(name))
 
+    def append_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that has their columns, and return the whole table."""
+        rows.write.mode("append").parquet(self.table_path(name))
+        return self.read_table(name)
+
     def read_table(self, name: str) -> DataFrame:
         """Read a table back. A half-written table counts as missing."""
         if not self.has_table(name):
@@ -81,6 +87,10 @@ class Output:
         labelled = rows if "dataset" in rows.columns else tagged(rows, dataset=self.dataset.name)
         write_csv(labelled, self.report_path(name))
 
+    def read_report(self, name: str) -> DataFrame:
+        """Read a report back, as text."""
+        return read_csv(self.spark, self.report_path(name), null_tokens=("",))
+
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
         """Save several reports side by side."""
         map_concurrently(self.spark, lambda name: self.write_report(name, reports[name]), reports)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.errors import complain
 from hearthline.functions.arithmetic import holds
 from hearthline.operators.cleaning import is_residential
-from hearthline.operators.frames import literal_frame
+from hearthline.operators.frames import literal_frame, stack
 from hearthline.runtime.scratch import checkpoint
 from hearthline.sources.monthly_files import MonthlyFiles
 
@@ -87,6 +87,14 @@ def ingest_audit(files: MonthlyFiles, ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_fresh_total(audit: DataFrame) -> DataFrame:
+    """A saved `ingest_audit`, as text, whose ``ALL`` row is added up again from the rows of its files."""
+    counts = ("empty_lines", "malformed_lines", "record_count", "residential_rows", "removed_rows")
+    per_file = audit.where(F.col("file_name") != "ALL")
+    sums = [F.sum(F.col(name).cast("bigint")).cast("string").alias(name) for name in counts]
+    return stack([per_file, per_file.groupBy("dataset").agg(F.lit("ALL").alias("file_name"), *sums)])
+
+
 def header_conflicts(files: MonthlyFiles, ledger: DataFrame) -> DataFrame:
     """Per repeated header cell: in how many of its file's records it differs from the first cell of that name."""
     repeats = literal_frame(

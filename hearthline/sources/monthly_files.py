@@ -69,6 +69,12 @@ def file_manifest(
     return named.withColumn("decision", decision)
 
 
+def is_file_of(dataset: Dataset, month: str) -> Column:
+    """Whether ``file_name`` names the dataset's file for a ``yyyy-MM`` month, filled or not."""
+    stem = dataset.file_prefix + month.replace("-", "")
+    return F.col("file_name").isin(f"{stem}.csv", f"{stem}{FILLED_SUFFIX}.csv")
+
+
 @dataclass(frozen=True)
 class FileLayout:
     """What the header of one monthly file says. Positions count from 0."""

@@ -168,6 +168,16 @@ def test_the_reports_of_both_datasets_are_stacked(spark, tmp_path):
     assert stacked == [("sold", "7", ""), ("listings", "", "7")]
 
 
+def test_a_rebuild_of_both_datasets_stacks_the_audits_of_its_finished_stages(spark, inputs):
+    write_extract(inputs / "csv/Listing202401.csv", [{}])
+    command = "rebuild --extracts @csv --rates @rates.csv --out @out --months 2024-01 2024-01 --until rates"
+
+    assert main(command.replace("@", f"{inputs}/").split()) == 0
+
+    audit = read_report(inputs / "out/stacked_reports/rate_merge_audit")
+    assert [(row["dataset"], row["enriched_rows"]) for row in audit] == [("sold", "4"), ("listings", "1")]
+
+
 def test_landed_json_pages_become_extracts_that_can_be_profiled(spark, tmp_path):
     page = tmp_path / "pages/sold/2024-01/3/17/1.json"
     page.parent.mkdir(parents=True)
