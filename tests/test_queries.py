@@ -95,6 +95,8 @@ STATEMENTS = {
     rebuilds.sold_files_to_summaries: rebuilds_sql.SOLD_FILE_SUMMARIES,
     rebuilds.listing_files_to_summaries: rebuilds_sql.LISTING_FILE_SUMMARIES,
     rebuilds.resume_stopped_rebuild: rebuilds_sql.RESUMED_STAGE_SIZES,
+    rebuilds.rebuild_with_settings: rebuilds_sql.ANALYST_SUMMARIES,
+    rebuilds.add_new_month: rebuilds_sql.NEW_MONTH_IMPACT,
     rebuilds.preflight_checks: rebuilds_sql.PREFLIGHT_FINDINGS,
     rebuilds.refresh_changed_months: rebuilds_sql.REFRESHED_MONTHS,
     market.county_price_trends: market_sql.COUNTY_PRICE_TRENDS,
@@ -105,11 +107,14 @@ STATEMENTS = {
     market.county_supply_and_sales: market_sql.SUPPLY_AND_SALES,
     market.time_to_contract_curve: market_sql.TIME_TO_CONTRACT,
     market.office_market_share: market_sql.OFFICE_MARKET_SHARE,
+    market.brokerage_market_share: market_sql.BROKERAGE_SHARES,
+    market.sales_revision_history: market_sql.SALES_REVISIONS,
     market.comparable_sales: market_sql.COMPARABLE_SALES,
     market.asking_price_check: market_sql.ASKING_PRICE_CHECK,
     identity.duplicate_listing_keys: identity_sql.DUPLICATE_KEYS,
     identity.listing_sale_reconciliation: identity_sql.LISTING_SALE_OUTCOMES,
     identity.home_identity_groups: identity_sql.HOME_GROUPS,
+    identity.relisting_history: identity_sql.SELLING_ATTEMPTS,
     streams.stream_feed_landing: streams_sql.LANDED_RECORD_COUNTS,
     streams.stream_listing_changes: streams_sql.LISTING_CHANGES,
     streams.stream_file_ingest: streams_sql.INGESTED_MONTHS,
@@ -125,6 +130,7 @@ SIZE_SENSITIVE = [
     profiles.numeric_profile,
     outliers.local_outlier_fences,
     identity.home_identity_groups,
+    market.sales_revision_history,
     streams.stream_district_sales,
 ]
 
