@@ -1,42 +1,50 @@
 """The nearest recent sales of similar size, for every listing.
 
 Comparing a listing with all sales in its radius is quadratic where sales are dense, and hopeless where a geocoder has
-put a large share of them on one point. So the sales are arranged in a tree of cells, which all listings search
-together, one level at a time. A cell shows its few lowest record ids and passes the rest down to smaller cells. A
-listing follows only into cells that could still hold something better than its present last comparable. Every sale is
-shown in exactly one cell and a cell is skipped only when it cannot help, so the result is exact.
+put a large share of them on one point. So the map is halved again and again into blocks of a bounded number of sales:
+the denser a market, the less ground a block covers. A listing visits the blocks from the most promising on, and each
+visit returns only its best few sales, so pairs of homes are never shuffled or spilled. Every sale is in exactly one
+block and a block is skipped only when it cannot help, so the result is exact.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import ratio
 from hearthline.functions.dates import elapsed_seconds, midnight
-from hearthline.functions.geometry import EARTH_RADIUS_M, great_circle_metres, usable_point
+from hearthline.functions.geometry import great_circle_metres, hilbert_position, least_metres_to_box, usable_point
 from hearthline.operators.frames import stack
-from hearthline.operators.joins import Lookup, lookup_join
-from hearthline.operators.ranking import top_per_group
-from hearthline.runtime.concurrency import map_concurrently
-from hearthline.runtime.scratch import materialize, release
+from hearthline.operators.joins import Lookup
+from hearthline.operators.ranking import with_preceding
+from hearthline.runtime.concurrency import map_concurrently, run_concurrently
+from hearthline.runtime.scratch import materialize, release, scratch_scope
 
 LISTING_FIELDS = ("ListingContractDate", "LivingArea", "Latitude", "Longitude")
 SALE_FIELDS = ("CloseDate", "ClosePrice", "LivingArea", "Latitude", "Longitude")
 
-# A home's place is a point in space, in metres from the earth's centre, so poles and the date line need no care.
-# Its time is in microseconds.
-_SPACE = ("x", "y", "z")
-_AXES = (*_SPACE, "time", "area")
+# The sides of a box around sales. Time is in microseconds.
+_AXES = ("Latitude", "Longitude", "time", "area")
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
-# A cell is cut this many times along each axis of space, or the square of this along time or area.
-_CUTS = 4
+# The most cells in a block, and the most boxes in each larger box of the directory of blocks.
+_FAN_OUT = 16
+# Each pass lets a listing visit this many times as many blocks as the pass before.
+_WIDENING = 4
+# The larger boxes overlap, so a listing follows this many more of them than it may visit blocks.
+_SPARE_BOXES = 7
+# The most pairs of a listing and a box that one task ranks, about 200 MB.
+_RANKED_PER_TASK = 1_000_000
+# A band's number grows by 1 with each step in area, and by this with each step in time.
+_LATER_BAND = 2**32
 # Allowance for rounding wherever a bound only narrows the search.
 _SLACK = 1e-6
 
+_FOUND = "array<struct<distance_m: int, sold_record_id: bigint, close_price_per_sqft: double>>"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -72,23 +80,32 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, search: Search = Sea
     Both inputs are typed and have one row per ``ListingKey``. A listing's own sale is not comparable to it.
     """
     spark = listings.sparkSession
-    priced = sales.where(F.col("ClosePrice").isNotNull())
-    unshown = materialize(_in_top_cell(_homes(priced, "CloseDate", "sale", "ClosePrice"), search))
-    seekers = _in_reachable_top_cells(materialize(_homes(listings, "ListingContractDate", "listing")), search)
-    found: list[DataFrame] = []
-    while True:
-        cells = Lookup(_describe_cells(unshown, search), ["parent"])
-        visits = cells.join(seekers, "inner").where(_could_improve(search))
-        candidates = stack([*found, _shown_comparables(visits, search)])
-        order = ["distance_m", "sold_record_id"]
-        best = materialize(top_per_group(candidates, ["listing_record_id"], order, search.count, "comp_rank"))
-        if cells.rows.where("has_more").isEmpty():
-            return best.select("listing_record_id", "comp_rank", "sold_record_id", "distance_m", "close_price_per_sqft")
-        spent, found = [*found, seekers, unshown], [best]
-        seekers, unshown = map_concurrently(
-            spark, materialize, [_descend_listings(visits, best, search), _descend_sales(unshown, cells.rows)]
-        )
-        release(*spent)
+    priced = _homes(sales.where(F.col("ClosePrice").isNotNull()), "CloseDate", "ClosePrice")
+    blocks, seekers = run_concurrently(
+        spark,
+        lambda: Lookup(_blocks(priced, search), ["node"]),
+        lambda: materialize(_seekers(_homes(listings, "ListingContractDate"), search)),
+    )
+    directory = _directory(blocks.rows)
+    passes, width, waiting = [], 1, seekers.count()
+    while waiting or not passes:
+        tasks = math.ceil(waiting * (width + _SPARE_BOXES) * _FAN_OUT / _RANKED_PER_TASK)
+        spread = seekers.repartition(max(tasks, spark.sparkContext.defaultParallelism), "seeker")
+        visits = materialize(_next_blocks(spread, directory, width, search))
+        passes.append(materialize(_visit(visits, blocks, search)))
+        release(seekers, visits)
+        seekers = materialize(_unsettled(passes[-1], width, search))
+        width, waiting = width * _WIDENING, seekers.count()
+    release(seekers)
+    return (
+        stack(passes)
+        .where(F.size("found") > 0)
+        .groupBy(F.col("record_id").alias("listing_record_id"))
+        .agg(_best(F.flatten(F.collect_list("found")), search).alias("found"))
+        .select("listing_record_id", F.posexplode("found").alias("before", "sale"))
+        .select("listing_record_id", (F.col("before") + 1).alias("comp_rank"), "sale.*")
+        .select("listing_record_id", "comp_rank", "sold_record_id", "distance_m", "close_price_per_sqft")
+    )
 
 
 def check_asking_prices(listings: DataFrame, comparables: DataFrame) -> DataFrame:
@@ -107,53 +124,32 @@ def check_asking_prices(listings: DataFrame, comparables: DataFrame) -> DataFram
     )
 
 
-def _homes(rows: DataFrame, moment: str, name: str, *extra: str) -> DataFrame:
-    latitude, longitude = F.radians("Latitude"), F.radians("Longitude")
+def _homes(rows: DataFrame, moment: str, *extra: str) -> DataFrame:
     since_1970 = elapsed_seconds(midnight(date(1970, 1, 1)), F.col(moment))
-    home = F.struct(
+    return rows.where(usable_point() & (F.col("LivingArea") > 0)).select(
         "record_id",
         "ListingKey",
         "Latitude",
         "Longitude",
-        (EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude)).alias("y"),
-        (EARTH_RADIUS_M * F.sin(latitude)).alias("z"),
         (since_1970 * 1_000_000).cast("bigint").alias("time"),
         F.col("LivingArea").alias("area"),
         *extra,
     )
-    return rows.where(usable_point() & (F.col("LivingArea") > 0)).select(home.alias(name))
-
-
-def _top_slot(axis: str, value: Column, search: Search) -> Column:
-    """Which top cell holds a value. In time and area a cell is as wide as a listing's window, in space twice."""
-    if axis == "area":
-        return F.floor(F.log(value) / math.log((search.area_parts + 1) / (search.area_parts - 1)))
-    return F.floor(value / (search.lookback if axis == "time" else 4 * search.radius_m))
-
-
-def _in_top_cell(sales: DataFrame, search: Search) -> DataFrame:
-    cell = F.xxhash64(*(_top_slot(axis, F.col(f"sale.{axis}"), search) for axis in _AXES))
-    return sales.select("sale", cell.alias("parent"), cell.alias("cell"))
 
 
 def _window(axis: str, search: Search) -> tuple[Column, Column]:
-    """The range on an axis outside which no sale is comparable to the listing."""
-    value = F.col(f"listing.{axis}")
+    """The range of time or area outside which no sale is comparable to the listing."""
+    value = F.col(axis)
     if axis == "time":
         return value - search.lookback, value - 1
-    margin = value * (1 / search.area_parts + _SLACK) if axis == "area" else F.lit(search.radius_m + 1)
+    margin = value * (1 / search.area_parts + _SLACK)
     return value - margin, value + margin
 
 
-def _in_reachable_top_cells(listings: DataFrame, search: Search) -> DataFrame:
-    """One row per listing and top cell in its windows. ``to_beat`` starts just beyond the radius."""
-    for axis in _AXES:
-        low, high = _window(axis, search)
-        slots = F.sequence(_top_slot(axis, low, search), _top_slot(axis, high, search))
-        listings = listings.withColumn(axis, F.explode(slots))
-    to_beat = _place(F.lit(search.radius_m + 1), F.lit(None).cast("bigint"))
-    return listings.select("listing", F.xxhash64(*_AXES).alias("parent"), to_beat.alias("to_beat"))
+def _band(time: Column, area: Column, search: Search) -> Column:
+    """The number of a span of time and area. A listing's windows end in the band where they start, or in the next."""
+    margin = 1 / search.area_parts + 2 * _SLACK
+    return F.floor(time / search.lookback) * _LATER_BAND + F.floor(F.log(area) / math.log((1 + margin) / (1 - margin)))
 
 
 def _place(distance: Column, record_id: Column) -> Column:
@@ -161,98 +157,175 @@ def _place(distance: Column, record_id: Column) -> Column:
     return F.struct(distance.cast("int").alias("distance_m"), record_id.alias("sold_record_id"))
 
 
-def _span(axis: str) -> Column:
-    return F.col(f"high.{axis}") - F.col(f"low.{axis}")
+def _outline() -> list[Column]:
+    """Aggregates over boxes: the box around them, their lowest id, and the bands from which windows reach a sale.
+
+    One mistyped year or area stretches a box over every window, but adds only a few bands.
+    """
+    return [
+        F.struct(*(F.min(f"low.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"high.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+        F.when(F.every(F.col("first_id").isNotNull()), F.min("first_id")).alias("first_id"),
+        F.array_distinct(F.flatten(F.collect_list("bands"))).alias("bands"),
+    ]
 
 
-def _describe_cells(unshown: DataFrame, search: Search) -> DataFrame:
-    """Per cell: the box around its sales, the ones that it shows, and whether the others matter."""
-    keys = ["parent", "cell"]
-    boxes = unshown.groupBy(*keys).agg(
-        F.count("*").alias("sales"),
-        F.struct(*(F.min(f"sale.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(f"sale.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+def _blocks(sales: DataFrame, search: Search) -> DataFrame:
+    """One row per block, with its cells and their sales.
+
+    Each bit of a sale's position halves a tile of the map. A tile is cut if one of its halves fills over half a block,
+    which shows in the sorted rows that far away. So blocks do not overlap, not even those with stray geocodes. Sales
+    on one point are cut into blocks by id, as their ties go.
+    """
+    size, position, row = _FAN_OUT * search.shown_per_cell, F.col("position"), F.col("row")
+    order = [position, F.col("record_id")]
+    in_line = Window.partitionBy("slice").orderBy(*order)
+    step = position.bitwiseXOR(F.lag(position).over(in_line))
+
+    def shares_tile(rows_ahead: int) -> Column:
+        """Whether that sale's position differs in no higher bit than the previous sale's does."""
+        leap = position.bitwiseXOR(F.lead(position, rows_ahead).over(in_line))
+        return (leap <= step) | (leap.bitwiseXOR(step) < step)
+
+    starts_tile = step.isNull() | ((step > 0) & (shares_tile(size // 2) | shares_tile(-size // 2 - 1)))
+    in_tile = row - F.max(F.when(F.col("starts_tile"), row)).over(in_line.rowsBetween(Window.unboundedPreceding, 0))
+    band = _band(F.col("time"), F.col("area"), search)
+    return (
+        sales.withColumn("position", hilbert_position(F.col("Latitude"), F.col("Longitude")))
+        .repartitionByRange(*order)
+        .withColumn("slice", F.shiftleft(F.spark_partition_id().cast("bigint"), 32))
+        .withColumns({"row": F.col("slice") + F.row_number().over(in_line), "starts_tile": starts_tile})
+        .withColumns({"node": row - in_tile % size, "cell": row - in_tile % search.shown_per_cell})
+        .withColumns({"low": F.struct(*_AXES), "high": F.struct(*_AXES), "first_id": F.col("record_id")})
+        .withColumn("bands", F.array(*(band - back for back in (0, 1, _LATER_BAND, _LATER_BAND + 1))))
+        .groupBy("slice", "node", "cell")
+        .agg(*_outline(), F.collect_list(F.struct(*sales.columns)).alias("shown"))
+        .groupBy("slice", "node")
+        .agg(*_outline(), F.collect_list(F.struct("low", "high", "first_id", "shown")).alias("cells"))
+        .drop("slice")
     )
-    shown = (
-        top_per_group(unshown, keys, ["sale.record_id"], search.shown_per_cell, "place")
-        .groupBy(*keys)
-        .agg(
-            F.collect_list("sale").alias("shown"),
-            F.min("sale.record_id").alias("first_id"),
-            F.max("sale.record_id").alias("last_shown_id"),
-        )
+
+
+def _directory(blocks: DataFrame) -> list[Lookup]:
+    """Levels of ever smaller boxes, from those whose ``parent`` is 0 down to the boxes of the blocks."""
+    with scratch_scope():
+        boxes = materialize(blocks.drop("cells"))
+        level = with_preceding(boxes, [], ["node"], F.sum, F.lit(1), "number").fillna({"number": 0})
+        levels, size = [], boxes.count()
+        while size > 1 or not levels:
+            levels.insert(0, level.withColumn("parent", F.expr(f"number div {_FAN_OUT}")).drop("number"))
+            level = levels[0].groupBy(F.col("parent").alias("node")).agg(*_outline())
+            level, size = level.withColumn("number", F.col("node")), math.ceil(size / _FAN_OUT)
+        return map_concurrently(blocks.sparkSession, lambda rows: Lookup(rows, ["parent"]), levels)
+
+
+def _seekers(listings: DataFrame, search: Search) -> DataFrame:
+    """The listings before their first visit. ``to_beat`` starts just beyond the radius.
+
+    A listing's blocks take turns by their promise and then their number. All before ``next_turn`` have been dealt with.
+    """
+    no_id = F.lit(None).cast("bigint")
+    return listings.select(
+        F.monotonically_increasing_id().alias("seeker"),
+        "*",
+        _place(F.lit(search.radius_m + 1), no_id).alias("to_beat"),
+        F.struct(_place(F.lit(0), no_id).alias("promise"), no_id.alias("block")).alias("next_turn"),
     )
-    # Among sales that are alike on every axis the lowest ids win, and those are shown.
-    differ = F.col("low") != F.col("high")
-    return boxes.join(shown, keys).withColumn("has_more", (F.col("sales") > search.shown_per_cell) & differ)
 
 
-def _could_improve(search: Search) -> Column:
-    """Whether the cell's box meets the listing's windows and comes near enough to beat its last comparable."""
+def _promise(low: Column, high: Column, first_id: Column, search: Search) -> Column:
+    """The best place that a sale in the box could take, or null if the box misses the listing's windows."""
     meets_windows = F.lit(True)
     for axis in ("time", "area"):
-        low, high = _window(axis, search)
-        meets_windows &= (F.col(f"high.{axis}") >= low) & (F.col(f"low.{axis}") <= high)
-    gaps = (f"pow(greatest(low.{axis} - listing.{axis}, listing.{axis} - high.{axis}, 0), 2)" for axis in _SPACE)
-    # The straight line to the box is never longer than the way over the globe to any sale in it.
-    nearest = F.floor(F.sqrt(F.expr(" + ".join(gaps))) + (0.5 - _SLACK))
-    return meets_windows & (_place(nearest, F.col("first_id")) < F.col("to_beat"))
-
-
-def _shown_comparables(visits: DataFrame, search: Search) -> DataFrame:
-    listing, sale = F.col("listing"), F.col("sale")
-    is_similar = (
-        (sale["ListingKey"] != listing["ListingKey"])
-        & sale["time"].between(*_window("time", search))
-        & (search.area_parts * F.abs(sale["area"] - listing["area"]) <= listing["area"])
+        start, end = _window(axis, search)
+        meets_windows &= (high[axis] >= start) & (low[axis] <= end)
+    nearest = F.floor(least_metres_to_box(F.col("Latitude"), F.col("Longitude"), low, high) + (0.5 - _SLACK))
+    return F.when(meets_windows, _place(nearest, first_id))
+
+
+def _next_blocks(seekers: DataFrame, directory: list[Lookup], width: int, search: Search) -> DataFrame:
+    """One row for each of the up to `width` blocks that a listing visits next.
+
+    ``next_turn`` moves on to the first box that had to wait, or to null if none did. A listing that reaches no block
+    but left a box waiting gets one row with a null ``node``.
+    """
+    promise = _promise(F.col("low"), F.col("high"), F.col("first_id"), search)
+    turn, node, next_turn = F.col("turn"), F.col("node"), F.col("next_turn")
+    is_due = next_turn.isNull() | (turn < next_turn)
+    in_turns = Window.partitionBy("seeker").orderBy(F.asc_nulls_last("turn"))
+    all_turns = in_turns.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Beside the row that starts at the top, one without a node keeps the listing in case all its boxes lead nowhere.
+    rows = (
+        seekers.withColumn("band", _band(_window("time", search)[0], _window("area", search)[0], search))
+        .withColumns({"first_turn": next_turn, "next_turn": F.when(F.lit(False), next_turn)})
+        .withColumn("node", F.explode(F.lit([0, None]).cast("array<bigint>")))
     )
-    for axis in _SPACE:
-        is_similar &= sale[axis].between(*_window(axis, search))
-    metres = great_circle_metres(listing["Latitude"], listing["Longitude"], sale["Latitude"], sale["Longitude"])
-    return (
-        visits.select(listing, "to_beat", F.explode("shown").alias("sale"))
-        .where(is_similar)
-        .withColumn("place", _place(F.floor(metres + 0.5), sale["record_id"]))
-        .where(F.col("place") < F.col("to_beat"))
-        .select(
-            listing["record_id"].alias("listing_record_id"),
-            "place.*",
-            (sale["ClosePrice"] / sale["area"]).alias("close_price_per_sqft"),
+    for level in directory:
+        could_improve = (turn["promise"] < F.col("to_beat")) & is_due & F.array_contains("bands", F.col("band"))
+        if level is directory[-1]:
+            block, followed, could_improve = node, width, could_improve & (turn >= F.col("first_turn"))
+        else:
+            block, followed = F.lit(None).cast("bigint"), width + _SPARE_BOXES
+        box_turn = F.when(node.isNotNull(), F.struct(promise.alias("promise"), block.alias("block")))
+        rows = (
+            level.join(rows.withColumnRenamed("node", "parent"))
+            # As a plain column the turn would be computed again wherever the filter mentions it.
+            .withColumn("turn", F.explode(F.array(box_turn)))
+            .where(node.isNull() | could_improve)
+            .withColumn("next_turn", F.coalesce(F.nth_value(turn, followed + 1).over(all_turns), next_turn))
+            .withColumn("is_first", F.row_number().over(in_turns) == 1)
+            .where(node.isNull() | is_due)
+            .drop("parent", "low", "high", "first_id", "bands")
         )
-    )
+    return rows.where(node.isNotNull() | (F.col("is_first") & next_turn.isNotNull())).select(*seekers.columns, "node")
 
 
-def _descend_listings(visits: DataFrame, best: DataFrame, search: Search) -> DataFrame:
-    """Send each listing into the visited cells that hold more, with its last comparable as the one to beat."""
-    last_comparable = best.where(F.col("comp_rank") == search.count).select(
-        "listing_record_id", _place(F.col("distance_m"), F.col("sold_record_id")).alias("last")
-    )
-    return (
-        visits.where("has_more")
-        .select("listing", "cell", "to_beat", F.col("listing.record_id").alias("listing_record_id"))
-        .join(last_comparable, "listing_record_id", "left")
-        .select("listing", F.col("cell").alias("parent"), F.coalesce("last", "to_beat").alias("to_beat"))
-    )
+def _best(found: Column, search: Search) -> Column:
+    return F.slice(F.sort_array(found), 1, search.count)
 
 
-def _descend_sales(unshown: DataFrame, cells: DataFrame) -> DataFrame:
-    """Pass the sales that a cell did not show to its parts.
+def _to_beat(found: Column, search: Search) -> Column:
+    """The listing's place to beat, once these sales are found."""
+    last = F.get(found, search.count - 1)
+    return F.least("to_beat", F.when(last.isNotNull(), _place(last["distance_m"], last["sold_record_id"])))
 
-    A cell is cut in space until it is a metre across, below which distances tie; then by time, then by area.
-    """
 
-    def slot(axis: str, width: Column, cuts: int) -> Column:
-        return F.floor(F.try_divide(F.col(f"sale.{axis}") - F.col(f"low.{axis}"), width) * (cuts - _SLACK))
+def _visit(visits: DataFrame, blocks: Lookup, search: Search) -> DataFrame:
+    """Add as ``found`` the block's best comparable sales, reading its cells from the most promising on."""
 
-    width = F.greatest(*map(_span, _SPACE))
-    part = (
-        F.when((width <= 1) & (_span("time") > 0), F.array(slot("time", _span("time"), _CUTS**2)))
-        .when((width <= 1) & (_span("area") > 0), F.array(slot("area", _span("area"), _CUTS**2)))
-        .otherwise(F.array(*(slot(axis, width, _CUTS) for axis in _SPACE)))
-    )
-    crowded = cells.where("has_more").select("parent", "cell", "low", "high", "last_shown_id")
-    return (
-        lookup_join(unshown, crowded, ["parent", "cell"], "inner")
-        .where(F.col("sale.record_id") > F.col("last_shown_id"))
-        .select("sale", F.col("cell").alias("parent"), F.xxhash64("cell", part).alias("cell"))
-    )
+    def is_similar(sale: Column) -> Column:
+        return (
+            (search.area_parts * F.abs(sale["area"] - F.col("area")) <= F.col("area"))
+            & sale["time"].between(*_window("time", search))
+            & (sale["ListingKey"] != F.col("ListingKey"))
+        )
+
+    def measured(sale: Column) -> Column:
+        metres = great_circle_metres(F.col("Latitude"), F.col("Longitude"), sale["Latitude"], sale["Longitude"])
+        place = _place(F.floor(metres + 0.5), sale["record_id"])
+        return place.withField("close_price_per_sqft", sale["ClosePrice"] / sale["area"])
+
+    def turn_of(cell: Column, index: Column) -> Column:
+        promise = _promise(cell["low"], cell["high"], cell["first_id"], search)
+        return F.struct(promise.alias("promise"), index.alias("cell"))
+
+    def after_cell(found: Column, turn: Column) -> Column:
+        more = F.transform(F.filter(F.col("cells")[turn["cell"]]["shown"], is_similar), measured)
+        return F.when(turn["promise"] < _to_beat(found, search), _best(F.concat(found, more), search)).otherwise(found)
+
+    turns = F.filter(F.transform("cells", turn_of), lambda turn: turn["promise"] < F.col("to_beat"))
+    best = F.aggregate(F.sort_array(turns), F.array().cast(_FOUND), after_cell)
+    found = F.filter(best, lambda sale: _place(sale["distance_m"], sale["sold_record_id"]) < F.col("to_beat"))
+    return blocks.join(visits).select(*visits.columns, found.alias("found")).drop("node")
+
+
+def _unsettled(visited: DataFrame, width: int, search: Search) -> DataFrame:
+    """The listings for which a box that had to wait could still hold something better."""
+    rows = visited.where(F.col("next_turn").isNotNull())
+    if width > 1:
+        rows = rows.groupBy("seeker").agg(
+            *(F.first(name).alias(name) for name in rows.columns if name not in ("seeker", "found")),
+            _best(F.flatten(F.collect_list("found")), search).alias("found"),
+        )
+    tightened = rows.withColumn("to_beat", _to_beat(F.col("found"), search)).drop("found")
+    return tightened.where(F.col("next_turn.promise") < F.col("to_beat"))

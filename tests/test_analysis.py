@@ -14,8 +14,10 @@ from hearthline.months import MonthRange
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.frames import literal_frame
 from hearthline.queries.identity import resolve_office_names
+from hearthline.runtime.limits import BROADCAST_BYTES
 from tests.builders import by_key, records
 from tests.compare import assert_same_rows
+from tests.events import logged_events, shuffled_bytes
 
 HOME_SCHEMA = (
     "record_id BIGINT, ListingKey STRING, Latitude DOUBLE, Longitude DOUBLE, {} TIMESTAMP_NTZ, LivingArea DOUBLE, "
@@ -78,6 +80,51 @@ def test_comparable_sales_match_brute_force(spark, shown_per_cell):
     assert_same_rows(found.collect(), expected)
 
 
+def crowded_town(spark, moment, first_id, count):
+    """Made-up homes of two years on four square kilometres."""
+
+    def draw(name):
+        return f"pmod(xxhash64(id, '{name}'), 100000) / 1e5"
+
+    return spark.range(first_id, first_id + count).selectExpr(
+        "id AS record_id",
+        "concat('K', id) AS ListingKey",
+        f"34.5 + 0.02 * {draw('north')} AS Latitude",
+        f"-117.5 + 0.02 * {draw('east')} AS Longitude",
+        f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(730 * {draw('day')})) AS {moment}",
+        f"round(1000 + 2000 * {draw('area')}) AS LivingArea",
+        "1e6 AS ClosePrice",
+    )
+
+
+def test_comparable_sales_shuffle_little_per_home_in_a_crowded_town(spark, configure, tmp_path):
+    configure(BROADCAST_BYTES.setting, 100_000)
+    listings, sales = crowded_town(spark, "ListingContractDate", 0, 8000), crowded_town(spark, "CloseDate", 8000, 8000)
+
+    with logged_events(spark, tmp_path / "events") as events:
+        found = comparable_sales(listings, sales).collect()
+
+    assert len(found) > 4.9 * 8000
+    assert shuffled_bytes(events) < 500 * 16_000
+
+
+def test_comparable_sales_are_found_behind_many_nearer_sales_of_other_sizes(spark, as_if_huge):
+    sold = datetime(2024, 6, 1)
+    # Made-up sales on one point, whose sizes lie on both sides of the listings' range. Only every 400th is within it.
+    areas = [1000.0 if number % 400 == 399 else (799.0, 1201.0)[number % 2] for number in range(2400)]
+    sales = [(number, f"K{number}", 34.5, -117.5, sold, area, 1e6) for number, area in enumerate(areas)]
+    listings = [(number, "K799", 34.501, -117.5, sold + timedelta(days=365), 1000.0, 1e6) for number in range(30)]
+
+    found = comparable_sales(
+        literal_frame(spark, listings, HOME_SCHEMA.format("ListingContractDate")),
+        literal_frame(spark, sales, HOME_SCHEMA.format("CloseDate")),
+        Search(shown_per_cell=6),
+    )
+
+    ranked = list(enumerate([399, 1199, 1599, 1999, 2399], start=1))
+    assert_same_rows(found.collect(), [(number, *sale, 111, 1000.0) for number in range(30) for sale in ranked])
+
+
 def test_a_listing_is_active_while_its_days_on_market_last(spark):
     stays = [
         ("2024-01-22", "10"),
