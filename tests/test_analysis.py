@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from hearthline.analysis import identity, offices, supply
-from hearthline.analysis.comparables import Search, comparable_sales
+from hearthline.analysis.comparables import Search, check_asking_prices, comparable_sales
 from hearthline.datasets import LISTINGS, SOLD
 from hearthline.months import MonthRange
 from hearthline.operators.casting import cast_fields
@@ -108,6 +108,20 @@ def test_comparable_sales_shuffle_little_per_home_in_a_crowded_town(spark, confi
     assert shuffled_bytes(events) < 500 * 16_000
 
 
+def test_asking_prices_are_checked_with_little_shuffling_in_a_busy_town(spark, configure, tmp_path):
+    configure(BROADCAST_BYTES.setting, 100_000)
+    listings = crowded_town(spark, "ListingContractDate", 0, 6000).selectExpr("*", "375 * LivingArea AS ListPrice")
+    sales = crowded_town(spark, "CloseDate", 6000, 6000)
+    sales = sales.withColumn("ClosePrice", 300 * sales["LivingArea"])
+
+    with logged_events(spark, tmp_path / "events") as events:
+        checked = check_asking_prices(listings, comparable_sales(listings, sales)).collect()
+
+    assert len(checked) > 0.98 * 6000
+    assert {(row.comp_price_per_sqft, row.asking_to_implied_ratio) for row in checked} == {(300.0, 1.25)}
+    assert shuffled_bytes(events) < 500 * 12_000
+
+
 def test_comparable_sales_are_found_behind_many_nearer_sales_of_other_sizes(spark, as_if_huge):
     sold = datetime(2024, 6, 1)
     # Made-up sales on one point, whose sizes lie on both sides of the listings' range. Only every 400th is within it.
