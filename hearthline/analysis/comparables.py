@@ -5,6 +5,9 @@ put a large share of them on one point. So the map is halved again and again int
 the denser a market, the less ground a block covers. A listing visits the blocks from the most promising on, and each
 visit returns only its best few sales, so pairs of homes are never shuffled or spilled. Every sale is in exactly one
 block and a block is skipped only when it cannot help, so the result is exact.
+
+Each visit shuffles the listing once. Blocks are therefore large, so that most listings make a single visit however
+dense the market is, and are divided into small cells, so that a visit reads little of its block.
 """
 
 import math
@@ -16,12 +19,19 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import ratio
 from hearthline.functions.dates import elapsed_seconds, midnight
-from hearthline.functions.geometry import great_circle_metres, hilbert_position, least_metres_to_box, usable_point
+from hearthline.functions.geometry import (
+    EARTH_RADIUS_M,
+    great_circle_metres,
+    hilbert_position,
+    least_metres_to_box,
+    usable_point,
+)
 from hearthline.operators.frames import stack
 from hearthline.operators.joins import Lookup
 from hearthline.operators.ranking import with_preceding
 from hearthline.runtime.concurrency import map_concurrently, run_concurrently
-from hearthline.runtime.scratch import materialize, release, scratch_scope
+from hearthline.runtime.limits import GROUP_ROWS
+from hearthline.runtime.scratch import checkpoint, materialize, release, scratch_scope
 
 LISTING_FIELDS = ("ListingContractDate", "LivingArea", "Latitude", "Longitude")
 SALE_FIELDS = ("CloseDate", "ClosePrice", "LivingArea", "Latitude", "Longitude")
@@ -30,7 +40,11 @@ SALE_FIELDS = ("CloseDate", "ClosePrice", "LivingArea", "Latitude", "Longitude")
 _AXES = ("Latitude", "Longitude", "time", "area")
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
-# The most cells in a block, and the most boxes in each larger box of the directory of blocks.
+# The sales that fill the largest blocks, each of which is one row.
+_BLOCK_SALES = 16_384
+# About this many cells lie around a listing.
+_NEARBY_CELLS = 4
+# The most boxes in each larger box of the directory of blocks.
 _FAN_OUT = 16
 # Each pass lets a listing visit this many times as many blocks as the pass before.
 _WIDENING = 4
@@ -38,6 +52,8 @@ _WIDENING = 4
 _SPARE_BOXES = 7
 # The most pairs of a listing and a box that one task ranks, about 200 MB.
 _RANKED_PER_TASK = 1_000_000
+# So many visits, or so many blocks, fill a task of average size.
+_VISITS_PER_TASK, _BLOCKS_PER_TASK = 20_000, 16
 # A band's number grows by 1 with each step in area, and by this with each step in time.
 _LATER_BAND = 2**32
 # Allowance for rounding wherever a bound only narrows the search.
@@ -73,6 +89,12 @@ class Search:
         """`lookback_days` in microseconds."""
         return self.lookback_days * _MICROSECONDS_PER_DAY
 
+    @property
+    def block_sales(self) -> int:
+        """The most sales in a block. Choosing among its cells takes no longer than reading the nearby ones."""
+        cells = min(_NEARBY_CELLS * self.shown_per_cell, math.ceil(_BLOCK_SALES / self.shown_per_cell))
+        return cells * self.shown_per_cell
+
 
 def comparable_sales(listings: DataFrame, sales: DataFrame, search: Search = Search()) -> DataFrame:
     """Per listing its nearest comparable sales, ties going to the lowest ``sold_record_id``.
@@ -83,10 +105,10 @@ def comparable_sales(listings: DataFrame, sales: DataFrame, search: Search = Sea
     priced = _homes(sales.where(F.col("ClosePrice").isNotNull()), "CloseDate", "ClosePrice")
     blocks, seekers = run_concurrently(
         spark,
-        lambda: Lookup(_blocks(priced, search), ["node"]),
+        lambda: checkpoint(_blocks(priced, search)),
         lambda: materialize(_seekers(_homes(listings, "ListingContractDate"), search)),
     )
-    directory = _directory(blocks.rows)
+    directory = _directory(blocks)
     passes, width, waiting = [], 1, seekers.count()
     while waiting or not passes:
         tasks = math.ceil(waiting * (width + _SPARE_BOXES) * _FAN_OUT / _RANKED_PER_TASK)
@@ -157,6 +179,11 @@ def _place(distance: Column, record_id: Column) -> Column:
     return F.struct(distance.cast("int").alias("distance_m"), record_id.alias("sold_record_id"))
 
 
+def _grade(distance: Column, rank: Column) -> Column:
+    """A place within one block as a single number, from the rank that the sale's id has there."""
+    return F.shiftleft(distance.cast("bigint"), 32) + rank
+
+
 def _outline() -> list[Column]:
     """Aggregates over boxes: the box around them, their lowest id, and the bands from which windows reach a sale.
 
@@ -176,8 +203,10 @@ def _blocks(sales: DataFrame, search: Search) -> DataFrame:
     Each bit of a sale's position halves a tile of the map. A tile is cut if one of its halves fills over half a block,
     which shows in the sorted rows that far away. So blocks do not overlap, not even those with stray geocodes. Sales
     on one point are cut into blocks by id, as their ties go.
+
+    A cell is nearby up to ``nearby_m`` from its box. Of the cells on one point, only those with the lowest ids are.
     """
-    size, position, row = _FAN_OUT * search.shown_per_cell, F.col("position"), F.col("row")
+    size, position, row = search.block_sales, F.col("position"), F.col("row")
     order = [position, F.col("record_id")]
     in_line = Window.partitionBy("slice").orderBy(*order)
     step = position.bitwiseXOR(F.lag(position).over(in_line))
@@ -190,18 +219,27 @@ def _blocks(sales: DataFrame, search: Search) -> DataFrame:
     starts_tile = step.isNull() | ((step > 0) & (shares_tile(size // 2) | shares_tile(-size // 2 - 1)))
     in_tile = row - F.max(F.when(F.col("starts_tile"), row)).over(in_line.rowsBetween(Window.unboundedPreceding, 0))
     band = _band(F.col("time"), F.col("area"), search)
+    as_ties_go = Window.partitionBy("slice", "node").orderBy("record_id", F.col("ClosePrice") / F.col("area"))
+    diagonal = great_circle_metres(*(F.col(corner)[axis] for corner in ("low", "high") for axis in _AXES[:2]))
+    wins_ties = F.col("first_rank") <= _NEARBY_CELLS * search.shown_per_cell
     return (
         sales.withColumn("position", hilbert_position(F.col("Latitude"), F.col("Longitude")))
         .repartitionByRange(*order)
         .withColumn("slice", F.shiftleft(F.spark_partition_id().cast("bigint"), 32))
         .withColumns({"row": F.col("slice") + F.row_number().over(in_line), "starts_tile": starts_tile})
         .withColumns({"node": row - in_tile % size, "cell": row - in_tile % search.shown_per_cell})
+        .withColumn("rank", F.row_number().over(as_ties_go))
         .withColumns({"low": F.struct(*_AXES), "high": F.struct(*_AXES), "first_id": F.col("record_id")})
         .withColumn("bands", F.array(*(band - back for back in (0, 1, _LATER_BAND, _LATER_BAND + 1))))
         .groupBy("slice", "node", "cell")
-        .agg(*_outline(), F.collect_list(F.struct(*sales.columns)).alias("shown"))
+        .agg(
+            *_outline(),
+            F.min("rank").alias("first_rank"),
+            F.collect_list(F.struct(*sales.columns, "rank")).alias("shown"),
+        )
+        .withColumn("nearby_m", F.when(diagonal > 0, diagonal / 4).when(wins_ties, search.radius_m))
         .groupBy("slice", "node")
-        .agg(*_outline(), F.collect_list(F.struct("low", "high", "first_id", "shown")).alias("cells"))
+        .agg(*_outline(), F.collect_list(F.struct("low", "high", "first_rank", "nearby_m", "shown")).alias("cells"))
         .drop("slice")
     )
 
@@ -233,14 +271,22 @@ def _seekers(listings: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _promise(low: Column, high: Column, first_id: Column, search: Search) -> Column:
-    """The best place that a sale in the box could take, or null if the box misses the listing's windows."""
+def _meets_windows(low: Column, high: Column, search: Search) -> Column:
     meets_windows = F.lit(True)
     for axis in ("time", "area"):
         start, end = _window(axis, search)
         meets_windows &= (high[axis] >= start) & (low[axis] <= end)
-    nearest = F.floor(least_metres_to_box(F.col("Latitude"), F.col("Longitude"), low, high) + (0.5 - _SLACK))
-    return F.when(meets_windows, _place(nearest, first_id))
+    return meets_windows
+
+
+def _nearest(low: Column, high: Column) -> Column:
+    """The least distance that a sale in the box could have, in whole metres."""
+    return F.floor(least_metres_to_box(F.col("Latitude"), F.col("Longitude"), low, high) + (0.5 - _SLACK))
+
+
+def _promise(low: Column, high: Column, first_id: Column, search: Search) -> Column:
+    """The best place that a sale in the box could take, or null if the box misses the listing's windows."""
+    return F.when(_meets_windows(low, high, search), _place(_nearest(low, high), first_id))
 
 
 def _next_blocks(seekers: DataFrame, directory: list[Lookup], width: int, search: Search) -> DataFrame:
@@ -290,33 +336,93 @@ def _to_beat(found: Column, search: Search) -> Column:
     return F.least("to_beat", F.when(last.isNotNull(), _place(last["distance_m"], last["sold_record_id"])))
 
 
-def _visit(visits: DataFrame, blocks: Lookup, search: Search) -> DataFrame:
-    """Add as ``found`` the block's best comparable sales, reading its cells from the most promising on."""
+def _visit(visits: DataFrame, blocks: DataFrame, search: Search) -> DataFrame:
+    """Add as ``found`` the block's best comparable sales.
 
-    def is_similar(sale: Column) -> Column:
-        return (
-            (search.area_parts * F.abs(sale["area"] - F.col("area")) <= F.col("area"))
-            & sale["time"].between(*_window("time", search))
-            & (sale["ListingKey"] != F.col("ListingKey"))
+    Sorting all similar sales would spill, so a ``bound`` on their grades comes first. They are dealt into lanes, of
+    which each keeps only its best grade. The best `count` lanes hold that many different sales, so no worse sale is
+    needed. The nearby cells give a rough bound, and the cells within that a tight one.
+    """
+    rows, copies = _side_by_side(visits, blocks)
+    visit = [*visits.columns, "share"]
+    sale, grade, bound = F.col("sale"), F.col("grade"), F.col("bound")
+    bound_m, lanes = F.shiftright(bound, 32), 2 * search.count + 1
+    lane_bests = F.array(*(F.least(F.min(F.when(F.col("lane") == lane, grade)), bound) for lane in range(lanes)))
+
+    rows = rows.withColumn("bound", _grade(F.col("to_beat.distance_m"), F.lit(search.block_sales)))
+    for reach_m in (F.col("cell.nearby_m"), bound_m):
+        rows = (
+            _similar_sales(rows, copies, reach_m, search)
+            .withColumn("lane", F.pmod(F.hash(sale["rank"]), lanes))
+            .groupBy(*visit, "bound")
+            .agg(F.get(F.sort_array(lane_bests), search.count - 1).alias("tighter"))
+            .select(*visit, F.col("tighter").alias("bound"))
         )
 
-    def measured(sale: Column) -> Column:
-        metres = great_circle_metres(F.col("Latitude"), F.col("Longitude"), sale["Latitude"], sale["Longitude"])
-        place = _place(F.floor(metres + 0.5), sale["record_id"])
-        return place.withField("close_price_per_sqft", sale["ClosePrice"] / sale["area"])
+    place = _place(F.shiftright(grade, 32), sale["record_id"])
+    measured = place.withField("close_price_per_sqft", sale["ClosePrice"] / sale["area"])
+    found = F.collect_list(F.when((grade <= bound) & (place < F.col("to_beat")), measured))
+    return (
+        _similar_sales(rows, copies, bound_m, search)
+        .where(F.col("keeps_visit") | (grade <= bound))
+        .groupBy(*visit)
+        .agg(_best(found.cast(_FOUND), search).alias("found"))
+        .drop("node", "share")
+    )
+
+
+def _side_by_side(visits: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits and the visited blocks, partitioned alike, so that joining and grouping them shuffles nothing more.
+
+    A block with over `GROUP_ROWS` visits is copied, and each copy takes one ``share`` of them.
+    """
+    spark, count, shares = visits.sparkSession, F.col("count"), F.col("shares")
+    demand = Lookup(visits.groupBy("node").count().withColumn("shares", F.ceil(count / GROUP_ROWS.of(spark))), ["node"])
+    filled = demand.rows.agg(F.ceil(F.sum(count / _VISITS_PER_TASK + shares / _BLOCKS_PER_TASK))).first()[0]
+    tasks = max(filled or 0, spark.sparkContext.defaultParallelism)
+    share = F.coalesce(F.pmod(F.xxhash64("seeker"), shares), "seeker")
+    rows = demand.join(visits).select(*visits.columns, share.alias("share"))
+    visited = demand.join(blocks.select("node", "cells"), "inner")
+    copies = visited.select("node", "cells", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    return rows.repartition(tasks, "node", "share"), copies.repartition(tasks, "node", "share")
 
-    def turn_of(cell: Column, index: Column) -> Column:
-        promise = _promise(cell["low"], cell["high"], cell["first_id"], search)
-        return F.struct(promise.alias("promise"), index.alias("cell"))
 
-    def after_cell(found: Column, turn: Column) -> Column:
-        more = F.transform(F.filter(F.col("cells")[turn["cell"]]["shown"], is_similar), measured)
-        return F.when(turn["promise"] < _to_beat(found, search), _best(F.concat(found, more), search)).otherwise(found)
+def _similar_sales(visits: DataFrame, copies: DataFrame, reach_m: Column, search: Search) -> DataFrame:
+    """A row with its ``grade`` for each similar ``sale`` that could meet the bound, from the cells within `reach_m`.
 
-    turns = F.filter(F.transform("cells", turn_of), lambda turn: turn["promise"] < F.col("to_beat"))
-    best = F.aggregate(F.sort_array(turns), F.array().cast(_FOUND), after_cell)
-    found = F.filter(best, lambda sale: _place(sale["distance_m"], sale["sold_record_id"]) < F.col("to_beat"))
-    return blocks.join(visits).select(*visits.columns, found.alias("found")).drop("node")
+    Each visit also has one row that ``keeps_visit``, whether or not that row has a grade.
+    """
+    cell, sale, bound, latitude = F.col("cell"), F.col("sale"), F.col("bound"), F.col("Latitude")
+    low, high, keeps_visit = cell["low"], cell["high"], F.col("keeps_visit")
+
+    def is_level_with(south: Column, north: Column, metres: Column) -> Column:
+        """Latitude alone rules out most cells and sales, without any trigonometry."""
+        margin = (metres + 1) * math.degrees(1 / EARTH_RADIUS_M)
+        return latitude.between(south["Latitude"] - margin, north["Latitude"] + margin)
+
+    could_help = (
+        is_level_with(low, high, reach_m)
+        & (_grade(_nearest(low, high), cell["first_rank"]) <= F.least(bound, _grade(reach_m + 1, F.lit(0))))
+        & _meets_windows(low, high, search)
+    )
+    is_similar = (
+        (search.area_parts * F.abs(sale["area"] - F.col("area")) <= F.col("area"))
+        & sale["time"].between(*_window("time", search))
+        & is_level_with(sale, sale, F.shiftright(bound, 32))
+        & (sale["ListingKey"] != F.col("ListingKey"))
+    )
+    metres = great_circle_metres(latitude, F.col("Longitude"), sale["Latitude"], sale["Longitude"])
+    is_first = F.coalesce("index", F.lit(0)) == 0
+    return (
+        visits.join(copies.hint("shuffle_hash"), ["node", "share"], "left")
+        .select(*visits.columns, F.posexplode_outer("cells").alias("index", "cell"))
+        .withColumn("keeps_visit", is_first)
+        .where(keeps_visit | could_help)
+        .select(*visits.columns, keeps_visit, F.posexplode_outer(cell["shown"]).alias("index", "sale"))
+        .withColumn("keeps_visit", keeps_visit & is_first)
+        .where(keeps_visit | is_similar)
+        .withColumn("grade", F.when(is_similar, _grade(F.floor(metres + 0.5), sale["rank"])))
+    )
 
 
 def _unsettled(visited: DataFrame, width: int, search: Search) -> DataFrame:

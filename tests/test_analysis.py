@@ -14,7 +14,7 @@ from hearthline.months import MonthRange
 from hearthline.operators.casting import cast_fields
 from hearthline.operators.frames import literal_frame
 from hearthline.queries.identity import resolve_office_names
-from hearthline.runtime.limits import BROADCAST_BYTES
+from hearthline.runtime.limits import BROADCAST_BYTES, GROUP_ROWS
 from tests.builders import by_key, records
 from tests.compare import assert_same_rows
 from tests.events import logged_events, shuffled_bytes
@@ -122,6 +122,37 @@ def test_asking_prices_are_checked_with_little_shuffling_in_a_busy_town(spark, c
     assert shuffled_bytes(events) < 500 * 12_000
 
 
+def test_checking_asking_prices_shuffles_no_more_per_home_as_a_town_fills_up(spark, configure, tmp_path):
+    configure(BROADCAST_BYTES.setting, 50_000)
+
+    def bytes_per_home(count):
+        listings = crowded_town(spark, "ListingContractDate", 0, count).selectExpr("*", "1e6 AS ListPrice")
+        sales = crowded_town(spark, "CloseDate", count, count)
+        with logged_events(spark, tmp_path / str(count)) as events:
+            checked = check_asking_prices(listings, comparable_sales(listings, sales)).collect()
+        assert len(checked) > 0.98 * count
+        return shuffled_bytes(events) / count
+
+    assert bytes_per_home(8000) <= bytes_per_home(500)
+
+
+def test_equally_near_sales_go_by_id_even_if_ids_repeat_or_are_missing(spark, configure):
+    configure(GROUP_ROWS.setting, 20)
+    sold = datetime(2024, 6, 1)
+    # Made-up homes on one point, with more listings than a single task is given.
+    prices = [(number, 1e6) for number in range(700, 99, -1)] + [(7, 3e5), (7, 2e5), (7, 2e5), (None, 9e5)]
+    sales = [(number, f"S{row}", 34.5, -117.5, sold, 1000.0, price) for row, (number, price) in enumerate(prices)]
+    listings = [(number, f"L{number}", 34.5, -117.5, sold + timedelta(days=1), 1000.0, 1e6) for number in range(70)]
+
+    found = comparable_sales(
+        literal_frame(spark, listings, HOME_SCHEMA.format("ListingContractDate")),
+        literal_frame(spark, sales, HOME_SCHEMA.format("CloseDate")),
+    )
+
+    ranked = [(1, None, 0, 900.0), (2, 7, 0, 200.0), (3, 7, 0, 200.0), (4, 7, 0, 300.0), (5, 100, 0, 1000.0)]
+    assert_same_rows(found.collect(), [(number, *sale) for number in range(70) for sale in ranked])
+
+
 def test_comparable_sales_are_found_behind_many_nearer_sales_of_other_sizes(spark, as_if_huge):
     sold = datetime(2024, 6, 1)
     # Made-up sales on one point, whose sizes lie on both sides of the listings' range. Only every 400th is within it.
