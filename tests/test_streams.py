@@ -9,11 +9,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from hearthline.datasets import SOLD
+from hearthline.operators.frames import literal_frame
 from hearthline.queries import streams, streams_sql
+from hearthline.queries.landed import Landed
 from hearthline.runtime.limits import FILES_PER_BATCH
+from hearthline.runtime.scratch import checkpoint
 from hearthline.sources.extracts import ExtractFolder
+from hearthline.sources.tables import record_schema
 from hearthline.streaming import feed, files, records, runner
 from tests.builders import by_key, column, write_extract
 from tests.compare import TABLES, assert_matches_sql
@@ -29,6 +34,9 @@ STREAMS = {
 }
 DELIVERIES = 3
 
+# HotSpot interprets any method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
 
 def deliver(data_dir, landing, table, number):
     """Land one of the shuffled thirds of a table. Each later one looks a month older than the one before."""
@@ -86,6 +94,47 @@ def test_a_stream_salts_a_map_that_is_not_broadcast(spark, as_if_huge, data_dir)
     assert_matches_sql(streams.stream_district_sales(spark, data_dir), streams_sql.DISTRICT_WINDOWS, data_dir)
 
 
+def test_district_sales_are_enriched_by_methods_short_enough_to_compile(
+    spark, configure, monkeypatch, data_dir, tmp_path
+):
+    landed, steps = Landed(spark, data_dir), []
+
+    def as_one_batch(rows, handle, _):
+        steps.append(rows)
+        handle(checkpoint(rows), 0)
+
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(records, "process_batches", as_one_batch)
+    monkeypatch.setattr(records, "append_batch", lambda rows, *_: steps.append(rows))
+
+    records.track_district_sales(landed.raw(SOLD), landed.unified_districts(), landed.monthly_rates(), str(tmp_path))
+
+    generate = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq
+    stages = [generate(rows._jdf.queryExecution().executedPlan()) for rows in steps]
+    longest = max(some.apply(at)._3().maxMethodCodeSize() for some in stages for at in range(some.size()))
+    assert longest <= LONGEST_COMPILED_METHOD
+
+
+def test_district_sales_keep_repeats_and_unreadable_prices_but_no_unusable_row(spark, data_dir, tmp_path):
+    # A sale and damaged copies of it, all made up for the test.
+    sale = {"PropertyType": " Residential", "CloseDate": "2024-03-05", "ListingContractDate": "2024-01-02"}
+    sale |= {"ClosePrice": "5e5", "ListPrice": "7"}
+    kept = [{}, {}, {"ClosePrice": None}, {"ClosePrice": "-1e999", "ListPrice": "n/a"}]
+    dropped = [{"ClosePrice": "0"}, {"CloseDate": "soon"}, {"DaysOnMarket": "-1"}, {"PropertyType": None}]
+    schema = StructType.fromDDL(record_schema(SOLD))
+    rows = [[(sale | change).get(name) for name in schema.names] for change in kept + dropped]
+    literal_frame(spark, rows, schema).coalesce(1).write.parquet(str(tmp_path / "sold_records.parquet"))
+    for table in ("district_areas", "weekly_rates"):
+        shutil.copyfile(f"{data_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+
+    windows = streams.stream_district_sales(spark, str(tmp_path), str(tmp_path / "job"))
+
+    figures = windows.select("UnifiedSchoolDistrict", "row_count", "average_close_price").collect()
+    assert figures == [("Unassigned", 4, 500_000)] * 4
+    prices = spark.read.parquet(str(tmp_path / "job/enriched")).select("ClosePrice", "ListPrice")
+    assert prices.orderBy(*prices.columns).collect() == [(None, None), (None, 7), (500_000, 7), (500_000, 7)]
+
+
 def test_batches_leave_no_scratch_tables_behind(spark, configure, data_dir, tmp_path):
     configure(FILES_PER_BATCH.setting, 1)
     for number in range(2):
