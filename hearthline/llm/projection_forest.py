embedding_neighbours (op5): search the forest with less work per query

Symptom: On 51,282 vectors the search took 1,314 CPU seconds per GB, 1,027 of them in Python.
Evidence: In a profile of one shard, three quarters of the time was the search itself: every query copied its own candidate vectors, and every round sorted its whole queue and worked on paths that had already reached a leaf.
Fix: Score the pooled candidates of a batch of queries in one matrix product, partition the queue instead of sorting it, and follow only unfinished paths. Each query visits the same leaves and ranks only its own candidates.
Effect: at 0.6 GB of input CPU 183 -> 188 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3351 -> 2660 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 190 -> 154 s, peak JVM execution memory of a task 380 -> 380 MB; with hot keys, at 0.6 GB of input CPU 163 -> 162 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 128
 
 
 class ProjectionForest:
@@ -49,13 +49,7 @@ class ProjectionForest:
             block = queries[start : start + _QUERIES_AT_ONCE]
             scaled = block / np.abs(block).max(axis=1, keepdims=True)
             directions = np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype("f4")
-            for query, direction, visited in zip(block, directions, self._candidates(directions, rounds), strict=True):
-                members = np.flatnonzero(visited)
-                if len(members) < count:
-                    members = np.arange(len(visited))
-                # Single precision rules out the candidates that trail by more than it can err; the rest get double.
-                slack = 4 * len(direction) * np.finfo(np.float32).eps
-                members = members[_best(self.points.take(members, axis=0) @ direction, count, slack)]
+            for query, members in zip(block, self._shortlists(directions, count, rounds), strict=True):
                 yield members[_best(self.vectors[members] @ query, count)]
 
     def rounds_for_recall(self, probes: np.ndarray, count: int, recall: float) -> int:
@@ -69,6 +63,18 @@ class ProjectionForest:
             rounds += -(-rounds // 4)
         return min(rounds, self.width)
 
+    def _shortlists(self, directions: np.ndarray, count: int, rounds: int) -> Iterator[np.ndarray]:
+        """For each query, its candidates but those that trail the `count` best by more than single precision errs."""
+        visited = self._candidates(directions, rounds)
+        visited[np.count_nonzero(visited, axis=1) < count] = True
+        # The queries' candidates overlap, so they are fetched once for all of them and scored in one matrix product.
+        pooled = np.flatnonzero(visited.any(axis=0))
+        pooled_scores = directions @ self.points.take(pooled, axis=0).T
+        slack = 4 * directions.shape[1] * np.finfo(np.float32).eps
+        for scores, is_own in zip(pooled_scores, visited.take(pooled, axis=1), strict=True):
+            own = np.flatnonzero(is_own)
+            yield pooled[own[_best(scores[own], count, slack)]]
+
     def _candidates(self, directions: np.ndarray, rounds: int) -> np.ndarray:
         """For each query, which vectors lie in the leaves that it visits.
 
@@ -77,28 +83,43 @@ class ProjectionForest:
         pushes the branches that it passes by.
         """
         tree_count, width, normals = len(self.leaves), self.width, self.normals.reshape(-1, directions.shape[1])
-        visited, rows = np.zeros((len(directions), len(self.points)), bool), np.arange(len(directions))[:, None]
         # An entry names a node by its tree's number times 2 * width, plus its place in that tree.
-        queue = np.tile(np.arange(tree_count) * 2 * width + 1, (len(directions), 1))
+        queue, reached = np.tile(np.arange(tree_count) * 2 * width + 1, (len(directions), 1)), []
+        # Short paths are padded with a leaf of infinite cost, which is popped only once a whole tree has been visited.
+        padding = _entries(np.float32([np.inf]), width)
         for rounds_left in range(rounds, 0, -1):
-            # Non-negative floats sort like their bits, so the cost in the high half of a number orders the queue.
-            queue = np.sort(queue)[:, : rounds_left * tree_count]
-            popped, pushed = queue[:, :tree_count].ravel(), [queue[:, tree_count:]]
+            pops_left = rounds_left * tree_count
+            queue = _least_first(_least_first(queue, pops_left)[:, :pops_left], tree_count)
+            popped, pushed = queue[:, :tree_count].ravel(), np.full((len(directions) * tree_count, self.depth), padding)
             costs, (trees, nodes) = (popped >> 32).astype(np.int32).view("f4"), np.divmod(popped % 2**32, 2 * width)
-            while len(inner := np.flatnonzero(nodes < width)):
-                at = trees[inner] * width + nodes[inner]
+            for step in range(self.depth):
+                inner = np.flatnonzero(nodes < width)
+                roots, parents = trees[inner] * width, nodes[inner]
+                at = roots + parents
                 margins = np.einsum("ij,ij->i", normals.take(at, axis=0), directions.take(inner // tree_count, axis=0))
                 margins -= self.offsets.take(at)
-                nodes[inner] = 2 * nodes[inner] + (margins > 0)
-                far_costs = np.full_like(costs, np.inf)
-                far_costs[inner] = costs[inner] + margins**2
-                far = far_costs.view(np.int32).astype(np.int64) << 32 | trees * 2 * width + (nodes ^ 1)
-                pushed.append(far.reshape(len(directions), -1))
-            visited[rows, self.leaves[trees, nodes - width].reshape(len(directions), -1)] = True
-            queue = np.hstack(pushed)
+                nodes[inner] = near = 2 * parents + (margins > 0)
+                pushed[inner, step] = _entries(costs[inner] + margins**2, 2 * roots + (near ^ 1))
+            reached.append((trees * width + nodes - width).reshape(len(directions), -1))
+            queue = np.hstack([queue[:, tree_count:], pushed.reshape(len(directions), -1)])
+
+        leaves = self.leaves.reshape(tree_count * width, -1)
+        visited = np.zeros((len(directions), len(self.points)), bool)
+        for is_visited, own_leaves in zip(visited, np.hstack(reached), strict=True):
+            is_visited.put(leaves.take(own_leaves, axis=0), True)
         return visited
 
 
+def _entries(costs: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    # Non-negative floats sort like their bits, so the cost in the high half of a number orders the queue.
+    return costs.view(np.int32).astype(np.int64) << 32 | nodes
+
+
+def _least_first(queue: np.ndarray, count: int) -> np.ndarray:
+    """Each row with its `count` least entries in front, in any order."""
+    return np.partition(queue, count) if count < queue.shape[1] else queue
+
+
 def _best(scores: np.ndarray, count: int, slack: float = 0) -> np.ndarray:
     rank = min(count, len(scores))
     return np.flatnonzero(scores >= np.partition(scores, -rank)[-rank] - slack)

@@ -55,6 +55,36 @@ def test_a_query_gets_all_vectors_of_a_shard_that_has_too_few():
     assert found.tolist() == list(range(20))
 
 
+def test_queries_share_the_fetching_of_their_candidates():
+    fetched = []
+
+    class CountedRows(np.ndarray):
+        def take(self, rows, axis):
+            fetched.append(len(rows))
+            return np.asarray(self).take(rows, axis)
+
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(2000, 32))
+    forest = ProjectionForest(vectors, 16, 16, random)
+    forest.points = forest.points.view(CountedRows)
+
+    assert len(list(forest.search(vectors[:100], 10, rounds=4))) == 100
+    assert 0 < sum(fetched) <= len(vectors)
+
+
+@pytest.mark.parametrize("size", [1, 3, 17, 500])
+def test_a_query_finds_the_same_alone_as_among_others_and_all_after_enough_rounds(size):
+    random = np.random.default_rng(size)
+    vectors, asked = random.normal(size=(size, 16)), np.repeat(random.normal(size=(20, 16)), 2, axis=0)
+    forest = ProjectionForest(vectors, 3, 4, random)
+
+    def found(some, rounds):
+        return [rows.tolist() for rows in forest.search(some, 2, rounds)]
+
+    assert found(asked, 2) == [found(query[None], 2)[0] for query in asked]
+    assert found(asked, forest.width + 1) == [sorted(np.argsort(-vectors @ query)[:2]) for query in asked]
+
+
 def test_ties_and_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0]), *enumerate(unusable, 2)]
