conversation_digests (op1): look for control strings only where one can begin

Symptom: Formatting 133,845 turns and reading them back took 508 CPU seconds per GB, nearly all in the JVM.
Evidence: 35% of the profile's samples were in regexp_replace: escaping and unescaping tried seven alternatives at every character of every text.
Fix: Open the escaping pattern with a character class and the unescaping pattern with the backslash, so ordinary characters cost one test. The rendered text stays the same.
Effect: at 0.6 GB of input CPU 182 -> 159 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 548 -> 362 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 164 -> 148 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,7 @@ already has backslashes there gets one more: ``</s>`` becomes ``<\/s>``. That ca
 other text as it is.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -117,11 +118,14 @@ def escaped(text: Column) -> Column:
 
 def unescaped(text: Column) -> Column:
     """The text as it was before `escaped`."""
-    return F.regexp_replace(text, rf"({_control_string_start()})\\", "$1")
+    return F.regexp_replace(text, rf"\\(?<={_control_string_start()}\\)", "")
 
 
 def _control_string_start() -> str:
-    return "|".join(rf"\Q{control[0]}\E(?=\\*+\Q{control[1:]}\E)" for control in CONTROL_STRINGS)
+    """A pattern that opens with a character class, so the alternatives are tried only where one of them can begin."""
+    firsts = "".join(dict.fromkeys(re.escape(control[0]) for control in CONTROL_STRINGS))
+    rests = "|".join(rf"(?<=\Q{control[0]}\E)(?=\\*+\Q{control[1:]}\E)" for control in CONTROL_STRINGS)
+    return f"[{firsts}](?:{rests})"
 
 
 def _at_least_one(size: Column) -> Column:

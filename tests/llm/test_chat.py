@@ -4,7 +4,15 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from hearthline.llm.chat import CONTROL_STRINGS, PARTS_TYPE, format_conversations, parsed_turns, trained_texts
+from hearthline.llm.chat import (
+    CONTROL_STRINGS,
+    PARTS_TYPE,
+    escaped,
+    format_conversations,
+    parsed_turns,
+    trained_texts,
+    unescaped,
+)
 from hearthline.operators.frames import literal_frame
 from tests.llm.corpora import with_clashes
 
@@ -48,6 +56,23 @@ def test_no_text_can_forge_a_marker_and_every_text_reads_back(spark):
     assert [row.trained for row in rows] == [["<"] if text == "<" else [] for text in texts]
 
 
+def test_escaping_tests_one_character_before_it_tries_the_control_strings(spark):
+    escaping, unescaping = literal_frame(spark, [], "text string").select(escaped("text"), unescaped("text")).columns
+
+    assert escaping.startswith(r"regexp_replace(text, [<\[](?:")
+    assert unescaping.startswith(r"regexp_replace(text, \\(?<=")
+
+
+def test_only_control_strings_gain_and_lose_a_backslash(spark):
+    untouched = [None, "", "<", "\\", r"a<b [c] \| \<", r"[| [s> <INST] [\s> <\INST] </s"]
+    changed = {"😀<|": r"😀<\|", "<<SYS>><s>": r"<\<SYS>><\s>", r"[[\\/INST]": r"[[\\\/INST]", "<<|": r"<<\|"}
+    pairs = [(text, text) for text in untouched] + list(changed.items())
+
+    texts = literal_frame(spark, pairs, "plain string, disarmed string")
+
+    assert texts.select(unescaped("disarmed"), escaped("plain")).collect() == pairs
+
+
 def test_nulls_ties_and_repeats(spark):
     said = [(None, "assistant", "last"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, None)]
 
